@@ -49,7 +49,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
 def _load_strictly(spark: SparkSession, options: argparse.Namespace) -> int:
     lines = _read_lines(spark, options)
     if options.mini:
-        lines = loading.first_lines(lines)
+        lines = loading.first_lines(lines, options.years)
     report = loading.load_years_strictly(lines, _warehouse(spark, options), options.years)
     report.orderBy("source_year").show(len(options.years))
     return 0 if report.where("status = 'refused'").isEmpty() else 1

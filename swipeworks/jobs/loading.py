@@ -59,9 +59,11 @@ def of_years(rows: DataFrame, years: Sequence[int]) -> DataFrame:
     return rows.where(F.col("source_year").isin(*years))
 
 
-def first_lines(lines: DataFrame, count: int = MINI_LINES_PER_YEAR) -> DataFrame:
-    """The first `count` lines of each file, loadable or not: the input of the mini dataset."""
-    return first_rows(lines, "source_year", "line_id", count)
+def first_lines(
+    lines: DataFrame, years: Sequence[int] = YEARS, count: int = MINI_LINES_PER_YEAR
+) -> DataFrame:
+    """The first `count` lines of each year, loadable or not: the input of the mini dataset."""
+    return first_rows(lines, "source_year", years, "line_id", count)
 
 
 def load_years(
@@ -72,10 +74,17 @@ def load_years(
     Of several lines for one swipe, the last wins. A year without lines is emptied, and other years
     are not touched. The old rows stay in force until the new ones are completely written.
     """
-    lines = of_years(lines, years)
-    warehouse.rejected_lines.replace(rejected_lines(lines), years)
-    swipes = latest_by_key(valid_swipes(lines), SWIPE_IDENTITY, ["seq"])
-    warehouse.swipes.replace(as_stored(swipes), years, notes)
+    quarantine_lines(of_years(lines, years), warehouse, years)
+    _replace_swipes(lines, warehouse, years, notes)
+
+
+def quarantine_lines(
+    lines: DataFrame, warehouse: Warehouse, years: Sequence[int] | None = None
+) -> None:
+    """Replace the quarantine of `years`, or all of it, by the invalid ones among `lines`."""
+    # Most tasks find only a few such lines, and would each write a tiny file.
+    gathered = rejected_lines(lines).hint("rebalance", "source_year")
+    warehouse.rejected_lines.replace(gathered, years)
 
 
 def load_years_strictly(
@@ -94,7 +103,9 @@ def load_years_strictly(
             details = (file.source_year, file.invalid_count, file.first_invalid_line_id)
             _log.error("refused the file of %d: %d invalid lines, the first is line %d", *details)
     if accepted:
-        load_years(lines, warehouse, accepted)
+        if warehouse.rejected_lines.folders(accepted):
+            quarantine_lines(lines.limit(0), warehouse, accepted)
+        _replace_swipes(lines, warehouse, accepted)
     return report
 
 
@@ -219,6 +230,13 @@ def count_stored(warehouse: Warehouse, years: Sequence[int] = YEARS) -> DataFram
     return _year_rows(warehouse.spark, years).join(counts, "source_year", "left").fillna(0)
 
 
+def _replace_swipes(
+    lines: DataFrame, warehouse: Warehouse, years: Sequence[int], notes: dict | None = None
+) -> None:
+    swipes = latest_by_key(valid_swipes(of_years(lines, years)), SWIPE_IDENTITY, ["seq"])
+    warehouse.swipes.replace(as_stored(swipes), years, notes)
+
+
 def _year_rows(spark: SparkSession, years: Sequence[int]) -> DataFrame:
     listed = F.lit(sorted(set(years))).cast("array<int>")
     return spark.range(1, numPartitions=1).select(F.explode(listed).alias("source_year"))

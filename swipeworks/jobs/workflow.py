@@ -63,8 +63,8 @@ def run_steps(
     for step in steps:
         _log.info("running step %s", step)
         if step == "load":
-            chosen = loading.of_years(lines, years)
-            loading.load_years(loading.first_lines(chosen) if mini else chosen, warehouse, years)
+            chosen = loading.first_lines(lines, years) if mini else lines
+            loading.load_years(chosen, warehouse, years)
         elif step == "calendar":
             span = {*YEARS, *years, *warehouse.swipes.partitions()}
             build_calendar(warehouse, date(min(span), 1, 1), date(max(span), 12, 31))

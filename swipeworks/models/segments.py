@@ -6,6 +6,7 @@ from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swipeworks.operators.skew import per_group
 from swipeworks.sources.scratch import materialize
 
 # A card's POIs are handed to MLlib as a list with repeats. Only their proportions matter, so the
@@ -15,13 +16,14 @@ _LIST_LENGTH = 10_000
 
 def segment_cards(swipes: DataFrame, segments: int = 8, seed: int = 0) -> DataFrame:
     """Each card with a swipe at a named POI, the number of those swipes, and its `segment`."""
-    cards = materialize(_poi_lists(swipes))
+    cards = materialize(per_group(swipes.where("poi_name IS NOT NULL"), ["card_id"], _poi_lists))
     if cards.isEmpty():
         return cards.selectExpr("card_id", "swipe_count", "0 AS segment")
     stages = [
         CountVectorizer(inputCol="pois", outputCol="counts"),
         Normalizer(inputCol="counts", outputCol="features", p=1.0),
-        KMeans(k=segments, seed=seed, tol=2e-3, maxIter=50, predictionCol="segment"),
+        # The block solver fails when there are fewer distinct cards than segments.
+        KMeans(k=segments, seed=seed, tol=2e-3, maxIter=50, solver="row", predictionCol="segment"),
     ]
     segmented = Pipeline(stages=stages).fit(cards).transform(cards)
     return segmented.select("card_id", "swipe_count", "segment")
@@ -29,14 +31,14 @@ def segment_cards(swipes: DataFrame, segments: int = 8, seed: int = 0) -> DataFr
 
 def _poi_lists(swipes: DataFrame) -> DataFrame:
     repeats = f"int(ceil(poi.count * least(1D, {_LIST_LENGTH} / swipe_count)))"
+    names = f"flatten(transform(pois, poi -> array_repeat(poi.poi_name, {repeats})))"
     return (
-        swipes.where("poi_name IS NOT NULL")
-        .groupBy("card_id", "poi_name")
+        swipes.groupBy("card_id", "poi_name")
         .count()
         .groupBy("card_id")
         .agg(
             F.expr("sum(count) AS swipe_count"),
             F.expr("collect_list(struct(poi_name, count)) AS pois"),
         )
-        .withColumn("pois", F.expr(f"flatten(transform(pois, poi -> array_repeat(poi.poi_name, {repeats})))"))
+        .withColumn("pois", F.expr(names))
     )

@@ -65,9 +65,12 @@ def page_rank(
     if not node_count:
         return nodes.withColumn("score", F.lit(0.0))
 
-    walk = materialize(_random_walk(nodes, edges, node_count, damping))
+    walk = Lookup(_random_walk(nodes, edges, node_count, damping), ["source"])
     scores = nodes.selectExpr("struct(node) AS source", f"1D / {node_count} AS score")
     while True:
+        if walk.is_small:
+            # The scores of a graph that can be broadcast need one partition, and so no shuffles.
+            scores = scores.coalesce(1)
         for _ in range(_STEPS_PER_CHECK):
             scores = _step(scores, walk)
         scores = materialize(scores)
@@ -99,12 +102,13 @@ def _random_walk(nodes: DataFrame, edges: DataFrame, node_count: int, damping: f
     return follow.unionByName(jump)
 
 
-def _step(scores: DataFrame, walk: DataFrame) -> DataFrame:
-    arrivals = walk.join(scores, "source").groupBy("target")
+def _step(scores: DataFrame, walk: Lookup) -> DataFrame:
+    steps = F.broadcast(walk.rows) if walk.is_small else walk.rows
+    arrivals = scores.join(steps, "source").groupBy("target")
     return arrivals.agg(F.expr("sum(score * chance)")).toDF("source", "score")
 
 
-def _measure_step(scores: DataFrame, walk: DataFrame) -> tuple[float, float]:
+def _measure_step(scores: DataFrame, walk: Lookup) -> tuple[float, float]:
     """How far one more step would move the scores, and how much of them lies outside the hub."""
     following = _step(scores, walk).withColumnRenamed("score", "next_score")
     measures = ["sum(abs(next_score - score))", "sum(score) FILTER (WHERE source.node IS NOT NULL)"]

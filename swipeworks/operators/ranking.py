@@ -5,19 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipeworks.operators.skew import Lookup
-
 
 def latest_by_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """Keep one whole row per `key` (columns or SQL expressions): that with the highest `version`.
+    """Keep one whole row per `key`: that with the highest `version`, nulls being lowest.
 
-    Each task reduces its own rows first, so a key with any number of copies costs one shuffled
-    row per task.
+    Both are columns or SQL expressions. Spark applies the filter on the row number inside each task
+    before the shuffle too, so a key with any number of copies costs one shuffled row per task.
     """
-    carried = ", ".join(column for column in rows.columns if column not in key)
-    winner = F.expr(f"max_by(struct({carried}), struct({', '.join(version)})) AS winner")
-    columns = [column if column in key else f"winner.{column}" for column in rows.columns]
-    return rows.groupBy(*map(F.expr, key)).agg(winner).selectExpr(*columns)
+    newest_first = ", ".join(f"{part} DESC" for part in version)
+    place = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {newest_first})"
+    return rows.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
 
 
 def lowest_with_ties(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
@@ -29,31 +26,30 @@ def lowest_with_ties(rows: DataFrame, group: Sequence[str], value: str) -> DataF
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
-def first_rows(rows: DataFrame, group: str, order: str, count: int) -> DataFrame:
-    """Keep the `count` rows of each group that are lowest in `order`, which is unique within it.
+def first_rows(rows: DataFrame, group: str, groups: Sequence, order: str, count: int) -> DataFrame:
+    """Of each of the few listed `groups`, keep the `count` rows lowest in `order`, which is unique.
 
     Ranking a whole group would sort it in one task. Instead the rows are hashed into buckets and
     each bucket reports its minimum. The `count`-th lowest minimum has at least `count` rows at or
-    below it, and rarely many more, so only those few need ranking.
+    below it, and rarely many more. It becomes a filter on the scan, and only the rest is ranked.
     """
     if count < 1:
         raise ValueError("count must be at least 1")
     place = F.row_number().over(Window.partitionBy(group).orderBy(order))
-    ceilings = (
-        rows.groupBy(group, F.expr(f"pmod(xxhash64({order}), {4 * count})"))
+    ceilings = dict(
+        rows.where(F.col(group).isin(*groups))
+        .groupBy(group, F.expr(f"pmod(xxhash64({order}), {2 * count})"))
         .agg(F.min(order).alias(order))
         .withColumn("_place", place)
         .where(f"_place = {count}")
-        .selectExpr(group, f"{order} AS _ceiling")
-    )
-    return (
-        Lookup(ceilings, [group])
-        .join(rows, "left", row_id=order)
-        .where(f"_ceiling IS NULL OR {order} <= _ceiling")
-        .withColumn("_place", place)
-        .where(f"_place <= {count}")
-        .select(*rows.columns)
+        .select(group, order)
+        .collect()
     )
+    is_candidate = F.col(group).isin([value for value in groups if value not in ceilings])
+    for value, ceiling in ceilings.items():
+        is_candidate |= (F.col(group) == value) & (F.col(order) <= ceiling)
+    ranked = rows.where(is_candidate).withColumn("_place", place)
+    return ranked.where(f"_place <= {count}").drop("_place")
 
 
 def numbered_top(rows: DataFrame, order: Sequence[str], size: int, number: str) -> DataFrame:

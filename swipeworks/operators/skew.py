@@ -1,4 +1,4 @@
-"""Finding hot keys, and joining on keys that may be hot.
+"""Finding hot keys, and grouping or joining on keys that may be hot.
 
 A key is *hot* when it has more rows than one task should be handed, as a staff pass or a stuck
 reader can. Hot keys are found from a sample. The sample only chooses the route that a key's rows
@@ -6,7 +6,7 @@ take; both routes process every row and give the same result.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,6 +52,21 @@ def hot_filter(rows: DataFrame, key: Sequence[str], max_rows: int | None = None)
     return _hash_among(key, hashes) if hashes else None
 
 
+def per_group(
+    rows: DataFrame, key: Sequence[str], compute: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The result of `compute(rows)`, where every grouping in `compute` includes `key`.
+
+    Ordinary keys have few rows each, so partial aggregation gains nothing on them. They are
+    shuffled once by `key`, and all of `compute` then runs without another shuffle. Hot keys are
+    left spread out, and are reduced by partial aggregation ahead of each shuffle.
+    """
+    is_hot = hot_filter(rows, key)
+    if is_hot is None:
+        return compute(rows.repartition(*key))
+    return compute(rows.where(~is_hot).repartition(*key)).unionByName(compute(rows.where(is_hot)))
+
+
 def salted_join(
     rows: DataFrame, other: DataFrame, key: Sequence[str], how: str, row_id: str
 ) -> DataFrame:

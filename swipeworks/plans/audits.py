@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from swipeworks.reports import audits
-from swipeworks.sources.extracts import read_extract
+from swipeworks.sources.extracts import read_extract, read_lines_for_parsing
 
 
 def poi_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,12 +15,12 @@ def poi_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_profile_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card type that each profile text turns into, and which are unknown or ambiguous."""
-    return audits.profile_types(read_extract(spark, data_dir, "swipe_lines"))
+    return audits.profile_types(read_lines_for_parsing(spark, data_dir))
 
 
 def overwritten_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that a load loses because a later line has the same swipe key."""
-    return audits.overwritten_lines(read_extract(spark, data_dir, "swipe_lines"))
+    return audits.overwritten_lines(read_lines_for_parsing(spark, data_dir))
 
 
 def poi_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

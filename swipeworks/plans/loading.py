@@ -10,7 +10,7 @@ from swipeworks.functions.dates import FIRST_DAY, LAST_DAY, YEARS
 from swipeworks.jobs import calendar, loading, subsets, workflow
 from swipeworks.plans import defaults
 from swipeworks.sources import csv_exports
-from swipeworks.sources.extracts import read_extract
+from swipeworks.sources.extracts import read_extract, read_lines_for_parsing
 from swipeworks.sources.scratch import scratch_path
 from swipeworks.sources.warehouse import Warehouse
 
@@ -32,7 +32,7 @@ def csv_yearly_scan(spark: SparkSession, data_dir: str, years: Sequence[int] = Y
 def load_swipes(spark: SparkSession, data_dir: str, years: Sequence[int] = YEARS) -> DataFrame:
     """Load the exports into a clean table with one row per file year and swipe key."""
     warehouse = Warehouse.temporary(spark)
-    loading.load_years(read_extract(spark, data_dir, "swipe_lines"), warehouse, years)
+    loading.load_years(read_lines_for_parsing(spark, data_dir), warehouse, years)
     return loading.loaded_swipes(warehouse)
 
 
@@ -41,7 +41,7 @@ def load_swipes_strict(
 ) -> DataFrame:
     """Replace only the years whose files are faultless, and report on every year."""
     warehouse = _warehouse_of_swipes(spark, data_dir)
-    lines = read_extract(spark, data_dir, "swipe_lines")
+    lines = read_lines_for_parsing(spark, data_dir)
     report = loading.load_years_strictly(lines, warehouse, years)
     stored = loading.count_stored(warehouse, years)
     return report.join(stored.selectExpr("source_year", "swipe_count AS stored_count"), "source_year")
@@ -49,9 +49,9 @@ def load_swipes_strict(
 
 def load_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every line that cannot be loaded, of any year, with the reason."""
-    quarantine = Warehouse.temporary(spark).rejected_lines
-    quarantine.replace(loading.rejected_lines(read_extract(spark, data_dir, "swipe_lines")))
-    return quarantine.read()
+    warehouse = Warehouse.temporary(spark)
+    loading.quarantine_lines(read_lines_for_parsing(spark, data_dir), warehouse)
+    return warehouse.rejected_lines.read()
 
 
 def load_mini_dataset(
@@ -62,8 +62,8 @@ def load_mini_dataset(
 ) -> DataFrame:
     """Load the first lines of each file into the small trial dataset."""
     warehouse = Warehouse.temporary(spark, "mini")
-    lines = loading.of_years(read_extract(spark, data_dir, "swipe_lines"), years)
-    loading.load_years(loading.first_lines(lines, lines_per_year), warehouse, years)
+    lines = loading.first_lines(read_extract(spark, data_dir, "swipe_lines"), years, lines_per_year)
+    loading.load_years(lines, warehouse, years)
     return loading.loaded_swipes(warehouse)
 
 
@@ -72,7 +72,7 @@ def reload_selected_years(
 ) -> DataFrame:
     """Empty and reload some file years of the stored swipes, and return the whole table."""
     warehouse = _warehouse_of_swipes(spark, data_dir)
-    loading.load_years(read_extract(spark, data_dir, "swipe_lines"), warehouse, years)
+    loading.load_years(read_lines_for_parsing(spark, data_dir), warehouse, years)
     others = [name for name in schemas.SWIPES.names if name != "source_year"]
     return warehouse.swipes.read().select("source_year", *others)
 
@@ -125,7 +125,7 @@ def run_all_jobs(
     warehouse = workflow.run_steps(
         spark,
         scratch_path(spark, "warehouse"),
-        lines=read_extract(spark, data_dir, "swipe_lines"),
+        lines=read_lines_for_parsing(spark, data_dir),
         questions=STANDARD_QUESTIONS,
         years=years,
         mini=mini,

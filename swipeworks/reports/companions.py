@@ -1,8 +1,8 @@
 """Cards that travel together, recognised by passing the same reader within seconds of each other.
 
-Time is cut into slots as long as the tolerance, and a card's swipes at one reader in one slot
-become one *sighting*. Cards can then only meet in the same or a neighbouring slot, which is an
-equi-join. That is all it takes while slots hold a handful of cards.
+At a quiet reader, a window over the next few seconds lists the handful of cards that a swipe meets.
+To find the readers that aren't quiet, time is cut into slots as long as the tolerance. A card's
+swipes at one reader in one slot are a *sighting*, and only neighbouring slots' sightings can meet.
 
 A slot with a *crowd*, say at a reader whose clock is stuck, would give quadratically many pairs,
 nearly all of them strangers. Crowds are therefore never paired up. Instead they are narrowed to the
@@ -12,7 +12,7 @@ counted only for pairs already under suspicion. The result is exact either way.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipeworks.operators.graphs import connected_components
@@ -22,6 +22,7 @@ from swipeworks.sources.scratch import materialize
 
 _CELL = ["slot", "poi_name", "poi_device"]
 _PAIR = ["card_a", "card_b"]
+_SLOTS_PER_BLOCK = 256
 
 
 def companion_pairs(
@@ -34,14 +35,11 @@ def companion_pairs(
     """
     timed = timed_swipes(swipes).where("poi_device IS NOT NULL")
     slotted = timed.selectExpr("*", f"floor(instant / {within_seconds + 1}) AS slot")
-    sightings = slotted.groupBy(*_CELL, "card_id").agg(
-        F.expr("min(instant) AS first"), F.expr("max(instant) AS last")
-    )
     is_crowded = hot_filter(slotted, _CELL, crowd_size) if min_pois > 1 else None
     if is_crowded is None:
-        meetings = _meetings_among(sightings, within_seconds)
+        meetings = _meetings_among(timed, within_seconds)
     else:
-        direct, in_crowds = _set_crowds_aside(sightings.withColumn("crowded", is_crowded), crowd_size)
+        direct, in_crowds = _set_crowds_aside(slotted, is_crowded, crowd_size)
         meetings = _meetings_around_crowds(direct, in_crowds, within_seconds, min_pois, crowd_size)
     counted = meetings.groupBy(*_PAIR).agg(F.expr("int(count(DISTINCT poi_name)) AS poi_count"))
     return counted.where(F.col("poi_count") >= min_pois)
@@ -53,34 +51,57 @@ def travel_parties(pairs: DataFrame) -> DataFrame:
     return parties.toDF("card_id", "party_id", "party_size")
 
 
-def _meetings_among(sightings: DataFrame, within_seconds: int) -> DataFrame:
-    """Meetings between any two of the sightings. Looking one slot ahead finds each once."""
-    joined = sightings.join(_reaching(sightings, [0, 1]), _CELL)
-    return _meetings(joined.where("other.slot < slot OR other.card_id < card_id"), within_seconds)
-
+def _meetings_among(taps: DataFrame, within_seconds: int) -> DataFrame:
+    """`(card_a, card_b, poi_name)` for each of `taps` and each other card that follows it closely.
 
-def _reaching(sightings: DataFrame, offsets: list[int]) -> DataFrame:
-    slots = ", ".join(f"slot + {offset}" for offset in offsets)
-    packed = sightings.selectExpr(*_CELL, "struct(slot, card_id, first, last) AS other")
-    return packed.withColumn("slot", F.expr(f"explode(array({slots}))"))
+    A reader's time is searched in short blocks, each of which borrows the start of the next.
+    """
+    length = _SLOTS_PER_BLOCK * (within_seconds + 1)
+    own_block = f"floor(instant / {length})"
+    blocks = f"sequence(floor((instant - {within_seconds}) / {length}), {own_block})"
+    followers = f"""collect_set(card_id) OVER (PARTITION BY block, poi_name, poi_device
+        ORDER BY instant RANGE BETWEEN CURRENT ROW AND {within_seconds} FOLLOWING)"""
+    return _as_meetings(
+        taps.selectExpr("*", f"explode({blocks}) AS block")
+        .selectExpr("*", f"{followers} AS followers")
+        .where(f"block = {own_block}")
+        .selectExpr("card_id", "poi_name", "explode(followers) AS other_card")
+    )
 
 
-def _meetings(joined: DataFrame, within_seconds: int) -> DataFrame:
-    close = f"greatest(first - other.last, other.first - last) <= {within_seconds}"
-    return joined.where(f"card_id <> other.card_id AND {close}").selectExpr(
-        "least(card_id, other.card_id) AS card_a",
-        "greatest(card_id, other.card_id) AS card_b",
+def _meetings_with_crowds(direct: DataFrame, in_crowds: DataFrame, within_seconds: int) -> DataFrame:
+    reaching = direct.selectExpr(
+        "explode(sequence(slot - 1, slot + 1)) AS slot",
         "poi_name",
+        "poi_device",
+        "card_id AS other_card",
+        "struct(first, last) AS other",
+    )
+    joined = salted_join(in_crowds, reaching, _CELL, "inner", row_id="card_id")
+    return _as_meetings(
+        joined.where(f"greatest(first - other.last, other.first - last) <= {within_seconds}")
     )
 
 
-def _set_crowds_aside(sightings: DataFrame, crowd_size: int) -> tuple[DataFrame, DataFrame]:
+def _as_meetings(encounters: DataFrame) -> DataFrame:
+    return encounters.where("card_id <> other_card").selectExpr(
+        "least(card_id, other_card) AS card_a", "greatest(card_id, other_card) AS card_b", "poi_name"
+    )
+
+
+def _set_crowds_aside(
+    slotted: DataFrame, is_crowded: Column, crowd_size: int
+) -> tuple[DataFrame, DataFrame]:
     """Divide sightings into those to be joined directly and those in crowds.
 
     The rare card that is in very many crowds, such as a guide's, is joined directly too, because
     combining its crowds with one another would cost more than meeting their members.
     """
-    sightings = materialize(sightings)
+    sightings = materialize(
+        slotted.groupBy(*_CELL, "card_id")
+        .agg(F.expr("min(instant) AS first"), F.expr("max(instant) AS last"))
+        .withColumn("crowded", is_crowded)
+    )
     crowded = sightings.where("crowded")
     per_card = crowded.groupBy("card_id").count()
     regulars = Lookup(per_card.where(F.col("count") > crowd_size), ["card_id"])
@@ -93,10 +114,10 @@ def _meetings_around_crowds(
     direct: DataFrame, in_crowds: DataFrame, within_seconds: int, min_pois: int, crowd_size: int
 ) -> DataFrame:
     """All meetings of every pair that can reach `min_pois`, and some of other pairs."""
-    beside_crowds = salted_join(in_crowds, _reaching(direct, [-1, 0, 1]), _CELL, "inner", "card_id")
-    outside = materialize(
-        _meetings_among(direct, within_seconds).union(_meetings(beside_crowds, within_seconds))
-    )
+    # A sighting meets another exactly if its first or its last swipe does.
+    taps = direct.selectExpr("*", "explode(array_distinct(array(first, last))) AS instant")
+    beside_crowds = _meetings_with_crowds(direct, in_crowds, within_seconds)
+    outside = materialize(_meetings_among(taps, within_seconds).union(beside_crowds))
     listed = F.expr("collect_list(struct(poi_name, poi_device, slot, first, last)) AS crowds")
     lists = Lookup(in_crowds.groupBy("card_id").agg(listed), ["card_id"])
 

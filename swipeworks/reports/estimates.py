@@ -87,13 +87,15 @@ def heavy_cards(swipes: DataFrame, one_in: int = 1_000) -> DataFrame:
     """
     capacity = 16 * one_in
     # Merging in two steps keeps any one task from receiving a sketch from every other.
-    partial = swipes.selectExpr("card_id", f"pmod(spark_partition_id(), {_SKETCH_MERGERS}) AS merger")
-    partial = partial.groupBy("merger").agg(
+    merger = F.expr(f"pmod(spark_partition_id(), {_SKETCH_MERGERS}) AS merger")
+    partial = swipes.select("card_id", merger).groupBy("merger").agg(
         F.expr(f"approx_top_k_accumulate(card_id, {capacity}) AS sketch"),
         F.expr("count(*) AS swipes"),
     )
-    merged = partial.selectExpr(
-        f"approx_top_k_combine(sketch, {capacity}) AS sketch", "sum(swipes) AS swipes"
+    # Grouping by a constant gives no row for no swipes, where combining no sketches would fail.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {capacity}) AS sketch"),
+        F.expr("sum(swipes) AS swipes"),
     )
     return (
         merged.selectExpr("swipes", f"inline(approx_top_k_estimate(sketch, {2 * one_in}))")

@@ -10,6 +10,7 @@ from swipeworks.functions.dates import (
     is_clock_time,
 )
 from swipeworks.operators.ordered import with_previous
+from swipeworks.operators.skew import per_group
 
 HOUR_OF_SWIPE = "try_cast(substr(swipe_time, 1, 2) AS INT) AS hour"
 
@@ -21,21 +22,44 @@ def timed_swipes(swipes: DataFrame) -> DataFrame:
 
 
 def access_rollup(swipes: DataFrame) -> DataFrame:
-    """Accesses and distinct cards at the levels 'month', 'year' and 'poi', and in 'total'."""
-    level = "decode(grouping_id(), 0, 'month', 1, 'year', 3, 'poi', 'total')"
+    """Accesses and distinct cards at the levels 'month', 'year' and 'poi', and in 'total'.
+
+    Each card is counted at one of its rows per level. That makes the distinct counts plain sums,
+    and saves shuffling the cards once for every level.
+    """
+    dated = swipes.where("poi_name IS NOT NULL").selectExpr(
+        "card_id", "poi_name", "year(swipe_date) AS year", "month(swipe_date) AS month"
+    )
+    by_level = "decode(grouping_id(), 0, {}, 1, {}, 3, {}, {})"
+    levels = by_level.format("'month'", "'year'", "'poi'", "'total'")
+    cards = by_level.format("count(*)", *(f"count_if(opens_{x})" for x in ("year", "poi", "card")))
     return (
-        swipes.where("poi_name IS NOT NULL")
-        .selectExpr("card_id", "poi_name", "year(swipe_date) AS year", "month(swipe_date) AS month")
+        per_group(dated, ["card_id"], _months_per_card)
         .rollup("poi_name", "year", "month")
         .agg(
-            F.expr(f"{level} AS level"),
-            F.expr("count(*) AS access_count"),
-            F.expr("count(DISTINCT card_id) AS card_count"),
+            F.expr(f"{levels} AS level"),
+            F.expr("sum(count) AS access_count"),
+            F.expr(f"{cards} AS card_count"),
         )
         .selectExpr("level", "poi_name", "year", "month", "access_count", "card_count")
     )
 
 
+def _months_per_card(dated: DataFrame) -> DataFrame:
+    before = "lag(struct(poi_name, year)) OVER (PARTITION BY card_id ORDER BY poi_name, year)"
+    return (
+        dated.groupBy("card_id", "poi_name", "year", "month")
+        .count()
+        .selectExpr("*", f"{before} AS before")
+        .selectExpr(
+            "*",
+            "before IS NULL AS opens_card",
+            "before.poi_name IS DISTINCT FROM poi_name AS opens_poi",
+            "before IS DISTINCT FROM struct(poi_name, year) AS opens_year",
+        )
+    )
+
+
 def weekday_hour_profile(swipes: DataFrame) -> DataFrame:
     """Each POI's accesses by weekday (1 is Monday) and hour, and their `share` of its total."""
     return (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from swipeworks.functions.visits import visit_of_entries, visit_of_swipes, visits_differ
 from swipeworks.jobs.card_documents import card_entries
 from swipeworks.operators.ranking import numbered_top
-from swipeworks.operators.skew import Lookup, fan_out
+from swipeworks.operators.skew import Lookup, fan_out, per_group
 
 _ENTRIES_PER_TILE_SIDE = 256
 
@@ -98,6 +98,10 @@ def card_visits(swipes: DataFrame) -> DataFrame:
 
     The map has one small entry per POI, however many swipes the card has.
     """
+    return per_group(swipes, ["card_id"], _visits_per_card)
+
+
+def _visits_per_card(swipes: DataFrame) -> DataFrame:
     return (
         swipes.groupBy("card_id", "poi_name")
         .agg(visit_of_swipes().alias("visit"), F.expr("count(*) AS swipe_count"))
@@ -132,6 +136,10 @@ def pair_card_counts(swipes: DataFrame) -> DataFrame:
 
 def repeat_visitors(swipes: DataFrame) -> DataFrame:
     """Each POI and card with swipes at two or more instants, and the size of the card's history."""
+    return per_group(swipes, ["card_id"], _repeats_per_card)
+
+
+def _repeats_per_card(swipes: DataFrame) -> DataFrame:
     return (
         swipes.groupBy("card_id", "poi_name")
         .agg(

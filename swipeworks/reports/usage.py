@@ -1,23 +1,17 @@
 """How cards are used, for pricing and for designing combined tickets."""
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipeworks.functions.cards import at_last_swipe
+from swipeworks.operators.itemsets import frequent_itemsets
+from swipeworks.operators.skew import per_group
 from swipeworks.sources.scratch import materialize
 
 
 def usage_by_type(swipes: DataFrame) -> DataFrame:
     """Swipes, POIs and days per card, by the year of a card's first swipe and by its type."""
-    # The two sets are bounded by the POI catalog and the calendar, not by a card's swipes.
-    cards = swipes.groupBy("card_id").agg(
-        F.expr("year(min(swipe_date)) AS year"),
-        at_last_swipe("card_type").alias("card_type"),
-        F.expr("count(*) AS swipes"),
-        F.expr("size(collect_set(poi_name)) AS pois"),
-        F.expr("size(collect_set(swipe_date)) AS days"),
-    )
+    cards = per_group(swipes, ["card_id"], _usage_per_card)
     # Spark's exact median keeps a count per distinct value, and there are few of those here.
     return cards.groupBy("year", "card_type").agg(
         F.expr("count(*) AS card_count"),
@@ -29,20 +23,30 @@ def usage_by_type(swipes: DataFrame) -> DataFrame:
 
 
 def frequent_poi_sets(swipes: DataFrame, min_cards: int = 20, one_in: int = 200) -> DataFrame:
-    """Sets of two or more POIs all visited by at least `min_cards` cards and one card in `one_in`.
-
-    FP-growth finds them without listing the subsets of any card's POIs.
-    """
+    """Sets of two or more POIs all visited by at least `min_cards` cards and one in `one_in`."""
     named = swipes.where("poi_name IS NOT NULL")
-    baskets = named.groupBy("card_id").agg(F.expr("collect_set(poi_name) AS items"))
-    baskets = materialize(baskets.select("items"))
-    basket_count = max(baskets.count(), 1)
+    baskets = materialize(per_group(named, ["card_id"], _basket_per_card))
+    basket_count = baskets.count()
     needed = max(min_cards, -(-basket_count // one_in))
-    # MLlib takes a share and raises it to a whole count; half a card less is safe from float error.
-    model = FPGrowth(minSupport=min((needed - 0.5) / basket_count, 1.0)).fit(baskets)
-    return model.freqItemsets.where(f"size(items) > 1 AND freq >= {needed}").selectExpr(
-        "array_join(sort_array(items), ' | ') AS pois",
+    sets = frequent_itemsets(baskets, needed).where("size(items) > 1")
+    return sets.selectExpr(
+        "array_join(items, ' | ') AS pois",
         "size(items) AS set_size",
-        "freq AS card_count",
-        f"freq / {basket_count} AS support",
+        "count AS card_count",
+        f"count / {basket_count} AS support",
     )
+
+
+def _usage_per_card(swipes: DataFrame) -> DataFrame:
+    # The two sets are bounded by the POI catalog and the calendar, not by a card's swipes.
+    return swipes.groupBy("card_id").agg(
+        F.expr("year(min(swipe_date)) AS year"),
+        at_last_swipe("card_type").alias("card_type"),
+        F.expr("count(*) AS swipes"),
+        F.expr("size(collect_set(poi_name)) AS pois"),
+        F.expr("size(collect_set(swipe_date)) AS days"),
+    )
+
+
+def _basket_per_card(swipes: DataFrame) -> DataFrame:
+    return swipes.groupBy("card_id").agg(F.collect_set("poi_name")).toDF("basket_id", "items")

@@ -18,8 +18,14 @@ from swipeworks.sources.scratch import materialize
 
 USED_FIELDS = [name for name in schemas.CSV_FIELDS.names if not name.startswith("unused")]
 
-# Quotes inside a field are doubled; a backslash is ordinary text.
-_DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
+_DIALECT = {
+    "mode": "PERMISSIVE",
+    # Quotes inside a field are doubled; a backslash is ordinary text.
+    "escape": '"',
+    # Left unset, this makes NUL special. A line break cannot occur within a line.
+    "charToEscapeQuoteEscaping": "\n",
+    "maxColumns": "1000000",
+}
 _YEAR_IN_NAME = re.compile(r"(?:[^._].*\D|[^._\d])?(\d{4})(?:\.csv(?:\.(?:gz|bz2|zst))?)?")
 
 

@@ -17,3 +17,13 @@ EXTRACT_SCHEMAS = {
 def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one extract, a single file or a folder of files, under its declared schema."""
     return spark.read.schema(EXTRACT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_lines_for_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extract `swipe_lines`, dealt out over all cores if its splits would leave most idle.
+
+    Parsing a line costs several times as much as moving it. Large inputs are not shuffled.
+    """
+    lines = read_extract(spark, data_dir, "swipe_lines")
+    cores = spark.sparkContext.defaultParallelism
+    return lines.repartition(cores, "line_id") if 2 * lines.rdd.getNumPartitions() < cores else lines

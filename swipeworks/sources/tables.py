@@ -33,6 +33,7 @@ class _Version:
     number: int = 0
     writes: dict[int, list[str]] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
+    is_live: bool = False
 
 
 @dataclass
@@ -84,11 +85,11 @@ class Table:
     def drop(self) -> None:
         """Withdraw all rows and notes. Dropping a table that doesn't exist does nothing."""
         if self.exists():
-            self._publish(self._current(), {}, {})
+            self._publish(self._current(), {}, {}, is_live=False)
 
     def exists(self) -> bool:
         """Whether the table has been written and not dropped since."""
-        return bool(self._current().writes)
+        return self._current().is_live
 
     def require(self) -> Self:
         """The table itself, or an error if it doesn't exist. `read` alone would give no rows."""
@@ -121,7 +122,7 @@ class Table:
 
     def _write(self, rows: DataFrame, kind: str) -> dict[int, list[str]]:
         write = f"{kind}-{uuid4().hex}"
-        rows = rows.to(self.schema)
+        rows = rows.selectExpr(*self.schema.names).to(self.schema)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         options = JSON_OPTIONS if self.file_format == "json" else {}
@@ -129,8 +130,8 @@ class Table:
         writer.save(f"{self.path}/data/write={write}", self.file_format)
         return {partition: [write] for partition in self._partitions_of(write)}
 
-    def _publish(self, previous: _Version, writes: dict[int, list[str]], notes: dict) -> None:
-        text = json.dumps({"writes": writes, "notes": notes})
+    def _publish(self, previous: _Version, writes: dict, notes: dict, is_live: bool = True) -> None:
+        text = json.dumps({"writes": writes, "notes": notes, "is_live": is_live})
         files.create_text(self.spark, self._version_file(previous.number + 1), text)
 
     def _current(self) -> _Version:
@@ -144,7 +145,7 @@ class Table:
         if number != self._last_seen.number:
             stored = json.loads(files.read_text(self.spark, self._version_file(number)))
             writes = {int(partition): ids for partition, ids in stored["writes"].items()}
-            self._last_seen = _Version(number, writes, stored["notes"])
+            self._last_seen = _Version(number, writes, stored["notes"], stored["is_live"])
         return self._last_seen
 
     def _version_file(self, number: int) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from swipeworks.reports.accesses import day_counts, least_visited_per_day
 from swipeworks.reports.traffic import HOUR_OF_SWIPE, timed_swipes
+from swipeworks.sources.tables import KeyedTable
 from swipeworks.sources.warehouse import Warehouse
 from swipeworks.streaming.runner import STATE_ON_DISK, UNTIL_CAUGHT_UP, Trigger, start_job
 
@@ -30,7 +31,7 @@ def count_days(
     counts = warehouse.live_day_counts
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        years = counts.upsert(batch)
+        years = _store_totals(counts, batch)
         if with_least_visited and years:
             warehouse.live_least_visited.replace(least_visited_per_day(counts.read(years)), years)
 
@@ -51,5 +52,10 @@ def count_hours_once(
         .selectExpr("*", _YEAR)
     )
     return start_job(
-        "hours", changes, counts, lambda batch, _: counts.upsert(batch), trigger, STATE_ON_DISK
+        "hours", changes, counts, lambda rows, _: _store_totals(counts, rows), trigger, STATE_ON_DISK
     )
+
+
+def _store_totals(table: KeyedTable, totals: DataFrame) -> list[int]:
+    # A year's totals are few, and make one file instead of one per state partition.
+    return table.upsert(totals.repartition("year"))
