@@ -61,7 +61,8 @@ def _change_lookup(spark: SparkSession, options: argparse.Namespace) -> int:
         case "create", "days":
             lookups.create_poi_day_lookup(warehouse.pois.require().read(), warehouse)
         case "create", "cards":
-            lookups.create_poi_card_lookup(warehouse.cards.require().read(), warehouse, options.pois)
+            cards = warehouse.cards.require().read()
+            lookups.create_poi_card_lookup(cards, warehouse, options.pois)
         case "drop", "days":
             lookups.drop_poi_day_lookup(warehouse)
         case "drop", "cards":
@@ -132,6 +133,6 @@ def _parser() -> argparse.ArgumentParser:
     lookup.add_argument("--pois", nargs="+", metavar="POI", help="limit the card lookup to these")
     lookup.set_defaults(command=_change_lookup)
 
-    unused = commands.add_parser("unused", parents=[stored], help="list folders no table still uses")
+    unused = commands.add_parser("unused", parents=[stored], help="list folders no longer in use")
     unused.set_defaults(command=_list_unused)
     return parser

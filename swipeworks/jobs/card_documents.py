@@ -50,7 +50,7 @@ def card_entries(pieces: DataFrame) -> DataFrame:
 
 
 def first_use(card_docs: DataFrame) -> DataFrame:
-    """Per one-row document, its earliest date and the days from activation to it; null if unknown."""
+    """Per one-row document, its earliest date and the days from activation to it, or nulls."""
     first_date = "array_min(swipes.swipe_date)"
     return card_docs.selectExpr(
         "card_id",

@@ -29,7 +29,8 @@ def create_poi_card_lookup(
     card_documents: DataFrame, warehouse: Warehouse, pois: Sequence[str] | None = None
 ) -> None:
     """Store the cards seen at each POI, or at each of `pois`, each file holding a range of POIs."""
-    seen = card_documents.selectExpr("explode(array_distinct(swipes.poi_name)) AS poi_name", "card_id")
+    visited = "explode(array_distinct(swipes.poi_name)) AS poi_name"
+    seen = card_documents.selectExpr(visited, "card_id")
     name = F.col("poi_name")
     seen = seen.where(name.isNotNull() if pois is None else name.isin(*pois))
     # The card is part of the range, so that a busy POI spreads over many files.

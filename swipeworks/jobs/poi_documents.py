@@ -31,7 +31,8 @@ def build_poi_documents(
     swipes: DataFrame, warehouse: Warehouse, years: Sequence[int] | None = None
 ) -> None:
     """Replace the stored documents of the given file years, or all of them."""
-    warehouse.pois.replace(poi_documents(swipes if years is None else of_years(swipes, years)), years)
+    chosen = swipes if years is None else of_years(swipes, years)
+    warehouse.pois.replace(poi_documents(chosen), years)
 
 
 def build_poi_year_documents(swipes: DataFrame, warehouse: Warehouse) -> None:

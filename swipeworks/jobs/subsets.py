@@ -9,10 +9,11 @@ _HASH_STEPS = 1_000_000
 
 
 def store_by_year(swipes: DataFrame, warehouse: Warehouse) -> None:
-    """Store swipes by file year, the unit of reloading, and by year of the swipe, that of reading."""
+    """Store swipes by the year of their file and, within that, by the year they were made in."""
     dated = swipes.withColumn("year", F.year("swipe_date"))
-    # Gathers the few misfiled swipes into whole files, while a large year is split among tasks.
-    warehouse.swipes_by_year.replace(dated.hint("rebalance", "source_year", "year"))
+    # Only the few misfiled swipes are shuffled, so that each task doesn't write tiny files of them.
+    misfiled = dated.where("year <> source_year").hint("rebalance", "source_year", "year")
+    warehouse.swipes_by_year.replace(dated.where("year = source_year").union(misfiled))
 
 
 def swipes_of_year(warehouse: Warehouse, year: int) -> DataFrame:

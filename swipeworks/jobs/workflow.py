@@ -12,7 +12,11 @@ from swipeworks.functions.dates import YEARS
 from swipeworks.jobs import loading
 from swipeworks.jobs.calendar import build_calendar, calendar_coverage
 from swipeworks.jobs.card_documents import build_card_documents
-from swipeworks.jobs.poi_documents import build_poi_documents, describe_poi_documents, poi_entry_days
+from swipeworks.jobs.poi_documents import (
+    build_poi_documents,
+    describe_poi_documents,
+    poi_entry_days,
+)
 from swipeworks.reports.accesses import daily_accesses, day_counts, least_visited
 from swipeworks.reports.two_pois import pieces_visiting_both
 from swipeworks.sources.warehouse import Warehouse

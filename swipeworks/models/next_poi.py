@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipeworks.operators.ordered import with_previous
@@ -26,16 +26,18 @@ def suggest_next(steps: DataFrame, cards: DataFrame) -> DataFrame:
     favourites = [row.to_poi for row in popularity.sort(F.desc("arrivals"), "to_poi").take(GUESSES)]
 
     prior = _PRIOR_STEPS * F.col("arrivals") / steps.select(F.sum("step_count")).scalar()
+    best_first = Window.partitionBy("from_poi").orderBy(F.desc("score"), "to_poi")
     likeliest = (
         steps.where("from_poi IS NOT NULL")
         .join(popularity, "to_poi")
         .withColumn("score", F.col("step_count") + prior)
-        .selectExpr("*", "row_number() OVER (PARTITION BY from_poi ORDER BY -score, to_poi) AS place")
+        .withColumn("place", F.row_number().over(best_first))
         .where(f"place <= {GUESSES}")
         .groupBy("from_poi")
         .agg(F.expr("sort_array(collect_list(struct(place, to_poi))).to_poi AS likeliest"))
     )
-    ranked = F.array_union(F.coalesce("likeliest", F.array()), F.lit(favourites).cast("array<string>"))
+    fallback = F.lit(favourites).cast("array<string>")
+    ranked = F.array_union(F.coalesce("likeliest", F.array()), fallback)
     guesses = [F.get(ranked, i).alias(f"guess_{i + 1}") for i in range(GUESSES)]
     placed = Lookup(likeliest, ["from_poi"]).join(cards, "left", row_id="card_id")
     return placed.select(*cards.columns, *guesses)
@@ -43,10 +45,11 @@ def suggest_next(steps: DataFrame, cards: DataFrame) -> DataFrame:
 
 def backtest_next_poi(swipes: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the cards first used before `cutoff`, and guess the last POI of all others."""
+    order = ["swipe_date", "instant", "seq"]
     per_card = "OVER (PARTITION BY card_id)"
     # One row per card and kind of step, so the window is small even for a card with many swipes.
     card_steps = (
-        with_previous(timed_swipes(swipes), ["card_id"], ["swipe_date", "instant", "seq"], ["poi_name"])
+        with_previous(timed_swipes(swipes), ["card_id"], order, ["poi_name"])
         .groupBy("card_id", F.expr("previous.poi_name AS from_poi"), F.expr("poi_name AS to_poi"))
         .agg(
             F.expr("count(*) AS step_count"),
@@ -65,5 +68,6 @@ def backtest_next_poi(swipes: DataFrame, cutoff: date) -> DataFrame:
         .groupBy(F.expr("IF(is_training, NULL, card_id) AS card_id"), "from_poi", "to_poi")
         .agg(F.expr("sum(step_count) AS step_count"))
     )
-    cases = steps.where("card_id IS NOT NULL").selectExpr("card_id", "from_poi", "to_poi AS actual_poi")
+    held_out = steps.where("card_id IS NOT NULL")
+    cases = held_out.selectExpr("card_id", "from_poi", "to_poi AS actual_poi")
     return suggest_next(steps.where("card_id IS NULL"), cases).drop("from_poi")

@@ -37,7 +37,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> Lookup:
-    better_end = f"least(struct(xxhash64({seed}, a), a AS id), struct(xxhash64({seed}, b), b AS id))"
+    ends = [f"struct(xxhash64({seed}, {end}), {end} AS id)" for end in ("a", "b")]
+    better_end = f"least({', '.join(ends)})"
     offers = edges.selectExpr("explode(array(a, b)) AS node", f"{better_end} AS offer")
     return Lookup(offers.groupBy("node").agg(F.expr("min(offer).id AS leader")), ["node"])
 

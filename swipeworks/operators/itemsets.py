@@ -27,7 +27,8 @@ def frequent_itemsets(baskets: DataFrame, min_count: int) -> DataFrame:
         if itemset:
             held = held.where(f"{item} > {itemset[-1]}")
         itemset = [*itemset, item]
-        frequent = Lookup(held.groupBy(*itemset).count().where(F.col("count") >= min_count), itemset)
+        counts = held.groupBy(*itemset).count()
+        frequent = Lookup(counts.where(F.col("count") >= min_count), itemset)
         levels.append(frequent.rows.selectExpr(f"array({', '.join(itemset)}) AS items", "count"))
         # A frequent set of the next size would have size + 1 frequent subsets of this one.
         if frequent.rows.count() <= size:

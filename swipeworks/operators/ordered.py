@@ -9,7 +9,7 @@ over one summary row per slice supplies what a slice needs from those before it.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from swipeworks.operators.skew import fan_out, hot_filter
@@ -24,8 +24,7 @@ def with_previous(
     It is null on the first row of a group.
     """
     rows = rows.selectExpr(*dict.fromkeys([*key, *order, *columns]))
-    value = F.struct(*columns)
-    before = F.lag(value).over(Window.partitionBy(*key).orderBy(*order))
+    before = _row_before(key, order, columns)
     is_hot = hot_filter(rows, key)
     if is_hot is None:
         return rows.withColumn("previous", before)
@@ -33,11 +32,11 @@ def with_previous(
     sliced = _slice(rows.where(is_hot), key, order)
     handovers = (
         sliced.groupBy(*key, "_slice")
-        .agg(F.max_by(value, F.struct(*order)).alias("_last"))
+        .agg(F.max_by(F.struct(*columns), F.struct(*order)).alias("_last"))
         .select(*key, "_slice", F.lag("_last").over(_across_slices(key)).alias("_handover"))
     )
-    before_in_slice = F.lag(value).over(_within_slice(key, order))
-    hot = sliced.join(handovers, [*key, "_slice"]).select(
+    before_in_slice = _row_before([*key, "_slice"], order, columns)
+    hot = _join_per_slice(sliced, handovers, key).select(
         *rows.columns, F.coalesce(before_in_slice, "_handover").alias("previous")
     )
     return rows.where(~is_hot).withColumn("previous", before).unionByName(hot)
@@ -48,8 +47,9 @@ def with_position(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     sliced = _slice(rows, key, order)
     rows_before = F.sum("count").over(_across_slices(key)) - F.col("count")
     offsets = sliced.groupBy(*key, "_slice").count().withColumn("_offset", rows_before)
-    position = F.col("_offset") + F.row_number().over(_within_slice(key, order)) - 1
-    placed = sliced.join(offsets.drop("count"), [*key, "_slice"])
+    within_slice = Window.partitionBy(*key, "_slice").orderBy(*order)
+    position = F.col("_offset") + F.row_number().over(within_slice) - 1
+    placed = _join_per_slice(sliced, offsets.drop("count"), key)
     return placed.select(*rows.columns, position.alias("position"))
 
 
@@ -59,8 +59,17 @@ def _slice(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
     return materialize(ranges.withColumn("_slice", F.spark_partition_id()))
 
 
-def _within_slice(key: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*key, "_slice").orderBy(*order)
+def _join_per_slice(sliced: DataFrame, summaries: DataFrame, key: Sequence[str]) -> DataFrame:
+    # A fixed number of tasks: copies compress so well that Spark would merge the slices again.
+    spread = sliced.repartition(fan_out(sliced.sparkSession), *key, "_slice")
+    return spread.join(summaries, [*key, "_slice"], "left")
+
+
+def _row_before(key: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> Column:
+    # Lagging one struct would send its fields through the shuffle a second time.
+    window = f"OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)})"
+    lagged = ", ".join(f"lag({column}) {window} AS {column}" for column in columns)
+    return F.expr(f"IF(row_number() {window} > 1, struct({lagged}), NULL)")
 
 
 def _across_slices(key: Sequence[str]) -> WindowSpec:

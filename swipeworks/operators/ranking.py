@@ -56,5 +56,5 @@ def numbered_top(rows: DataFrame, order: Sequence[str], size: int, number: str)
     """The first `size` rows by the ascending SQL expressions `order`, numbered from 1."""
     sort_key = f"struct({', '.join(order)})"
     top = rows.orderBy(*map(F.expr, order)).limit(size)
-    listed = top.selectExpr(f"sort_array(collect_list(struct({sort_key}, struct(*) AS row))) AS top")
+    listed = top.selectExpr(f"sort_array(collect_list(struct({sort_key}, struct(*) AS row))) top")
     return listed.selectExpr("posexplode(top.row)").selectExpr(f"pos + 1 AS {number}", "col.*")

@@ -18,6 +18,11 @@ def card_profile_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.profile_types(read_lines_for_parsing(spark, data_dir))
 
 
+def export_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ways in which each file spells its dates, and how many of each cannot be read."""
+    return audits.date_formats(read_lines_for_parsing(spark, data_dir))
+
+
 def overwritten_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that a load loses because a later line has the same swipe key."""
     return audits.overwritten_lines(read_lines_for_parsing(spark, data_dir))
@@ -28,6 +33,11 @@ def poi_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.poi_key_collisions(read_extract(spark, data_dir, "swipes"))
 
 
+def poi_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The misspelled POI names, each with the usual spelling that it takes swipes from."""
+    return audits.poi_name_variants(read_extract(spark, data_dir, "swipes"))
+
+
 def split_card_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards whose swipes span several files or disagree on type or activation."""
     return audits.split_card_histories(read_extract(spark, data_dir, "swipes"))
@@ -41,3 +51,13 @@ def misfiled_swipes(spark: SparkSession, data_dir: str) -> DataFrame:
 def swipes_outside_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The swipes made before a card's activation or after its hours must have run out."""
     return audits.swipes_outside_validity(read_extract(spark, data_dir, "swipes"))
+
+
+def simultaneous_swipes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The instants at which one card was swiped at several POIs."""
+    return audits.simultaneous_swipes(read_extract(spark, data_dir, "swipes"))
+
+
+def silent_readers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of days on which a reader took no swipe although its POI was busy."""
+    return audits.silent_readers(read_extract(spark, data_dir, "swipes"))

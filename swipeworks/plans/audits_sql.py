@@ -1,6 +1,6 @@
 """What the audit plans return, in DuckDB SQL."""
 
-from swipeworks.plans.common_sql import CARD_TYPE, FIELDS, PARSED
+from swipeworks.plans.common_sql import CARD_TYPE, FIELDS, PARSED, TIMED, export_date
 
 POI_CATALOG = """
 SELECT poi_name, min(source_year) AS first_year, max(source_year) AS last_year,
@@ -18,6 +18,19 @@ SELECT f[9] AS card_profile, {CARD_TYPE} AS card_type,
 FROM fields WHERE len(f) >= 9 GROUP BY ALL
 """
 
+EXPORT_DATE_FORMATS = f"""
+WITH {FIELDS},
+texts AS (
+    SELECT source_year, unnest(['swipe_date', 'card_activation']) AS field,
+           unnest([f[1], f[6]]) AS spelled
+    FROM fields WHERE len(f) >= 9
+)
+SELECT source_year, field, regexp_replace(spelled, '[0-9]', '9', 'g') AS pattern,
+       count(*) AS line_count, count(*) - count(day) AS unreadable_count,
+       min(day) AS first_date, max(day) AS last_date
+FROM (SELECT *, {export_date("spelled")} AS day FROM texts) GROUP BY ALL
+"""
+
 OVERWRITTEN_LINES = f"""
 WITH {PARSED}
 SELECT line_id, source_year, first(line_id) OVER latest AS winner_line_id,
@@ -56,6 +69,35 @@ WHERE year(swipe_date) <> source_year GROUP BY ALL
 SWIPES_OUTSIDE_VALIDITY = """
 SELECT seq, card_id, swipe_date, (swipe_date - card_activation)::INT AS days_after_activation,
        IF(days_after_activation < 0, 'before_activation', 'expired') AS reason
-FROM swipes JOIN (VALUES ('24', 1), ('48', 2), ('72', 3)) types(card_type, allowance) USING (card_type)
+FROM swipes
+JOIN (VALUES ('24', 1), ('48', 2), ('72', 3)) types(card_type, allowance) USING (card_type)
 WHERE days_after_activation < 0 OR days_after_activation > allowance
 """
+
+SIMULTANEOUS_SWIPES = f"""
+WITH {TIMED}
+SELECT card_id, swipe_date, swipe_time, count(DISTINCT poi_name) AS poi_count,
+       count(*) AS swipe_count
+FROM timed GROUP BY ALL HAVING poi_count > 1
+"""
+
+SILENT_READERS = """
+WITH known AS (FROM swipes WHERE poi_name IS NOT NULL AND poi_device IS NOT NULL),
+poi_days AS (SELECT poi_name AS poi, swipe_date AS day, count(*) AS n FROM known GROUP BY ALL),
+readers AS (
+    SELECT poi_name, poi_device, count(*) AS taken,
+           min(swipe_date) AS since, max(swipe_date) AS till
+    FROM known GROUP BY ALL
+),
+gaps AS (
+    SELECT poi_name, poi_device, swipe_date + 1 AS first_date,
+           lead(swipe_date) OVER reader - 1 AS last_date
+    FROM known WINDOW reader AS (PARTITION BY poi_name, poi_device ORDER BY swipe_date)
+)
+SELECT gaps.*,
+       (SELECT sum(n)::BIGINT FROM poi_days
+        WHERE poi = poi_name AND day BETWEEN first_date AND last_date) AS poi_swipe_count,
+       (SELECT sum(n) FILTER (day BETWEEN first_date AND last_date) * taken / sum(n) FROM poi_days
+        WHERE poi = poi_name AND day BETWEEN since AND till) AS expected_count
+FROM gaps JOIN readers USING (poi_name, poi_device) WHERE expected_count >= 5
+"""

@@ -5,7 +5,8 @@ calendars, so they share no shortcut with the Spark code that the tests hold aga
 """
 
 
-def _date(field: str) -> str:
+def export_date(field: str) -> str:
+    """An expression for the date that a text field of the exports spells, or null."""
     return f"""
         CASE WHEN regexp_full_match({field}, '[0-9]{{2}}.[0-9]{{2}}.([0-9]{{2}}|[0-9]{{4}})')
                   AND {field}[7:] <> '0000'
@@ -27,8 +28,8 @@ CARD_TYPE = """
 PARSED = f"""{FIELDS},
 parsed AS (
     SELECT line_id, source_year, raw_line, f[5] AS card_id, {CARD_TYPE} AS card_type,
-           {_date("f[6]")} AS card_activation, f[3] AS poi_name, f[4] AS poi_device,
-           {_date("f[1]")} AS swipe_date, f[2] AS swipe_time,
+           {export_date("f[6]")} AS card_activation, f[3] AS poi_name, f[4] AS poi_device,
+           {export_date("f[1]")} AS swipe_date, f[2] AS swipe_time,
            CASE WHEN len(f) < 9 THEN 'short_row' WHEN card_type IS NULL THEN 'unknown_card_type'
                 WHEN swipe_date IS NULL THEN 'bad_date' END AS reason
     FROM fields
@@ -110,7 +111,7 @@ DIFFERENT_INSTANTS = "(a.swipe_date <> b.swipe_date OR a.swipe_time <> b.swipe_t
 
 
 def cards_at_both(table: str, poi_a: str, poi_b: str) -> str:
-    """A subquery for the ids of the cards with rows in `table` at both POIs at different instants."""
+    """A subquery for the cards with rows in `table` at both POIs at different instants."""
     return f"""(
     SELECT DISTINCT card_id FROM {table} a JOIN {table} b USING (card_id)
     WHERE a.poi_name = '{poi_a}' AND b.poi_name = '{poi_b}' AND {DIFFERENT_INSTANTS})"""

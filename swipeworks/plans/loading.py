@@ -36,6 +36,14 @@ def load_swipes(spark: SparkSession, data_dir: str, years: Sequence[int] = YEARS
     return loading.loaded_swipes(warehouse)
 
 
+def load_csv_exports(spark: SparkSession, data_dir: str, years: Sequence[int] = YEARS) -> DataFrame:
+    """Write the lines as yearly CSV files and load those, so that `line_id` is a line's number."""
+    folder, warehouse = scratch_path(spark, "exports"), Warehouse.temporary(spark)
+    csv_exports.write_exports(read_extract(spark, data_dir, "swipe_lines"), folder, keep_order=True)
+    loading.load_years(csv_exports.read_export_lines(spark, folder, years), warehouse, years)
+    return loading.loaded_swipes(warehouse)
+
+
 def load_swipes_strict(
     spark: SparkSession, data_dir: str, years: Sequence[int] = YEARS
 ) -> DataFrame:
@@ -44,7 +52,8 @@ def load_swipes_strict(
     lines = read_lines_for_parsing(spark, data_dir)
     report = loading.load_years_strictly(lines, warehouse, years)
     stored = loading.count_stored(warehouse, years)
-    return report.join(stored.selectExpr("source_year", "swipe_count AS stored_count"), "source_year")
+    stored = stored.selectExpr("source_year", "swipe_count AS stored_count")
+    return report.join(stored, "source_year")
 
 
 def load_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +120,7 @@ def year_routed_scan(spark: SparkSession, data_dir: str, year: int = 2016) -> Da
 
 
 def sample_whole_cards(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:
-    """Store a repeatable share of the cards, with their whole histories, as a dataset of its own."""
+    """Store a repeatable share of the cards, with whole histories, as a dataset of its own."""
     warehouse = Warehouse.temporary(spark, "sample")
     swipes = read_extract(spark, data_dir, "swipes")
     loading.store_swipes(subsets.sample_cards(swipes, fraction), warehouse)

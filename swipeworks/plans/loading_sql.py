@@ -22,6 +22,12 @@ FROM fields WHERE source_year BETWEEN 2014 AND 2020 AND replace(raw_line, ' ', '
 
 LOAD_SWIPES = f"WITH {LOADED} FROM loaded"
 
+_NUMBERED_LINES = """
+    SELECT * REPLACE (row_number() OVER (PARTITION BY source_year ORDER BY line_id) AS line_id)
+    FROM parsed WHERE source_year BETWEEN 2014 AND 2020"""
+
+LOAD_CSV_EXPORTS = f"WITH {loaded_from(_NUMBERED_LINES)} FROM loaded"
+
 LOAD_SWIPES_STRICT = f"""
 WITH {LOADED}, {YEAR_ROWS},
 checks AS (

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipeworks import schemas
+from swipeworks.jobs import lookups
 from swipeworks.jobs.calendar import calendar_days
 from swipeworks.jobs.card_documents import as_pieces, card_entries
-from swipeworks.jobs.poi_documents import poi_entry_days
+from swipeworks.jobs.poi_documents import poi_entries, poi_entry_days
+from swipeworks.operators.skew import Lookup
 from swipeworks.plans.defaults import (
     AMPHITHEATRE,
     BASILICA,
@@ -20,8 +22,10 @@ from swipeworks.plans.defaults import (
     RIVER_TOUR,
     TOWER,
 )
+from swipeworks.plans.documents import poi_day_lookup
 from swipeworks.reports import accesses, requests, two_pois
 from swipeworks.sources.extracts import read_extract
+from swipeworks.sources.warehouse import Warehouse
 
 
 def daily_accesses(
@@ -36,11 +40,36 @@ def daily_accesses(
 
 
 def daily_accesses_full_calendar(
-    spark: SparkSession, data_dir: str, poi: str = LANTERN_HOUSE, year: int = 2020, month: int = 7
+    spark: SparkSession,
+    data_dir: str,
+    poi: str = LANTERN_HOUSE,
+    year: int = 2020,
+    month: int = 7,
+    calendar: DataFrame | None = None,
+) -> DataFrame:
+    """One POI's accesses of one month, laid over a whole calendar, by default the standard one."""
+    days = calendar_days(spark) if calendar is None else calendar
+    return accesses.daily_accesses(_document_counts(spark, data_dir), poi, year, month, days)
+
+
+def daily_accesses_from_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    poi: str = AMPHITHEATRE,
+    year: int = REPORT_YEAR,
+    month: int = REPORT_MONTH,
+) -> DataFrame:
+    """Create the lookup by day, and answer the daily question from it instead of the documents."""
+    return accesses.daily_accesses(poi_day_lookup(spark, data_dir), poi, year, month)
+
+
+def poi_day_swipes(
+    spark: SparkSession, data_dir: str, poi: str = AMPHITHEATRE, day: date = REPORT_DAY
 ) -> DataFrame:
-    """One POI's accesses of one month, laid over the whole calendar."""
-    counts = _document_counts(spark, data_dir)
-    return accesses.daily_accesses(counts, poi, year, month, calendar_days(spark))
+    """The single swipes behind one POI's count of one day."""
+    entries = poi_entries(read_extract(spark, data_dir, "poi_docs"))
+    asked = entries.where((F.col("poi_name") == poi) & (F.col("swipe_date") == day))
+    return asked.select("doc_id", "position", "swipe_time", "card_id", "poi_device")
 
 
 def daily_accesses_all_pois(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +96,13 @@ def least_visited_with_zeros(
     return accesses.least_visited(accesses.day_counts(poi_entry_days(documents)), day, documents)
 
 
+def least_visited_from_lookup(
+    spark: SparkSession, data_dir: str, day: date = REPORT_DAY
+) -> DataFrame:
+    """Create the lookup by day, and find the least visited of a day's visited POIs from it."""
+    return accesses.least_visited(poi_day_lookup(spark, data_dir), day)
+
+
 def least_visited_every_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least visited POIs of every day, among those visited that day."""
     return accesses.least_visited_per_day(_swipe_counts(spark, data_dir))
@@ -92,6 +128,26 @@ def cards_visiting_both(
     return _histories(two_pois.documents_visiting_both(cards, poi_a, poi_b))
 
 
+def cards_visiting_both_documents(
+    spark: SparkSession, data_dir: str, poi_a: str = RIVER_TOUR, poi_b: str = BASILICA
+) -> DataFrame:
+    """The same answer as one nested document per card: its id and its `swipes` in time order."""
+    cards = read_extract(spark, data_dir, "card_docs")
+    qualifying = two_pois.documents_visiting_both(cards, poi_a, poi_b)
+    return as_pieces(qualifying).select("card_id", "swipes")
+
+
+def cards_visiting_both_from_lookup(
+    spark: SparkSession, data_dir: str, poi_a: str = RIVER_TOUR, poi_b: str = BASILICA
+) -> DataFrame:
+    """Create the card lookup for two POIs, and examine only the documents listed under both."""
+    cards, warehouse = read_extract(spark, data_dir, "card_docs"), Warehouse.temporary(spark)
+    lookups.create_poi_card_lookup(cards, warehouse, [poi_a, poi_b])
+    listed = Lookup(lookups.cards_seen_at_all(warehouse, [poi_a, poi_b]), ["card_id"])
+    candidates = listed.join(cards, "inner", row_id="card_id")
+    return _histories(two_pois.documents_visiting_both(candidates, poi_a, poi_b))
+
+
 def cards_visiting_both_flat(
     spark: SparkSession, data_dir: str, poi_a: str = CASTLE, poi_b: str = BASILICA
 ) -> DataFrame:

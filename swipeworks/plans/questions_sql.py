@@ -45,6 +45,14 @@ FROM calendar LEFT JOIN poi_entries ON swipe_date = date AND poi_name = '{LANTER
 GROUP BY date
 """
 
+DAILY_ACCESSES_FROM_LOOKUP = DAILY_ACCESSES
+
+POI_DAY_SWIPES = f"""
+WITH {POI_ENTRIES}
+SELECT doc_id, position, swipe_time, card_id, poi_device
+FROM poi_entries WHERE poi_name = '{AMPHITHEATRE}' AND swipe_date = '{REPORT_DAY}'
+"""
+
 DAILY_ACCESSES_ALL_POIS = f"WITH {SERIES} FROM series"
 
 REQUESTED_DAILY_ACCESSES = """
@@ -72,6 +80,8 @@ FROM poi_docs d LEFT JOIN poi_entries USING (doc_id) WHERE d.poi_name IS NOT NUL
 GROUP BY d.poi_name QUALIFY access_count = min(access_count) OVER ()
 """
 
+LEAST_VISITED_FROM_LOOKUP = LEAST_VISITED
+
 LEAST_VISITED_EVERY_DAY = f"""
 WITH {DAY_COUNTS}
 FROM day_counts QUALIFY access_count = min(access_count) OVER (PARTITION BY swipe_date)
@@ -100,6 +110,8 @@ SELECT card_id, {POSITION}, swipe_date, swipe_time, poi_name
 FROM card_entries WHERE card_id IN {cards_at_both("card_entries", RIVER_TOUR, BASILICA)}
 """
 
+CARDS_VISITING_BOTH_FROM_LOOKUP = CARDS_VISITING_BOTH
+
 CARDS_VISITING_BOTH_FLAT = f"""
 SELECT seq, card_id, swipe_date, swipe_time, poi_name
 FROM swipes WHERE card_id IN {cards_at_both("swipes", CASTLE, BASILICA)}
@@ -144,6 +156,7 @@ JOIN histories USING (card_id) WHERE question = 'both'
 CARDS_VISITING_BOTH_DAILY_ACCESSES = f"""
 WITH {CALENDAR}
 SELECT date, count(seq) AS access_count,
-       count(seq) FILTER (card_id IN {cards_at_both("swipes", RIVER_TOUR, BASILICA)}) AS cohort_count
+       count(seq) FILTER (card_id IN {cards_at_both("swipes", RIVER_TOUR, BASILICA)})
+           AS cohort_count
 FROM calendar LEFT JOIN swipes ON swipe_date = date AND poi_name = '{AMPHITHEATRE}' GROUP BY date
 """

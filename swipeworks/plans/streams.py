@@ -44,7 +44,8 @@ def stream_hourly_accesses_once(spark: SparkSession, data_dir: str) -> DataFrame
     warehouse = Warehouse.temporary(spark)
     swipes = _swipes(spark, data_dir, "card_id", *schemas.CARD_ENTRY.names)
     replay(swipes, "seq", partial(counts.count_hours_once, warehouse=warehouse))
-    return warehouse.live_hour_counts.read().select("poi_name", "swipe_date", "hour", "access_count")
+    stored = warehouse.live_hour_counts.read()
+    return stored.select("poi_name", "swipe_date", "hour", "access_count")
 
 
 def stream_least_visited(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,9 @@ QUALIFY 1 = row_number() OVER (
     ORDER BY batch_no DESC, update_id DESC)
 """
 
-STREAM_DAILY_ACCESSES = f"WITH {DAY_COUNTS} SELECT poi_name, swipe_date, access_count FROM day_counts"
+STREAM_DAILY_ACCESSES = f"""
+WITH {DAY_COUNTS} SELECT poi_name, swipe_date, access_count FROM day_counts
+"""
 
 STREAM_HOURLY_ACCESSES_ONCE = f"""
 WITH {TIMED}
@@ -29,7 +31,8 @@ STREAM_CARDS_VISITING_BOTH = f"FROM {cards_at_both('swipes', RIVER_TOUR, BASILIC
 STREAM_CARD_OUTINGS = f"""
 WITH {TIMED},
 pauses AS (
-    SELECT *, instant - lag(instant) OVER (PARTITION BY card_id ORDER BY instant) AS pause FROM clocked
+    SELECT *, instant - lag(instant) OVER (PARTITION BY card_id ORDER BY instant) AS pause
+    FROM clocked
 ),
 numbered AS (
     SELECT *, count(*) FILTER (pause > 10800) OVER (PARTITION BY card_id ORDER BY instant) AS outing

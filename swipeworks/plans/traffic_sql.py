@@ -28,7 +28,8 @@ SELECT s.*,
        (sum(s.access_count) OVER (PARTITION BY s.poi_name, year(s.date) ORDER BY s.date))::BIGINT
            AS year_to_date,
        earlier.access_count AS last_year_count
-FROM series s LEFT JOIN series earlier ON earlier.poi_name = s.poi_name AND earlier.date = s.date - 364
+FROM series s
+LEFT JOIN series earlier ON earlier.poi_name = s.poi_name AND earlier.date = s.date - 364
 """
 
 UNUSUAL_ACCESS_DAYS = f"""
@@ -58,7 +59,8 @@ WITH {TIMED}
 SELECT poi_name, swipe_date, count(*) AS swipe_count,
        count(*) FILTER (gap IS NULL OR gap > 60) AS visit_count
 FROM (
-    SELECT *, instant - lag(instant) OVER (PARTITION BY card_id, poi_name ORDER BY instant, seq) AS gap
+    SELECT *, instant - lag(instant) OVER (PARTITION BY card_id, poi_name ORDER BY instant, seq)
+               AS gap
     FROM timed
 ) GROUP BY ALL
 """

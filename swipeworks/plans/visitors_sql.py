@@ -18,7 +18,8 @@ cards AS (
     FROM swipes GROUP BY card_id
 )
 SELECT year, card_type, count(*) AS card_count, avg(swipe_count) AS mean_swipes,
-       median(swipe_count) AS median_swipes, avg(poi_count) AS mean_pois, avg(day_count) AS mean_days
+       median(swipe_count) AS median_swipes, avg(poi_count) AS mean_pois,
+       avg(day_count) AS mean_days
 FROM cards JOIN last_swipes USING (card_id) GROUP BY ALL
 """
 
@@ -52,7 +53,8 @@ days AS (
     FROM steps WHERE from_poi IS DISTINCT FROM poi_name
     GROUP BY card_id, swipe_date HAVING count(*) > 1
 )
-SELECT (row_number() OVER (ORDER BY count(*) DESC, route))::INT AS rank, route, count(*) AS day_count
+SELECT (row_number() OVER (ORDER BY count(*) DESC, route))::INT AS rank, route,
+       count(*) AS day_count
 FROM days GROUP BY route QUALIFY rank <= 100
 """
 

@@ -84,7 +84,7 @@ def daily_series(counts: DataFrame, first: date = FIRST_DAY, last: date = LAST_D
 
 
 def access_trends(counts: DataFrame, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
-    """The daily series with a 7-day mean, the year's running total and the count 52 weeks before."""
+    """The daily series with a 7-day mean, the year's running total and the count 52 weeks ago."""
     this_year = "PARTITION BY poi_name, year(date) ORDER BY date ROWS UNBOUNDED PRECEDING"
     return daily_series(counts, first, last).selectExpr(
         "*",

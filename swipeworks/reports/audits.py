@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipeworks.functions.cards import allowance_days, card_type_of, is_ambiguous_profile
+from swipeworks.functions.dates import parse_export_date
 from swipeworks.functions.keys import BARE_TIME, poi_key
 from swipeworks.jobs.loading import valid_swipes
-from swipeworks.operators.skew import Lookup
+from swipeworks.operators.skew import Lookup, per_group
+from swipeworks.reports.traffic import timed_swipes
 from swipeworks.sources.csv_exports import split_fields
 
 
 def poi_catalog(*tables: DataFrame) -> DataFrame:
-    """Every POI name in any of the flat or nested tables, with the file years in which it occurs."""
+    """Every POI name in any of the flat or nested tables, with the file years it occurs in."""
     names = reduce(DataFrame.union, (table.select("poi_name", "source_year") for table in tables))
     return (
         names.where("poi_name IS NOT NULL")
@@ -37,6 +39,24 @@ def profile_types(lines: DataFrame) -> DataFrame:
     )
 
 
+def date_formats(lines: DataFrame) -> DataFrame:
+    """How each file spells its two date fields, with digits shown as 9, and what can be read."""
+    fields = "stack(2, 'swipe_date', swipe_date, 'card_activation', card_activation)"
+    texts = split_fields(lines).where("NOT is_short").selectExpr("*", f"{fields} AS (field, text)")
+    return (
+        texts.groupBy("source_year", "field", "text")
+        .count()
+        .withColumn("date", parse_export_date("text"))
+        .groupBy("source_year", "field", F.expr("regexp_replace(text, '[0-9]', '9') AS pattern"))
+        .agg(
+            F.expr("sum(count) AS line_count"),
+            F.expr("sum(IF(date IS NULL, count, 0)) AS unreadable_count"),
+            F.expr("min(date) AS first_date"),
+            F.expr("max(date) AS last_date"),
+        )
+    )
+
+
 def overwritten_lines(lines: DataFrame) -> DataFrame:
     """The valid lines that lose to a later line of the same swipe, and whether the POI differed."""
     identity = ["card_id", "swipe_date", "bare_time", "source_year"]
@@ -73,6 +93,23 @@ def poi_key_collisions(swipes: DataFrame) -> DataFrame:
     )
 
 
+def poi_name_variants(swipes: DataFrame) -> DataFrame:
+    """POI names that equal a more used one but for case, white space, accents or Unicode form.
+
+    Everywhere else names compare exactly, so each variant takes swipes away from its `usual_name`.
+    """
+    loose_name = r"regexp_replace(poi_name, r'(?U)\s', '') COLLATE UNICODE_CI_AI"
+    most_used = "first(poi_name) OVER (PARTITION BY loose_name ORDER BY swipe_count DESC, poi_name)"
+    return (
+        swipes.where("poi_name IS NOT NULL")
+        .groupBy("poi_name")
+        .agg(F.expr("count(*) AS swipe_count"))
+        .selectExpr("*", f"{loose_name} AS loose_name")
+        .selectExpr("poi_name", f"{most_used} AS usual_name", "swipe_count")
+        .where("poi_name <> usual_name")
+    )
+
+
 def split_card_histories(swipes: DataFrame) -> DataFrame:
     """Cards whose swipes span several files or disagree on type or activation.
 
@@ -124,3 +161,45 @@ def swipes_outside_validity(swipes: DataFrame) -> DataFrame:
             "IF(days_after_activation < 0, 'before_activation', 'expired') AS reason",
         )
     )
+
+
+def simultaneous_swipes(swipes: DataFrame) -> DataFrame:
+    """Instants at which one card was at several POIs: a copied card, or a reader's wrong clock."""
+    instant = ["card_id", "swipe_date", "swipe_time"]
+
+    def count_pois(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*instant).agg(
+            F.expr("count(DISTINCT poi_name) AS poi_count"), F.expr("count(*) AS swipe_count")
+        )
+
+    return per_group(timed_swipes(swipes), instant, count_pois).where("poi_count > 1")
+
+
+def silent_readers(swipes: DataFrame, min_expected: float = 5.0) -> DataFrame:
+    """Runs of days on which a reader took no swipe although others at its POI were busy.
+
+    `expected_count` is the POI's swipes on those days times the reader's share of them over its
+    time in service. A working reader takes none of 5 expected swipes less than once in 100 times.
+    """
+    reader = "PARTITION BY poi_name, poi_device"
+    through = "sum(count) OVER (PARTITION BY poi_name ORDER BY swipe_date)"
+    that_day = "sum(count) OVER (PARTITION BY poi_name, swipe_date)"
+    return (
+        swipes.where("poi_name IS NOT NULL AND poi_device IS NOT NULL")
+        .groupBy("poi_name", "poi_device", "swipe_date")
+        .count()
+        .selectExpr("*", f"{through} AS through")
+        .selectExpr("*", f"through - {that_day} AS before")
+        .selectExpr(
+            "poi_name",
+            "poi_device",
+            "swipe_date + 1 AS first_date",
+            f"lead(swipe_date) OVER ({reader} ORDER BY swipe_date) - 1 AS last_date",
+            f"lead(before) OVER ({reader} ORDER BY swipe_date) - through AS poi_swipe_count",
+            f"sum(count) OVER ({reader}) AS taken",
+            f"max(through) OVER ({reader}) - min(before) OVER ({reader}) AS offered",
+        )
+        .selectExpr("*", "double(poi_swipe_count) * taken / offered AS expected_count")
+        .where(F.col("expected_count") >= min_expected)
+        .drop("taken", "offered")
+    )

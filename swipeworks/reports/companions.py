@@ -40,7 +40,10 @@ def companion_pairs(
         meetings = _meetings_among(timed, within_seconds)
     else:
         direct, in_crowds = _set_crowds_aside(slotted, is_crowded, crowd_size)
-        meetings = _meetings_around_crowds(direct, in_crowds, within_seconds, min_pois, crowd_size)
+        outside = materialize(_direct_meetings(direct, in_crowds, is_crowded, within_seconds))
+        lists = _crowds_per_card(in_crowds)
+        suspects = outside.select(*_PAIR).union(_sharing_crowds(lists.rows, min_pois, crowd_size))
+        meetings = outside.union(_meetings_in_crowds(suspects, lists, within_seconds))
     counted = meetings.groupBy(*_PAIR).agg(F.expr("int(count(DISTINCT poi_name)) AS poi_count"))
     return counted.where(F.col("poi_count") >= min_pois)
 
@@ -69,23 +72,11 @@ def _meetings_among(taps: DataFrame, within_seconds: int) -> DataFrame:
     )
 
 
-def _meetings_with_crowds(direct: DataFrame, in_crowds: DataFrame, within_seconds: int) -> DataFrame:
-    reaching = direct.selectExpr(
-        "explode(sequence(slot - 1, slot + 1)) AS slot",
-        "poi_name",
-        "poi_device",
-        "card_id AS other_card",
-        "struct(first, last) AS other",
-    )
-    joined = salted_join(in_crowds, reaching, _CELL, "inner", row_id="card_id")
-    return _as_meetings(
-        joined.where(f"greatest(first - other.last, other.first - last) <= {within_seconds}")
-    )
-
-
 def _as_meetings(encounters: DataFrame) -> DataFrame:
     return encounters.where("card_id <> other_card").selectExpr(
-        "least(card_id, other_card) AS card_a", "greatest(card_id, other_card) AS card_b", "poi_name"
+        "least(card_id, other_card) AS card_a",
+        "greatest(card_id, other_card) AS card_b",
+        "poi_name",
     )
 
 
@@ -110,26 +101,39 @@ def _set_crowds_aside(
     return sightings.where("NOT crowded").unionByName(direct), in_crowds
 
 
-def _meetings_around_crowds(
-    direct: DataFrame, in_crowds: DataFrame, within_seconds: int, min_pois: int, crowd_size: int
+def _direct_meetings(
+    direct: DataFrame, in_crowds: DataFrame, is_crowded: Column, within_seconds: int
 ) -> DataFrame:
-    """All meetings of every pair that can reach `min_pois`, and some of other pairs."""
+    """The meetings in which at least one side is a `direct` sighting."""
     # A sighting meets another exactly if its first or its last swipe does.
     taps = direct.selectExpr("*", "explode(array_distinct(array(first, last))) AS instant")
-    beside_crowds = _meetings_with_crowds(direct, in_crowds, within_seconds)
-    outside = materialize(_meetings_among(taps, within_seconds).union(beside_crowds))
+    reaching = direct.selectExpr(
+        "explode(sequence(slot - 1, slot + 1)) AS slot",
+        "poi_name",
+        "poi_device",
+        "card_id AS other_card",
+        "struct(first, last) AS other",
+    )
+    beside = salted_join(in_crowds, reaching.where(is_crowded), _CELL, "inner", row_id="card_id")
+    close = beside.where(f"greatest(first - other.last, other.first - last) <= {within_seconds}")
+    return _meetings_among(taps, within_seconds).union(_as_meetings(close))
+
+
+def _crowds_per_card(in_crowds: DataFrame) -> Lookup:
     listed = F.expr("collect_list(struct(poi_name, poi_device, slot, first, last)) AS crowds")
-    lists = Lookup(in_crowds.groupBy("card_id").agg(listed), ["card_id"])
+    return Lookup(in_crowds.groupBy("card_id").agg(listed), ["card_id"])
+
 
-    suspects = outside.select(*_PAIR).union(_sharing_crowds(lists.rows, min_pois, crowd_size))
-    suspects = materialize(suspects.distinct())
+def _meetings_in_crowds(suspects: DataFrame, lists: Lookup, within_seconds: int) -> DataFrame:
+    """The meetings inside crowds of the given pairs, found by comparing the two cards' lists."""
+    suspects = suspects.distinct() if lists.is_small else materialize(suspects.distinct())
     for side, partner in (("a", "card_b"), ("b", "card_a")):
         keyed = suspects.withColumn("card_id", F.col(f"card_{side}"))
         suspects = lists.join(keyed, "inner", row_id=partner).withColumnRenamed("crowds", side)
     shared = f"""filter(a, x -> exists(b, y ->
         greatest(x.first - y.last, y.first - x.last) <= {within_seconds}
         AND x.poi_name = y.poi_name AND x.poi_device = y.poi_device))"""
-    return outside.union(suspects.selectExpr(*_PAIR, f"explode({shared}.poi_name) AS poi_name"))
+    return suspects.selectExpr(*_PAIR, f"explode({shared}.poi_name) AS poi_name")
 
 
 def _sharing_crowds(lists: DataFrame, min_pois: int, crowd_size: int) -> DataFrame:
@@ -151,7 +155,8 @@ def _sharing_crowds(lists: DataFrame, min_pois: int, crowd_size: int) -> DataFra
         trails = (
             trails.selectExpr("*", "inline(marks) AS (next_poi, mark)")
             .where("next_poi > last_poi")
-            .selectExpr("card_id", "marks", "next_poi AS last_poi", "xxhash64(trail, mark) AS trail")
+            .selectExpr("card_id", "marks", "next_poi", "xxhash64(trail, mark)")
+            .toDF("card_id", "marks", "last_poi", "trail")
         )
         is_crowded = hot_filter(trails, ["trail"], crowd_size) if length < min_pois else None
         if is_crowded is None:
@@ -161,5 +166,7 @@ def _sharing_crowds(lists: DataFrame, min_pois: int, crowd_size: int) -> DataFra
         trails = trails.where(is_crowded)
 
     members = reduce(DataFrame.union, narrow).select("trail", "card_id")
-    pairs = members.toDF("trail", "card_a").join(members.toDF("trail", "card_b").hint("merge"), "trail")
+    # The planner sizes trails as before they were multiplied, and might broadcast them.
+    others = members.toDF("trail", "card_b").hint("merge")
+    pairs = members.toDF("trail", "card_a").join(others, "trail")
     return pairs.where("card_a < card_b").select(*_PAIR)

@@ -45,7 +45,7 @@ def pair_overlaps(swipes: DataFrame, precision: int = 15) -> DataFrame:
     """The estimated number of cards that each two POIs share, from one theta sketch per POI.
 
     The default precision has a standard error of at most 0.6% of the pair's union. The result has
-    a row for every pair, so the pairs are divided into tiles, and a sketch is sent once to each tile
+    a row for every pair, so the pairs are divided into tiles, and a sketch goes once to each tile
     of its row and column instead of once per partner.
     """
     sketch = F.expr(f"theta_sketch_agg(xxhash64(card_id), {precision}) AS cards")

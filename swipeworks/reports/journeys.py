@@ -77,7 +77,7 @@ def _count_routes(timed: DataFrame) -> DataFrame:
 
 
 def _count_contending_routes(ordinary: DataFrame, hot_stops: DataFrame, size: int) -> DataFrame:
-    """Count routes so that the top `size` are exact, spelling out a huge one only if it may be there.
+    """Count routes so that the top `size` are exact, without spelling out hopeless huge ones.
 
     Equal routes have equal lengths, which bounds how often a huge route can occur without forming
     its text. It is spelled out only if that bound reaches the count at the end of the list.
@@ -95,7 +95,8 @@ def _count_contending_routes(ordinary: DataFrame, hot_stops: DataFrame, size: in
     modest = huge_days.join(hot_stops, "left_anti", row_id="seq")
     routes = materialize(_count_routes(ordinary.select(*modest.columns).unionByName(modest)))
 
-    listed = [row.day_count for row in routes.select("day_count").sort(F.desc("day_count")).take(size)]
+    highest = routes.select("day_count").sort(F.desc("day_count"))
+    listed = [row.day_count for row in highest.take(size)]
     needed = listed[-1] if len(listed) == size else 0
     rivals = routes.groupBy(F.expr("length(route) AS length")).agg(F.expr("max(day_count) AS days"))
     lengths = rivals.unionByName(huge_days.rows.selectExpr("length", "1 AS days")).groupBy("length")

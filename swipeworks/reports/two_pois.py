@@ -11,6 +11,7 @@ from swipeworks.functions.visits import visit_of_entries, visit_of_swipes, visit
 from swipeworks.jobs.card_documents import card_entries
 from swipeworks.operators.ranking import numbered_top
 from swipeworks.operators.skew import Lookup, fan_out, per_group
+from swipeworks.sources.scratch import materialize
 
 _ENTRIES_PER_TILE_SIDE = 256
 
@@ -54,8 +55,8 @@ def swipes_visiting_both(swipes: DataFrame, poi_a: str, poi_b: str) -> DataFrame
 
 def preview(documents: DataFrame, size: int = 10) -> DataFrame:
     """The first `size` card documents by id, each with its length and the number of all of them."""
-    total = documents.selectExpr("count(*)").scalar().alias("total_documents")
-    lengths = documents.selectExpr("card_id", "array_size(swipes) AS entry_count")
+    lengths = materialize(documents.selectExpr("card_id", "array_size(swipes) AS entry_count"))
+    total = lengths.selectExpr("count(*)").scalar().alias("total_documents")
     return numbered_top(lengths, ["card_id"], size, "row_no").select("*", total)
 
 

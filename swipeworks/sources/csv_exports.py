@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swipeworks import schemas
+from swipeworks.operators.skew import fan_out
 from swipeworks.sources import files
 from swipeworks.sources.scratch import materialize
 
@@ -26,6 +27,8 @@ _DIALECT = {
     "charToEscapeQuoteEscaping": "\n",
     "maxColumns": "1000000",
 }
+# Spark pads file numbers to five digits; longer ones would sort out of order.
+_MAX_ORDERED_FILES = 100_000
 _YEAR_IN_NAME = re.compile(r"(?:[^._].*\D|[^._\d])?(\d{4})(?:\.csv(?:\.(?:gz|bz2|zst))?)?")
 
 
@@ -45,8 +48,15 @@ def split_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def write_exports(lines: DataFrame, folder: str) -> None:
-    """Lay `raw_line`s out in a new folder, as one folder of files per `source_year`."""
+def write_exports(lines: DataFrame, folder: str, keep_order: bool = False) -> None:
+    """Lay `raw_line`s out in a new folder, as one folder of files per `source_year`.
+
+    With `keep_order`, which costs a sort, a year's files in name order follow `line_id`.
+    """
+    if keep_order:
+        order = ["source_year", "line_id"]
+        ranges = min(fan_out(lines.sparkSession), _MAX_ORDERED_FILES)
+        lines = lines.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
     lines.select("source_year", "raw_line").write.partitionBy("source_year").text(folder)
 
 
@@ -70,10 +80,12 @@ def scan_exports(spark: SparkSession, folder: str, years: Iterable[int]) -> Data
 def read_export_lines(spark: SparkSession, folder: str, years: Iterable[int]) -> DataFrame:
     """Every line of the chosen years, numbered as the loader needs it.
 
-    `line_id` counts from 1 within a year, through its files in name order, however Spark splits
-    them. A first pass counts the lines of each split; the second adds the lines before it.
+    `line_id` counts from 1 within a year, through its files in name order. Row ids are consecutive
+    within a split, so adding the lines of the earlier splits turns them into line numbers.
     """
-    lines = _read_text(spark, folder, years).withColumn("row_id", F.monotonically_increasing_id())
+    text = _read_text(spark, folder, years)
+    # Splits, and with them row ids, change with the number of executors, so read the files once.
+    lines = materialize(text.withColumn("row_id", F.monotonically_increasing_id()))
     split = ["source_year", "file", "split_start"]
     so_far = Window.partitionBy("source_year").orderBy("file", "split_start")
     shifts = (
@@ -81,7 +93,7 @@ def read_export_lines(spark: SparkSession, folder: str, years: Iterable[int]) ->
         .agg(F.count("*").alias("line_count"), F.max("row_id").alias("last_row_id"))
         .select(*split, (F.sum("line_count").over(so_far) - F.col("last_row_id")).alias("shift"))
     )
-    numbered = lines.join(materialize(shifts), split, "left")
+    numbered = lines.join(materialize(shifts), split)
     return numbered.selectExpr("row_id + shift AS line_id", "source_year", "raw_line")
 
 

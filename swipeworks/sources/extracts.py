@@ -26,4 +26,6 @@ def read_lines_for_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = read_extract(spark, data_dir, "swipe_lines")
     cores = spark.sparkContext.defaultParallelism
-    return lines.repartition(cores, "line_id") if 2 * lines.rdd.getNumPartitions() < cores else lines
+    if 2 * lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores, "line_id")
+    return lines

@@ -52,7 +52,7 @@ def count_hours_once(
         .selectExpr("*", _YEAR)
     )
     return start_job(
-        "hours", changes, counts, lambda rows, _: _store_totals(counts, rows), trigger, STATE_ON_DISK
+        "hours", changes, counts, lambda new, _: _store_totals(counts, new), trigger, STATE_ON_DISK
     )
 
 

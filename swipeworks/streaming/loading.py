@@ -32,5 +32,5 @@ def apply_updates(
 ) -> StreamingQuery:
     """Insert or replace whole swipes. An older version that arrives later changes nothing."""
     return start_job(
-        "updates", updates, warehouse.swipes, lambda batch, _: upsert_swipes(batch, warehouse), trigger
+        "updates", updates, warehouse.swipes, lambda new, _: upsert_swipes(new, warehouse), trigger
     )

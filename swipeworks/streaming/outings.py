@@ -45,7 +45,9 @@ def _fragments(timed: DataFrame, max_pause_seconds: int) -> DataFrame:
     That leaves a card a few rows per day, however many swipes it has.
     """
     slots = timed.groupBy("card_id", F.expr(f"floor(instant / {max_pause_seconds + 1})")).agg(
-        F.expr("min(instant) AS first"), F.expr("max(instant) AS last"), F.count("*").alias("swipes")
+        F.expr("min(instant) AS first"),
+        F.expr("max(instant) AS last"),
+        F.expr("count(*) AS swipes"),
     )
     spans = slots.select("card_id", *map(instant_to_timestamp, ("first", "last")), "swipes")
     return spans.toDF(*schemas.OUTINGS.names)
@@ -53,6 +55,8 @@ def _fragments(timed: DataFrame, max_pause_seconds: int) -> DataFrame:
 
 def _stored_near(table: KeyedTable, arrived: DataFrame, pause: str) -> DataFrame:
     """The stored outings of the arrived cards, from the years that the new swipes can reach."""
+    if not table.exists():
+        return arrived.limit(0)
     reach = f"sequence(year(started_at - {pause}), year(ended_at + {pause}))"
     years = arrived.selectExpr(f"explode({reach}) AS year").distinct().collect()
     versions = table.read_versions([_BETWEEN_YEARS, *(row.year for row in years)])
@@ -63,15 +67,17 @@ def _stored_near(table: KeyedTable, arrived: DataFrame, pause: str) -> DataFrame
 
 def _merge(stored: DataFrame, arrived: DataFrame, pause: str) -> DataFrame:
     """The outings that contain new swipes, and a withdrawal of each stored one that they absorb."""
-    parts = stored.selectExpr("*", "false AS is_new").union(arrived.selectExpr("*", "true AS is_new"))
+    old, new = stored.selectExpr("*", "false AS is_new"), arrived.selectExpr("*", "true AS is_new")
     in_order = "PARTITION BY card_id ORDER BY started_at, is_new ROWS BETWEEN UNBOUNDED PRECEDING"
     reached = f"max(ended_at) OVER ({in_order} AND 1 PRECEDING) + {pause}"
     opening = f"max(IF(opens, started_at, NULL)) OVER ({in_order} AND CURRENT ROW)"
     withdrawal = "struct(started_at, ended_at, 0L AS swipe_count)"
-    outing = "struct(opening AS started_at, max(ended_at) AS ended_at, sum(swipe_count) AS swipe_count)"
+    outing = """struct(opening AS started_at, max(ended_at) AS ended_at,
+                       sum(swipe_count) AS swipe_count)"""
     period = f"IF(year(started_at) = year(ended_at), year(started_at), {_BETWEEN_YEARS}) AS period"
     return (
-        parts.selectExpr("*", f"(started_at > {reached}) IS NOT FALSE AS opens")
+        old.union(new)
+        .selectExpr("*", f"(started_at > {reached}) IS NOT FALSE AS opens")
         .selectExpr("*", f"{opening} AS opening")
         .groupBy("card_id", "opening")
         .agg(

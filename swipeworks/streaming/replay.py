@@ -11,7 +11,11 @@ from swipeworks.streaming.runner import read_arrivals
 
 
 def replay(
-    rows: DataFrame, row_id: str, job: Callable[[DataFrame], StreamingQuery], deliveries: int = 3
+    rows: DataFrame,
+    row_id: str,
+    job: Callable[[DataFrame], StreamingQuery],
+    deliveries: int = 3,
+    files_per_batch: int = 5_000,
 ) -> None:
     """Deliver `rows` unchanged, in several parts, and run `job` until it has caught up after each.
 
@@ -25,4 +29,5 @@ def replay(
     for number, name in enumerate(files.child_names(spark, f"{folder}/waiting")):
         if name.startswith("delivery="):
             files.move(spark, f"{folder}/waiting/{name}", f"{folder}/inbox/{number}")
-            job(read_arrivals(spark, f"{folder}/inbox", rows.schema)).awaitTermination()
+            arrivals = read_arrivals(spark, f"{folder}/inbox", rows.schema, files_per_batch)
+            job(arrivals).awaitTermination()

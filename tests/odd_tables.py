@@ -34,7 +34,7 @@ TIMES += ["", " 09:05:00"]
 PROFILES = ["pass-24h", "48 hours", "family, 72h", "until-2024-72h"]
 BAD_PROFILES = ["", "annual", "２４h"]
 BAD_DATES = ["", "31-02-16", "2016-08-09", "1-1-16", "09-08-16 ", "01-01-0000", "０９-08-16"]
-BAD_LINES = ["", "   ", "\t", "day,time", '09-08-16,10:00:00,"a,b,c,d,e,f,24"', ",,,,,,,", ",,,,,,,,"]
+BAD_LINES = ["", "   ", "\t", "day,time", '09-08-16,10:00:00,"a,b,c,d,e,f,24"', 7 * ",", 8 * ","]
 
 
 def build(seed=1):

@@ -46,7 +46,8 @@ def frame(spark, schema, records):
 def swipe(card, poi, day="2016-08-09", time="10:00:00", **others):
     day = date.fromisoformat(day)
     usual = {"source_year": day.year, "card_type": "24", "card_activation": day, "poi_device": "1"}
-    return usual | {"card_id": card, "poi_name": poi, "swipe_date": day, "swipe_time": time} | others
+    given = {"card_id": card, "poi_name": poi, "swipe_date": day, "swipe_time": time}
+    return usual | given | others
 
 
 def clock(seconds):

@@ -14,7 +14,8 @@ from tests import sample_exports, support
 from tests.support import frame, lines_frame, rows
 
 FIELD = st.text(alphabet='a0 ,"\\#\t\0é🎠', max_size=5)
-RECORD = st.tuples(st.lists(FIELD, max_size=11), st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
+QUOTING = st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+RECORD = st.tuples(st.lists(FIELD, max_size=11), QUOTING)
 
 
 def _line(fields, quoting):
@@ -29,7 +30,8 @@ def test_fields_survive_a_round_trip_through_csv(spark, records):
     split = csv_exports.split_fields(lines_frame(spark, {2016: [_line(*r) for r in records]}))
     for row, (fields, _) in zip(split.orderBy("line_id").collect(), records, strict=True):
         expected = dict(zip(schemas.CSV_FIELDS.names, fields + 9 * [""], strict=False))
-        assert [row[n] for n in csv_exports.USED_FIELDS] == [expected[n] for n in csv_exports.USED_FIELDS]
+        for name in csv_exports.USED_FIELDS:
+            assert row[name] == expected[name]
         assert row.is_short == (len(fields) < 9)
 
 
@@ -65,7 +67,10 @@ def test_lines_are_numbered_in_file_order_however_the_files_are_split(spark, tmp
     (parts / "b.csv").write_text("third\r\nfourth")
     (parts / "a.csv.gz").write_bytes(gzip.compress(b"first\nsecond\n"))
 
-    small_splits = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"}
+    small_splits = {
+        "spark.sql.files.maxPartitionBytes": "3000",
+        "spark.sql.files.openCostInBytes": "1",
+    }
     with support.settings(spark, small_splits):
         read = csv_exports.read_export_lines(spark, folder, [2014, 2015, 2016, 2018])
         found = rows(read.where("source_year > 2000"), "source_year", "line_id", "raw_line")

@@ -8,9 +8,11 @@ from swipeworks import schemas
 from swipeworks.jobs import card_documents, lookups, poi_documents
 from swipeworks.plans import defaults
 from swipeworks.plans.documents import export_cards_json
+from swipeworks.plans.questions import cards_visiting_both_documents
+from swipeworks.plans.questions_sql import CARDS_VISITING_BOTH
 from swipeworks.reports import two_pois
 from swipeworks.sources.extracts import read_extract
-from tests.support import file_stamps, rows, values
+from tests.support import assert_matches_sql, file_stamps, rows, values
 
 
 @pytest.fixture
@@ -36,6 +38,13 @@ def test_nested_and_flat_two_poi_answers_agree(read, warehouse, either_route):
         assert rows(card_documents.card_entries(nested), *columns) == flat
 
 
+def test_the_nested_two_poi_answer_holds_the_flat_one(spark, odd_dir):
+    nested = cards_visiting_both_documents(spark, odd_dir, defaults.BASILICA, defaults.RIVER_TOUR)
+    entries = nested.selectExpr("card_id", "posexplode(swipes) AS (position, entry)")
+    flat = entries.select("card_id", "position", "entry.*")
+    assert_matches_sql(flat, odd_dir, CARDS_VISITING_BOTH)
+
+
 def test_merging_twice_changes_nothing_and_keeps_empty_documents(read, warehouse, either_route):
     updates = read("swipe_updates").where("card_id <> 'C1'")
     warehouse.cards.replace(card_documents.as_pieces(read("card_docs")))
@@ -43,7 +52,8 @@ def test_merging_twice_changes_nothing_and_keeps_empty_documents(read, warehouse
     once = rows(card_documents.card_entries(warehouse.cards.read()))
     card_documents.merge_card_documents(updates, warehouse)
     assert rows(card_documents.card_entries(warehouse.cards.read())) == once
-    assert rows(warehouse.cards.read().where("card_id = 'C1'"), "swipes", "entry_count") == [(None, 0)]
+    without_entries = warehouse.cards.read().where("card_id = 'C1'")
+    assert rows(without_entries, "swipes", "entry_count") == [(None, 0)]
 
 
 def test_only_long_poi_documents_come_in_pieces(read, cramped):
@@ -57,7 +67,8 @@ def test_rebuilding_a_poi_year_leaves_the_others_unwritten(read, warehouse):
     poi_documents.store_poi_documents(read("poi_docs"), warehouse)
     assert warehouse.pois.read().count() == read("poi_docs").count()
     others = file_stamps(warehouse.pois.folders([2014, 2016]))
-    poi_documents.build_poi_documents(read("swipes").where("source_year <> 2017"), warehouse, [2017])
+    swipes = read("swipes").where("source_year <> 2017")
+    poi_documents.build_poi_documents(swipes, warehouse, [2017])
     assert warehouse.pois.read([2017]).isEmpty()
     assert file_stamps(warehouse.pois.folders([2014, 2016])) == others
 

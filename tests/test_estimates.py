@@ -7,7 +7,7 @@ import pytest
 from swipeworks.plans import estimates as plans
 from swipeworks.plans.common_sql import MOVES
 from swipeworks.reports import estimates
-from tests.support import rows, sql_rows
+from tests.support import rows, sql_rows, values
 
 VISITS = "visits AS (SELECT DISTINCT poi_name, card_id FROM swipes WHERE poi_name IS NOT NULL)"
 
@@ -43,19 +43,21 @@ def test_pair_overlaps(spark, data_dir):
 def test_sketches_hold_their_bounds_on_sets_larger_than_themselves(spark):
     def visitors(poi, first, end):
         day = "DATE '2016-01-01' AS swipe_date"
-        return spark.range(first, end).selectExpr("string(id) AS card_id", f"'{poi}' AS poi_name", day)
+        ids = spark.range(first, end)
+        return ids.selectExpr("string(id) AS card_id", f"'{poi}' AS poi_name", day)
 
     swipes = visitors("A", 0, 400_000).union(visitors("B", 100_000, 500_000))
     [(_, _, shared)] = rows(estimates.pair_overlaps(swipes))
     assert abs(shared - 300_000) <= 0.02 * 500_000
     distinct = estimates.distinct_card_estimates(estimates.card_sketches(swipes))
-    assert [row.card_estimate for row in distinct.collect()] == 4 * [pytest.approx(400_000, rel=0.05)]
+    assert values(distinct, "card_estimate") == 4 * [pytest.approx(400_000, rel=0.05)]
 
 
 def test_transfer_quantiles(spark, data_dir):
     statement = f"WITH {MOVES} SELECT from_poi, list(gap ORDER BY gap) FROM moves GROUP BY ALL"
     found = rows(plans.approx_transfer_quantiles(spark, data_dir))
-    for (poi, n, median, p90), (name, gaps) in zip(found, sql_rows(data_dir, statement), strict=True):
+    exact = sql_rows(data_dir, statement)
+    for (poi, n, median, p90), (name, gaps) in zip(found, exact, strict=True):
         assert (poi, n) == (name, len(gaps))
         assert median <= p90
         for share, gap in ((0.5, median), (0.9, p90)):

@@ -21,7 +21,8 @@ def lines(spark):
 def test_the_last_line_of_a_swipe_wins_and_invalid_lines_are_set_aside(lines, warehouse):
     loading.load_years(lines, warehouse, YEARS)
     loaded = loading.loaded_swipes(warehouse)
-    assert rows(loading.count_stored(warehouse, YEARS)) == [(2015, 8, 5), (2016, 6, 4), (2017, 2, 2)]
+    stored = rows(loading.count_stored(warehouse, YEARS))
+    assert stored == [(2015, 8, 5), (2016, 6, 4), (2017, 2, 2)]
     assert rows(loaded.where("card_id IN ('B', '007')"), "swipe_key", "poi_name", "poi_device") == [
         ("swipe_007_20170301_093000", 'The "Red" House, East', ""),
         ("swipe_B_20150701_093000", "Arena", "9"),
@@ -113,7 +114,8 @@ def test_a_newer_batch_wins_whenever_it_is_merged(spark, warehouse):
 def test_the_calendar_is_replaced_and_checks_its_span(warehouse):
     calendar.build_calendar(warehouse)
     calendar.build_calendar(warehouse, date(2016, 2, 28), date(2016, 3, 1))
-    assert values(warehouse.calendar.read(), "date_key") == ["2016-02-28", "2016-02-29", "2016-03-01"]
+    keys = values(warehouse.calendar.read(), "date_key")
+    assert keys == ["2016-02-28", "2016-02-29", "2016-03-01"]
     with pytest.raises(ValueError, match="cannot end"):
         calendar.build_calendar(warehouse, date(2016, 3, 1), date(2016, 2, 28))
 

@@ -40,7 +40,8 @@ PLACED = f"""{TIMED},
 @pytest.mark.parametrize(("folder", "limit"), [("medium_dir", 1.05), ("large_dir", 0.9)])
 def test_the_forecast_beats_last_years_mean(spark, request, folder, limit):
     data_dir = request.getfixturevalue(folder)
-    found, expected = rows(plans.forecast_daily_accesses(spark, data_dir)), sql_rows(data_dir, FORECAST_DAYS)
+    found = rows(plans.forecast_daily_accesses(spark, data_dir))
+    expected = sql_rows(data_dir, FORECAST_DAYS)
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     assert all(0 <= row[3] < np.inf for row in found)
     error, baseline = (sum((r[3] - r[2]) ** 2 for r in result) for result in (found, expected))

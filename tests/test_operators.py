@@ -91,12 +91,14 @@ def test_first_rows_are_exact(skewed, records, count):
 
 
 def test_copies_of_a_key_are_reduced_before_the_shuffle(skewed):
-    assert "row_number(), 1, Partial" in physical_plan(ranking.latest_by_key(skewed, ["key"], ["id"]))
+    latest = ranking.latest_by_key(skewed, ["key"], ["id"])
+    assert "row_number(), 1, Partial" in physical_plan(latest)
 
 
 def test_the_latest_row_is_kept_whole_with_its_nulls(spark):
     versions = [("a", 1, "old"), ("A", 2, None), (None, 1, "x"), (None, 3, "y")]
-    latest = ranking.latest_by_key(frame(spark, "k STRING, v INT, text STRING", versions), ["lower(k)"], ["v"])
+    stored = frame(spark, "k STRING, v INT, text STRING", versions)
+    latest = ranking.latest_by_key(stored, ["lower(k)"], ["v"])
     assert rows(latest) == [(None, 3, "y"), ("A", 2, None)]
 
 

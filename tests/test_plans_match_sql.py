@@ -5,7 +5,7 @@ from importlib import import_module
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 THEMES = ["audits", "documents", "loading", "questions", "streams", "traffic", "visitors"]
 

@@ -23,7 +23,8 @@ def table(spark, tmp_path, make):
 @pytest.fixture
 def keyed(spark, tmp_path, make):
     layout = {"partition_by": ["year"], "key": ["name", "year"], "version": ["abs(version)"]}
-    return KeyedTable(spark, str(tmp_path / "keyed"), make().schema, **layout, live_when="version > 0")
+    layout["live_when"] = "version > 0"
+    return KeyedTable(spark, str(tmp_path / "keyed"), make().schema, **layout)
 
 
 def test_replacing_partitions_empties_the_chosen_and_leaves_the_rest_unwritten(table, make):

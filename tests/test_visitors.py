@@ -39,7 +39,8 @@ def test_two_huge_crowds_of_strangers_are_not_paired_up(spark):
             f"DATE '1950-01-01' + int({day}) AS swipe_date", "'10:00:00' AS swipe_time",
         )
 
-    swipes = everyone_at("A", 0).union(everyone_at("B", 0)).union(everyone_at("C", "greatest(id, 1)"))
+    crowds = everyone_at("A", 0).union(everyone_at("B", 0))
+    swipes = crowds.union(everyone_at("C", "greatest(id, 1)"))
     assert rows(companions.companion_pairs(swipes)) == [("0", "1", 3)]
 
 
@@ -51,7 +52,8 @@ def test_a_huge_route_is_listed_exactly_when_it_belongs_to_the_top(spark, crampe
         for card, day in enumerate(days)
         for step, poi in enumerate(day)
     ]
-    counts = Counter(" > ".join(poi for poi, _ in groupby(day)) for day in days if len(set(day)) > 1)
+    routes = [" > ".join(poi for poi, _ in groupby(day)) for day in days if len(set(day)) > 1]
+    counts = Counter(routes)
     ranked = sorted(counts.items(), key=lambda item: (-item[1], item[0]))[:size]
     expected = [(rank, *item) for rank, item in enumerate(ranked, start=1)]
     assert rows(journeys.top_day_routes(swipes_frame(spark, records), size)) == expected
@@ -59,13 +61,16 @@ def test_a_huge_route_is_listed_exactly_when_it_belongs_to_the_top(spark, crampe
 
 def test_a_set_exactly_at_the_threshold_is_frequent(spark):
     baskets = 7 * ["ABC"] + 6 * ["AD"] + 87 * ["E"]
-    swipes = swipes_frame(spark, [swipe(str(n), poi) for n, pois in enumerate(baskets) for poi in pois])
+    records = [swipe(str(card), poi) for card, pois in enumerate(baskets) for poi in pois]
+    swipes = swipes_frame(spark, records)
     found = usage.frequent_poi_sets(swipes, min_cards=2, one_in=15)
-    assert rows(found, "pois", "card_count") == [(s, 7) for s in ("A | B", "A | B | C", "A | C", "B | C")]
+    sets = ["A | B", "A | B | C", "A | C", "B | C"]
+    assert rows(found, "pois", "card_count") == [(pois, 7) for pois in sets]
 
 
 def test_flow_rank_is_the_page_rank_of_the_moves(spark, odd_dir):
-    pois = [poi for (poi,) in sql_rows(odd_dir, f"WITH {MOVES} SELECT DISTINCT poi_name FROM timed")]
+    names = sql_rows(odd_dir, f"WITH {MOVES} SELECT DISTINCT poi_name FROM timed")
+    pois = [poi for (poi,) in names]
     moves = sql_rows(odd_dir, f"WITH {MOVES} SELECT from_poi, to_poi, 1 FROM moves")
     scores = dict(poi_flow_rank(spark, odd_dir).collect())
     assert scores == pytest.approx(solve_page_rank(pois, moves), abs=1e-9)

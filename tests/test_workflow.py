@@ -15,7 +15,8 @@ from swipeworks.sources.warehouse import Warehouse
 from tests import sample_exports
 from tests.support import frame, rows, swipe, swipes_frame, values
 
-QUESTIONS = "--poi Arena --month 2015-07 --day 2016-08-09 --poi-pair Basilica".split() + ["Old Tower"]
+QUESTIONS = ["--poi", "Arena", "--month", "2015-07", "--day", "2016-08-09"]
+QUESTIONS += ["--poi-pair", "Basilica", "Old Tower"]
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +58,8 @@ def test_every_step_stores_its_output(built):
 
 def test_a_card_document_spans_years_and_takes_the_last_type(built):
     cards = built.cards.read().selectExpr("concat_ws(':', card_id, card_type, entry_count) AS card")
-    assert values(cards, "card") == "A:48:3 B:24:1 C:72:2 D:48:2 E:24:2 F:48:2 G:24:1 H:24:1".split()
+    expected = "A:48:3 B:24:1 C:72:2 D:48:2 E:24:2 F:48:2 G:24:1 H:24:1"
+    assert values(cards, "card") == expected.split()
 
 
 def test_answers_are_json_lines(built):
@@ -83,7 +85,8 @@ def test_daily_accesses_cover_any_month_and_any_poi(spark, counts):
     leap_month = accesses.daily_accesses(counts, "Arena", 2016, 2)
     assert [count for _, count in rows(leap_month)] == 28 * [0] + [1]
     assert values(accesses.daily_accesses(counts, "O'Nowhere", 2027, 3), "access_count") == 31 * [0]
-    spread = values(accesses.daily_accesses(counts, "Arena", 2015, 7, calendar_days(spark)), "access_count")
+    whole_calendar = accesses.daily_accesses(counts, "Arena", 2015, 7, calendar_days(spark))
+    spread = values(whole_calendar, "access_count")
     assert (len(spread), sum(spread)) == (2557, 4)
 
 
@@ -140,5 +143,6 @@ def test_lookups_can_be_managed_from_the_command_line(spark, root, built, capsys
     ],
 )
 def test_failures_are_reported(spark, exports, tmp_path, caplog, command, status, message):
-    assert main([*command.split(), "--warehouse", str(tmp_path), "--exports", exports], spark) == status
+    places = ["--warehouse", str(tmp_path), "--exports", exports]
+    assert main([*command.split(), *places], spark) == status
     assert message in caplog.text
