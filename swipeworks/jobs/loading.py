@@ -25,7 +25,7 @@ MINI_LINES_PER_YEAR = 3_000
 _log = logging.getLogger(__name__)
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse every line and add the `reason` why it cannot be loaded, or null if it can.
 
     A bad activation date only becomes null, and the time of day is not checked at all.
@@ -45,13 +45,13 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
 def valid_swipes(lines: DataFrame) -> DataFrame:
     """One swipe per loadable line, repeats included, with the `line_id` as its `seq`."""
-    valid = judge_lines(lines).where("reason IS NULL")
+    valid = parse_lines(lines).where("reason IS NULL")
     return valid.selectExpr("line_id AS seq", *schemas.SWIPE_RECORD.names)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that cannot be loaded, unchanged, each with its reason."""
-    return judge_lines(lines).where("reason IS NOT NULL").select(*schemas.REJECTED_LINES.names)
+    return parse_lines(lines).where("reason IS NOT NULL").select(*schemas.REJECTED_LINES.names)
 
 
 def of_years(rows: DataFrame, years: Sequence[int]) -> DataFrame:
@@ -112,7 +112,7 @@ def load_years_strictly(
 def check_files(lines: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
     """Per year, its lines, its invalid lines and the `status` that a strict load gives it."""
     counts = (
-        judge_lines(of_years(lines, years))
+        parse_lines(of_years(lines, years))
         .groupBy("source_year")
         .agg(
             F.expr("count(*) AS line_count"),

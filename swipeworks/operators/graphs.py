@@ -44,10 +44,10 @@ def _choose_leaders(edges: DataFrame, seed: int) -> Lookup:
 
 
 def _contract(edges: DataFrame, leaders: Lookup) -> DataFrame:
-    ends = edges.selectExpr("a AS node", "b AS other")
+    ends = edges.selectExpr("a AS node", "b AS other", "xxhash64(a, b) AS edge")
     for _ in ("a", "b"):
-        ends = leaders.join(ends, "inner", row_id="other")
-        ends = ends.selectExpr("other AS node", "leader AS other")
+        ends = leaders.join(ends, "inner", row_id="edge")
+        ends = ends.selectExpr("other AS node", "leader AS other", "edge")
     between = ends.where("node <> other")
     return between.selectExpr("least(node, other) AS a", "greatest(node, other) AS b").distinct()
 

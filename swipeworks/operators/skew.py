@@ -44,12 +44,18 @@ def fan_out(spark: SparkSession) -> int:
 def hot_filter(rows: DataFrame, key: Sequence[str], max_rows: int | None = None) -> Column | None:
     """A condition on `key` that holds for all rows of hot keys, or None if no key is hot.
 
-    With too many hot keys to list, the condition holds for every row.
+    A few hot keys are listed in the condition, and more become a broadcast table. If they are too
+    many even for that, the condition holds for every row.
     """
-    hashes = _hottest_hashes(rows, key, max_rows or max_group_rows(rows.sparkSession))
-    if len(hashes) == _MAX_LISTED_KEYS:
+    counts = _hot_key_counts(rows, key, max_rows or max_group_rows(rows.sparkSession))
+    hashes = _hottest_hashes(counts)
+    if len(hashes) < _MAX_LISTED_KEYS:
+        return _hash_among(key, hashes) if hashes else None
+    table = Lookup(counts.select("key_hash"), ["key_hash"])
+    if not table.is_small:
         return F.lit(True)
-    return _hash_among(key, hashes) if hashes else None
+    # Ruling out nulls lets Spark plan the negated condition as a plain anti join.
+    return F.xxhash64(*key).isin(F.broadcast(table.rows).selectExpr("coalesce(key_hash, 0)"))
 
 
 def per_group(
@@ -77,7 +83,7 @@ def salted_join(
     to Spark's adaptive skew handling.
     """
     spark = rows.sparkSession
-    hashes = _hottest_hashes(rows, key, max_group_rows(spark))
+    hashes = _hottest_hashes(_hot_key_counts(rows, key, max_group_rows(spark)))
     if not hashes:
         return rows.join(other, list(key), how)
     salts = F.when(_hash_among(key, hashes), fan_out(spark)).otherwise(1)
@@ -113,12 +119,15 @@ class Lookup:
         return type(self)(wanted.join(self.rows, "left_semi", row_id=self.key[0]), self.key)
 
 
-def _hottest_hashes(rows: DataFrame, key: Sequence[str], max_rows: int) -> list[int]:
+def _hot_key_counts(rows: DataFrame, key: Sequence[str], max_rows: int) -> DataFrame:
     hits = min(_SAMPLE_HITS, max_rows)
     sample = rows.select(*key).sample(hits / max_rows, seed=0)
     counts = sample.groupBy(F.expr(f"xxhash64({', '.join(key)}) AS key_hash")).count()
-    hottest = counts.where(f"count >= {hits}").orderBy(F.desc("count")).limit(_MAX_LISTED_KEYS)
-    return [row.key_hash for row in hottest.collect()]
+    return counts.where(f"count >= {hits}")
+
+
+def _hottest_hashes(counts: DataFrame) -> list[int]:
+    return [row.key_hash for row in counts.orderBy(F.desc("count")).take(_MAX_LISTED_KEYS)]
 
 
 def _hash_among(key: Sequence[str], hashes: list[int]) -> Column:

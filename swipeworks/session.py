@@ -9,7 +9,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording a Python call site for every expression triples the time spent building plans.
+    # A run has hundreds of distinct stages, and streams repeat theirs; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -11,6 +11,7 @@ from swipeworks.streaming.runner import (
     UNTIL_CAUGHT_UP,
     Trigger,
     cached,
+    first_arrivals,
     once_per_batch,
     start_job,
 )
@@ -62,6 +63,6 @@ def check_cards(
             verdicts.append(compared.selectExpr("update_id", "card_id", _STATUS), notes)
 
     claims = updates.select("update_id", "card_id", "card_type", "card_activation")
-    changes = claims.dropDuplicates(["update_id"])
+    changes = first_arrivals(claims)
     handle = once_per_batch(verdicts, store)
     return start_job("check", changes, verdicts, handle, trigger, STATE_ON_DISK)

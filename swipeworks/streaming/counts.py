@@ -1,18 +1,26 @@
 """Keeping access counts, and the answers that follow from them, current while swipes arrive.
 
-Spark's state holds the running counts. Each batch upserts the totals that it changed, and storing
-a total twice is harmless.
+Each batch upserts the totals that it has changed. There is one total per POI and day or hour, so
+the tables don't grow with the number of swipes.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from swipeworks import schemas
 from swipeworks.reports.accesses import day_counts, least_visited_per_day
 from swipeworks.reports.traffic import HOUR_OF_SWIPE, timed_swipes
 from swipeworks.sources.tables import KeyedTable
 from swipeworks.sources.warehouse import Warehouse
-from swipeworks.streaming.runner import STATE_ON_DISK, UNTIL_CAUGHT_UP, Trigger, start_job
+from swipeworks.streaming.runner import (
+    STATE_ON_DISK,
+    UNTIL_CAUGHT_UP,
+    Trigger,
+    first_arrivals,
+    once_per_batch,
+    start_job,
+)
 
 _YEAR = "year(swipe_date) AS year"
 
@@ -43,19 +51,24 @@ def count_hours_once(
 ) -> StreamingQuery:
     """Keep the accesses per POI, day and hour current, counting a swipe sent again only once."""
     counts = warehouse.live_hour_counts
-    changes = (
-        timed_swipes(swipes)
-        .select("card_id", "poi_name", "swipe_date", "swipe_time")
-        .dropDuplicates()
-        .groupBy("poi_name", "swipe_date", F.expr(HOUR_OF_SWIPE))
-        .agg(F.expr("count(*) AS access_count"))
-        .selectExpr("*", _YEAR)
-    )
-    return start_job(
-        "hours", changes, counts, lambda new, _: _store_totals(counts, new), trigger, STATE_ON_DISK
-    )
-
-
-def _store_totals(table: KeyedTable, totals: DataFrame) -> list[int]:
+    hour = ["poi_name", "swipe_date", "hour", "year"]
+
+    def add(fresh: DataFrame, notes: dict) -> None:
+        # Totals only grow, so the highest stored version of an hour is the one that stands.
+        total = F.expr("coalesce(max(access_count), 0) + count(is_fresh) AS access_count")
+        totals = (
+            fresh.selectExpr("poi_name", "swipe_date", HOUR_OF_SWIPE, _YEAR, "true AS is_fresh")
+            .unionByName(counts.read_versions(), allowMissingColumns=True)
+            .groupBy(*hour)
+            .agg(total, F.expr("bool_or(is_fresh) AS has_changed"))
+            .where("has_changed")
+        )
+        _store_totals(counts, totals, notes)
+
+    fresh = first_arrivals(timed_swipes(swipes).select("card_id", *schemas.CARD_ENTRY.names))
+    return start_job("hours", fresh, counts, once_per_batch(counts, add), trigger, STATE_ON_DISK)
+
+
+def _store_totals(table: KeyedTable, totals: DataFrame, notes: dict | None = None) -> list[int]:
     # A year's totals are few, and make one file instead of one per state partition.
-    return table.upsert(totals.repartition("year"))
+    return table.upsert(totals.repartition("year"), notes)

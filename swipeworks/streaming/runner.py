@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -39,6 +40,17 @@ def read_arrivals(
     return reader.parquet(folder)
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of `stream` once, in the batch that first brings it.
+
+    `dropDuplicates` would shuffle every copy of a row to one task, whereas an aggregate folds them
+    first. A row is new if all its copies so far carry one timestamp, which is that of this batch.
+    """
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    is_new = F.expr("min(batch_time) = max(batch_time) AS is_new")
+    return stamped.groupBy(*stream.columns).agg(is_new).where("is_new").drop("is_new")
+
+
 def start_job(
     name: str,
     changes: DataFrame,

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from swipeworks.operators import graphs, ordered, ranking, skew
-from tests.support import frame, physical_plan, rows, settings, solve_page_rank
+from tests.support import frame, physical_plan, rows, settings, solve_page_rank, values
 
 
 @pytest.fixture(scope="module")
@@ -34,9 +34,17 @@ def test_only_large_keys_are_hot(skewed):
     assert rows(hot.groupBy("key").count()) == [("hot", 1_000)]
 
 
-def test_with_too_many_hot_keys_to_list_all_rows_count_as_hot(spark):
-    pairs = spark.range(3_001).selectExpr("id DIV 2 AS key")
-    assert pairs.where(skew.hot_filter(pairs, ["key"], max_rows=2)).count() == 3_001
+@pytest.mark.parametrize(("limit", "hot_rows"), [("10MB", 3_000), ("100b", 3_001)])
+def test_many_hot_keys_are_broadcast_or_else_all_rows_count_as_hot(spark, limit, hot_rows):
+    pairs = spark.range(3_001).selectExpr("id DIV 2 AS key", "id")
+    tight = {"spark.sql.autoBroadcastJoinThreshold": limit, skew.MAX_GROUP_ROWS_SETTING: "2"}
+    with settings(spark, tight):
+        marked = pairs.withColumn("is_hot", skew.hot_filter(pairs, ["key"]))
+        assert sum(values(marked, "is_hot")) == hot_rows
+        result = ordered.with_previous(pairs, ["key"], ["id"], ["id"])
+        assert "NestedLoop" not in physical_plan(result)
+        expected = [(number, number - 1 if number % 2 else None) for number in range(3_001)]
+        assert rows(result, "id", "previous.id") == expected
 
 
 def test_previous_rows_are_right_across_slices(skewed, records, either_route):
