@@ -1,6 +1,9 @@
 """Working space for intermediate results, in a folder that outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import lru_cache
 from uuid import uuid4
 
@@ -11,6 +14,7 @@ from swipeworks.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _session_folder = lru_cache(maxsize=16)(files.make_session_folder)
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,8 +32,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, valid until the application ends."""
-    return f"{_session_folder(spark, shared_folder(spark))}/{label}-{uuid4().hex}"
+    """An unused path in the shared folder, valid until the application or `scratch_block` ends."""
+    return f"{_current_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_block(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space taken within the block when it ends, as a long-running job must."""
+    with files.temporary_folder(spark, _current_folder(spark)) as folder:
+        token = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -43,3 +58,7 @@ def materialize_and_measure(rows: DataFrame) -> tuple[DataFrame, int]:
     path = scratch_path(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path), files.size_in_bytes(spark, path)
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _block_folder.get() or _session_folder(spark, shared_folder(spark))

@@ -171,9 +171,9 @@ class KeyedTable(Table):
     """A table in which, of the rows with one `key`, only that with the highest `version` stands.
 
     An upsert writes the incoming rows and nothing else, so its cost doesn't grow with the table.
-    Readers see the replacement at once. The superseded rows leave the files when the partition is
-    compacted, which happens by itself after `compact_after` upserts. A row that fails the
-    `live_when` condition withdraws its key. The key must determine the partition.
+    Readers see the replacement at once, and the superseded rows leave the files when the partition
+    is compacted. A row that fails the `live_when` condition withdraws its key. The key must
+    determine the partition.
     """
 
     key: Sequence[str]
@@ -197,20 +197,31 @@ class KeyedTable(Table):
         return latest_by_key(rows, self.key, self.version).where(self.live_when)
 
     def upsert(self, rows: DataFrame, notes: dict | None = None) -> list[int]:
-        """Insert or replace whole rows, and return the partitions touched. Safe to repeat."""
+        """Insert or replace whole rows, and return the partitions touched. Safe to repeat.
+
+        After every `compact_after` upserts a partition is compacted, if they have come to a fifth
+        of its size. The rewriting is thus proportional to what arrives, however large the table.
+        """
         touched = self.append(rows, notes)
-        self.compact(min_upserts=self.compact_after)
+        self.compact([partition for partition in touched if self._is_due(partition)])
         return touched
 
-    def compact(self, min_upserts: int = 1) -> None:
-        """Rewrite the partitions with pending upserts, so that their files hold one row per key."""
-        due = [part for part, count in self._pending_upserts().items() if count >= min_upserts]
-        if due:
-            self.replace(self.newest(self.read_versions(due)), due)
+    def compact(self, partitions: Iterable[int] | None = None) -> None:
+        """Rewrite partitions with pending upserts, so that their files hold one row per key."""
+        chosen = self.partitions() if partitions is None else partitions
+        if pending := self._pending_upserts().keys() & set(chosen):
+            self.replace(self.newest(self.read_versions(pending)), pending)
 
-    def _pending_upserts(self) -> dict[int, int]:
-        counts = {
-            partition: sum(write.startswith(_APPENDED) for write in writes)
+    def _pending_upserts(self) -> dict[int, list[str]]:
+        added = {
+            partition: [write for write in writes if write.startswith(_APPENDED)]
             for partition, writes in self._current().writes.items()
         }
-        return {partition: count for partition, count in counts.items() if count}
+        return {partition: writes for partition, writes in added.items() if writes}
+
+    def _is_due(self, partition: int) -> bool:
+        pending = [self._folder(write, partition) for write in self._pending_upserts()[partition]]
+        if len(pending) % self.compact_after:
+            return False
+        sizes = {path: files.size_in_bytes(self.spark, path) for path in self.folders([partition])}
+        return 5 * sum(sizes[path] for path in pending) >= sum(sizes.values())

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from swipeworks.sources.scratch import scratch_block
 from swipeworks.sources.tables import Table
 
 Trigger = Mapping[str, object]
@@ -64,7 +65,12 @@ def start_job(
     The checkpoint lies inside `table`, so starting the job again resumes it. `settings` apply to
     this job alone, and only where the session doesn't set them itself.
     """
-    writer = changes.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_block(table.spark):
+            handle(batch, batch_id)
+
+    writer = changes.writeStream.outputMode("update").foreachBatch(run_batch).trigger(**trigger)
     with _default_settings(changes.sparkSession, settings or {}):
         return writer.start(checkpointLocation=f"{table.path}/checkpoints/{name}")
 

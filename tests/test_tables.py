@@ -1,5 +1,6 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -110,6 +111,27 @@ def test_only_partitions_with_many_upserts_are_compacted(keyed, make):
     assert keyed.folders([2]) == quiet
 
 
+def test_small_upserts_do_not_rewrite_a_large_partition(spark, keyed, make):
+    keyed.compact_after = 2
+    keyed.replace(spark.range(20_000).selectExpr("1 AS year", "string(id) AS name", "1 AS version"))
+    [large] = keyed.folders()
+    for version in (2, 3):
+        keyed.upsert(make((1, "0", version)))
+    assert large in keyed.folders()
+    assert rows(keyed.read().where("name = '0'")) == [(1, "0", 3)]
+
+
+def test_a_scratch_block_frees_only_its_own_space(spark):
+    def file_of(stored):
+        return Path(urlparse(stored.inputFiles()[0]).path)
+
+    outer = file_of(scratch.materialize(spark.range(3)))
+    with scratch.scratch_block(spark):
+        inner = file_of(scratch.materialize(spark.range(3)))
+        assert inner.exists()
+    assert outer.exists() and not inner.exists()
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     [file] = scratch.materialize(spark.range(3, numPartitions=1)).inputFiles()
