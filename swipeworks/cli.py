@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 from datetime import date
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +71,15 @@ def _change_lookup(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _run_plan(spark: SparkSession, options: argparse.Namespace) -> int:
+    try:
+        plan = resolve_name(f"swipeworks.plans.{options.plan}")
+    except (AttributeError, ImportError) as error:
+        raise ValueError(f"there is no query {options.plan}") from error
+    plan(spark, options.data).write.parquet(options.output)
+    return 0
+
+
 def _list_unused(spark: SparkSession, options: argparse.Namespace) -> int:
     for table in _warehouse(spark, options).tables():
         for folder in table.unused_folders():
@@ -133,6 +143,12 @@ def _parser() -> argparse.ArgumentParser:
     lookup.add_argument("--pois", nargs="+", metavar="POI", help="limit the card lookup to these")
     lookup.set_defaults(command=_change_lookup)
 
+    query = commands.add_parser("query", help="run a ready-made query on Parquet extracts")
+    query.add_argument("plan", help="such as traffic.peak_hour_load")
+    query.add_argument("--data", required=True, help="folder of the extracts")
+    query.add_argument("--output", required=True, help="new folder for the result, as Parquet")
+    query.set_defaults(command=_run_plan)
+
     unused = commands.add_parser("unused", parents=[stored], help="list folders no longer in use")
     unused.set_defaults(command=_list_unused)
     return parser

@@ -27,4 +27,4 @@ def allowance_days(card_type: str = "card_type") -> Column:
 
 def at_last_swipe(value: str) -> Column:
     """Aggregate: `value` on a card's last swipe, which settles it when the swipes disagree."""
-    return F.expr(f"max_by({value}, struct(swipe_date, swipe_time, source_year, seq))")
+    return F.expr(f"max(struct(swipe_date, swipe_time, source_year, seq, {value} AS value)).value")

@@ -16,8 +16,7 @@ from swipeworks.streaming.replay import replay
 def stream_load_swipes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load export lines as they arrive, keeping the clean swipe table current."""
     warehouse = Warehouse.temporary(spark)
-    lines = read_extract(spark, data_dir, "swipe_lines")
-    replay(lines, "line_id", partial(loading.load_lines, warehouse=warehouse))
+    replay(spark, data_dir, "swipe_lines", partial(loading.load_lines, warehouse=warehouse))
     warehouse.swipes.compact()
     return loaded_swipes(warehouse)
 
@@ -25,8 +24,7 @@ def stream_load_swipes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upsert_swipes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply new and corrected swipes as they arrive, so that the newest version always stands."""
     warehouse = Warehouse.temporary(spark)
-    updates = read_extract(spark, data_dir, "swipe_updates")
-    replay(updates, "update_id", partial(loading.apply_updates, warehouse=warehouse))
+    replay(spark, data_dir, "swipe_updates", partial(loading.apply_updates, warehouse=warehouse))
     warehouse.swipes.compact()
     return warehouse.swipes.read().select(*schemas.SWIPE_RECORD.names, "batch_no", "update_id")
 
@@ -34,16 +32,16 @@ def stream_upsert_swipes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_accesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the accesses per POI and day current while swipes arrive."""
     warehouse = Warehouse.temporary(spark)
-    swipes = _swipes(spark, data_dir, "poi_name", "swipe_date")
-    replay(swipes, "seq", partial(counts.count_days, warehouse=warehouse))
+    job = partial(counts.count_days, warehouse=warehouse)
+    replay(spark, data_dir, "swipes", job, ["poi_name", "swipe_date"])
     return warehouse.live_day_counts.read().select("poi_name", "swipe_date", "access_count")
 
 
 def stream_hourly_accesses_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the accesses per POI and clock hour current, counting a resent swipe only once."""
     warehouse = Warehouse.temporary(spark)
-    swipes = _swipes(spark, data_dir, "card_id", *schemas.CARD_ENTRY.names)
-    replay(swipes, "seq", partial(counts.count_hours_once, warehouse=warehouse))
+    job = partial(counts.count_hours_once, warehouse=warehouse)
+    replay(spark, data_dir, "swipes", job, ["card_id", *schemas.CARD_ENTRY.names])
     stored = warehouse.live_hour_counts.read()
     return stored.select("poi_name", "swipe_date", "hour", "access_count")
 
@@ -51,8 +49,8 @@ def stream_hourly_accesses_once(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_least_visited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each day's least visited POIs current, withdrawing answers that late swipes overturn."""
     warehouse = Warehouse.temporary(spark)
-    swipes = _swipes(spark, data_dir, "poi_name", "swipe_date")
-    replay(swipes, "seq", partial(counts.count_days, warehouse=warehouse, with_least_visited=True))
+    job = partial(counts.count_days, warehouse=warehouse, with_least_visited=True)
+    replay(spark, data_dir, "swipes", job, ["poi_name", "swipe_date"])
     return warehouse.live_least_visited.read().select(*schemas.DAY_COUNTS.names)
 
 
@@ -62,15 +60,15 @@ def stream_cards_visiting_both(
     """Announce each card once, as soon as the stream shows it at both of two POIs."""
     warehouse = Warehouse.temporary(spark)
     job = partial(cards.announce_cards_visiting_both, warehouse=warehouse, poi_a=poi_a, poi_b=poi_b)
-    replay(_swipes(spark, data_dir, "card_id", *schemas.CARD_ENTRY.names), "seq", job)
+    replay(spark, data_dir, "swipes", job, ["card_id", *schemas.CARD_ENTRY.names])
     return warehouse.announced_cards.read()
 
 
 def stream_card_outings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each card's arriving swipes into outings that end after three hours without one."""
     warehouse = Warehouse.temporary(spark)
-    swipes = _swipes(spark, data_dir, "card_id", "swipe_date", "swipe_time")
-    replay(swipes, "seq", partial(outings.track_outings, warehouse=warehouse))
+    job = partial(outings.track_outings, warehouse=warehouse)
+    replay(spark, data_dir, "swipes", job, ["card_id", "swipe_date", "swipe_time"])
     return warehouse.outings.read().select(*schemas.OUTINGS.names)
 
 
@@ -79,9 +77,5 @@ def stream_card_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     card_docs = read_extract(spark, data_dir, "card_docs")
     job = partial(cards.check_cards, card_docs=card_docs, warehouse=warehouse)
-    replay(read_extract(spark, data_dir, "swipe_updates"), "update_id", job)
+    replay(spark, data_dir, "swipe_updates", job)
     return warehouse.card_verdicts.read()
-
-
-def _swipes(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return read_extract(spark, data_dir, "swipes").select("seq", *columns)

@@ -26,12 +26,11 @@ _SLOTS_PER_BLOCK = 256
 
 
 def companion_pairs(
-    swipes: DataFrame, within_seconds: int = 30, min_pois: int = 3, crowd_size: int = 64
+    swipes: DataFrame, within_seconds: int = 30, min_pois: int = 3, crowd_size: int = 128
 ) -> DataFrame:
     """Pairs of cards that meet at `min_pois` or more POIs, with that `poi_count`.
 
-    `crowd_size` only tunes the work: it is the number of swipes from which a slot is a crowd, and
-    the most crowds that are kept in one card's list.
+    `crowd_size` only tunes the work: it is the number of swipes from which a slot is a crowd.
     """
     timed = timed_swipes(swipes).where("poi_device IS NOT NULL")
     slotted = timed.selectExpr("*", f"floor(instant / {within_seconds + 1}) AS slot")
@@ -88,17 +87,17 @@ def _set_crowds_aside(
     The rare card that is in very many crowds, such as a guide's, is joined directly too, because
     combining its crowds with one another would cost more than meeting their members.
     """
-    sightings = materialize(
-        slotted.groupBy(*_CELL, "card_id")
+    quiet = slotted.where(~is_crowded)
+    quiet = quiet.selectExpr(*_CELL, "card_id", "instant AS first", "instant AS last")
+    crowded = materialize(
+        slotted.where(is_crowded)
+        .groupBy(*_CELL, "card_id")
         .agg(F.expr("min(instant) AS first"), F.expr("max(instant) AS last"))
-        .withColumn("crowded", is_crowded)
     )
-    crowded = sightings.where("crowded")
     per_card = crowded.groupBy("card_id").count()
-    regulars = Lookup(per_card.where(F.col("count") > crowd_size), ["card_id"])
-    direct = regulars.join(crowded, "left_semi", row_id="first")
+    regulars = Lookup(per_card.where(F.col("count") > crowd_size // 2), ["card_id"])
     in_crowds = regulars.join(crowded, "left_anti", row_id="first")
-    return sightings.where("NOT crowded").unionByName(direct), in_crowds
+    return quiet.unionByName(regulars.join(crowded, "left_semi", row_id="first")), in_crowds
 
 
 def _direct_meetings(
@@ -126,7 +125,8 @@ def _crowds_per_card(in_crowds: DataFrame) -> Lookup:
 
 def _meetings_in_crowds(suspects: DataFrame, lists: Lookup, within_seconds: int) -> DataFrame:
     """The meetings inside crowds of the given pairs, found by comparing the two cards' lists."""
-    suspects = suspects.distinct() if lists.is_small else materialize(suspects.distinct())
+    if not lists.is_small:
+        suspects = materialize(suspects.distinct())
     for side, partner in (("a", "card_b"), ("b", "card_a")):
         keyed = suspects.withColumn("card_id", F.col(f"card_{side}"))
         suspects = lists.join(keyed, "inner", row_id=partner).withColumnRenamed("crowds", side)

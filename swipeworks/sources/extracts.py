@@ -14,9 +14,14 @@ EXTRACT_SCHEMAS = {
 }
 
 
+def extract_path(data_dir: str, name: str) -> str:
+    """Where an extract lies: a single file, or a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one extract, a single file or a folder of files, under its declared schema."""
-    return spark.read.schema(EXTRACT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read one extract under its declared schema."""
+    return spark.read.schema(EXTRACT_SCHEMAS[name]).parquet(extract_path(data_dir, name))
 
 
 def read_lines_for_parsing(spark: SparkSession, data_dir: str) -> DataFrame:

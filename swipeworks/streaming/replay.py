@@ -1,33 +1,43 @@
-"""Feeding stored rows through a streaming job, to backfill its tables and state from history."""
+"""Feeding a stored extract through a streaming job, to backfill its tables and state."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from swipeworks.sources import files
+from swipeworks.sources.extracts import extract_path, read_extract
 from swipeworks.sources.scratch import scratch_path
 from swipeworks.streaming.runner import read_arrivals
 
+_MAX_FILES_PER_BATCH = 5_000
+
 
 def replay(
-    rows: DataFrame,
-    row_id: str,
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
     job: Callable[[DataFrame], StreamingQuery],
-    deliveries: int = 3,
-    files_per_batch: int = 5_000,
+    columns: Sequence[str] = ("*",),
+    min_batches: int = 3,
 ) -> None:
-    """Deliver `rows` unchanged, in several parts, and run `job` until it has caught up after each.
+    """Run `job` over the `columns` of every row of an extract, in several batches.
 
-    As under a scheduler, the job stops after every delivery and resumes from its checkpoint. Rows
-    are dealt out by the hash of `row_id`, which keeps the parts equal; no job depends on order.
+    An extract of many files is streamed where it lies. A smaller one is first dealt out, unchanged,
+    into equal deliveries; no job depends on the order of rows. As under a scheduler, the job then
+    stops after every delivery and resumes from its checkpoint for the next.
     """
-    spark = rows.sparkSession
+    rows = read_extract(spark, data_dir, name)
+    schema = rows.selectExpr(*columns).schema
+    if files_per_batch := min(len(rows.inputFiles()) // min_batches, _MAX_FILES_PER_BATCH):
+        arrivals = read_arrivals(spark, extract_path(data_dir, name), schema, files_per_batch)
+        job(arrivals).awaitTermination()
+        return
+
     folder = scratch_path(spark, "replay")
-    dealt = rows.selectExpr("*", f"pmod(xxhash64({row_id}), {deliveries}) AS delivery")
-    dealt.write.partitionBy("delivery").parquet(f"{folder}/waiting")
-    for number, name in enumerate(files.child_names(spark, f"{folder}/waiting")):
-        if name.startswith("delivery="):
-            files.move(spark, f"{folder}/waiting/{name}", f"{folder}/inbox/{number}")
-            arrivals = read_arrivals(spark, f"{folder}/inbox", rows.schema, files_per_batch)
-            job(arrivals).awaitTermination()
+    delivery = f"pmod(xxhash64({rows.columns[0]}), {min_batches}) AS delivery"
+    rows.selectExpr(*columns, delivery).write.partitionBy("delivery").parquet(f"{folder}/waiting")
+    for number, part in enumerate(files.child_names(spark, f"{folder}/waiting")):
+        if part.startswith("delivery="):
+            files.move(spark, f"{folder}/waiting/{part}", f"{folder}/inbox/{number}")
+            job(read_arrivals(spark, f"{folder}/inbox", schema)).awaitTermination()

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from swipeworks import schemas
 from swipeworks.sources import files
 from swipeworks.streaming import cards, counts, loading, outings
+from swipeworks.streaming.replay import replay
 from swipeworks.streaming.runner import STATE_ON_DISK, read_arrivals
 from tests.sample_exports import FAULTLESS, FAULTY
 from tests.support import frame, rows, swipe, values, write_parquet
@@ -114,11 +115,17 @@ def test_a_late_swipe_joins_two_outings_across_new_year(deliver, warehouse):
     assert stored() == expected
 
 
-def test_one_run_works_off_a_backlog_in_bounded_batches(spark, tmp_path, warehouse):
-    for number in range(3):
-        write_parquet(tmp_path / "inbox" / f"{number}.parquet", schemas.SWIPES, [swipe("1", "A")])
-    stream = read_arrivals(spark, str(tmp_path / "inbox"), schemas.SWIPES, files_per_batch=1)
-    query = counts.count_days(stream, warehouse)
-    query.awaitTermination()
-    assert [progress.numInputRows for progress in query.recentProgress] == [1, 1, 1]
-    assert values(warehouse.live_day_counts.read(), "access_count") == [3]
+@pytest.mark.parametrize(("file_count", "batches_per_run"), [(1, [1, 1, 1]), (6, [3])])
+def test_a_replay_delivers_every_row_once(spark, tmp_path, warehouse, file_count, batches_per_run):
+    for part in range(file_count):
+        records = [swipe("1", "A", seq=seq) for seq in range(part, 60, file_count)]
+        write_parquet(tmp_path / "swipes.parquet" / f"{part}.parquet", schemas.SWIPES, records)
+    runs = []
+
+    def job(stream):
+        runs.append(counts.count_days(stream, warehouse))
+        return runs[-1]
+
+    replay(spark, str(tmp_path), "swipes", job, ["poi_name", "swipe_date"])
+    assert [len(run.recentProgress) for run in runs] == batches_per_run
+    assert values(warehouse.live_day_counts.read(), "access_count") == [60]

@@ -133,6 +133,13 @@ def test_lookups_can_be_managed_from_the_command_line(spark, root, built, capsys
     assert set(folders) <= set(capsys.readouterr().out.splitlines())
 
 
+def test_a_ready_made_query_can_be_run_by_name(spark, odd_dir, tmp_path):
+    places = ["--data", odd_dir, "--output", str(tmp_path / "result")]
+    assert main(["query", "questions.no_such_query", *places], spark) == 2
+    assert main(["query", "questions.daily_accesses", *places], spark) == 0
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 31
+
+
 @pytest.mark.parametrize(
     ("command", "status", "message"),
     [
