@@ -7,6 +7,7 @@ from swipeworks.operators.skew import Lookup
 from swipeworks.sources.scratch import materialize
 
 _STEPS_PER_CHECK = 12
+_MAX_CHECKS = 250
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def page_rank(
 
     walk = Lookup(_random_walk(nodes, edges, node_count, damping), ["source"])
     scores = nodes.selectExpr("struct(node) AS source", f"1D / {node_count} AS score")
-    while True:
+    for _ in range(_MAX_CHECKS):
         if walk.is_small:
             # The scores of a graph that can be broadcast need one partition, and so no shuffles.
             scores = scores.coalesce(1)
@@ -79,6 +80,7 @@ def page_rank(
         if change <= tolerance * (1 - damping):
             normalized = (F.col("score") / total).alias("score")
             return scores.where("source.node IS NOT NULL").select("source.node", normalized)
+    raise ArithmeticError(f"the scores did not settle to within {tolerance}")
 
 
 def _random_walk(nodes: DataFrame, edges: DataFrame, node_count: int, damping: float) -> DataFrame:

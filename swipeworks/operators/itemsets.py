@@ -17,22 +17,23 @@ from swipeworks.sources.scratch import materialize
 def frequent_itemsets(baskets: DataFrame, min_count: int) -> DataFrame:
     """`(items, count)` for each sorted set that at least `min_count` baskets contain.
 
-    A basket has a `basket_id` and an array `items` without repeats or nulls. `baskets` is scanned
-    once per level, and a set is only formed by adding a higher item to one known to be frequent.
+    A row of `baskets` stands for `weight` baskets with the same `items`, an array without repeats
+    or nulls. The rows are scanned once per level, and a set is only formed by adding a higher item
+    to one known to be frequent.
     """
     held, itemset, levels = baskets, [], []
     for size in count(1):
         item = f"item_{size}"
-        held = held.selectExpr("*", f"explode(items) AS {item}")
+        held = held.where(f"size(items) >= {size}").selectExpr("*", f"explode(items) AS {item}")
         if itemset:
             held = held.where(f"{item} > {itemset[-1]}")
         itemset = [*itemset, item]
-        counts = held.groupBy(*itemset).count()
+        counts = held.groupBy(*itemset).agg(F.expr("sum(weight) AS count"))
         frequent = Lookup(counts.where(F.col("count") >= min_count), itemset)
         levels.append(frequent.rows.selectExpr(f"array({', '.join(itemset)}) AS items", "count"))
         # A frequent set of the next size would have size + 1 frequent subsets of this one.
         if frequent.rows.count() <= size:
             return reduce(DataFrame.union, levels)
-        held = frequent.join(held, "left_semi", row_id="basket_id")
+        held = frequent.join(held, "left_semi", row_id="items")
         if not frequent.is_small:
             held = materialize(held)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from swipeworks.reports import audits
-from swipeworks.sources.extracts import read_extract, read_lines_for_parsing
+from swipeworks.sources.extracts import read_extract
 
 
 def poi_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,17 +15,17 @@ def poi_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_profile_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card type that each profile text turns into, and which are unknown or ambiguous."""
-    return audits.profile_types(read_lines_for_parsing(spark, data_dir))
+    return audits.profile_types(_lines(spark, data_dir))
 
 
 def export_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ways in which each file spells its dates, and how many of each cannot be read."""
-    return audits.date_formats(read_lines_for_parsing(spark, data_dir))
+    return audits.date_formats(_lines(spark, data_dir))
 
 
 def overwritten_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that a load loses because a later line has the same swipe key."""
-    return audits.overwritten_lines(read_lines_for_parsing(spark, data_dir))
+    return audits.overwritten_lines(_lines(spark, data_dir))
 
 
 def poi_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +61,7 @@ def simultaneous_swipes(spark: SparkSession, data_dir: str) -> DataFrame:
 def silent_readers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of days on which a reader took no swipe although its POI was busy."""
     return audits.silent_readers(read_extract(spark, data_dir, "swipes"))
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_extract(spark, data_dir, "swipe_lines", spread=True)

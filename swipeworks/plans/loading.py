@@ -10,7 +10,7 @@ from swipeworks.functions.dates import FIRST_DAY, LAST_DAY, YEARS
 from swipeworks.jobs import calendar, loading, subsets, workflow
 from swipeworks.plans import defaults
 from swipeworks.sources import csv_exports
-from swipeworks.sources.extracts import read_extract, read_lines_for_parsing
+from swipeworks.sources.extracts import read_extract
 from swipeworks.sources.scratch import scratch_path
 from swipeworks.sources.warehouse import Warehouse
 
@@ -32,7 +32,7 @@ def csv_yearly_scan(spark: SparkSession, data_dir: str, years: Sequence[int] = Y
 def load_swipes(spark: SparkSession, data_dir: str, years: Sequence[int] = YEARS) -> DataFrame:
     """Load the exports into a clean table with one row per file year and swipe key."""
     warehouse = Warehouse.temporary(spark)
-    loading.load_years(read_lines_for_parsing(spark, data_dir), warehouse, years)
+    loading.load_years(_lines(spark, data_dir), warehouse, years)
     return loading.loaded_swipes(warehouse)
 
 
@@ -49,7 +49,7 @@ def load_swipes_strict(
 ) -> DataFrame:
     """Replace only the years whose files are faultless, and report on every year."""
     warehouse = _warehouse_of_swipes(spark, data_dir)
-    lines = read_lines_for_parsing(spark, data_dir)
+    lines = _lines(spark, data_dir)
     report = loading.load_years_strictly(lines, warehouse, years)
     stored = loading.count_stored(warehouse, years)
     stored = stored.selectExpr("source_year", "swipe_count AS stored_count")
@@ -59,7 +59,7 @@ def load_swipes_strict(
 def load_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every line that cannot be loaded, of any year, with the reason."""
     warehouse = Warehouse.temporary(spark)
-    loading.quarantine_lines(read_lines_for_parsing(spark, data_dir), warehouse)
+    loading.quarantine_lines(_lines(spark, data_dir), warehouse)
     return warehouse.rejected_lines.read()
 
 
@@ -81,7 +81,7 @@ def reload_selected_years(
 ) -> DataFrame:
     """Empty and reload some file years of the stored swipes, and return the whole table."""
     warehouse = _warehouse_of_swipes(spark, data_dir)
-    loading.load_years(read_lines_for_parsing(spark, data_dir), warehouse, years)
+    loading.load_years(_lines(spark, data_dir), warehouse, years)
     others = [name for name in schemas.SWIPES.names if name != "source_year"]
     return warehouse.swipes.read().select("source_year", *others)
 
@@ -89,7 +89,7 @@ def reload_selected_years(
 def upsert_swipe_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all update batches into the stored swipes, and say what became of each swipe."""
     warehouse = Warehouse.temporary(spark)
-    loading.upsert_swipes(read_extract(spark, data_dir, "swipes"), warehouse)
+    loading.upsert_swipes(read_extract(spark, data_dir, "swipes", spread=True), warehouse)
     return loading.merge_updates(read_extract(spark, data_dir, "swipe_updates"), warehouse)
 
 
@@ -134,7 +134,7 @@ def run_all_jobs(
     warehouse = workflow.run_steps(
         spark,
         scratch_path(spark, "warehouse"),
-        lines=read_lines_for_parsing(spark, data_dir),
+        lines=_lines(spark, data_dir),
         questions=STANDARD_QUESTIONS,
         years=years,
         mini=mini,
@@ -144,5 +144,9 @@ def run_all_jobs(
 
 def _warehouse_of_swipes(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
-    loading.store_swipes(read_extract(spark, data_dir, "swipes"), warehouse)
+    loading.store_swipes(read_extract(spark, data_dir, "swipes", spread=True), warehouse)
     return warehouse
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_extract(spark, data_dir, "swipe_lines", spread=True)

@@ -25,8 +25,9 @@ def usage_by_type(swipes: DataFrame) -> DataFrame:
 def frequent_poi_sets(swipes: DataFrame, min_cards: int = 20, one_in: int = 200) -> DataFrame:
     """Sets of two or more POIs all visited by at least `min_cards` cards and one in `one_in`."""
     named = swipes.where("poi_name IS NOT NULL")
-    baskets = materialize(per_group(named, ["card_id"], _basket_per_card))
-    basket_count = baskets.count()
+    per_card = per_group(named, ["card_id"], _basket_per_card)
+    baskets = materialize(per_card.groupBy("items").agg(F.expr("count(*) AS weight")))
+    [basket_count] = baskets.selectExpr("coalesce(sum(weight), 0)").first()
     needed = max(min_cards, -(-basket_count // one_in))
     sets = frequent_itemsets(baskets, needed).where("size(items) > 1")
     return sets.selectExpr(
@@ -49,4 +50,4 @@ def _usage_per_card(swipes: DataFrame) -> DataFrame:
 
 
 def _basket_per_card(swipes: DataFrame) -> DataFrame:
-    return swipes.groupBy("card_id").agg(F.collect_set("poi_name")).toDF("basket_id", "items")
+    return swipes.groupBy("card_id").agg(F.expr("sort_array(collect_set(poi_name)) AS items"))

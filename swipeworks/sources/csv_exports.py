@@ -29,7 +29,8 @@ _DIALECT = {
 }
 # Spark pads file numbers to five digits; longer ones would sort out of order.
 _MAX_ORDERED_FILES = 100_000
-_YEAR_IN_NAME = re.compile(r"(?:[^._].*\D|[^._\d])?(\d{4})(?:\.csv(?:\.(?:gz|bz2|zst))?)?")
+# Any name that isn't hidden and ends in four digits, optionally with `.csv` and a compression.
+_YEAR_IN_NAME = re.compile(r"(?![._]).*?(?<!\d)(\d{4})(\.csv(\.gz|\.bz2|\.zst)?)?")
 
 
 def split_fields(lines: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def replay(
     into equal deliveries; no job depends on the order of rows. As under a scheduler, the job then
     stops after every delivery and resumes from its checkpoint for the next.
     """
-    rows = read_extract(spark, data_dir, name)
+    rows = read_extract(spark, data_dir, name, spread=True)
     schema = rows.selectExpr(*columns).schema
     if files_per_batch := min(len(rows.inputFiles()) // min_batches, _MAX_FILES_PER_BATCH):
         arrivals = read_arrivals(spark, extract_path(data_dir, name), schema, files_per_batch)

@@ -35,7 +35,8 @@ def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of the Parquet files that appear anywhere under `folder`."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    # By default, Spark ignores a new file whose time of change is a week behind the newest.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

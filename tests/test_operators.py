@@ -110,7 +110,7 @@ def test_the_latest_row_is_kept_whole_with_its_nulls(spark):
     assert rows(latest) == [(None, 3, "y"), ("A", 2, None)]
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(spark):
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, either_route):
     chain = [(n, n + 1) for n in range(300)]
     star = [(1_500, n) for n in range(1_000, 1_100)]
     found = graphs.connected_components(frame(spark, "a INT, b INT", [*chain, *star, (-1, -2)]))
@@ -124,7 +124,7 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     [[], [("a", "b", 3), ("a", "", 1), ("b", "", 1), ("", "a", 1), ("", "dead end", 2)]],
     ids=["no edges", "dead end and lone node"],
 )
-def test_page_rank_reaches_the_fixed_point(spark, edges):
+def test_page_rank_reaches_the_fixed_point(spark, edges, either_route):
     nodes = ["", "a", "b", "dead end", "lone"]
     scores = graphs.page_rank(
         frame(spark, "node STRING", [(node,) for node in nodes]),

@@ -1,5 +1,6 @@
 """The streaming jobs batch by batch, and across a stop at the worst moment."""
 
+import os
 from datetime import datetime
 from functools import partial
 from itertools import count
@@ -115,6 +116,16 @@ def test_a_late_swipe_joins_two_outings_across_new_year(deliver, warehouse):
     assert stored() == expected
 
 
+def test_a_file_copied_in_with_an_old_time_of_change_is_not_ignored(spark, tmp_path, warehouse):
+    inbox = tmp_path / "inbox"
+    for number, changed_at in enumerate([datetime(2024, 1, 1), datetime(2016, 1, 1)]):
+        write_parquet(inbox / f"{number}.parquet", schemas.SWIPES, [swipe("1", "A")])
+        os.utime(inbox / f"{number}.parquet", 2 * (changed_at.timestamp(),))
+        stream = read_arrivals(spark, str(inbox), schemas.SWIPES)
+        counts.count_days(stream, warehouse).awaitTermination()
+    assert values(warehouse.live_day_counts.read(), "access_count") == [2]
+
+
 @pytest.mark.parametrize(("file_count", "batches_per_run"), [(1, [1, 1, 1]), (6, [3])])
 def test_a_replay_delivers_every_row_once(spark, tmp_path, warehouse, file_count, batches_per_run):
     for part in range(file_count):
