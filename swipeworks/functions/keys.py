@@ -10,11 +10,15 @@ BARE_TIME = "replace(swipe_time, ':', '')"
 # comes first because Spark sorts fastest when the first column tells most rows apart.
 SWIPE_IDENTITY = ("card_id", "swipe_date", BARE_TIME, "source_year")
 
+# The same identity joined into one text. It is coarser only for a garbled time with underscores,
+# which can spell the key of another card's swipe.
+_KEY_TEXT = f"concat_ws('_', card_id, replace(CAST(swipe_date AS STRING), '-', ''), {BARE_TIME})"
+SWIPE_KEY_IDENTITY = (_KEY_TEXT, "source_year")
+
 
 def swipe_key() -> Column:
-    """A swipe's identity within its file year as text, such as `swipe_B7_20150701_093000`."""
-    day = "replace(CAST(swipe_date AS STRING), '-', '')"
-    return F.expr(f"concat_ws('_', 'swipe', card_id, {day}, {BARE_TIME})")
+    """A swipe's key within its file year, such as `swipe_B7_20150701_093000`."""
+    return F.expr(f"concat('swipe_', {_KEY_TEXT})")
 
 
 def card_key() -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from swipeworks import schemas
 from swipeworks.functions.cards import card_type_of
 from swipeworks.functions.dates import YEARS, parse_export_date
-from swipeworks.functions.keys import BARE_TIME, SWIPE_IDENTITY, swipe_key
+from swipeworks.functions.keys import swipe_key
 from swipeworks.operators.ranking import first_rows, latest_by_key
 from swipeworks.operators.skew import Lookup
 from swipeworks.sources.csv_exports import split_fields
@@ -185,23 +185,21 @@ def merge_updates(updates: DataFrame, warehouse: Warehouse) -> DataFrame:
     'replaced' if both did. The updates take effect together or, after a stop, not at all.
     """
     table = warehouse.swipes
-    identity = ["card_id", "swipe_date", "bare_time", "source_year"]
+    key_columns = {f"key_{number}": F.expr(part) for number, part in enumerate(table.key)}
+    identity = list(key_columns)
     before = table.read_versions()
     upsert_swipes(updates, warehouse)
     table.compact()
 
-    def identified(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"{BARE_TIME} AS bare_time")
-
-    updated = Lookup(identified(updates).select(*identity).distinct(), identity)
-    known = updated.join(identified(before), "left_semi", row_id="seq")
+    updated = Lookup(updates.withColumns(key_columns).select(*identity).distinct(), identity)
+    known = updated.join(before.withColumns(key_columns), "left_semi", row_id="seq")
     actions = (
         updated.rows.selectExpr(*identity, "false AS was_stored")
         .unionByName(known.selectExpr(*identity, "true AS was_stored"))
         .groupBy(*identity)
         .agg(F.expr("IF(bool_or(was_stored), 'replaced', 'inserted') AS action"))
     )
-    after = identified(table.read()).join(materialize(actions), identity, "left")
+    after = table.read().withColumns(key_columns).join(materialize(actions), identity, "left")
     return after.selectExpr(*schemas.SWIPE_RECORD.names, "coalesce(action, 'kept') AS action")
 
 
@@ -233,7 +231,7 @@ def count_stored(warehouse: Warehouse, years: Sequence[int] = YEARS) -> DataFram
 def _replace_swipes(
     lines: DataFrame, warehouse: Warehouse, years: Sequence[int], notes: dict | None = None
 ) -> None:
-    swipes = latest_by_key(valid_swipes(of_years(lines, years)), SWIPE_IDENTITY, ["seq"])
+    swipes = latest_by_key(valid_swipes(of_years(lines, years)), warehouse.swipes.key, ["seq"])
     warehouse.swipes.replace(as_stored(swipes), years, notes)
 
 

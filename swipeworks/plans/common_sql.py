@@ -35,8 +35,10 @@ parsed AS (
     FROM fields
 )"""
 
+BY_FIELDS = "card_id, swipe_date, replace(swipe_time, ':', '')"
 
-def loaded_from(lines: str) -> str:
+
+def loaded_from(lines: str, key: str = "swipe_key") -> str:
     """The expression `loaded`: the swipes that stand after loading the parsed `lines`."""
     return f"""{PARSED},
 loaded AS (
@@ -46,12 +48,14 @@ loaded AS (
            line_id, card_id, card_type, card_activation, poi_name, poi_device, swipe_date,
            swipe_time, year(swipe_date)::INT AS year
     FROM ({lines}) WHERE reason IS NULL
-    QUALIFY line_id = max(line_id) OVER (PARTITION BY source_year, swipe_key)
+    QUALIFY line_id = max(line_id) OVER (PARTITION BY source_year, {key})
 )"""
 
 
 LOADED = loaded_from("FROM parsed WHERE source_year BETWEEN 2014 AND 2020")
 
+LOADED_BY_FIELDS = loaded_from("FROM parsed WHERE source_year BETWEEN 2014 AND 2020", BY_FIELDS)
+
 YEAR_ROWS = "years AS (SELECT range::INT AS source_year FROM range(2014, 2021))"
 
 CALENDAR = "calendar AS (SELECT DATE '2014-01-01' + range::INT AS date FROM range(2557))"

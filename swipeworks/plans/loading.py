@@ -88,7 +88,7 @@ def reload_selected_years(
 
 def upsert_swipe_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all update batches into the stored swipes, and say what became of each swipe."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.temporary(spark, by_text_key=False)
     loading.upsert_swipes(read_extract(spark, data_dir, "swipes", spread=True), warehouse)
     return loading.merge_updates(read_extract(spark, data_dir, "swipe_updates"), warehouse)
 
@@ -143,7 +143,7 @@ def run_all_jobs(
 
 
 def _warehouse_of_swipes(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.temporary(spark, by_text_key=False)
     loading.store_swipes(read_extract(spark, data_dir, "swipes", spread=True), warehouse)
     return warehouse
 

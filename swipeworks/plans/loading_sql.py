@@ -1,9 +1,11 @@
 """What the loading plans return with their default arguments, in DuckDB SQL."""
 
 from swipeworks.plans.common_sql import (
+    BY_FIELDS,
     CALENDAR,
     FIELDS,
     LOADED,
+    LOADED_BY_FIELDS,
     PARSED,
     YEAR_ROWS,
     cards_at_both,
@@ -29,7 +31,7 @@ _NUMBERED_LINES = """
 LOAD_CSV_EXPORTS = f"WITH {loaded_from(_NUMBERED_LINES)} FROM loaded"
 
 LOAD_SWIPES_STRICT = f"""
-WITH {LOADED}, {YEAR_ROWS},
+WITH {LOADED_BY_FIELDS}, {YEAR_ROWS},
 checks AS (
     SELECT source_year, IF(count(reason) > 0, 'refused', 'loaded') AS status,
            count(line_id) AS line_count, count(reason) AS invalid_count,
@@ -53,7 +55,7 @@ _FIRST_LINES = """
 LOAD_MINI_DATASET = f"WITH {loaded_from(_FIRST_LINES)} FROM loaded"
 
 RELOAD_SELECTED_YEARS = f"""
-WITH {loaded_from("FROM parsed WHERE source_year IN (2020, 2021)")}
+WITH {loaded_from("FROM parsed WHERE source_year IN (2020, 2021)", BY_FIELDS)}
 SELECT source_year, * EXCLUDE (source_year) FROM swipes WHERE source_year NOT IN (2020, 2021)
 UNION ALL SELECT * EXCLUDE (swipe_key, year) FROM loaded
 """

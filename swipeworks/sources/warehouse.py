@@ -6,15 +6,21 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from swipeworks import schemas
-from swipeworks.functions.keys import SWIPE_IDENTITY
+from swipeworks.functions.keys import SWIPE_IDENTITY, SWIPE_KEY_IDENTITY
 from swipeworks.sources.scratch import scratch_path
 from swipeworks.sources.tables import KeyedTable, Table
 
 
 class Warehouse:
-    """The tables of one dataset. Datasets such as `full` and `mini` lie apart under one root."""
+    """The tables of one dataset. Datasets such as `full` and `mini` lie apart under one root.
 
-    def __init__(self, spark: SparkSession, root: str, dataset: str = "full"):
+    With `by_text_key`, swipes replace each other when their `swipe_key` is equal, so that the key
+    is unique for whoever reads the table. Without it, card, date and time must each be equal.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, dataset: str = "full", by_text_key: bool = True
+    ):
         self.spark = spark
         self.path = f"{root.rstrip('/')}/{dataset}"
 
@@ -23,7 +29,7 @@ class Warehouse:
             "swipes",
             schemas.STORED_SWIPES,
             partition_by=["source_year"],
-            key=SWIPE_IDENTITY,
+            key=SWIPE_KEY_IDENTITY if by_text_key else SWIPE_IDENTITY,
             version=["batch_no", "update_id", "seq"],
         )
         self.swipes_by_year = self._plain(
@@ -84,9 +90,11 @@ class Warehouse:
         )
 
     @classmethod
-    def temporary(cls, spark: SparkSession, dataset: str = "full") -> Self:
+    def temporary(
+        cls, spark: SparkSession, dataset: str = "full", by_text_key: bool = True
+    ) -> Self:
         """An empty warehouse in the shared folder that lasts until the application ends."""
-        return cls(spark, scratch_path(spark, "warehouse"), dataset)
+        return cls(spark, scratch_path(spark, "warehouse"), dataset, by_text_key)
 
     def tables(self) -> list[Table]:
         """Every table of the dataset, written or not."""

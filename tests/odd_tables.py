@@ -40,7 +40,7 @@ BAD_LINES = ["", "   ", "\t", "day,time", '09-08-16,10:00:00,"a,b,c,d,e,f,24"',
 def build(seed=1):
     random = Random(seed)
     swipes = [_swipe(random) for _ in range(700)]
-    swipes += _hot_groups(random)
+    swipes += _hot_groups(random) + _equal_text_keys(random)
     random.shuffle(swipes)
     updates = [
         record | {"update_id": number, "batch_no": random.randint(1, 3)}
@@ -87,6 +87,14 @@ def _hot_groups(random):
     return one_card + one_card_day + copies + crowds + newcomers
 
 
+def _equal_text_keys(random):
+    return [
+        _swipe(random, source_year=year, swipe_date=date(2016, 8, 9), card_id=card, swipe_time=time)
+        for year in (2014, 2020)
+        for card, time in [("K", "1_20160809_2"), ("K_20160809_1", "2")]
+    ]
+
+
 def _corrections(random, swipes):
     for record in random.choices(swipes, k=250):
         time = random.choice([record["swipe_time"], record["swipe_time"].replace(":", "")])
