@@ -29,6 +29,7 @@ class Warehouse:
             "swipes",
             schemas.STORED_SWIPES,
             partition_by=["source_year"],
+            sort_by=["swipe_date"],
             key=SWIPE_KEY_IDENTITY if by_text_key else SWIPE_IDENTITY,
             version=["batch_no", "update_id", "seq"],
         )
@@ -41,8 +42,12 @@ class Warehouse:
         self.calendar = self._plain("calendar", schemas.CALENDAR)
 
         self.cards = self._plain("cards", schemas.CARD_PIECES)
-        self.pois = self._plain("pois", schemas.POI_PIECES, partition_by=["source_year"])
-        self.poi_years = self._plain("poi_years", schemas.POI_YEAR_PIECES, partition_by=["year"])
+        self.pois = self._plain(
+            "pois", schemas.POI_PIECES, partition_by=["source_year"], sort_by=["poi_name"]
+        )
+        self.poi_years = self._plain(
+            "poi_years", schemas.POI_YEAR_PIECES, partition_by=["year"], sort_by=["poi_name"]
+        )
 
         self.poi_days = self._plain(
             "poi_days", schemas.DAY_COUNTS, sort_by=["swipe_date", "poi_name"]

@@ -1,5 +1,7 @@
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from swipeworks import schemas
@@ -37,6 +39,13 @@ def test_the_last_line_of_a_swipe_wins_and_invalid_lines_are_set_aside(lines, wa
     ]
 
 
+def test_stored_files_are_in_date_order_so_that_date_filters_skip_pages(spark, odd_dir, warehouse):
+    loading.load_years(read_extract(spark, odd_dir, "swipe_lines"), warehouse, [2016])
+    [folder] = warehouse.swipes.folders()
+    days = [pq.ParquetFile(file).read()["swipe_date"] for file in Path(folder).glob("*.parquet")]
+    assert days and all(part.to_pylist() == sorted(part.to_pylist()) for part in days)
+
+
 def test_reloading_a_year_changes_nothing_and_rewrites_no_other(lines, warehouse):
     loading.load_years(lines, warehouse, YEARS)
     before = rows(warehouse.swipes.read())

@@ -1,13 +1,18 @@
-"""Every plan with one exact result returns what its DuckDB statement says."""
+"""Every plan with one exact result returns what its DuckDB statement says.
+
+Each runs on the given tables, on empty ones, and on odd rows with hot keys and no broadcasts.
+"""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import CRAMPED, assert_matches_sql, physical_plan, settings
 
 THEMES = ["audits", "documents", "loading", "questions", "streams", "traffic", "visitors"]
+SETTINGS_OF_FOLDER = {"small_dir": {}, "odd_dir": CRAMPED, "empty_dir": {}}
 
 
 def _plans_with_statements():
@@ -20,18 +25,28 @@ def _plans_with_statements():
                 yield pytest.param(plan, getattr(statements, name.upper()), id=name)
 
 
-pytestmark = pytest.mark.parametrize(("plan", "statement"), list(_plans_with_statements()))
+def _compare(session, data_dir, values, plan, statement):
+    with settings(session, values):
+        result = plan(session, data_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+        assert_matches_sql(result, data_dir, statement)
 
 
-def test_on_the_given_tables(spark, small_dir, plan, statement):
-    result = plan(spark, small_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
-    assert_matches_sql(result, small_dir, statement)
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, started side by side because each leaves most cores idle."""
 
+    def start(plan, statement, folder):
+        place = request.getfixturevalue(folder), SETTINGS_OF_FOLDER[folder]
+        return pool.submit(_compare, spark.newSession(), *place, plan, statement)
 
-def test_on_odd_rows_with_hot_keys_and_no_broadcasts(spark, odd_dir, cramped, plan, statement):
-    assert_matches_sql(plan(spark, odd_dir), odd_dir, statement)
+    pool = ThreadPoolExecutor(max_workers=5)
+    selected = [item for item in request.session.items if item.module is request.module]
+    yield {item.nodeid: start(**item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-def test_on_empty_tables(spark, empty_dir, plan, statement):
-    assert_matches_sql(plan(spark, empty_dir), empty_dir, statement)
+@pytest.mark.parametrize(("plan", "statement"), list(_plans_with_statements()))
+@pytest.mark.parametrize("folder", SETTINGS_OF_FOLDER)
+def test_plan_matches_statement(comparisons, request, folder, plan, statement):
+    comparisons[request.node.nodeid].result()
