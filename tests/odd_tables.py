@@ -5,7 +5,7 @@ Everything here is made up for the tests, including the deliberately damaged CSV
 
 import csv
 import io
-from datetime import date
+from datetime import date, datetime, timedelta
 from random import Random
 
 from swipeworks.plans import defaults
@@ -40,7 +40,7 @@ BAD_LINES = ["", "   ", "\t", "day,time", '09-08-16,10:00:00,"a,b,c,d,e,f,24"',
 def build(seed=1):
     random = Random(seed)
     swipes = [_swipe(random) for _ in range(700)]
-    swipes += _hot_groups(random) + _equal_text_keys(random)
+    swipes += _hot_groups(random) + _equal_text_keys(random) + _boundaries(random)
     random.shuffle(swipes)
     updates = [
         record | {"update_id": number, "batch_no": random.randint(1, 3)}
@@ -95,6 +95,28 @@ def _equal_text_keys(random):
     ]
 
 
+def _boundaries(random):
+    """Swipes just within, at and just beyond each time limit, the first on New Year's Eve."""
+
+    def after(seconds, card, poi):
+        moment = datetime(2017, 12, 31, 23, 59, 59) + timedelta(seconds=seconds)
+        when = {"swipe_date": moment.date(), "swipe_time": moment.time().isoformat()}
+        return _swipe(random, card_id=card, poi_name=poi, poi_device="1", **when)
+
+    gaps = [limit + step for limit in (60, 3_600, 10_800) for step in (-1, 0, 1)]
+    gaps += [days * 86_400 for days in (7, 8, 9)]
+    returns = [after(at, f"back after {gap}", f"Gate {gap}") for gap in gaps for at in (0, gap)]
+    couples = [
+        after(at, f"{at} of {gap}", f"Stop {stop} of {gap}")
+        for gap in (29, 30, 31)
+        for at in (0, gap)
+        for stop in range(3)
+    ]
+    busy_reader = [after(day * 86_400, "regular", "Pier") for day in range(24)]
+    silent_reader = 6 * [record | {"poi_device": "2"} for record in busy_reader[::23]]
+    return returns + couples + busy_reader + silent_reader
+
+
 def _corrections(random, swipes):
     for record in random.choices(swipes, k=250):
         time = random.choice([record["swipe_time"], record["swipe_time"].replace(":", "")])

@@ -6,11 +6,22 @@ import pytest
 
 from swipeworks import schemas
 from swipeworks.jobs import calendar, loading, subsets
+from swipeworks.plans.loading import load_mini_dataset
+from swipeworks.plans.loading_sql import LOAD_MINI_DATASET
 from swipeworks.sources import files
 from swipeworks.sources.extracts import read_extract
 from swipeworks.sources.warehouse import Warehouse
 from tests.sample_exports import FAULTLESS, FAULTY
-from tests.support import file_stamps, frame, lines_frame, rows, swipe, swipes_frame, values
+from tests.support import (
+    assert_matches_sql,
+    file_stamps,
+    frame,
+    lines_frame,
+    rows,
+    swipe,
+    swipes_frame,
+    values,
+)
 
 YEARS = [2015, 2016, 2017]
 
@@ -75,6 +86,10 @@ def test_a_line_beyond_the_mini_cut_overwrites_nothing(lines, warehouse):
     assert values(warehouse.swipes.read().where("card_id = 'B'"), "poi_name") == ["Old Tower"]
 
 
+def test_the_mini_dataset_of_files_longer_than_the_cut(spark, medium_dir):
+    assert_matches_sql(load_mini_dataset(spark, medium_dir), medium_dir, LOAD_MINI_DATASET)
+
+
 def test_a_stopped_load_resumes_from_stored_state_alone(spark, lines, tmp_path, monkeypatch):
     create_text = files.create_text
 
