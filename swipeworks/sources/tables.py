@@ -50,15 +50,12 @@ class Table:
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     file_format: str = "parquet"
+    compact_after: int = 16
     _last_seen: _Version = field(default_factory=_Version, init=False, repr=False)
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The rows as of now, of all partitions or the given ones. Later writes don't show."""
-        folders = self.folders(partitions)
-        if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
-        return reader.load(folders, self.file_format).selectExpr(*self.schema.names)
+        return self._scan(self.folders(partitions))
 
     def replace(
         self, rows: DataFrame, partitions: Iterable[int] | None = None, notes: dict | None = None
@@ -75,11 +72,17 @@ class Table:
         self._publish(current, current.writes | emptied | written, current.notes | (notes or {}))
 
     def append(self, rows: DataFrame, notes: dict | None = None) -> list[int]:
-        """Add rows, and return the partitions that received some."""
+        """Add rows, and return the partitions that received some.
+
+        Every `compact_after` appends to a partition are rewritten as one, so that a long-running
+        stream doesn't leave a folder per batch.
+        """
         current = self._current()
         written = self._write(rows, _APPENDED)
         grown = {part: current.writes.get(part, []) + new for part, new in written.items()}
         self._publish(current, current.writes | grown, current.notes | (notes or {}))
+        added = self._appended_writes()
+        self._tidy([part for part in written if len(added[part]) % self.compact_after == 0])
         return sorted(written)
 
     def drop(self) -> None:
@@ -120,6 +123,27 @@ class Table:
         }
         return sorted(present - set(self.folders()))
 
+    def _appended_writes(self) -> dict[int, list[str]]:
+        added = {
+            partition: [write for write in writes if write.startswith(_APPENDED)]
+            for partition, writes in self._current().writes.items()
+        }
+        return {partition: writes for partition, writes in added.items() if writes}
+
+    def _tidy(self, partitions: list[int]) -> None:
+        for part in partitions:
+            current, added = self._current(), self._appended_writes()[part]
+            rows = self._scan([self._folder(write, part) for write in added])
+            merged = self._write(rows.hint("rebalance"), _REPLACED).get(part, [])
+            kept = [write for write in current.writes[part] if write not in added]
+            self._publish(current, current.writes | {part: kept + merged}, current.notes)
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
+        return reader.load(folders, self.file_format).selectExpr(*self.schema.names)
+
     def _write(self, rows: DataFrame, kind: str) -> dict[int, list[str]]:
         write = f"{kind}-{uuid4().hex}"
         rows = rows.selectExpr(*self.schema.names).to(self.schema)
@@ -179,12 +203,11 @@ class KeyedTable(Table):
     key: Sequence[str]
     version: Sequence[str]
     live_when: str = "true"
-    compact_after: int = 16
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The rows that stand. Partitions without pending upserts are plain scans."""
         chosen = set(self.partitions() if partitions is None else partitions)
-        pending = chosen & self._pending_upserts().keys()
+        pending = chosen & self._appended_writes().keys()
         settled = self.read_versions(chosen - pending)
         return settled.unionByName(self.newest(self.read_versions(pending))) if pending else settled
 
@@ -202,26 +225,19 @@ class KeyedTable(Table):
         After every `compact_after` upserts a partition is compacted, if they have come to a fifth
         of its size. The rewriting is thus proportional to what arrives, however large the table.
         """
-        touched = self.append(rows, notes)
-        self.compact([partition for partition in touched if self._is_due(partition)])
-        return touched
+        return self.append(rows, notes)
 
     def compact(self, partitions: Iterable[int] | None = None) -> None:
         """Rewrite partitions with pending upserts, so that their files hold one row per key."""
         chosen = self.partitions() if partitions is None else partitions
-        if pending := self._pending_upserts().keys() & set(chosen):
+        if pending := self._appended_writes().keys() & set(chosen):
             self.replace(self.newest(self.read_versions(pending)), pending)
 
-    def _pending_upserts(self) -> dict[int, list[str]]:
-        added = {
-            partition: [write for write in writes if write.startswith(_APPENDED)]
-            for partition, writes in self._current().writes.items()
-        }
-        return {partition: writes for partition, writes in added.items() if writes}
+    def _tidy(self, partitions: list[int]) -> None:
+        if due := [part for part in partitions if self._pending_share(part) >= 0.2]:
+            self.compact(due)
 
-    def _is_due(self, partition: int) -> bool:
-        pending = [self._folder(write, partition) for write in self._pending_upserts()[partition]]
-        if len(pending) % self.compact_after:
-            return False
+    def _pending_share(self, partition: int) -> float:
+        pending = [self._folder(write, partition) for write in self._appended_writes()[partition]]
         sizes = {path: files.size_in_bytes(self.spark, path) for path in self.folders([partition])}
-        return 5 * sum(sizes[path] for path in pending) >= sum(sizes.values())
+        return sum(sizes[path] for path in pending) / sum(sizes.values())

@@ -71,8 +71,12 @@ def start_job(
         with scratch_block(table.spark):
             handle(batch, batch_id)
 
+    defaults, context = dict(settings or {}), table.spark.sparkContext
+    if context.master.startswith("local"):
+        # Spark never merges state partitions, and its default of 200 swamps a single machine.
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
     writer = changes.writeStream.outputMode("update").foreachBatch(run_batch).trigger(**trigger)
-    with _default_settings(changes.sparkSession, settings or {}):
+    with _default_settings(changes.sparkSession, defaults):
         return writer.start(checkpointLocation=f"{table.path}/checkpoints/{name}")
 
 

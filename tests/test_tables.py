@@ -76,6 +76,17 @@ def test_another_process_sees_each_change(spark, table, make):
     assert Table(spark, table.path, table.schema, partition_by=["year"]).read().count() == 11
 
 
+def test_appends_are_gathered_without_rewriting_earlier_ones(table, make):
+    table.compact_after = 2
+    for count in range(1, 6):
+        table.append(make((1, "copy", 1)), {"count": count})
+        if count == 2:
+            [gathered] = table.folders()
+    assert len(table.folders()) == 3 and gathered in table.folders()
+    assert rows(table.read()) == 5 * [(1, "copy", 1)]
+    assert table.notes() == {"count": 5}
+
+
 def test_dropping_is_harmless_when_repeated(table, make):
     table.drop()
     table.replace(make((1, "a", 1)))
