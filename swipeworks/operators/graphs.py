@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipeworks.operators.skew import Lookup
-from swipeworks.sources.scratch import materialize
+from swipeworks.sources.scratch import Stored
 
 _STEPS_PER_CHECK = 12
 _MAX_CHECKS = 250
@@ -13,44 +13,53 @@ _MAX_CHECKS = 250
 def connected_components(edges: DataFrame) -> DataFrame:
     """Group the nodes of undirected edges `(a, b)`: `(node, component, component_size)`.
 
-    A component is named after its lowest node. In each pass every node merges into the neighbour,
-    itself included, with the lowest hash. That shrinks any graph by a constant factor, so even a
-    long chain takes a logarithmic number of passes (Bögeholz, Brand and Todor, "In-database
-    connected component analysis", 2020).
+    A component is named after its lowest node.
     """
-    edges = materialize(edges)
-    passes: list[Lookup] = []
-    while not passes or not edges.isEmpty():
-        passes.append(_choose_leaders(edges, seed=len(passes)))
-        edges = materialize(_contract(edges, passes[-1]))
-
-    members = passes[0].rows.selectExpr("node AS member", "leader AS node")
-    for leaders in passes[1:]:
-        members = leaders.join(members, "left", row_id="member")
-        members = members.selectExpr("member", "coalesce(leader, node) AS node")
-        if not leaders.is_small:
-            members = materialize(members)
-    components = members.groupBy("node").agg(
-        F.min("member").alias("component"), F.count("*").alias("component_size")
+    members = component_members(edges)
+    sizes = members.groupBy("component").agg(F.count("*").alias("component_size"))
+    sized = Lookup(sizes, ["component"]).join(members, "inner", row_id="node")
+    return sized.select("node", "component", "component_size")
+
+
+def component_members(edges: DataFrame) -> DataFrame:
+    """The lowest node that each node of the edges `(a, b)` can reach: `(node, component)`.
+
+    Each pass hangs first the higher and then the lower neighbours of every node on the lowest of
+    them, until only stars are left. Tight clusters take two or three passes and long chains a
+    logarithmic number (Kiveris et al., "Connected components in MapReduce and beyond", 2014).
+    """
+    links = Stored(edges.selectExpr("greatest(a, b) AS high", "least(a, b) AS low"))
+    loops = Stored(links.rows.where("high = low").selectExpr("high AS node", "low AS lowest"))
+    while True:
+        around = Lookup(_neighbourhoods(links.rows), ["node"])
+        if around.rows.where("NOT in_star").isEmpty():
+            links.free()
+            members = around.rows.select("node", "lowest").unionByName(loops.rows)
+            return members.groupBy("node").agg(F.min("lowest").alias("component"))
+        lifted = Stored(_hang_higher_neighbours(links.rows, around))
+        below = Lookup(lifted.rows.groupBy("high").agg(F.min("low").alias("lowest")), ["high"])
+        finished = [links, around, lifted, below]
+        links = Stored(_hang_lower_neighbours(lifted.rows, below))
+        for table in finished:
+            table.free()
+
+
+def _neighbourhoods(links: DataFrame) -> DataFrame:
+    ends = links.where("high <> low").selectExpr("stack(2, high, low, low, high) AS (node, other)")
+    return ends.groupBy("node").agg(
+        F.expr("least(node, min(other)) AS lowest"),
+        F.expr("node < min(other) OR min(other) = max(other) AS in_star"),
     )
-    named = Lookup(components, ["node"]).join(members, "inner", row_id="member")
-    return named.selectExpr("member AS node", "component", "component_size")
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> Lookup:
-    ends = [f"struct(xxhash64({seed}, {end}), {end} AS id)" for end in ("a", "b")]
-    better_end = f"least({', '.join(ends)})"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{better_end} AS offer")
-    return Lookup(offers.groupBy("node").agg(F.expr("min(offer).id AS leader")), ["node"])
+def _hang_higher_neighbours(links: DataFrame, around: Lookup) -> DataFrame:
+    upward = links.where("high <> low").withColumnRenamed("low", "node")
+    return around.join(upward, "inner", row_id="high").selectExpr("high", "lowest AS low")
 
 
-def _contract(edges: DataFrame, leaders: Lookup) -> DataFrame:
-    ends = edges.selectExpr("a AS node", "b AS other", "xxhash64(a, b) AS edge")
-    for _ in ("a", "b"):
-        ends = leaders.join(ends, "inner", row_id="edge")
-        ends = ends.selectExpr("other AS node", "leader AS other", "edge")
-    between = ends.where("node <> other")
-    return between.selectExpr("least(node, other) AS a", "greatest(node, other) AS b").distinct()
+def _hang_lower_neighbours(links: DataFrame, below: Lookup) -> DataFrame:
+    downward = below.join(links, "inner", row_id="low")
+    return downward.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 
 def page_rank(
@@ -68,18 +77,18 @@ def page_rank(
         return nodes.withColumn("score", F.lit(0.0))
 
     walk = Lookup(_random_walk(nodes, edges, node_count, damping), ["source"])
-    scores = nodes.selectExpr("struct(node) AS source", f"1D / {node_count} AS score")
+    stored = Stored(nodes.selectExpr("struct(node) AS source", f"1D / {node_count} AS score"))
     for _ in range(_MAX_CHECKS):
-        if walk.is_small:
-            # The scores of a graph that can be broadcast need one partition, and so no shuffles.
-            scores = scores.coalesce(1)
+        earlier, scores = stored, stored.rows
         for _ in range(_STEPS_PER_CHECK):
             scores = _step(scores, walk)
-        scores = materialize(scores)
-        change, total = _measure_step(scores, walk)
+        stored = Stored(scores)
+        earlier.free()
+        change, total = _measure_step(stored.rows, walk)
         if change <= tolerance * (1 - damping):
+            walk.free()
             normalized = (F.col("score") / total).alias("score")
-            return scores.where("source.node IS NOT NULL").select("source.node", normalized)
+            return stored.rows.where("source.node IS NOT NULL").select("source.node", normalized)
     raise ArithmeticError(f"the scores did not settle to within {tolerance}")
 
 

@@ -7,12 +7,13 @@ take; both routes process every row and give the same result.
 
 import re
 from collections.abc import Callable, Sequence
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipeworks.sources.scratch import materialize_and_measure
+from swipeworks.sources.scratch import Stored
 
 MAX_GROUP_ROWS_SETTING = "spark.swipeworks.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 50_000
@@ -22,6 +23,7 @@ _DEFAULT_MAX_GROUP_ROWS = 50_000
 _SAMPLE_HITS = 32
 _MAX_LISTED_KEYS = 1_000
 _MIN_FAN_OUT = 32
+_BYTES_PER_FIELD = 8
 # The Parquet reader decodes thousands of rows at once, so their arrays have to be modest.
 _MAX_PIECE_LENGTH = 2_000
 
@@ -78,32 +80,46 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join by shuffle, in which `rows` may have hot keys.
 
-    A hot key's rows are scattered by `row_id`, and its rows in `other` are copied to meet them.
-    Only the hottest keys are salted; any other has under a thousandth of the rows, and is left
-    to Spark's adaptive skew handling.
+    Every hot key's rows are scattered by `row_id`, and its rows in `other` are copied to meet them.
     """
-    spark = rows.sparkSession
-    hashes = _hottest_hashes(_hot_key_counts(rows, key, max_group_rows(spark)))
-    if not hashes:
+    is_hot = hot_filter(rows, key)
+    if is_hot is None:
         return rows.join(other, list(key), how)
-    salts = F.when(_hash_among(key, hashes), fan_out(spark)).otherwise(1)
-    scattered = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
-    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return scattered.join(copied, [*key, "_salt"], how).drop("_salt")
+    salt = unused_name("salt", rows, other)
+    salts = F.when(is_hot, fan_out(rows.sparkSession)).otherwise(1)
+    scattered = rows.withColumn(salt, F.pmod(F.hash(row_id), salts))
+    copied = other.withColumn(salt, salts)
+    copied = copied.withColumn(salt, F.explode(F.sequence(F.lit(0), F.col(salt) - 1)))
+    return scattered.join(copied, [*key, salt], how).drop(salt)
+
 
+def unused_name(label: str, *tables: DataFrame) -> str:
+    """A name for a working column that clashes with no column of the `tables`."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    name = f"_{label}"
+    while name in taken:
+        name += "_"
+    return name
 
-class Lookup:
+
+class Lookup(Stored):
     """Rows with few per key, computed once and measured, to be joined onto a much larger table.
 
     The planner can only guess the size of an aggregate, so it would shuffle the large table before
-    learning that it didn't have to. A lookup is broadcast if its measured size is within
-    `spark.sql.autoBroadcastJoinThreshold`, and joined by a salted shuffle otherwise.
+    learning that it didn't have to. A lookup is broadcast if both its files and its unpacked rows
+    are within `spark.sql.autoBroadcastJoinThreshold`, and joined by a salted shuffle otherwise.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str]):
+        super().__init__(rows)
         self.key = list(key)
-        self.rows, size = materialize_and_measure(rows)
-        self.is_small = size <= _broadcast_limit(rows.sparkSession)
+
+    @cached_property
+    def is_small(self) -> bool:
+        """Whether the lookup may be broadcast."""
+        limit = _broadcast_limit(self.rows.sparkSession)
+        row_bytes = _BYTES_PER_FIELD * (len(self.rows.columns) + 1)
+        return self.size_in_bytes() <= limit and self.rows.count() * row_bytes <= limit
 
     def join(self, rows: DataFrame, how: str, row_id: str) -> DataFrame:
         """Join the lookup onto `rows`, whose column `row_id` tells the rows of one key apart."""

@@ -73,13 +73,24 @@ def make_session_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+class OwnFolder:
+    """A newly made folder under `parent`. The object that made it is the only way to remove it."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent}/{label}-{uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written into it."""
+        self._file_system.delete(self._location, True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new folder under `parent`, and remove that folder again when the block ends."""
-    folder = f"{parent}/temporary-{uuid4().hex}"
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
+    folder = OwnFolder(spark, parent, "temporary")
     try:
-        yield folder
+        yield folder.path
     finally:
-        file_system.delete(location, True)
+        folder.remove()

@@ -47,17 +47,27 @@ def scratch_block(spark: SparkSession) -> Iterator[None]:
             _block_folder.reset(token)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder and read them back, cutting their lineage."""
-    return materialize_and_measure(rows)[0]
+class Stored:
+    """Rows computed once into the shared folder and read back, which cuts their lineage."""
+
+    def __init__(self, rows: DataFrame):
+        spark = rows.sparkSession
+        self._folder = files.OwnFolder(spark, _current_folder(spark), "rows")
+        rows.write.parquet(self._folder.path, mode="append", compression="zstd")
+        self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
+
+    def size_in_bytes(self) -> int:
+        """The space that the rows take on disk."""
+        return files.size_in_bytes(self.rows.sparkSession, self._folder.path)
 
+    def free(self) -> None:
+        """Give the space back. Whatever was derived from `rows` must have been stored by now."""
+        self._folder.remove()
 
-def materialize_and_measure(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like `materialize`, and also give the bytes that the rows take on disk."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), files.size_in_bytes(spark, path)
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """The `rows`, stored until the application or the enclosing `scratch_block` ends."""
+    return Stored(rows).rows
 
 
 def _current_folder(spark: SparkSession) -> str:
