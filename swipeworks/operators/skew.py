@@ -76,18 +76,19 @@ def per_group(
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, key: Sequence[str], how: str, row_id: str
+    rows: DataFrame, other: DataFrame, key: Sequence[str], how: str, row_id: str | None = None
 ) -> DataFrame:
     """An inner, left, semi or anti join by shuffle, in which `rows` may have hot keys.
 
     Every hot key's rows are scattered by `row_id`, and its rows in `other` are copied to meet them.
+    Without a `row_id` they are scattered by input partition, which also parts exact copies.
     """
     is_hot = hot_filter(rows, key)
     if is_hot is None:
         return rows.join(other, list(key), how)
     salt = unused_name("salt", rows, other)
     salts = F.when(is_hot, fan_out(rows.sparkSession)).otherwise(1)
-    scattered = rows.withColumn(salt, F.pmod(F.hash(row_id), salts))
+    scattered = rows.withColumn(salt, F.pmod(F.hash(row_id or F.spark_partition_id()), salts))
     copied = other.withColumn(salt, salts)
     copied = copied.withColumn(salt, F.explode(F.sequence(F.lit(0), F.col(salt) - 1)))
     return scattered.join(copied, [*key, salt], how).drop(salt)
@@ -121,7 +122,7 @@ class Lookup(Stored):
         row_bytes = _BYTES_PER_FIELD * (len(self.rows.columns) + 1)
         return self.size_in_bytes() <= limit and self.rows.count() * row_bytes <= limit
 
-    def join(self, rows: DataFrame, how: str, row_id: str) -> DataFrame:
+    def join(self, rows: DataFrame, how: str, row_id: str | None = None) -> DataFrame:
         """Join the lookup onto `rows`, whose column `row_id` tells the rows of one key apart."""
         if self.is_small:
             return rows.join(F.broadcast(self.rows), self.key, how)
