@@ -8,9 +8,27 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipeworks.llm import bpe, ppm, simhash, substring_dedup
+from swipeworks.llm import (
+    bpe,
+    language_id,
+    mixing,
+    ppm,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+    simhash,
+    substring_dedup,
+    vector_search,
+)
+from swipeworks.llm.learning import collect_sample
+from swipeworks.llm.secret_examples import bootstrap_findings
+from swipeworks.llm.secret_model import SecretModel, train_secret_model
+from swipeworks.operators.ordered import with_position
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+SOURCE_WEIGHTS = [5, 2, 1]
+MAX_TRUSTED_ROWS = 20_000
+QUALITY_THRESHOLD = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,6 +48,19 @@ def token_digests(documents: DataFrame, tokenizer_dir: str | None = None) -> Dat
     )
 
 
+def secret_model_for(documents: DataFrame) -> SecretModel:
+    """A model for secrets that is fitted to the look of these documents."""
+    return train_secret_model(bootstrap_findings(documents))
+
+
+def mix_plan_for(documents: DataFrame) -> mixing.MixPlan:
+    """A mix as large as the corpus, whose sources, by name and null last, weigh 5, 2, 1 in turn."""
+    sources = documents.select(F.isnull("source").alias("is_unnamed"), "source").distinct()
+    placed = with_position(sources, [], ["is_unnamed", "source"])
+    weight = F.lit(SOURCE_WEIGHTS)[(F.col("position") % len(SOURCE_WEIGHTS)).cast("int")]
+    return mixing.plan_mix(documents, placed.select("source", weight.alias("weight")))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its number of tokens and digests of its ids and of their decoded text."""
     return token_digests(read_table(spark, data_dir, "documents")).drop("token_ids")
@@ -53,6 +84,56 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, counts and a digest of what the fixed rules find, and all spans as text."""
+    documents = read_table(spark, data_dir, "documents")
+    scanned = secret_scan.find_secrets(documents, secret_model_for(documents))
+
+    def listed(spans: Column) -> Column:
+        spelled = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"]))
+        return F.array_join(spelled, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
+    by_rule = F.filter("secrets", lambda span: span["kind"] != secret_scan.MODEL_KIND)
+    return scanned.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        F.sha2(listed(by_rule), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its statistics and whether it passes within its language and source."""
+    return quality_rules.judge_documents(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "distance",
+    )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the nearest language and whether it is too far to trust. A quarter is held out."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = _in_fold(2, of=4)
+    model = language_id.train_language_model(documents.where(~held_out))
+    return language_id.identify_languages(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("nearest_language").alias("lang_pred"),
+        F.col("similarity").alias("score"),
+        (F.col("language") == language_id.UNDETERMINED).alias("rejected"),
+    )
+
+
 def ppm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its probability under PPM and under word counts. A seventh is held out."""
     documents = read_table(spark, data_dir, "documents")
@@ -68,6 +149,40 @@ def ppm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much it is like those labelled good. A fifth of the labels is held out."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = _in_fold(0, of=5)
+    good = read_table(spark, data_dir, "labels").where((F.col("quality") == 1) & ~held_out)
+    chosen = spark.createDataFrame(collect_sample(good.select("doc_id"), MAX_TRUSTED_ROWS))
+    trusted = documents.join(F.broadcast(chosen), "doc_id", "left_semi")
+    model = quality_classifier.train_quality_model(trusted, documents, MAX_TRUSTED_ROWS)
+    return quality_classifier.score_quality(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest integer inner product."""
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), vector_search.quantize(F.col("embedding")).alias("vector")
+    )
+    index = vector_search.build_index(vectors)
+    found = vector_search.top_k(index, vectors.where("id % 100 = 0"), k=10)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its words, its source's words and target, and the words that the mix takes."""
+    documents = read_table(spark, data_dir, "documents")
+    return mixing.assign_copies(documents, mix_plan_for(documents)).selectExpr(
+        "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of `doc_id` puts a row into one of several folds. Null is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

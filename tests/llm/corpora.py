@@ -69,3 +69,15 @@ def read_rows(data_dir, name, *columns):
     """A stored table as plain tuples."""
     table = pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns))
     return [tuple(row.values()) for row in table.to_pylist()]
+
+
+def junk(seed, words=120):
+    """Prose that is deliberately spoiled, in one of four ways."""
+    plain = prose(seed, words).split()
+    spoiled = [
+        [word + "###" for word in plain],
+        [word.upper() + "!!" for word in plain],
+        [word + " |" for word in plain],
+        [word for word in plain[: words // 7] for _ in range(7)],
+    ]
+    return " ".join(spoiled[seed % len(spoiled)])
