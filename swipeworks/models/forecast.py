@@ -10,8 +10,6 @@ from swipeworks.sources.scratch import materialize
 
 # The city-wide pattern counts for this many accesses in each POI's own, which steadies quiet POIs.
 _PRIOR_ACCESSES = 200
-# A day counts for at most this many of a POI's busy days, so that one fault cannot set the pattern.
-_SPIKE_LIMIT = 3
 # A POI with a shorter history is taken for a passing event, and as over after a quiet spell.
 _ESTABLISHED_DAYS = 540
 _QUIET_DAYS = 30
@@ -24,13 +22,9 @@ def forecast_year(counts: DataFrame, year: int, history_years: int = 5) -> DataF
     """
     counts = materialize(counts)
     end = date(year - 1, 12, 31)
-    busy_day = "percentile(access_count, 0.9) OVER (PARTITION BY poi_name)"
-    history = materialize(
-        counts.where(F.col("swipe_date").between(date(year - history_years, 1, 1), end)).selectExpr(
-            "poi_name",
-            "swipe_date AS date",
-            f"least(access_count, {_SPIKE_LIMIT} * {busy_day}) AS accesses",
-        )
+    in_history = F.col("swipe_date").between(date(year - history_years, 1, 1), end)
+    history = counts.where(in_history).selectExpr(
+        "poi_name", "swipe_date AS date", "access_count AS accesses"
     )
     days = daily_series(counts, date(year, 1, 1), date(year, 12, 31))
     return days.join(_fit(history, end), "poi_name").selectExpr(

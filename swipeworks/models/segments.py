@@ -1,44 +1,47 @@
 """Visitor segments: k-means over the share of its swipes that a card makes at each POI."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, Normalizer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from swipeworks.operators.skew import per_group
+from swipeworks.operators.ordered import with_position
+from swipeworks.operators.skew import Lookup, per_group
 from swipeworks.sources.scratch import materialize
 
-# A card's POIs are handed to MLlib as a list with repeats. Only their proportions matter, so the
-# list of a card with more swipes than this is scaled down to about this length.
-_LIST_LENGTH = 10_000
-
 
 def segment_cards(swipes: DataFrame, segments: int = 8, seed: int = 0) -> DataFrame:
     """Each card with a swipe at a named POI, the number of those swipes, and its `segment`."""
-    cards = materialize(per_group(swipes.where("poi_name IS NOT NULL"), ["card_id"], _poi_lists))
+    cards = materialize(poi_shares(swipes))
     if cards.isEmpty():
         return cards.selectExpr("card_id", "swipe_count", "0 AS segment")
-    stages = [
-        CountVectorizer(inputCol="pois", outputCol="counts"),
-        Normalizer(inputCol="counts", outputCol="features", p=1.0),
-        # The block solver fails when there are fewer distinct cards than segments.
-        KMeans(k=segments, seed=seed, tol=2e-3, maxIter=50, solver="row", predictionCol="segment"),
-    ]
-    segmented = Pipeline(stages=stages).fit(cards).transform(cards)
-    return segmented.select("card_id", "swipe_count", "segment")
-
-
-def _poi_lists(swipes: DataFrame) -> DataFrame:
-    repeats = f"int(ceil(poi.count * least(1D, {_LIST_LENGTH} / swipe_count)))"
-    names = f"flatten(transform(pois, poi -> array_repeat(poi.poi_name, {repeats})))"
+    # The block solver fails when there are fewer distinct cards than segments.
+    means = KMeans(k=segments, seed=seed, tol=2e-3, maxIter=50, solver="row", featuresCol="shares")
+    segmented = means.fit(cards).transform(cards)
+    return segmented.selectExpr("card_id", "swipe_count", "prediction AS segment")
+
+
+def poi_shares(swipes: DataFrame) -> DataFrame:
+    """Per card its `swipe_count` and exact `shares`, a sparse vector over the POIs by name."""
+    named = swipes.where("poi_name IS NOT NULL").select("card_id", "poi_name")
+    pois = Lookup(with_position(named.select("poi_name").distinct(), [], ["poi_name"]), ["poi_name"])
+    cards = per_group(pois.join(named, "inner"), ["card_id"], _visit_counts)
+    # SQL has no constructor for sparse vectors, but it can parse their stored form.
+    stored_form = f"""to_json(struct(struct(
+        0 AS type, {pois.rows.count()} AS size, visits.position AS indices,
+        transform(visits, visit -> visit.count / swipe_count) AS values) AS shares))"""
+    shares = F.from_json(F.expr(stored_form), StructType().add("shares", VectorUDT()))["shares"]
+    return cards.select("card_id", "swipe_count", shares.alias("shares"))
+
+
+def _visit_counts(swipes: DataFrame) -> DataFrame:
     return (
-        swipes.groupBy("card_id", "poi_name")
+        swipes.groupBy("card_id", "position")
         .count()
         .groupBy("card_id")
         .agg(
             F.expr("sum(count) AS swipe_count"),
-            F.expr("collect_list(struct(poi_name, count)) AS pois"),
+            F.expr("sort_array(collect_list(struct(position, count))) AS visits"),
         )
-        .withColumn("pois", F.expr(names))
     )

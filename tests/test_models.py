@@ -132,3 +132,11 @@ def test_fewer_cards_than_segments(spark, cards):
     found = segments.segment_cards(swipes_frame(spark, records))
     assert values(found, "swipe_count") == cards * [2]
     assert len(set(values(found, "segment"))) == cards
+
+
+def test_a_card_with_a_million_swipes_has_its_exact_shares(spark):
+    swipes = spark.range(1_000_100).selectExpr(
+        "'staff' AS card_id", "IF(id < 100, concat('rare ', id), 'gate') AS poi_name"
+    )
+    [card] = segments.poi_shares(swipes).collect()
+    assert card.shares.toArray().tolist() == [1_000_000 / 1_000_100] + 100 * [1 / 1_000_100]
