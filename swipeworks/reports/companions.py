@@ -7,7 +7,8 @@ swipes at one reader in one slot are a *sighting*, and only neighbouring slots'
 A slot with a *crowd*, say at a reader whose clock is stuck, would give quadratically many pairs,
 nearly all of them strangers. Crowds are therefore never paired up. Instead they are narrowed to the
 cards that also share a second, and if need be a third, crowd; and meetings inside crowds are then
-counted only for pairs already under suspicion. The result is exact either way.
+counted only for pairs already under suspicion. A tour group, which stays a crowd however far it is
+narrowed, is paired once rather than once per way of narrowing it. The result is always exact.
 """
 
 from functools import reduce
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipeworks.operators.graphs import connected_components
-from swipeworks.operators.skew import Lookup, hot_filter, salted_join
+from swipeworks.operators.skew import Lookup, fan_out, hot_filter, salted_join
 from swipeworks.reports.traffic import timed_swipes
 from swipeworks.sources.scratch import materialize
 
@@ -41,7 +42,8 @@ def companion_pairs(
         direct, in_crowds = _set_crowds_aside(slotted, is_crowded, crowd_size)
         outside = materialize(_direct_meetings(direct, in_crowds, is_crowded, within_seconds))
         lists = _crowds_per_card(in_crowds)
-        suspects = outside.select(*_PAIR).union(_sharing_crowds(lists.rows, min_pois, crowd_size))
+        pools = _distinct_pools(_trails(lists.rows, min_pois, crowd_size))
+        suspects = outside.select(*_PAIR).union(_pairs_within(pools, crowd_size))
         meetings = outside.union(_meetings_in_crowds(suspects, lists, within_seconds))
     counted = meetings.groupBy(*_PAIR).agg(F.expr("int(count(DISTINCT poi_name)) AS poi_count"))
     return counted.where(F.col("poi_count") >= min_pois)
@@ -125,8 +127,7 @@ def _crowds_per_card(in_crowds: DataFrame) -> Lookup:
 
 def _meetings_in_crowds(suspects: DataFrame, lists: Lookup, within_seconds: int) -> DataFrame:
     """The meetings inside crowds of the given pairs, found by comparing the two cards' lists."""
-    if not lists.is_small:
-        suspects = materialize(suspects.distinct())
+    suspects = materialize(suspects.distinct())
     for side, partner in (("a", "card_b"), ("b", "card_a")):
         keyed = suspects.withColumn("card_id", F.col(f"card_{side}"))
         suspects = lists.join(keyed, "inner", row_id=partner).withColumnRenamed("crowds", side)
@@ -136,12 +137,11 @@ def _meetings_in_crowds(suspects: DataFrame, lists: Lookup, within_seconds: int)
     return suspects.selectExpr(*_PAIR, f"explode({shared}.poi_name) AS poi_name")
 
 
-def _sharing_crowds(lists: DataFrame, min_pois: int, crowd_size: int) -> DataFrame:
-    """Pairs of cards that may meet inside crowds at `min_pois` POIs; no such pair is missed.
+def _trails(lists: DataFrame, min_pois: int, crowd_size: int) -> DataFrame:
+    """`(first_mark, trail, card_id)`. Cards that meet in crowds at `min_pois` POIs share a trail.
 
     A sighting leaves a mark on its slot and on the next, so two that meet share a mark. A *trail*
-    is a card's marks at POIs of rising name. Cards with a common trail are paired once they are
-    few; a trail that still has a crowd is lengthened by one more POI first.
+    is a card's marks at POIs of rising name. One that still has a crowd is lengthened by a POI.
     """
     marks = """flatten(transform(crowds, crowd -> transform(array(0, 1), offset -> struct(
         crowd.poi_name, xxhash64(crowd.poi_name, crowd.poi_device, crowd.slot + offset) AS id))))"""
@@ -149,14 +149,15 @@ def _sharing_crowds(lists: DataFrame, min_pois: int, crowd_size: int) -> DataFra
         lists.where(f"size(array_distinct(crowds.poi_name)) >= {min_pois}")
         .selectExpr("card_id", f"{marks} AS marks")
         .selectExpr("*", "inline(marks) AS (last_poi, trail)")
+        .selectExpr("*", "trail AS first_mark")
     )
     narrow = []
     for length in range(2, min_pois + 1):
         trails = (
             trails.selectExpr("*", "inline(marks) AS (next_poi, mark)")
             .where("next_poi > last_poi")
-            .selectExpr("card_id", "marks", "next_poi", "xxhash64(trail, mark)")
-            .toDF("card_id", "marks", "last_poi", "trail")
+            .selectExpr("card_id", "marks", "first_mark", "next_poi", "xxhash64(trail, mark)")
+            .toDF("card_id", "marks", "first_mark", "last_poi", "trail")
         )
         is_crowded = hot_filter(trails, ["trail"], crowd_size) if length < min_pois else None
         if is_crowded is None:
@@ -164,9 +165,38 @@ def _sharing_crowds(lists: DataFrame, min_pois: int, crowd_size: int) -> DataFra
             break
         narrow.append(trails.where(~is_crowded))
         trails = trails.where(is_crowded)
+    return reduce(DataFrame.union, narrow).select("first_mark", "trail", "card_id").distinct()
 
-    members = reduce(DataFrame.union, narrow).select("trail", "card_id")
-    # The planner sizes trails as before they were multiplied, and might broadcast them.
-    others = members.toDF("trail", "card_b").hint("merge")
-    pairs = members.toDF("trail", "card_a").join(others, "trail")
+
+def _distinct_pools(trails: DataFrame) -> DataFrame:
+    """`(pool, size, card_id)`, such that any two cards with a common trail have a common pool.
+
+    The trails from one mark become a single pool where that makes fewer pairs, as it does for cards
+    that stay together. Of pools with the same cards only one is kept.
+    """
+    trails = materialize(trails)
+    shared = Lookup(trails.groupBy("trail").count().where("count > 1"), ["trail"])
+    members = shared.join(trails, "inner", row_id="card_id")
+    merging_pays = F.expr("pow(count(DISTINCT card_id), 2) <= sum(count) AS is_merged")
+    choices = Lookup(members.groupBy("first_mark").agg(merging_pays), ["first_mark"])
+    pooled = materialize(
+        choices.join(members, "inner", row_id="card_id")
+        .selectExpr("IF(is_merged, first_mark, trail) AS pool", "card_id")
+        .distinct()
+    )
+    checksums = [F.bit_xor(F.xxhash64(F.lit(seed), "card_id")) for seed in (1, 2)]
+    pools = pooled.groupBy("pool").agg(F.expr("count(*) AS size"), F.array(*checksums).alias("cards"))
+    kept = pools.groupBy("size", "cards").agg(F.expr("min(pool) AS pool")).drop("cards")
+    return Lookup(kept, ["pool"]).join(pooled, "inner", row_id="card_id")
+
+
+def _pairs_within(pools: DataFrame, tile_size: int) -> DataFrame:
+    """The pairs of each pool, formed in square tiles that are spread over the tasks."""
+    tiles = f"ceil(size / {tile_size})"
+    own, every = f"pmod(xxhash64(card_id), {tiles})", f"explode(sequence(0L, {tiles} - 1))"
+    tile, tasks = ["pool", "row", "column"], fan_out(pools.sparkSession)
+    a = pools.selectExpr("pool", "card_id AS card_a", f"{own} AS row", f"{every} AS column")
+    b = pools.selectExpr("pool", "card_id AS card_b", f"{every} AS row", f"{own} AS column")
+    # The planner sizes the sides as before they were multiplied, and might broadcast one.
+    pairs = a.repartition(tasks, *tile).join(b.hint("merge"), tile)
     return pairs.where("card_a < card_b").select(*_PAIR)

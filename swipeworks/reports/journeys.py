@@ -13,6 +13,7 @@ from swipeworks.sources.scratch import materialize
 ROUTE_SEPARATOR = " > "
 
 _CARD_DAY = ["card_id", "swipe_date"]
+_OPENING_STOPS = 100
 
 
 def moves(swipes: DataFrame) -> DataFrame:
@@ -80,7 +81,8 @@ def _count_contending_routes(ordinary: DataFrame, hot_stops: DataFrame, size: in
     """Count routes so that the top `size` are exact, without spelling out hopeless huge ones.
 
     Equal routes have equal lengths, which bounds how often a huge route can occur without forming
-    its text. It is spelled out only if that bound reaches the count at the end of the list.
+    its text. It is spelled out only if that bound beats the count at the end of the list, or ties
+    with it while the route's opening does not already sort after the text there.
     """
     separator = len(ROUTE_SEPARATOR)
     huge_days = Lookup(
@@ -95,13 +97,23 @@ def _count_contending_routes(ordinary: DataFrame, hot_stops: DataFrame, size: in
     modest = huge_days.join(hot_stops, "left_anti", row_id="seq")
     routes = materialize(_count_routes(ordinary.select(*modest.columns).unionByName(modest)))
 
-    highest = routes.select("day_count").sort(F.desc("day_count"))
-    listed = [row.day_count for row in highest.take(size)]
-    needed = listed[-1] if len(listed) == size else 0
+    listed = routes.sort(F.desc("day_count"), "route").take(size)
+    last_route, needed = listed[-1] if len(listed) == size else ("", 0)
     rivals = routes.groupBy(F.expr("length(route) AS length")).agg(F.expr("max(day_count) AS days"))
     lengths = rivals.unionByName(huge_days.rows.selectExpr("length", "1 AS days")).groupBy("length")
-    contending = lengths.agg(F.expr("sum(days) AS days")).where(F.col("days") >= needed)
-    contenders = Lookup(huge_days.rows.join(contending, "length", "left_semi"), _CARD_DAY)
+    huge_stops = huge_days.join(hot_stops, "inner", row_id="seq")
+    bounded = _openings(huge_stops).join(lengths.agg(F.expr("sum(days) AS days")), "length")
+    may_tie = (F.col("days") == needed) & (F.col("opening") <= last_route)
+    contenders = Lookup(bounded.where((F.col("days") > needed) | may_tie), _CARD_DAY)
 
     spelled = _count_routes(contenders.join(hot_stops, "left_semi", row_id="seq"))
     return routes.unionByName(spelled).groupBy("route").agg(F.expr("sum(day_count) AS day_count"))
+
+
+def _openings(stops: DataFrame) -> DataFrame:
+    """The text of each day's first stops. Spark picks those before the shuffle too."""
+    place = f"row_number() OVER (PARTITION BY {', '.join(_CARD_DAY)} ORDER BY instant, seq)"
+    first = stops.selectExpr("*", f"{place} AS place").where(F.col("place") <= _OPENING_STOPS)
+    names = F.expr("sort_array(collect_list(struct(place, poi_name))).poi_name")
+    opening = F.array_join(names, ROUTE_SEPARATOR).alias("opening")
+    return first.groupBy(*_CARD_DAY, "length").agg(opening)

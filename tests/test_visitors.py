@@ -44,6 +44,25 @@ def test_two_huge_crowds_of_strangers_are_not_paired_up(spark):
     assert rows(companions.companion_pairs(swipes)) == [("0", "1", 3)]
 
 
+@pytest.mark.parametrize("spread_seconds", [1, 30])
+def test_a_tour_group_is_paired_only_a_few_times(spark, monkeypatch, spread_seconds):
+    random, candidates, pairs_within = Random(0), [], companions._pairs_within
+
+    def recording(*arguments):
+        candidates.append(pairs_within(*arguments))
+        return candidates[-1]
+
+    monkeypatch.setattr(companions, "_pairs_within", recording)
+    records = [
+        swipe(str(card), f"POI {stop}", time=clock(3600 * stop + random.randrange(spread_seconds)))
+        for card in range(300)
+        for stop in range(10)
+    ]
+    found = companions.companion_pairs(swipes_frame(spark, records))
+    assert rows(found.groupBy("poi_count").count()) == [(10, 44_850)]
+    assert candidates[0].count() <= (1 if spread_seconds == 1 else 8) * 44_850
+
+
 @pytest.mark.parametrize("size", [1, 2, 5])
 def test_a_huge_route_is_listed_exactly_when_it_belongs_to_the_top(spark, cramped, size):
     days = 3 * ["AB"] + 2 * [30 * "AB"] + [31 * "BA", "BC", 50 * "A" + 50 * "B", 60 * "C"]
