@@ -20,6 +20,14 @@ from swipeworks.sources.extracts import EXTRACT_SCHEMAS
 # Makes small inputs take the routes meant for huge ones: keys are hot and nothing is broadcast.
 CRAMPED = {MAX_GROUP_ROWS_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+# The DuckDB types that Spark names differently.
+_SPARK_TYPES = {
+    "HUGEINT": "bigint",
+    "INTEGER": "int",
+    "TIMESTAMP": "timestamp_ntz",
+    "VARCHAR": "string",
+}
+
 
 @contextmanager
 def settings(spark, values):
@@ -93,7 +101,8 @@ def run_sql(data_dir, statement):
     for name in EXTRACT_SCHEMAS:
         connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
     result = connection.sql(statement)
-    return result.columns, result.fetchall()
+    types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
+    return list(zip(result.columns, types, strict=True)), result.fetchall()
 
 
 def sql_rows(data_dir, statement):
@@ -102,7 +111,7 @@ def sql_rows(data_dir, statement):
 
 def assert_matches_sql(result, data_dir, statement):
     columns, expected = run_sql(data_dir, statement)
-    assert result.columns == columns
+    assert result.dtypes == columns
     actual = rows(result)
     if "double" not in dict(result.dtypes).values():
         assert Counter(actual) - Counter(expected) == Counter(expected) - Counter(actual) == {}
@@ -128,6 +137,24 @@ def physical_plan(result):
     return result.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
 
 
+def counting_reads(table):
+    """The same rows, and a counter that rises by one for each row whenever it is computed."""
+    reads = table.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return table.mapInArrow(count, table.schema), reads
+
+
+def make_unreadable(folders):
+    """Deliberately corrupt stored files, to show that a job does not open them."""
+    for file in (file for folder in folders for file in Path(folder).glob("*.parquet")):
+        file.write_bytes(b"unreadable")
+
+
 def file_stamps(folders):
     """Every file under the folders with its time of change, to show that none was rewritten."""
     return {path: path.stat().st_mtime_ns for folder in folders for path in Path(folder).rglob("*")}

@@ -1,4 +1,5 @@
 from collections import Counter, defaultdict
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -47,6 +48,21 @@ def test_many_hot_keys_are_broadcast_or_else_all_rows_count_as_hot(spark, limit,
         assert rows(result, "id", "previous.id") == expected
 
 
+def test_every_one_of_many_hot_keys_is_salted(spark):
+    many = spark.range(12_000).selectExpr("id DIV 8 AS key", "id")
+    names = spark.range(1_501).selectExpr("id AS key", "string(id) AS name").hint("merge")
+    with settings(spark, {skew.MAX_GROUP_ROWS_SETTING: "8", "spark.sql.adaptive.enabled": "false"}):
+        joined = skew.salted_join(many, names, ["key"], "inner", "id")
+        placed = rows(joined, "key", "name", "spark_partition_id()")
+    assert [row[:2] for row in placed] == [(n // 8, str(n // 8)) for n in range(12_000)]
+    assert min(Counter(key for key, *_ in set(placed)).values()) > 1
+
+
+def test_a_lookup_that_is_only_small_when_compressed_is_not_broadcast(spark):
+    lookup = skew.Lookup(spark.range(2_000_000).selectExpr("id DIV 100 AS key"), ["key"])
+    assert lookup.size_in_bytes() < 2**20 and not lookup.is_small
+
+
 def test_previous_rows_are_right_across_slices(skewed, records, either_route):
     result = ordered.with_previous(skewed, ["key"], ["step", "id"], ["id"])
     expected = [
@@ -119,6 +135,16 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark, either_route):
     assert rows(found) == sorted(expected)
 
 
+def test_finished_passes_give_their_space_back(spark):
+    def stored_tables():
+        return len(list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rows-*")))
+
+    before = stored_tables()
+    chain = spark.range(20).selectExpr("id AS a", "IF(id = 0, 0, id + 1) AS b")
+    assert values(graphs.component_members(chain), "component") == [0] + 20 * [1]
+    assert stored_tables() - before <= 2
+
+
 @pytest.mark.parametrize(
     "edges",
     [[], [("a", "b", 3), ("a", "", 1), ("b", "", 1), ("", "a", 1), ("", "dead end", 2)]],
