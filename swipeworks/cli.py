@@ -9,6 +9,7 @@ from pkgutil import resolve_name
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swipeworks import schemas
 from swipeworks.functions.dates import YEARS
 from swipeworks.jobs import loading, lookups, workflow
 from swipeworks.session import build_session
@@ -32,12 +33,16 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
+    requests = None
+    if options.requests:
+        requests = spark.read.schema(schemas.REPORT_REQUESTS).parquet(options.requests)
+    asked = workflow.Questions(options.poi, options.month, options.day, options.poi_pair, requests)
     warehouse = workflow.run_steps(
         spark,
         options.warehouse,
         options.steps,
         lines=_read_lines(spark, options) if "load" in options.steps else None,
-        questions=workflow.Questions(options.poi, options.month, options.day, options.poi_pair),
+        questions=asked,
         years=options.years,
         mini=options.mini,
     )
@@ -60,12 +65,11 @@ def _change_lookup(spark: SparkSession, options: argparse.Namespace) -> int:
     warehouse = _warehouse(spark, options)
     match options.action, options.lookup:
         case "create", "days":
-            lookups.create_poi_day_lookup(warehouse.pois.require().read(), warehouse)
+            lookups.index_days(warehouse, options.years)
         case "create", "cards":
-            cards = warehouse.cards.require().read()
-            lookups.create_poi_card_lookup(cards, warehouse, options.pois)
+            lookups.index_cards(warehouse, options.pois)
         case "drop", "days":
-            lookups.drop_poi_day_lookup(warehouse)
+            lookups.drop_poi_day_lookup(warehouse, options.years)
         case "drop", "cards":
             lookups.drop_poi_card_lookup(warehouse)
     return 0
@@ -130,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--month", type=_month, metavar="YYYY-MM", help="the month for the step daily")
     run.add_argument("--day", type=date.fromisoformat, help="the day for the least-visited steps")
     run.add_argument("--poi-pair", nargs=2, metavar="POI", help="the two POIs for the step both")
+    run.add_argument("--requests", help="Parquet table of questions for the step requests")
     run.set_defaults(command=_run)
 
     strict = commands.add_parser(
@@ -141,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     lookup.add_argument("action", choices=["create", "drop"])
     lookup.add_argument("lookup", choices=["days", "cards"])
     lookup.add_argument("--pois", nargs="+", metavar="POI", help="limit the card lookup to these")
+    lookup.add_argument("--years", type=int, nargs="+", help="only these years of the day lookup")
     lookup.set_defaults(command=_change_lookup)
 
     query = commands.add_parser("query", help="run a ready-made query on Parquet extracts")

@@ -13,6 +13,7 @@ from swipeworks.functions.keys import BARE_TIME
 from swipeworks.operators.ordered import with_position
 from swipeworks.operators.ranking import latest_by_key
 from swipeworks.operators.skew import Lookup, hot_filter, piece_length
+from swipeworks.sources.scratch import materialize
 from swipeworks.sources.warehouse import Warehouse
 
 _ENTRY = schemas.CARD_ENTRY.names
@@ -59,32 +60,41 @@ def first_use(card_docs: DataFrame) -> DataFrame:
     )
 
 
-def merge_into_documents(pieces: DataFrame, updates: DataFrame) -> DataFrame:
-    """The stored documents with `updates` worked in. Merging twice changes nothing.
+def merged_documents(pieces: DataFrame, updates: DataFrame) -> DataFrame:
+    """The documents of the cards with `updates`, with those worked in. Merging twice changes nothing.
 
     The newest update of a card, day and time replaces all entries of that instant, or is added.
-    A card's newest update also sets its type and activation. Only documents of cards with updates
-    are taken apart; the others pass through whole.
+    A card's newest update also sets its type and activation.
     """
     instant = ["card_id", "swipe_date", "bare_time"]
     bare_time = f"{BARE_TIME} AS bare_time"
     version = ["batch_no", "update_id"]
     updates = updates.drop("source_year", "poi_device").selectExpr("*", bare_time)
     newest = Lookup(latest_by_key(updates, instant, version), instant)
-    touched = Lookup(newest.rows.select("card_id").distinct(), ["card_id"])
 
-    opened = card_entries(touched.join(pieces, "left_semi", row_id="first_position"))
+    opened = card_entries(rows_of_cards(pieces, distinct_cards(newest.rows)))
     kept = newest.join(opened.selectExpr("*", bare_time), "left_anti", row_id="position")
     entries = kept.unionByName(newest.rows, allowMissingColumns=True)
     # Kept entries have no batch, so the header always comes from an update.
     header = F.expr(f"max_by({_HEADER}, struct({', '.join(version)}))")
-    merged = _nest(entries.selectExpr("*", "coalesce(position, update_id) AS id"), header, "id")
-    return touched.join(pieces, "left_anti", row_id="first_position").unionByName(merged)
+    return _nest(entries.selectExpr("*", "coalesce(position, update_id) AS id"), header, "id")
 
 
 def merge_card_documents(updates: DataFrame, warehouse: Warehouse) -> None:
-    """Work `updates` into the stored card documents."""
-    warehouse.cards.replace(merge_into_documents(warehouse.cards.read(), updates))
+    """Work `updates` into the stored card documents. Only those that they touch are written."""
+    warehouse.cards.upsert(merged_documents(warehouse.cards.read(), updates))
+
+
+def distinct_cards(rows: DataFrame) -> Lookup:
+    """The ids of the cards that have `rows`."""
+    return Lookup(rows.select("card_id").distinct(), ["card_id"])
+
+
+def rows_of_cards(rows: DataFrame, cards: Lookup) -> DataFrame:
+    """The `rows` of the given cards, read once. Files sorted by card are only read in their span."""
+    lowest, highest = cards.rows.selectExpr("min(card_id)", "max(card_id)").first()
+    in_span = rows.where(F.col("card_id").between(lowest, highest))
+    return materialize(cards.join(in_span, "left_semi"))
 
 
 def _nest(entries: DataFrame, header: Column, row_id: str) -> DataFrame:
@@ -104,7 +114,7 @@ def _nest(entries: DataFrame, header: Column, row_id: str) -> DataFrame:
     if is_hot is None:
         return whole
 
-    hot = entries.where(is_hot)
+    hot = materialize(entries.where(is_hot))
     order = [*_ENTRY, row_id]
     pieces = (
         with_position(hot.select("card_id", *order), ["card_id"], order)

@@ -4,7 +4,7 @@
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +16,16 @@ from swipeworks.functions.dates import YEARS, parse_export_date
 from swipeworks.functions.keys import swipe_key
 from swipeworks.operators.ranking import first_rows, latest_by_key
 from swipeworks.operators.skew import Lookup
+from swipeworks.sources import files
 from swipeworks.sources.csv_exports import split_fields
 from swipeworks.sources.scratch import materialize
 from swipeworks.sources.warehouse import Warehouse
 
 MINI_LINES_PER_YEAR = 3_000
 
+# Sees the years of a load once their rows are written, and may raise to keep them unpublished.
+Gate = Callable[[Sequence[int]], object]
+
 _log = logging.getLogger(__name__)
 
 
@@ -43,15 +47,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return typed.selectExpr("*", f"{reason} AS reason")
 
 
-def valid_swipes(lines: DataFrame) -> DataFrame:
-    """One swipe per loadable line, repeats included, with the `line_id` as its `seq`."""
-    valid = parse_lines(lines).where("reason IS NULL")
-    return valid.selectExpr("line_id AS seq", *schemas.SWIPE_RECORD.names)
+def valid_swipes(parsed: DataFrame) -> DataFrame:
+    """One swipe per loadable line of `parse_lines`, repeats included, with `line_id` as `seq`."""
+    return parsed.where("reason IS NULL").selectExpr("line_id AS seq", *schemas.SWIPE_RECORD.names)
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines that cannot be loaded, unchanged, each with its reason."""
-    return parse_lines(lines).where("reason IS NOT NULL").select(*schemas.REJECTED_LINES.names)
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The lines of `parse_lines` that cannot be loaded, unchanged, each with its reason."""
+    return parsed.where("reason IS NOT NULL").select(*schemas.REJECTED_LINES.names)
 
 
 def of_years(rows: DataFrame, years: Sequence[int]) -> DataFrame:
@@ -67,15 +70,25 @@ def first_lines(
 
 
 def load_years(
-    lines: DataFrame, warehouse: Warehouse, years: Sequence[int] = YEARS, notes: dict | None = None
+    lines: DataFrame,
+    warehouse: Warehouse,
+    years: Sequence[int] = YEARS,
+    notes: dict | None = None,
+    gate: Gate | None = None,
 ) -> None:
     """Replace the stored swipes of `years` by their valid lines, and quarantine the rest.
 
     Of several lines for one swipe, the last wins. A year without lines is emptied, and other years
-    are not touched. The old rows stay in force until the new ones are completely written.
+    are not touched. One pass over the lines writes both tables, and both stay as they were until
+    all of it is written.
     """
-    quarantine_lines(of_years(lines, years), warehouse, years)
-    _replace_swipes(lines, warehouse, years, notes)
+    swipes, quarantine = warehouse.swipes, warehouse.rejected_lines
+    with swipes.draft() as valid, quarantine.draft() as rejected:
+        _write_by_outcome(of_years(lines, years), swipes.key, valid.path, rejected.path)
+        if gate:
+            gate(years)
+        quarantine.publish(rejected, years)
+        swipes.publish(valid, years, notes)
 
 
 def quarantine_lines(
@@ -83,7 +96,7 @@ def quarantine_lines(
 ) -> None:
     """Replace the quarantine of `years`, or all of it, by the invalid ones among `lines`."""
     # Most tasks find only a few such lines, and would each write a tiny file.
-    gathered = rejected_lines(lines).hint("rebalance", "source_year")
+    gathered = rejected_lines(parse_lines(lines)).hint("rebalance", "source_year")
     warehouse.rejected_lines.replace(gathered, years)
 
 
@@ -103,9 +116,7 @@ def load_years_strictly(
             details = (file.source_year, file.invalid_count, file.first_invalid_line_id)
             _log.error("refused the file of %d: %d invalid lines, the first is line %d", *details)
     if accepted:
-        if warehouse.rejected_lines.folders(accepted):
-            quarantine_lines(lines.limit(0), warehouse, accepted)
-        _replace_swipes(lines, warehouse, accepted)
+        load_years(lines, warehouse, accepted)
     return report
 
 
@@ -136,17 +147,22 @@ def resume_load(
     load_name: str,
     years: Sequence[int] = YEARS,
     years_per_step: int = 1,
-) -> None:
+    gate: Gate | None = None,
+) -> list[str]:
     """Load those of `years` that no earlier run under `load_name` has finished.
 
     A step's rows and the record that its years are finished are published in one file, so a stop at
-    any moment leaves both or neither. What a stopped step had written is never published.
+    any moment leaves both or neither. A step that fails removes what it has written. One that was
+    killed could not; its folders are never published, and are returned for the caller to delete.
     """
+    tables = [warehouse.swipes, warehouse.rejected_lines]
+    leftovers = [folder for table in tables for folder in table.unfinished_folders()]
     finished = finished_years(warehouse, load_name)
     run = max(finished.values(), default=0) + 1
     for step in batched(sorted(set(years) - finished.keys()), years_per_step):
         finished |= dict.fromkeys(step, run)
-        load_years(lines, warehouse, step, notes={f"load:{load_name}": finished})
+        load_years(lines, warehouse, step, {f"load:{load_name}": finished}, gate)
+    return leftovers
 
 
 def finished_years(warehouse: Warehouse, load_name: str) -> dict[int, int]:
@@ -228,11 +244,24 @@ def count_stored(warehouse: Warehouse, years: Sequence[int] = YEARS) -> DataFram
     return _year_rows(warehouse.spark, years).join(counts, "source_year", "left").fillna(0)
 
 
-def _replace_swipes(
-    lines: DataFrame, warehouse: Warehouse, years: Sequence[int], notes: dict | None = None
-) -> None:
-    swipes = latest_by_key(valid_swipes(of_years(lines, years)), warehouse.swipes.key, ["seq"])
-    warehouse.swipes.replace(as_stored(swipes), years, notes)
+def _write_by_outcome(lines: DataFrame, key: Sequence[str], valid: str, rejected: str) -> None:
+    """Fill one folder with the swipes that stand and another with the invalid lines, by year."""
+    spark = lines.sparkSession
+    parsed = parse_lines(lines).selectExpr(
+        "line_id AS seq",
+        *schemas.SWIPE_RECORD.names,
+        "reason",
+        "IF(reason IS NULL, NULL, line_id) AS line_id",
+        "IF(reason IS NULL, NULL, raw_line) AS raw_line",
+    )
+    rows = latest_by_key(parsed, [*key, "line_id"], ["seq"])
+    layout = ["is_valid", "source_year"]
+    rows = rows.withColumn("is_valid", F.isnull("reason")).sortWithinPartitions(*layout, "swipe_date")
+    with files.temporary_folder(spark, valid) as both:
+        rows.write.partitionBy(*layout).parquet(both, mode="append")
+        for outcome, target in {"is_valid=true": valid, "is_valid=false": rejected}.items():
+            for year in files.child_names(spark, f"{both}/{outcome}"):
+                files.move(spark, f"{both}/{outcome}/{year}", f"{target}/{year}")
 
 
 def _year_rows(spark: SparkSession, years: Sequence[int]) -> DataFrame:

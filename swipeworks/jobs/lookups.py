@@ -1,10 +1,11 @@
 """Flat, sorted tables that answer the standard questions without opening nested documents.
 
-Filters don't reach into arrays, so these tables do the work of secondary indexes. They are
-snapshots: creating one again refreshes it, and dropping one that isn't there does nothing.
+Filters don't reach into arrays, so these tables do the work of secondary indexes. Creating one
+again replaces it, and dropping one that isn't there does nothing. Those made from a warehouse's own
+documents note what they were built from, so that `jobs.derived` can keep them current.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,34 +14,102 @@ from swipeworks.jobs.poi_documents import poi_entry_days
 from swipeworks.reports.accesses import day_counts
 from swipeworks.sources.warehouse import Warehouse
 
+BUILT_FROM = "built_from"
+
 
 def create_poi_day_lookup(poi_documents: DataFrame, warehouse: Warehouse) -> None:
-    """Store the accesses per day and POI, each file holding one range of days."""
-    counts = day_counts(poi_entry_days(poi_documents))
-    warehouse.poi_days.replace(counts.repartitionByRange("swipe_date"))
+    """Store the accesses per day and POI of any POI documents."""
+    store_day_counts(day_counts(poi_entry_days(poi_documents)), warehouse)
+
+
+def store_day_counts(
+    counts: DataFrame,
+    warehouse: Warehouse,
+    years: Iterable[int] | None = None,
+    notes: dict | None = None,
+) -> None:
+    """Replace the day lookup, or the given years of it, by `day_counts`."""
+    yearly = counts.withColumn("year", F.year("swipe_date")).hint("rebalance", "year")
+    warehouse.poi_days.replace(yearly, years, notes)
+
+
+def index_days(warehouse: Warehouse, years: Iterable[int] | None = None) -> None:
+    """Build the day lookup from the stored POI-year documents, for some years or for all.
+
+    Other years that it covers are only written if their documents have changed.
+    """
+    documents, notes = warehouse.poi_years.require(), warehouse.poi_days.notes()
+    covered = notes.get("years", [])
+    if years is None:
+        covered = None
+    else:
+        changed = documents.partitions_changed_since(notes.get(BUILT_FROM, {}))
+        years = {*years, *(year for year in changed if covered is None or year in covered)}
+        covered = None if covered is None else sorted({*covered, *years})
+    counts = day_counts(poi_entry_days(documents.read(years)))
+    store_day_counts(counts, warehouse, years, {"years": covered, BUILT_FROM: documents.stamp()})
+
 
+def indexed_years(warehouse: Warehouse, years: Iterable[int]) -> set[int]:
+    """Those of `years` for which the day lookup, even if empty, matches the stored documents."""
+    notes = warehouse.poi_days.notes()
+    covered = notes.get("years", [])
+    stale = warehouse.poi_years.partitions_changed_since(notes.get(BUILT_FROM, {}))
+    return {year for year in years if covered is None or year in covered} - set(stale)
 
-def drop_poi_day_lookup(warehouse: Warehouse) -> None:
-    """Withdraw the lookup of accesses by day and POI."""
-    warehouse.poi_days.drop()
+
+def drop_poi_day_lookup(warehouse: Warehouse, years: Sequence[int] | None = None) -> None:
+    """Withdraw the lookup of accesses by day and POI, or only some years of it."""
+    lookup = warehouse.poi_days
+    if years is None:
+        lookup.drop()
+    elif lookup.exists():
+        covered = lookup.notes().get("years", [])
+        remaining = set(lookup.partitions() if covered is None else covered) - set(years)
+        with lookup.draft() as nothing:
+            lookup.publish(nothing, years, {"years": sorted(remaining)})
+    lookup.free_own_unused()
 
 
 def create_poi_card_lookup(
-    card_documents: DataFrame, warehouse: Warehouse, pois: Sequence[str] | None = None
+    card_documents: DataFrame,
+    warehouse: Warehouse,
+    pois: Sequence[str] | None = None,
+    notes: dict | None = None,
 ) -> None:
-    """Store the cards seen at each POI, or at each of `pois`, each file holding a range of POIs."""
+    """Store the cards seen at each POI, or at each of `pois`."""
+    coverage = {"pois": None if pois is None else list(pois)}
+    warehouse.poi_cards.replace(sightings(card_documents, pois), notes=coverage | (notes or {}))
+
+
+def index_cards(warehouse: Warehouse, pois: Sequence[str] | None = None) -> None:
+    """Build the card lookup from the stored card documents, for some POIs or for all."""
+    cards = warehouse.cards.require()
+    create_poi_card_lookup(cards.read(), warehouse, pois, {BUILT_FROM: cards.stamp()})
+
+
+def sightings(card_documents: DataFrame, pois: Sequence[str] | None = None) -> DataFrame:
+    """The distinct `(poi_name, card_id)` of documents, each partition holding a range of POIs."""
     visited = "explode(array_distinct(swipes.poi_name)) AS poi_name"
     seen = card_documents.selectExpr(visited, "card_id")
     name = F.col("poi_name")
     seen = seen.where(name.isNotNull() if pois is None else name.isin(*pois))
     # The card is part of the range, so that a busy POI spreads over many files.
-    ranged = seen.repartitionByRange("poi_name", "card_id").distinct()
-    warehouse.poi_cards.replace(ranged, notes={"pois": None if pois is None else list(pois)})
+    return seen.repartitionByRange("poi_name", "card_id").distinct()
+
+
+def has_card_index(warehouse: Warehouse, pois: Sequence[str] | None = None) -> bool:
+    """Whether the card lookup matches the stored documents for these POIs, or for all."""
+    notes = warehouse.poi_cards.notes()
+    if notes.get(BUILT_FROM) != warehouse.cards.stamp():
+        return False
+    return notes["pois"] is None or (pois is not None and set(pois) <= set(notes["pois"]))
 
 
 def drop_poi_card_lookup(warehouse: Warehouse) -> None:
     """Withdraw the lookup of cards by POI."""
     warehouse.poi_cards.drop()
+    warehouse.poi_cards.free_own_unused()
 
 
 def cards_seen_at_all(warehouse: Warehouse, pois: Sequence[str]) -> DataFrame:

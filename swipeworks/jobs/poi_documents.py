@@ -41,11 +41,16 @@ def build_poi_year_documents(swipes: DataFrame, warehouse: Warehouse) -> None:
 
 
 def store_poi_documents(poi_docs: DataFrame, warehouse: Warehouse) -> None:
-    """Start the store from existing documents; those of one POI and year become its pieces."""
+    """Start the store from existing documents."""
+    warehouse.pois.replace(as_poi_pieces(poi_docs))
+
+
+def as_poi_pieces(poi_docs: DataFrame) -> DataFrame:
+    """Bring numbered documents into the stored form: those of one POI and year are its pieces."""
     # Inside a struct, a null name matches another null name.
     keyed = poi_docs.selectExpr("*", "struct(source_year, poi_name) AS document")
     lengths = keyed.groupBy("document").agg(F.expr(f"sum({_LENGTH}) AS entry_count"))
-    warehouse.pois.replace(Lookup(lengths, ["document"]).join(keyed, "inner", row_id="doc_id"))
+    return Lookup(lengths, ["document"]).join(keyed, "inner", row_id="doc_id")
 
 
 def poi_entries(documents: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The whole batch run from one entry point: load, calendar, documents, then the three questions."""
+"""The whole batch run from one entry point: load, documents and lookups, then the questions."""
 
 import logging
 from collections.abc import Iterable, Sequence
@@ -7,29 +7,25 @@ from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swipeworks.functions.dates import YEARS
-from swipeworks.jobs import loading
+from swipeworks.jobs import derived, loading, lookups, serving
 from swipeworks.jobs.calendar import build_calendar, calendar_coverage
-from swipeworks.jobs.card_documents import build_card_documents
-from swipeworks.jobs.poi_documents import (
-    build_poi_documents,
-    describe_poi_documents,
-    poi_entry_days,
-)
-from swipeworks.reports.accesses import daily_accesses, day_counts, least_visited
-from swipeworks.reports.two_pois import pieces_visiting_both
+from swipeworks.sources.scratch import scratch_block
 from swipeworks.sources.warehouse import Warehouse
 
-BUILD_STEPS = ("load", "calendar", "cards", "pois")
-QUESTION_STEPS = ("daily", "least", "least_with_zeros", "both")
-STEPS = BUILD_STEPS + QUESTION_STEPS
+BUILD_STEPS = ("load", "calendar", "cards", "pois", "poi_years", "day_lookup", "card_lookup")
+QUESTION_STEPS = ("daily", "daily_calendar", "least", "least_with_zeros", "both")
+STEPS = (*BUILD_STEPS, "refresh", *QUESTION_STEPS, "requests")
 
 _ARGUMENTS_OF_STEP = {
     "daily": ("poi", "month"),
+    "daily_calendar": ("poi", "month"),
     "least": ("day",),
     "least_with_zeros": ("day",),
     "both": ("poi_pair",),
+    "requests": ("requests",),
 }
 
 _log = logging.getLogger(__name__)
@@ -37,51 +33,66 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Questions:
-    """The arguments of the three questions. Only those of the chosen steps are needed."""
+    """The arguments of the questions. Only those of the chosen steps are needed."""
 
     poi: str | None = None
     month: tuple[int, int] | None = None
     day: date | None = None
     poi_pair: tuple[str, str] | None = None
+    requests: DataFrame | None = None
 
 
 def run_steps(
-    spark: SparkSession,
-    root: str,
-    steps: Iterable[str] = STEPS,
+    spark: SparkSession, root: str, steps: Iterable[str], *, mini: bool = False, **inputs
+) -> Warehouse:
+    """`run_on` the full or the mini dataset under `root`. The mini one loads each file's start."""
+    if mini and inputs.get("lines") is not None:
+        inputs["lines"] = loading.first_lines(inputs["lines"], inputs.get("years", YEARS))
+    warehouse = Warehouse(spark, root, "mini" if mini else "full")
+    run_on(warehouse, steps, **inputs)
+    return warehouse
+
+
+def run_on(
+    warehouse: Warehouse,
+    steps: Iterable[str],
     *,
     lines: DataFrame | None = None,
     questions: Questions = Questions(),
     years: Sequence[int] = YEARS,
-    mini: bool = False,
-) -> Warehouse:
-    """Run the chosen steps on the full or the mini dataset under `root`, in the order of `STEPS`.
+) -> None:
+    """Run the chosen steps, in the order of `STEPS`.
 
-    `years` limits what is loaded and which POI documents are rebuilt; card documents always cover
-    all stored years. Steps communicate only through stored tables and each replaces its own
-    output whole, so a stopped run can simply be started again.
+    `years` are those to load, to rebuild in the POI documents and the day lookup, and to add to the
+    standard calendar. Steps communicate only through stored tables and each publishes its output
+    whole, so a stopped run can simply be started again.
     """
     steps = _in_order(steps)
     _check_arguments(steps, lines, questions)
-    warehouse = Warehouse(spark, root, "mini" if mini else "full")
+    span = date(min(*YEARS, *years), 1, 1), date(max(*YEARS, *years), 12, 31)
+    actions = {
+        "load": lambda: loading.load_years(lines, warehouse, years),
+        "calendar": lambda: build_calendar(warehouse, *span),
+        "cards": lambda: derived.build_cards(warehouse),
+        "pois": lambda: derived.build_pois(warehouse, years),
+        "poi_years": lambda: derived.build_poi_years(warehouse),
+        "day_lookup": lambda: lookups.index_days(warehouse, years),
+        "card_lookup": lambda: lookups.index_cards(warehouse),
+        "refresh": lambda: derived.refresh(warehouse),
+        "requests": lambda: serving.serve_requests(questions.requests, warehouse),
+    }
     for step in steps:
         _log.info("running step %s", step)
-        if step == "load":
-            chosen = loading.first_lines(lines, years) if mini else lines
-            loading.load_years(chosen, warehouse, years)
-        elif step == "calendar":
-            span = {*YEARS, *years, *warehouse.swipes.partitions()}
-            build_calendar(warehouse, date(min(span), 1, 1), date(max(span), 12, 31))
-        elif step == "cards":
-            build_card_documents(warehouse.swipes.require().read(), warehouse)
-        elif step == "pois":
-            build_poi_documents(warehouse.swipes.require().read(years), warehouse, years)
-        else:
-            warehouse.answers[step].replace(_answer(step, warehouse, questions))
-    return warehouse
+        with scratch_block(warehouse.spark):
+            if step in actions:
+                actions[step]()
+            else:
+                warehouse.answers[step].replace(_answer(step, warehouse, questions))
 
 
-def summarize_steps(warehouse: Warehouse, steps: Iterable[str] = STEPS) -> DataFrame:
+def summarize_steps(
+    warehouse: Warehouse, steps: Iterable[str] = BUILD_STEPS + QUESTION_STEPS
+) -> DataFrame:
     """Per step, the rows or documents of its stored output and the swipes that they stand for."""
     summaries = [
         _output_units(step, warehouse).selectExpr(
@@ -110,12 +121,11 @@ def _check_arguments(steps: list[str], lines: DataFrame | None, questions: Quest
 
 def _answer(step: str, warehouse: Warehouse, questions: Questions) -> DataFrame:
     if step == "both":
-        return pieces_visiting_both(warehouse.cards.require().read(), *questions.poi_pair)
-    documents = warehouse.pois.require().read()
-    counts = day_counts(poi_entry_days(documents))
-    if step == "daily":
-        return daily_accesses(counts, questions.poi, *questions.month)
-    return least_visited(counts, questions.day, documents if step == "least_with_zeros" else None)
+        return serving.cards_visiting_both(warehouse, *questions.poi_pair)
+    if step in ("daily", "daily_calendar"):
+        whole_calendar = step == "daily_calendar"
+        return serving.daily_accesses(warehouse, questions.poi, *questions.month, whole_calendar)
+    return serving.least_visited(warehouse, questions.day, with_zeros=step == "least_with_zeros")
 
 
 def _output_units(step: str, warehouse: Warehouse) -> DataFrame:
@@ -125,8 +135,18 @@ def _output_units(step: str, warehouse: Warehouse) -> DataFrame:
     if step == "calendar":
         coverage = calendar_coverage(warehouse.calendar.read(), warehouse.swipes.read())
         return coverage.selectExpr("swipe_count AS swipes")
-    if step == "pois":
-        return describe_poi_documents(warehouse.pois.read()).selectExpr("entry_count AS swipes")
+    if step in ("pois", "poi_years"):
+        table = warehouse.pois if step == "pois" else warehouse.poi_years
+        documents = table.read().groupBy(*table.partition_by, "poi_name")
+        return documents.agg(F.expr("sum(size(swipes.swipe_date)) AS swipes"))
+    if step == "day_lookup":
+        return warehouse.poi_days.read().selectExpr("access_count AS swipes")
+    if step == "card_lookup":
+        return warehouse.poi_cards.read().selectExpr("0 AS swipes")
+    if step == "requests":
+        return warehouse.request_log.read().selectExpr("swipe_count AS swipes")
+    if step == "refresh":
+        raise ValueError("step refresh has no output of its own")
     if step in ("cards", "both"):
         table = warehouse.cards if step == "cards" else warehouse.answers[step]
         return table.read().where("first_position = 0").selectExpr("entry_count AS swipes")

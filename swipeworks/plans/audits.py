@@ -64,4 +64,4 @@ def silent_readers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_extract(spark, data_dir, "swipe_lines", spread=True)
+    return read_extract(spark, data_dir, "swipe_lines")

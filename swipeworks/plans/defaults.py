@@ -15,5 +15,11 @@ REPORT_DAY = date(2016, 8, 9)
 # The most recent file years, which are the ones that get delivered again.
 RELOADED_YEARS = (2020, 2021)
 
+# Years whose questions are served from the documents, to save the space of their day lookup.
+UNINDEXED_YEARS = (2016,)
+
+# Cards last used before this day are erased.
+RETENTION_CUTOFF = date(2017, 1, 1)
+
 # Models learn from what came before this year and are measured on the rest.
 HOLDOUT_YEAR = 2019

@@ -89,7 +89,7 @@ def poi_day_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lookup of accesses by day and POI, and return it."""
     warehouse = Warehouse.temporary(spark)
     lookups.create_poi_day_lookup(read_extract(spark, data_dir, "poi_docs"), warehouse)
-    return warehouse.poi_days.read()
+    return warehouse.poi_days.read().drop("year")
 
 
 def poi_card_lookup(

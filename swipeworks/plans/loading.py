@@ -14,6 +14,7 @@ from swipeworks.sources.extracts import read_extract
 from swipeworks.sources.scratch import scratch_path
 from swipeworks.sources.warehouse import Warehouse
 
+STANDARD_STEPS = ["load", "calendar", "cards", "pois", "daily", "least", "least_with_zeros", "both"]
 STANDARD_QUESTIONS = workflow.Questions(
     poi=defaults.AMPHITHEATRE,
     month=(defaults.REPORT_YEAR, defaults.REPORT_MONTH),
@@ -48,7 +49,7 @@ def load_swipes_strict(
     spark: SparkSession, data_dir: str, years: Sequence[int] = YEARS
 ) -> DataFrame:
     """Replace only the years whose files are faultless, and report on every year."""
-    warehouse = _warehouse_of_swipes(spark, data_dir)
+    warehouse = warehouse_of_swipes(spark, data_dir)
     lines = _lines(spark, data_dir)
     report = loading.load_years_strictly(lines, warehouse, years)
     stored = loading.count_stored(warehouse, years)
@@ -80,7 +81,7 @@ def reload_selected_years(
     spark: SparkSession, data_dir: str, years: Sequence[int] = defaults.RELOADED_YEARS
 ) -> DataFrame:
     """Empty and reload some file years of the stored swipes, and return the whole table."""
-    warehouse = _warehouse_of_swipes(spark, data_dir)
+    warehouse = warehouse_of_swipes(spark, data_dir)
     loading.load_years(_lines(spark, data_dir), warehouse, years)
     others = [name for name in schemas.SWIPES.names if name != "source_year"]
     return warehouse.swipes.read().select("source_year", *others)
@@ -89,7 +90,7 @@ def reload_selected_years(
 def upsert_swipe_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all update batches into the stored swipes, and say what became of each swipe."""
     warehouse = Warehouse.temporary(spark, by_text_key=False)
-    loading.upsert_swipes(read_extract(spark, data_dir, "swipes", spread=True), warehouse)
+    loading.upsert_swipes(read_extract(spark, data_dir, "swipes"), warehouse)
     return loading.merge_updates(read_extract(spark, data_dir, "swipe_updates"), warehouse)
 
 
@@ -134,19 +135,21 @@ def run_all_jobs(
     warehouse = workflow.run_steps(
         spark,
         scratch_path(spark, "warehouse"),
+        [*STANDARD_STEPS, "poi_years"],
         lines=_lines(spark, data_dir),
         questions=STANDARD_QUESTIONS,
         years=years,
         mini=mini,
     )
-    return workflow.summarize_steps(warehouse)
+    return workflow.summarize_steps(warehouse, STANDARD_STEPS)
 
 
-def _warehouse_of_swipes(spark: SparkSession, data_dir: str) -> Warehouse:
+def warehouse_of_swipes(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A temporary warehouse that holds the extract of swipes exactly as it is."""
     warehouse = Warehouse.temporary(spark, by_text_key=False)
-    loading.store_swipes(read_extract(spark, data_dir, "swipes", spread=True), warehouse)
+    loading.store_swipes(read_extract(spark, data_dir, "swipes"), warehouse)
     return warehouse
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_extract(spark, data_dir, "swipe_lines", spread=True)
+    return read_extract(spark, data_dir, "swipe_lines")

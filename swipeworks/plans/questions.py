@@ -10,7 +10,7 @@ from swipeworks.jobs import lookups
 from swipeworks.jobs.calendar import calendar_days
 from swipeworks.jobs.card_documents import as_pieces, card_entries
 from swipeworks.jobs.poi_documents import poi_entries, poi_entry_days
-from swipeworks.operators.skew import Lookup
+from swipeworks.operators.skew import fan_out
 from swipeworks.plans.defaults import (
     AMPHITHEATRE,
     BASILICA,
@@ -25,6 +25,7 @@ from swipeworks.plans.defaults import (
 from swipeworks.plans.documents import poi_day_lookup
 from swipeworks.reports import accesses, requests, two_pois
 from swipeworks.sources.extracts import read_extract
+from swipeworks.sources.scratch import materialize_in_buckets
 from swipeworks.sources.warehouse import Warehouse
 
 
@@ -140,11 +141,14 @@ def cards_visiting_both_documents(
 def cards_visiting_both_from_lookup(
     spark: SparkSession, data_dir: str, poi_a: str = RIVER_TOUR, poi_b: str = BASILICA
 ) -> DataFrame:
-    """Create the card lookup for two POIs, and examine only the documents listed under both."""
+    """Store the documents by card with a lookup, and fetch those that it lists under both POIs.
+
+    The ids travel to the documents' buckets, so the fetch shuffles no document.
+    """
     cards, warehouse = read_extract(spark, data_dir, "card_docs"), Warehouse.temporary(spark)
+    by_card = materialize_in_buckets(cards, "card_id", fan_out(spark))
     lookups.create_poi_card_lookup(cards, warehouse, [poi_a, poi_b])
-    listed = Lookup(lookups.cards_seen_at_all(warehouse, [poi_a, poi_b]), ["card_id"])
-    candidates = listed.join(cards, "inner", row_id="card_id")
+    candidates = by_card.join(lookups.cards_seen_at_all(warehouse, [poi_a, poi_b]), "card_id")
     return _histories(two_pois.documents_visiting_both(candidates, poi_a, poi_b))
 
 

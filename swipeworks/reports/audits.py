@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from swipeworks.functions.cards import allowance_days, card_type_of, is_ambiguous_profile
 from swipeworks.functions.dates import parse_export_date
 from swipeworks.functions.keys import BARE_TIME, poi_key
-from swipeworks.jobs.loading import valid_swipes
+from swipeworks.jobs.loading import parse_lines, valid_swipes
 from swipeworks.operators.skew import Lookup, per_group
 from swipeworks.reports.traffic import timed_swipes
 from swipeworks.sources.csv_exports import split_fields
+from swipeworks.sources.scratch import materialize
 
 
 def poi_catalog(*tables: DataFrame) -> DataFrame:
@@ -60,7 +61,8 @@ def date_formats(lines: DataFrame) -> DataFrame:
 def overwritten_lines(lines: DataFrame) -> DataFrame:
     """The valid lines that lose to a later line of the same swipe, and whether the POI differed."""
     identity = ["card_id", "swipe_date", "bare_time", "source_year"]
-    valid = valid_swipes(lines).selectExpr("*", f"{BARE_TIME} AS bare_time")
+    swipes = valid_swipes(parse_lines(lines)).selectExpr("*", f"{BARE_TIME} AS bare_time")
+    valid = materialize(swipes.select("seq", "poi_name", *identity))
     contested = (
         valid.groupBy(*identity)
         .agg(F.expr("max(struct(seq, poi_name)) AS winner"), F.expr("count(*) AS line_count"))

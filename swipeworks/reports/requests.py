@@ -14,23 +14,43 @@ from swipeworks.reports.accesses import add_zero_counts
 from swipeworks.reports.two_pois import card_visits
 from swipeworks.sources.scratch import materialize
 
+# What a request needs in order to be answered, by question.
+ANSWERABLE = {
+    "daily": """question = 'daily' AND poi_name IS NOT NULL
+                AND ask_year BETWEEN 1900 AND 9999 AND ask_month BETWEEN 1 AND 12""",
+    "least": "question = 'least' AND ask_date IS NOT NULL",
+    "both": "question = 'both' AND poi_name IS NOT NULL AND other_poi_name IS NOT NULL",
+}
 
-def answer_daily(requests: DataFrame, counts: DataFrame) -> DataFrame:
-    """For each 'daily' request, the accesses to its POI on every day of its month."""
+
+def answer_daily(
+    requests: DataFrame, counts: DataFrame, calendar: DataFrame | None = None
+) -> DataFrame:
+    """For each 'daily' request, the accesses to its POI on every day of its month.
+
+    Given a `calendar`, only the days in it are listed.
+    """
     first = F.expr("make_date(ask_year, ask_month, 1)")
-    days = requests.where(
-        """question = 'daily' AND poi_name IS NOT NULL
-           AND ask_year BETWEEN 1900 AND 9999 AND ask_month BETWEEN 1 AND 12"""
-    ).withColumn("swipe_date", F.explode(days_between(first, F.last_day(first))))
+    asked = requests.where(ANSWERABLE["daily"])
+    if calendar is None:
+        days = asked.withColumn("swipe_date", F.explode(days_between(first, F.last_day(first))))
+    else:
+        parts = ["date AS swipe_date", "year(date) AS ask_year", "month(date) AS ask_month"]
+        days = asked.join(calendar.selectExpr(*parts), ["ask_year", "ask_month"])
     return days.join(counts, ["swipe_date", "poi_name"], "left").selectExpr(
         "request_id", "swipe_date AS date", "coalesce(access_count, 0) AS access_count"
     )
 
 
-def answer_least(requests: DataFrame, counts: DataFrame) -> DataFrame:
-    """For each 'least' request, its day's least visited POIs, with unvisited ones if it says so."""
+def answer_least(
+    requests: DataFrame, counts: DataFrame, known_pois: DataFrame | None = None
+) -> DataFrame:
+    """For each 'least' request, its day's least visited POIs.
+
+    If it says so, unvisited POIs compete too: those of `known_pois`, by default of all `counts`.
+    """
     question = ["swipe_date", "with_zeros"]
-    asked = requests.where("question = 'least' AND ask_date IS NOT NULL").selectExpr(
+    asked = requests.where(ANSWERABLE["least"]).selectExpr(
         "request_id", "ask_date AS swipe_date", "with_zeros IS TRUE AS with_zeros"
     )
     counts = materialize(counts)
@@ -38,7 +58,8 @@ def answer_least(requests: DataFrame, counts: DataFrame) -> DataFrame:
 
     # Distinct days are bounded by the calendar, however many requests there are.
     days = asked.where("with_zeros").selectExpr("collect_set(swipe_date)").scalar()
-    pois = counts.select("poi_name").distinct().withColumn("days", days)
+    names = (counts if known_pois is None else known_pois).select("poi_name")
+    pois = names.distinct().withColumn("days", days)
     known = pois.selectExpr("poi_name", "explode(days) AS swipe_date", "true AS with_zeros")
 
     lowest = lowest_with_ties(add_zero_counts(visited, known), question, "access_count")
@@ -47,10 +68,10 @@ def answer_least(requests: DataFrame, counts: DataFrame) -> DataFrame:
 
 def answer_both(requests: DataFrame, swipes: DataFrame) -> DataFrame:
     """For each 'both' request, the qualifying cards with the size and span of their histories."""
-    asked = requests.where("question = 'both'").select("request_id", "poi_name", "other_poi_name")
+    asked = requests.where(ANSWERABLE["both"]).select("request_id", "poi_name", "other_poi_name")
     history = ["card_id", "history_count", "first_date", "last_date"]
     visits = card_visits(swipes).selectExpr(*history, "visits", "explode(visits) AS (poi_name, a)")
-    candidates = Lookup(asked.dropna(), ["poi_name"]).join(visits, "inner", row_id="card_id")
+    candidates = Lookup(asked, ["poi_name"]).join(visits, "inner", row_id="card_id")
     return (
         candidates.withColumn("b", F.expr("try_element_at(visits, other_poi_name)"))
         .where(visits_differ("a", "b"))

@@ -72,6 +72,12 @@ SWIPES_BY_YEAR = _record(SWIPES, year=_INT)
 REJECTED_LINES = _record(line_id=_LONG, source_year=_INT, reason=_TEXT, raw_line=_TEXT)
 CALENDAR = _record(date=_DATE, date_key=_TEXT)
 DAY_COUNTS = _record(swipe_date=_DATE, poi_name=_TEXT, access_count=_LONG)
+YEARLY_DAY_COUNTS = _record(DAY_COUNTS, year=_INT)
+RESTATEMENTS = _record(
+    batch_no=_INT, swipe_date=_DATE, poi_name=_TEXT, count_before=_LONG, count_after=_LONG
+)
+ERASED_COUNTS = _record(stored_table=_TEXT, swipe_date=_DATE, poi_name=_TEXT, erased_count=_LONG)
+REQUEST_LOG = _record(request_id=_LONG, served_from=_TEXT, row_count=_LONG, swipe_count=_LONG)
 POI_CARDS = _record(poi_name=_TEXT, card_id=_TEXT)
 CARD_SKETCHES = _record(poi_name=_TEXT, year=_INT, access_count=_LONG, cards=BinaryType())
 
@@ -83,8 +89,7 @@ POI_PIECES = _record(_record(source_year=_INT), _POI_PIECE)
 POI_YEAR_PIECES = _record(_record(year=_INT), _POI_PIECE)
 
 # Tables that the streaming jobs keep current.
-LIVE_DAY_COUNTS = _record(DAY_COUNTS, year=_INT)
-LIVE_HOUR_COUNTS = _record(LIVE_DAY_COUNTS, hour=_INT)
+LIVE_HOUR_COUNTS = _record(YEARLY_DAY_COUNTS, hour=_INT)
 ANNOUNCED_CARDS = _record(card_id=_TEXT)
 CARD_VERDICTS = _record(update_id=_LONG, card_id=_TEXT, status=_TEXT)
 OUTINGS = _record(
@@ -99,3 +104,8 @@ LEAST_ANSWER = _record(poi_name=_TEXT, access_count=_LONG)
 BOTH_ANSWER = _record(
     card_id=_TEXT, first_position=_LONG, entry_count=_LONG, swipes=ArrayType(CARD_ENTRY)
 )
+REQUESTED_ANSWERS = {
+    "daily": _record(_record(request_id=_LONG), DAILY_ANSWER),
+    "least": _record(_record(request_id=_LONG), LEAST_ANSWER),
+    "both": _record(_record(request_id=_LONG), BOTH_ANSWER),
+}

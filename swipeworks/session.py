@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -19,4 +21,8 @@ DEFAULT_SETTINGS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch the session. Master and resources come from `settings` or spark-submit."""
     merged = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("swipeworks").config(map=merged).getOrCreate()
+    spark = SparkSession.builder.appName("swipeworks").config(map=merged).getOrCreate()
+    if spark.sparkContext.master.startswith("local") and not spark.conf.get(_PARTITIONS, None):
+        # Spark never merges the partitions of a stream's state, and 200 swamp a single machine.
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark

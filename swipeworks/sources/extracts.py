@@ -3,9 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from swipeworks import schemas
-from swipeworks.sources import files
-
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 EXTRACT_SCHEMAS = {
     "swipe_lines": schemas.SWIPE_LINES,
@@ -22,16 +19,6 @@ def extract_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_extract(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read one extract under its declared schema. Its first column is always a row id.
-
-    `spread` is for costly work per row, such as parsing or writing: an extract whose splits would
-    leave most cores idle is dealt out over all of them. A larger one is never shuffled.
-    """
-    schema, path = EXTRACT_SCHEMAS[name], extract_path(data_dir, name)
-    rows = spark.read.schema(schema).parquet(path)
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if files.size_in_bytes(spark, path) < _SMALLEST_SPLIT_BYTES * cores / 2:
-            return rows.repartition(cores, schema.names[0])
-    return rows
+def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one extract under its declared schema. Its first column is always a row id."""
+    return spark.read.schema(EXTRACT_SCHEMAS[name]).parquet(extract_path(data_dir, name))

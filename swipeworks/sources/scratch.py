@@ -70,5 +70,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Stored(rows).rows
 
 
+def materialize_in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like `materialize`, in sorted buckets, so that a join on `key` leaves the rows in place."""
+    spark, name = rows.sparkSession, f"swipeworks_{uuid4().hex}"
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(name, "parquet", path=scratch_path(spark, "buckets"))
+    stored = spark.table(name)
+    # Only a catalog entry can tell Spark of buckets. Once read, it is not needed; the files stay.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def _current_folder(spark: SparkSession) -> str:
     return _block_folder.get() or _session_folder(spark, shared_folder(spark))

@@ -6,26 +6,32 @@ to a new folder, and is then published by one small file that lists the folders
     <table>/data/write=<id>/source_year=2016/part-*.parquet
     <table>/versions/3.json
 
-A job that stops before publishing has changed nothing. Nothing is ever deleted, so running
-readers are safe too; `Table.unused_folders` tells a retention job what it may remove. A table has
-one writer at a time.
+A job that stops before publishing has changed nothing. Published files stay where they are, so
+running readers are safe too, and a process only ever removes folders that it made itself.
+`Table.unused_folders` tells a retention job what else may go. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Self
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from swipeworks.operators.ranking import latest_by_key
+from swipeworks.operators.skew import Lookup
 from swipeworks.sources import files
 from swipeworks.sources.json_lines import JSON_OPTIONS
 
 _WHOLE_TABLE = 0
 _REPLACED, _APPENDED = "base", "added"
+_COMPACTION_SHARE = 0.2
+
+# The writes that make up each partition at one moment.
+Stamp = dict[str, list[str]]
 
 
 @dataclass
@@ -34,6 +40,20 @@ class _Version:
     writes: dict[int, list[str]] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
     is_live: bool = False
+    drops: int = 0
+
+
+@dataclass
+class Draft:
+    """A new folder of a table, which readers don't see until it is published."""
+
+    path: str
+    is_submitted: bool = False
+
+    @property
+    def write(self) -> str:
+        """The name under which the table's versions list the folder."""
+        return self.path.rpartition("write=")[2]
 
 
 @dataclass
@@ -52,6 +72,7 @@ class Table:
     file_format: str = "parquet"
     compact_after: int = 16
     _last_seen: _Version = field(default_factory=_Version, init=False, repr=False)
+    _own: list[files.OwnFolder] = field(default_factory=list, init=False, repr=False)
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The rows as of now, of all partitions or the given ones. Later writes don't show."""
@@ -61,8 +82,32 @@ class Table:
         self, rows: DataFrame, partitions: Iterable[int] | None = None, notes: dict | None = None
     ) -> None:
         """Replace the whole table, or only the given partitions. One without rows is emptied."""
-        current = self._current()
-        written = self._write(rows, _REPLACED)
+        with self.draft(rows) as draft:
+            self.publish(draft, partitions, notes)
+
+    @contextmanager
+    def draft(self, rows: DataFrame | None = None, kind: str = _REPLACED) -> Iterator[Draft]:
+        """A new folder, holding the `rows` if given. An error before `publish` removes it again."""
+        label = f"write={kind}-{self._current().number + 1:010}"
+        folder = files.OwnFolder(self.spark, f"{self.path}/data", label)
+        draft = Draft(folder.path)
+        try:
+            if rows is not None:
+                self._save(rows, folder.path)
+            yield draft
+        except Exception:
+            if not draft.is_submitted:
+                folder.remove()
+            raise
+        finally:
+            self._own.append(folder)
+
+    def publish(
+        self, draft: Draft, partitions: Iterable[int] | None = None, notes: dict | None = None
+    ) -> None:
+        """Put a draft in the place of the whole table, or of the given partitions."""
+        current, written = self._current(), self._contents(draft)
+        draft.is_submitted = True
         if partitions is None:
             self._publish(current, written, notes or {})
             return
@@ -108,6 +153,26 @@ class Table:
         """The progress markers that jobs have published together with their rows."""
         return dict(self._current().notes)
 
+    def checkpoint_folder(self, job: str) -> str:
+        """Where a stream that feeds this table keeps its state. A drop makes it start afresh."""
+        drops = self._current().drops
+        return f"{self.path}/checkpoints/{job}" + (f"-after-drop-{drops}" if drops else "")
+
+    def stamp(self) -> Stamp:
+        """The table's present state, for a derived table to keep in its notes."""
+        return {str(part): writes for part, writes in self._current().writes.items() if writes}
+
+    def partitions_changed_since(self, stamp: Stamp) -> list[int]:
+        """The partitions that have been written to or emptied."""
+        now = self.stamp()
+        return sorted(int(part) for part in now | stamp if now.get(part) != stamp.get(part))
+
+    def rows_changed_since(self, stamp: Stamp) -> DataFrame | None:
+        """The rows of all folders that have come or gone, or None if one no longer exists."""
+        before = {self._folder(write, int(part)) for part in stamp for write in stamp[part]}
+        changed = sorted(before ^ set(self.folders()))
+        return self._scan(changed) if all(files.exists(self.spark, f) for f in changed) else None
+
     def folders(self, partitions: Iterable[int] | None = None) -> list[str]:
         """The folders that hold the current rows of all partitions or the given ones."""
         writes = self._current().writes
@@ -123,6 +188,30 @@ class Table:
         }
         return sorted(present - set(self.folders()))
 
+    def unfinished_folders(self) -> list[str]:
+        """The drafts begun since the last change: after a stop, what the stopped job left."""
+        following = f"-{self._current().number + 1:010}-"
+        names = files.child_names(self.spark, f"{self.path}/data")
+        return [f"{self.path}/data/{name}" for name in names if following in name]
+
+    def free_own_unused(self) -> None:
+        """Remove the folders that this very object wrote and that hold no current row.
+
+        Whoever still reads an earlier state of the table from them will fail.
+        """
+        in_use = {write for writes in self._current().writes.values() for write in writes}
+        for folder in [folder for folder in self._own if Draft(folder.path).write not in in_use]:
+            folder.remove()
+            self._own.remove(folder)
+
+    def _pending_folders(self, partition: int) -> list[str]:
+        return [self._folder(w, partition) for w in self._appended_writes().get(partition, [])]
+
+    def _is_due(self, partition: int) -> bool:
+        sizes = {path: files.size_in_bytes(self.spark, path) for path in self.folders([partition])}
+        pending = sum(sizes[path] for path in self._pending_folders(partition))
+        return pending >= _COMPACTION_SHARE * sum(sizes.values())
+
     def _appended_writes(self) -> dict[int, list[str]]:
         added = {
             partition: [write for write in writes if write.startswith(_APPENDED)]
@@ -138,24 +227,30 @@ class Table:
             kept = [write for write in current.writes[part] if write not in added]
             self._publish(current, current.writes | {part: kept + merged}, current.notes)
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _scan(self, folders: list[str], *more: str) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], self.schema).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
-        return reader.load(folders, self.file_format).selectExpr(*self.schema.names)
+        return reader.load(folders, self.file_format).selectExpr(*self.schema.names, *more)
 
     def _write(self, rows: DataFrame, kind: str) -> dict[int, list[str]]:
-        write = f"{kind}-{uuid4().hex}"
+        with self.draft(rows, kind) as draft:
+            return self._contents(draft)
+
+    def _contents(self, draft: Draft) -> dict[int, list[str]]:
+        return {partition: [draft.write] for partition in self._partitions_of(draft.write)}
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
         rows = rows.selectExpr(*self.schema.names).to(self.schema)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         options = JSON_OPTIONS if self.file_format == "json" else {}
         writer = rows.write.partitionBy(*self.partition_by).options(**options)
-        writer.save(f"{self.path}/data/write={write}", self.file_format)
-        return {partition: [write] for partition in self._partitions_of(write)}
+        writer.save(folder, self.file_format, mode="append")
 
     def _publish(self, previous: _Version, writes: dict, notes: dict, is_live: bool = True) -> None:
-        text = json.dumps({"writes": writes, "notes": notes, "is_live": is_live})
+        drops = previous.drops + (not is_live)
+        text = json.dumps({"writes": writes, "notes": notes, "is_live": is_live, "drops": drops})
         files.create_text(self.spark, self._version_file(previous.number + 1), text)
 
     def _current(self) -> _Version:
@@ -169,7 +264,7 @@ class Table:
         if number != self._last_seen.number:
             stored = json.loads(files.read_text(self.spark, self._version_file(number)))
             writes = {int(partition): ids for partition, ids in stored["writes"].items()}
-            self._last_seen = _Version(number, writes, stored["notes"], stored["is_live"])
+            self._last_seen = _Version(number, **stored | {"writes": writes})
         return self._last_seen
 
     def _version_file(self, number: int) -> str:
@@ -234,10 +329,43 @@ class KeyedTable(Table):
             self.replace(self.newest(self.read_versions(pending)), pending)
 
     def _tidy(self, partitions: list[int]) -> None:
-        if due := [part for part in partitions if self._pending_share(part) >= 0.2]:
+        if due := [part for part in partitions if self._is_due(part)]:
             self.compact(due)
 
-    def _pending_share(self, partition: int) -> float:
-        pending = [self._folder(write, partition) for write in self._appended_writes()[partition]]
-        sizes = {path: files.size_in_bytes(self.spark, path) for path in self.folders([partition])}
-        return sum(sizes[path] for path in pending) / sum(sizes.values())
+
+@dataclass(kw_only=True)
+class DocumentTable(Table):
+    """An unpartitioned table in which all rows with one `key` are replaced together.
+
+    An upsert writes only the incoming documents. A row in which the `required` column is null
+    marks its key as removed.
+    """
+
+    key: str
+    required: str
+
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The documents that stand. Only the keys of pending upserts are joined to find them."""
+        if not (pending := self._pending_folders(_WHOLE_TABLE)):
+            return super().read(partitions)
+        latest = self._scan(pending, "write").groupBy(self.key).agg(F.max("write").alias("latest"))
+        versions = Lookup(latest, [self.key]).join(self._scan(self.folders(), "write"), "left")
+        standing = versions.where(f"write = coalesce(latest, write) AND {self.required} IS NOT NULL")
+        return standing.select(*self.schema.names)
+
+    def upsert(
+        self, rows: DataFrame, covering: DataFrame | None = None, notes: dict | None = None
+    ) -> None:
+        """Insert or replace whole documents. Keys of `covering` that have no rows are removed."""
+        if covering is not None:
+            rows = rows.unionByName(covering.select(self.key), allowMissingColumns=True)
+        self.append(rows, notes)
+
+    def compact(self) -> None:
+        """Rewrite the table without its superseded documents, if there may be any."""
+        if self._pending_folders(_WHOLE_TABLE):
+            self.replace(self.read(), notes=self.notes())
+
+    def _tidy(self, partitions: list[int]) -> None:
+        if any(map(self._is_due, partitions)):
+            self.compact()

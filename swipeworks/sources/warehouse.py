@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from swipeworks import schemas
 from swipeworks.functions.keys import SWIPE_IDENTITY, SWIPE_KEY_IDENTITY
 from swipeworks.sources.scratch import scratch_path
-from swipeworks.sources.tables import KeyedTable, Table
+from swipeworks.sources.tables import DocumentTable, KeyedTable, Table
 
 
 class Warehouse:
@@ -41,7 +41,9 @@ class Warehouse:
         )
         self.calendar = self._plain("calendar", schemas.CALENDAR)
 
-        self.cards = self._plain("cards", schemas.CARD_PIECES)
+        self.cards = self._by_card(
+            "cards", schemas.CARD_PIECES, required="entry_count", sort_by=["card_id"]
+        )
         self.pois = self._plain(
             "pois", schemas.POI_PIECES, partition_by=["source_year"], sort_by=["poi_name"]
         )
@@ -50,15 +52,29 @@ class Warehouse:
         )
 
         self.poi_days = self._plain(
-            "poi_days", schemas.DAY_COUNTS, sort_by=["swipe_date", "poi_name"]
+            "poi_days",
+            schemas.YEARLY_DAY_COUNTS,
+            partition_by=["year"],
+            sort_by=["swipe_date", "poi_name"],
+        )
+        self.poi_cards = self._by_card(
+            "poi_cards", schemas.POI_CARDS, required="poi_name", sort_by=["poi_name"]
         )
-        self.poi_cards = self._plain("poi_cards", schemas.POI_CARDS, sort_by=["poi_name"])
         self.card_sketches = self._plain("card_sketches", schemas.CARD_SKETCHES)
 
+        self.restatements = self._plain("logs/restatements", schemas.RESTATEMENTS)
+        self.erased_counts = self._plain("logs/erased_counts", schemas.ERASED_COUNTS)
+        self.request_log = self._plain("logs/requests", schemas.REQUEST_LOG)
+
+        self.requested_answers = {
+            question: self._plain(f"answers/requested/{question}", schema, file_format="json")
+            for question, schema in schemas.REQUESTED_ANSWERS.items()
+        }
         self.answers = {
             question: self._plain(f"answers/{question}", schema, file_format="json")
             for question, schema in {
                 "daily": schemas.DAILY_ANSWER,
+                "daily_calendar": schemas.DAILY_ANSWER,
                 "least": schemas.LEAST_ANSWER,
                 "least_with_zeros": schemas.LEAST_ANSWER,
                 "both": schemas.BOTH_ANSWER,
@@ -68,7 +84,7 @@ class Warehouse:
         # A running count only grows, so the highest is the newest.
         self.live_day_counts = self._keyed(
             "live/day_counts",
-            schemas.LIVE_DAY_COUNTS,
+            schemas.YEARLY_DAY_COUNTS,
             partition_by=["year"],
             key=["swipe_date", "poi_name", "year"],
             version=["access_count"],
@@ -81,7 +97,7 @@ class Warehouse:
             version=["access_count"],
         )
         self.live_least_visited = self._plain(
-            "live/least_visited", schemas.LIVE_DAY_COUNTS, partition_by=["year"]
+            "live/least_visited", schemas.YEARLY_DAY_COUNTS, partition_by=["year"]
         )
         self.announced_cards = self._plain("live/announced_cards", schemas.ANNOUNCED_CARDS)
         self.card_verdicts = self._plain("live/card_verdicts", schemas.CARD_VERDICTS)
@@ -104,10 +120,13 @@ class Warehouse:
     def tables(self) -> list[Table]:
         """Every table of the dataset, written or not."""
         named = [value for value in vars(self).values() if isinstance(value, Table)]
-        return named + list(self.answers.values())
+        return [*named, *self.answers.values(), *self.requested_answers.values()]
 
     def _plain(self, name: str, schema: StructType, **layout) -> Table:
         return Table(self.spark, f"{self.path}/{name}", schema, **layout)
 
     def _keyed(self, name: str, schema: StructType, **layout) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.path}/{name}", schema, **layout)
+
+    def _by_card(self, name: str, schema: StructType, **layout) -> DocumentTable:
+        return DocumentTable(self.spark, f"{self.path}/{name}", schema, key="card_id", **layout)

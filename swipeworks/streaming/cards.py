@@ -31,19 +31,16 @@ def announce_cards_visiting_both(
 ) -> StreamingQuery:
     """Append each card once, in the batch that shows it at both POIs at different instants.
 
-    The state is eight values per card seen at either POI, however many swipes it makes.
+    The state is eight values per card seen at either POI, however many swipes it makes, and the ids
+    already announced. So a batch never reads the table. A warehouse watches one pair of POIs.
     """
     announced = warehouse.announced_cards
-
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        # A card comes again with each further swipe. Searching the table for this batch's cards
-        # avoids shuffling all that were ever announced, and makes a repeated batch harmless.
-        qualified = Lookup(batch, ["card_id"])
-        known = qualified.join(announced.read(), "left_semi", row_id="card_id")
-        announced.append(qualified.rows.join(known, "card_id", "left_anti"))
-
-    changes = card_ids_visiting_both(swipes, poi_a, poi_b)
-    return start_job("announce", changes, announced, handle, trigger, STATE_ON_DISK)
+    pair = sorted([poi_a, poi_b])
+    # Wrapping the id puts a shuffle between the two state stores, which Spark cannot open together.
+    qualified = card_ids_visiting_both(swipes, *pair).selectExpr("struct(card_id) AS card")
+    changes = qualified.dropDuplicates().select("card.card_id")
+    handle = once_per_batch(announced, announced.append)
+    return start_job("announce", changes, announced, handle, trigger, STATE_ON_DISK, {"pois": pair})
 
 
 def check_cards(

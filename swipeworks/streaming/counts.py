@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from swipeworks import schemas
+from swipeworks.operators.skew import Lookup
 from swipeworks.reports.accesses import day_counts, least_visited_per_day
 from swipeworks.reports.traffic import HOUR_OF_SWIPE, timed_swipes
 from swipeworks.sources.tables import KeyedTable
@@ -34,15 +35,21 @@ def count_days(
     """Keep the accesses per POI and day current and, if asked, each day's least visited POIs.
 
     The answers of the years that a batch touches are replaced as a whole, which withdraws those
-    that a late swipe has overturned. A year has at most a row per POI and day.
+    that a late swipe has overturned. A year has at most a row per POI and day. Answers that are
+    behind the counts, because they were not asked for before, are brought up to date first.
     """
-    counts = warehouse.live_day_counts
+    counts, answers = warehouse.live_day_counts, warehouse.live_least_visited
+
+    def answer(years: list[int] | None) -> None:
+        answers.replace(least_visited_per_day(counts.read(years)), years, {"counts": counts.stamp()})
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         years = _store_totals(counts, batch)
         if with_least_visited and years:
-            warehouse.live_least_visited.replace(least_visited_per_day(counts.read(years)), years)
+            answer(years)
 
+    if with_least_visited and answers.notes().get("counts", {}) != counts.stamp():
+        answer(None)
     return start_job("days", day_counts(swipes).selectExpr("*", _YEAR), counts, handle, trigger)
 
 
@@ -54,21 +61,17 @@ def count_hours_once(
     hour = ["poi_name", "swipe_date", "hour", "year"]
 
     def add(fresh: DataFrame, notes: dict) -> None:
-        # Totals only grow, so the highest stored version of an hour is the one that stands.
-        total = F.expr("coalesce(max(access_count), 0) + count(is_fresh) AS access_count")
-        totals = (
-            fresh.selectExpr("poi_name", "swipe_date", HOUR_OF_SWIPE, _YEAR, "true AS is_fresh")
-            .unionByName(counts.read_versions(), allowMissingColumns=True)
-            .groupBy(*hour)
-            .agg(total, F.expr("bool_or(is_fresh) AS has_changed"))
-            .where("has_changed")
-        )
-        _store_totals(counts, totals, notes)
+        hours = fresh.selectExpr("poi_name", "swipe_date", HOUR_OF_SWIPE, _YEAR).groupBy(*hour)
+        added = Lookup(hours.agg(F.expr("count(*) AS access_count")), hour)
+        years = [row.year for row in added.rows.select("year").distinct().collect()]
+        versions = added.join(counts.read_versions(years), "left_semi")
+        parts = counts.newest(versions).unionByName(added.rows).groupBy(*hour)
+        _store_totals(counts, parts.agg(F.expr("sum(access_count) AS access_count")), notes)
 
     fresh = first_arrivals(timed_swipes(swipes).select("card_id", *schemas.CARD_ENTRY.names))
     return start_job("hours", fresh, counts, once_per_batch(counts, add), trigger, STATE_ON_DISK)
 
 
 def _store_totals(table: KeyedTable, totals: DataFrame, notes: dict | None = None) -> list[int]:
-    # A year's totals are few, and make one file instead of one per state partition.
-    return table.upsert(totals.repartition("year"), notes)
+    # Rebalancing makes few files of a small batch, and still splits a large year among tasks.
+    return table.upsert(totals.hint("rebalance", "year"), notes)

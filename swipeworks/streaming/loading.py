@@ -6,9 +6,9 @@ Each row carries its own version, so neither job needs state, and neither minds
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from swipeworks.jobs.loading import rejected_lines, upsert_swipes, valid_swipes
+from swipeworks.jobs.loading import parse_lines, rejected_lines, upsert_swipes, valid_swipes
 from swipeworks.sources.warehouse import Warehouse
-from swipeworks.streaming.runner import UNTIL_CAUGHT_UP, Trigger, once_per_batch, start_job
+from swipeworks.streaming.runner import UNTIL_CAUGHT_UP, Trigger, cached, once_per_batch, start_job
 
 
 def load_lines(
@@ -16,13 +16,12 @@ def load_lines(
 ) -> StreamingQuery:
     """Insert or replace a swipe for each valid line, and quarantine the others."""
     quarantine = warehouse.rejected_lines
-    set_aside = once_per_batch(
-        quarantine, lambda batch, notes: quarantine.append(rejected_lines(batch), notes)
-    )
+    set_aside = once_per_batch(quarantine, quarantine.append)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        set_aside(batch, batch_id)
-        upsert_swipes(valid_swipes(batch), warehouse)
+        with cached(parse_lines(batch)) as parsed:
+            upsert_swipes(valid_swipes(parsed), warehouse)
+            set_aside(rejected_lines(parsed), batch_id)
 
     return start_job("lines", lines, warehouse.swipes, handle, trigger)
 

@@ -16,8 +16,8 @@ from swipeworks.sources.tables import KeyedTable
 from swipeworks.sources.warehouse import Warehouse
 from swipeworks.streaming.runner import UNTIL_CAUGHT_UP, Trigger, cached, once_per_batch, start_job
 
-# An outing is stored under its year, or here if it runs over New Year.
-_BETWEEN_YEARS = 0
+# An outing is stored under the month in which it starts, or here if it outlasts the next one too.
+_ENDLESS = 0
 
 
 def track_outings(
@@ -36,7 +36,12 @@ def track_outings(
             table.upsert(changes.withColumn("batch_id", F.lit(notes["batch_id"])), notes)
 
     timed = swipes.where(is_clock_time()).select("card_id", instant_seconds().alias("instant"))
-    return start_job("outings", timed, table, once_per_batch(table, store), trigger)
+    handle, arguments = once_per_batch(table, store), {"max_pause_seconds": max_pause_seconds}
+    return start_job("outings", timed, table, handle, trigger, arguments=arguments)
+
+
+def _month(moment: str) -> str:
+    return f"(12 * year({moment}) + month({moment}))"
 
 
 def _fragments(timed: DataFrame, max_pause_seconds: int) -> DataFrame:
@@ -54,12 +59,12 @@ def _fragments(timed: DataFrame, max_pause_seconds: int) -> DataFrame:
 
 
 def _stored_near(table: KeyedTable, arrived: DataFrame, pause: str) -> DataFrame:
-    """The stored outings of the arrived cards, from the years that the new swipes can reach."""
+    """The stored outings of the arrived cards, from the months that the new swipes can reach."""
     if not table.exists():
         return arrived.limit(0)
-    reach = f"sequence(year(started_at - {pause}), year(ended_at + {pause}))"
-    years = arrived.selectExpr(f"explode({reach}) AS year").distinct().collect()
-    versions = table.read_versions([_BETWEEN_YEARS, *(row.year for row in years)])
+    first, last = _month(f"started_at - {pause}"), _month(f"ended_at + {pause}")
+    months = arrived.selectExpr(f"explode(sequence({first} - 1, {last}))").distinct().collect()
+    versions = table.read_versions([_ENDLESS, *(month for (month,) in months)])
     cards = Lookup(arrived.select("card_id").distinct(), ["card_id"])
     theirs = cards.join(versions, "left_semi", row_id="started_at")
     return table.newest(theirs).select(*schemas.OUTINGS.names)
@@ -74,7 +79,8 @@ def _merge(stored: DataFrame, arrived: DataFrame, pause: str) -> DataFrame:
     withdrawal = "struct(started_at, ended_at, 0L AS swipe_count)"
     outing = """struct(opening AS started_at, max(ended_at) AS ended_at,
                        sum(swipe_count) AS swipe_count)"""
-    period = f"IF(year(started_at) = year(ended_at), year(started_at), {_BETWEEN_YEARS}) AS period"
+    first, last = _month("started_at"), _month("ended_at")
+    period = f"IF({last} - {first} <= 1, {first}, {_ENDLESS}) AS period"
     return (
         old.union(new)
         .selectExpr("*", f"(started_at > {reached}) IS NOT FALSE AS opens")
@@ -88,4 +94,5 @@ def _merge(stored: DataFrame, arrived: DataFrame, pause: str) -> DataFrame:
         .where("has_changed")
         .selectExpr("card_id", "inline(array_append(withdrawals, outing))")
         .selectExpr("*", period)
+        .hint("rebalance", "period")
     )

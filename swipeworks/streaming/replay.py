@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from swipeworks.sources import files
-from swipeworks.sources.extracts import extract_path, read_extract
+from swipeworks.sources.extracts import read_extract
 from swipeworks.sources.scratch import scratch_path
 from swipeworks.streaming.runner import read_arrivals
 
@@ -19,25 +19,20 @@ def replay(
     name: str,
     job: Callable[[DataFrame], StreamingQuery],
     columns: Sequence[str] = ("*",),
-    min_batches: int = 3,
+    deliveries: int = 3,
 ) -> None:
     """Run `job` over the `columns` of every row of an extract, in several batches.
 
-    An extract of many files is streamed where it lies. A smaller one is first dealt out, unchanged,
-    into equal deliveries; no job depends on the order of rows. As under a scheduler, the job then
-    stops after every delivery and resumes from its checkpoint for the next.
+    The rows are first dealt out, unchanged, into equal deliveries; no job depends on their order.
+    As under a scheduler, the job stops after every delivery and resumes from its checkpoint.
     """
-    rows = read_extract(spark, data_dir, name, spread=True)
+    rows = read_extract(spark, data_dir, name)
     schema = rows.selectExpr(*columns).schema
-    if files_per_batch := min(len(rows.inputFiles()) // min_batches, _MAX_FILES_PER_BATCH):
-        arrivals = read_arrivals(spark, extract_path(data_dir, name), schema, files_per_batch)
-        job(arrivals).awaitTermination()
-        return
-
     folder = scratch_path(spark, "replay")
-    delivery = f"pmod(xxhash64({rows.columns[0]}), {min_batches}) AS delivery"
-    rows.selectExpr(*columns, delivery).write.partitionBy("delivery").parquet(f"{folder}/waiting")
-    for number, part in enumerate(files.child_names(spark, f"{folder}/waiting")):
+    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
+    delivery = f"pmod(xxhash64({rows.columns[0]}), {deliveries}) AS delivery"
+    rows.selectExpr(*columns, delivery).write.partitionBy("delivery").parquet(waiting)
+    for number, part in enumerate(files.child_names(spark, waiting)):
         if part.startswith("delivery="):
-            files.move(spark, f"{folder}/waiting/{part}", f"{folder}/inbox/{number}")
-            job(read_arrivals(spark, f"{folder}/inbox", schema)).awaitTermination()
+            files.move(spark, f"{waiting}/{part}", f"{inbox}/{number}")
+            job(read_arrivals(spark, inbox, schema, _MAX_FILES_PER_BATCH)).awaitTermination()

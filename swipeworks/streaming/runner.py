@@ -3,6 +3,7 @@
 No job sets a watermark. Swipes arrive months late, and none may be dropped.
 """
 
+import json
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from swipeworks.sources import files
 from swipeworks.sources.scratch import scratch_block
 from swipeworks.sources.tables import Table
 
@@ -60,24 +62,25 @@ def start_job(
     handle: BatchHandler,
     trigger: Trigger,
     settings: Mapping[str, str] | None = None,
+    arguments: Mapping[str, object] | None = None,
 ) -> StreamingQuery:
     """Hand the rows that each batch changes to `handle`, which must be safe to repeat.
 
-    The checkpoint lies inside `table`, so starting the job again resumes it. `settings` apply to
-    this job alone, and only where the session doesn't set them itself.
+    The checkpoint lies inside `table`, so starting the job again resumes it, unless the table was
+    dropped. Its state only makes sense under the same `arguments`, and others are refused.
+    `settings` apply to this job alone, and only where the session doesn't set them itself.
     """
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_block(table.spark):
             handle(batch, batch_id)
 
-    defaults, context = dict(settings or {}), table.spark.sparkContext
-    if context.master.startswith("local"):
-        # Spark never merges state partitions, and its default of 200 swamps a single machine.
-        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    checkpoint = table.checkpoint_folder(name)
+    if arguments:
+        _pin_arguments(table.spark, f"{checkpoint}.arguments.json", dict(arguments))
     writer = changes.writeStream.outputMode("update").foreachBatch(run_batch).trigger(**trigger)
-    with _default_settings(changes.sparkSession, defaults):
-        return writer.start(checkpointLocation=f"{table.path}/checkpoints/{name}")
+    with _default_settings(changes.sparkSession, settings or {}):
+        return writer.start(checkpointLocation=checkpoint)
 
 
 def once_per_batch(table: Table, store: Callable[[DataFrame, dict], object]) -> BatchHandler:
@@ -105,6 +108,16 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
+def _pin_arguments(spark: SparkSession, path: str, arguments: dict) -> None:
+    if not files.exists(spark, path):
+        files.create_text(spark, path, json.dumps(arguments))
+    elif (pinned := json.loads(files.read_text(spark, path))) != arguments:
+        raise ValueError(
+            f"the job was started with {pinned}, not {arguments}; "
+            "drop its table or use another dataset"
+        )
+
+
 @contextmanager
 def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     # A streaming query copies the session's settings as it starts.

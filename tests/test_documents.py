@@ -1,4 +1,5 @@
 import json
+import re
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -8,11 +9,14 @@ from swipeworks import schemas
 from swipeworks.jobs import card_documents, lookups, poi_documents
 from swipeworks.plans import defaults
 from swipeworks.plans.documents import export_cards_json
-from swipeworks.plans.questions import cards_visiting_both_documents
+from swipeworks.plans.questions import (
+    cards_visiting_both_documents,
+    cards_visiting_both_from_lookup,
+)
 from swipeworks.plans.questions_sql import CARDS_VISITING_BOTH
 from swipeworks.reports import two_pois
 from swipeworks.sources.extracts import read_extract
-from tests.support import assert_matches_sql, file_stamps, rows, values
+from tests.support import assert_matches_sql, file_stamps, physical_plan, rows, values
 
 
 @pytest.fixture
@@ -56,6 +60,23 @@ def test_merging_twice_changes_nothing_and_keeps_empty_documents(read, warehouse
     assert rows(without_entries, "swipes", "entry_count") == [(None, 0)]
 
 
+def test_merging_one_card_writes_only_its_document(read, warehouse):
+    warehouse.cards.replace(card_documents.as_pieces(read("card_docs")))
+    before, files = warehouse.cards.stamp(), file_stamps(warehouse.cards.folders())
+    card_documents.merge_card_documents(read("swipe_updates").where("card_id = 'staff'"), warehouse)
+    assert set(values(warehouse.cards.rows_changed_since(before), "card_id")) == {"staff"}
+    assert files.items() < file_stamps(warehouse.cards.folders()).items()
+    merged = rows(card_documents.card_entries(warehouse.cards.read()))
+    warehouse.cards.compact()
+    assert rows(card_documents.card_entries(warehouse.cards.read())) == merged
+
+
+def test_fetching_listed_cards_shuffles_no_document(spark, odd_dir, cramped):
+    plan = physical_plan(cards_visiting_both_from_lookup(spark, odd_dir))
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan)
+    assert shuffled and not any("swipes" in columns for columns in shuffled)
+
+
 def test_only_long_poi_documents_come_in_pieces(read, cramped):
     documents = poi_documents.poi_documents(read("swipes"))
     lengths = rows(documents, "entry_count", "size(swipes)")

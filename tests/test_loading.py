@@ -6,14 +6,16 @@ import pytest
 
 from swipeworks import schemas
 from swipeworks.jobs import calendar, loading, subsets
-from swipeworks.plans.loading import load_mini_dataset
+from swipeworks.plans.loading import load_mini_dataset, sample_whole_cards
 from swipeworks.plans.loading_sql import LOAD_MINI_DATASET
+from swipeworks.reports.audits import overwritten_lines
 from swipeworks.sources import files
 from swipeworks.sources.extracts import read_extract
 from swipeworks.sources.warehouse import Warehouse
 from tests.sample_exports import FAULTLESS, FAULTY
 from tests.support import (
     assert_matches_sql,
+    counting_reads,
     file_stamps,
     frame,
     lines_frame,
@@ -50,6 +52,24 @@ def test_the_last_line_of_a_swipe_wins_and_invalid_lines_are_set_aside(lines, wa
     ]
 
 
+def test_each_line_is_read_once(lines, warehouse):
+    counted, reads = counting_reads(lines)
+    loading.load_years(counted, warehouse, YEARS)
+    assert reads.value == lines.count()
+    assert rows(overwritten_lines(counted), "line_id", "winner_line_id", "poi_differs") == [(4, 5, True)]
+    assert reads.value == 2 * lines.count()
+
+
+def test_a_failed_load_publishes_neither_table_and_leaves_no_files(lines, warehouse):
+    def refuse(years):
+        raise ValueError(f"not {years}")
+
+    with pytest.raises(ValueError, match="2017"):
+        loading.load_years(lines, warehouse, YEARS, gate=refuse)
+    for table in (warehouse.swipes, warehouse.rejected_lines):
+        assert not table.exists() and table.unused_folders() == table.unfinished_folders() == []
+
+
 def test_stored_files_are_in_date_order_so_that_date_filters_skip_pages(spark, odd_dir, warehouse):
     loading.load_years(read_extract(spark, odd_dir, "swipe_lines"), warehouse, [2016])
     [folder] = warehouse.swipes.folders()
@@ -105,7 +125,8 @@ def test_a_stopped_load_resumes_from_stored_state_alone(spark, lines, tmp_path,
     warehouse = Warehouse(spark, str(tmp_path))
     finished = file_stamps(warehouse.swipes.folders())
     [leftover] = warehouse.swipes.unused_folders()
-    loading.resume_load(lines, warehouse, "nightly", [*YEARS, 2018])
+    [reported] = loading.resume_load(lines, warehouse, "nightly", [*YEARS, 2018])
+    assert leftover == f"{reported}/source_year=2016"
     assert rows(loading.describe_load(warehouse, "nightly")) == [
         (2015, 1, 8, 5),
         (2016, 2, 6, 4),
@@ -157,3 +178,9 @@ def test_a_sample_holds_a_tenth_of_each_years_cards_with_whole_histories(spark,
 
     one_file = subsets.sample_cards(swipes.where("source_year = 2016").repartition(3))
     assert values(one_file, "seq") == sorted(sample[sample.source_year == 2016].seq)
+
+
+def test_the_sample_is_stored_as_a_dataset_of_its_own(spark, small_dir):
+    sample = sample_whole_cards(spark, small_dir)
+    assert all("/sample/swipes/" in file for file in sample.inputFiles())
+    assert rows(sample) == rows(subsets.sample_cards(read_extract(spark, small_dir, "swipes"))) != []

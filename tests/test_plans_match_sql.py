@@ -11,7 +11,7 @@ import pytest
 
 from tests.support import CRAMPED, assert_matches_sql, physical_plan, settings
 
-THEMES = ["audits", "documents", "loading", "questions", "streams", "traffic", "visitors"]
+THEMES = ["audits", "documents", "loading", "questions", "streams", "traffic", "upkeep", "visitors"]
 SETTINGS_OF_FOLDER = {"small_dir": {}, "odd_dir": CRAMPED, "empty_dir": {}}
 
 

@@ -14,7 +14,7 @@ from swipeworks.streaming import cards, counts, loading, outings
 from swipeworks.streaming.replay import replay
 from swipeworks.streaming.runner import STATE_ON_DISK, read_arrivals
 from tests.sample_exports import FAULTLESS, FAULTY
-from tests.support import frame, rows, swipe, values, write_parquet
+from tests.support import frame, make_unreadable, rows, swipe, values, write_parquet
 
 
 @pytest.fixture
@@ -116,6 +116,51 @@ def test_a_late_swipe_joins_two_outings_across_new_year(deliver, warehouse):
     assert stored() == expected
 
 
+def test_another_pair_of_pois_is_refused_until_the_table_is_dropped(deliver, warehouse):
+    def watching(poi_a, poi_b):
+        job = cards.announce_cards_visiting_both
+        return partial(job, warehouse=warehouse, poi_a=poi_a, poi_b=poi_b)
+
+    deliver(watching("A", "B"), schemas.SWIPES, [swipe("1", "A"), swipe("2", "C")])
+    later = [swipe(card, "D", time="11:00:00") for card in ("1", "2")]
+    with pytest.raises(ValueError, match="was started with"):
+        deliver(watching("C", "D"), schemas.SWIPES, later)
+    warehouse.announced_cards.drop()
+    deliver(watching("C", "D"), schemas.SWIPES, [])
+    assert rows(warehouse.announced_cards.read()) == [("2",)]
+
+
+def test_answers_asked_for_later_cover_the_earlier_counts(deliver, warehouse):
+    job = partial(counts.count_days, warehouse=warehouse)
+    deliver(job, schemas.SWIPES, [swipe("1", "A"), swipe("2", "B"), swipe("3", "B")])
+    deliver(partial(job, with_least_visited=True), schemas.SWIPES, [])
+    assert values(warehouse.live_least_visited.read(), "poi_name") == ["A"]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "later_day"),
+    [
+        (counts.count_hours_once, "live_hour_counts", "2017-08-09"),
+        (outings.track_outings, "outings", "2016-10-09"),
+        (
+            partial(cards.announce_cards_visiting_both, poi_a="A", poi_b="A"),
+            "announced_cards",
+            "2016-08-09",
+        ),
+    ],
+)
+def test_a_batch_opens_no_stored_file_beyond_its_reach(deliver, warehouse, job, table, later_day):
+    def visit(card, day):
+        return [swipe(card, "A", day, time) for time in ("10:00:00", "10:30:00")]
+
+    job, table = partial(job, warehouse=warehouse), getattr(warehouse, table)
+    deliver(job, schemas.SWIPES, visit("1", "2016-08-09"))
+    earlier = table.stamp()
+    make_unreadable(table.folders())
+    deliver(job, schemas.SWIPES, visit("2", later_day))
+    assert table.rows_changed_since(earlier).count() == 1
+
+
 def test_a_file_copied_in_with_an_old_time_of_change_is_not_ignored(spark, tmp_path, warehouse):
     inbox = tmp_path / "inbox"
     for number, changed_at in enumerate([datetime(2024, 1, 1), datetime(2016, 1, 1)]):
@@ -126,8 +171,8 @@ def test_a_file_copied_in_with_an_old_time_of_change_is_not_ignored(spark, tmp_p
     assert values(warehouse.live_day_counts.read(), "access_count") == [2]
 
 
-@pytest.mark.parametrize(("file_count", "batches_per_run"), [(1, [1, 1, 1]), (6, [3])])
-def test_a_replay_delivers_every_row_once(spark, tmp_path, warehouse, file_count, batches_per_run):
+@pytest.mark.parametrize("file_count", [1, 6])
+def test_a_replay_delivers_every_row_once_with_restarts(spark, tmp_path, warehouse, file_count):
     for part in range(file_count):
         records = [swipe("1", "A", seq=seq) for seq in range(part, 60, file_count)]
         write_parquet(tmp_path / "swipes.parquet" / f"{part}.parquet", schemas.SWIPES, records)
@@ -138,5 +183,5 @@ def test_a_replay_delivers_every_row_once(spark, tmp_path, warehouse, file_count
         return runs[-1]
 
     replay(spark, str(tmp_path), "swipes", job, ["poi_name", "swipe_date"])
-    assert [len(run.recentProgress) for run in runs] == batches_per_run
+    assert [len(run.recentProgress) for run in runs] == [1, 1, 1]
     assert values(warehouse.live_day_counts.read(), "access_count") == [60]

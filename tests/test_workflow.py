@@ -13,7 +13,7 @@ from swipeworks.jobs.calendar import calendar_days
 from swipeworks.reports import accesses, two_pois
 from swipeworks.sources.warehouse import Warehouse
 from tests import sample_exports
-from tests.support import frame, rows, swipe, swipes_frame, values
+from tests.support import frame, rows, swipe, swipes_frame, values, write_parquet
 
 QUESTIONS = ["--poi", "Arena", "--month", "2015-07", "--day", "2016-08-09"]
 QUESTIONS += ["--poi-pair", "Basilica", "Old Tower"]
@@ -29,6 +29,9 @@ def exports(tmp_path_factory):
 def root(spark, exports, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("warehouse"))
     places = ["--warehouse", folder, "--exports", exports, "--years", "2015", "2016"]
+    requests = [{"request_id": 1, "question": "least", "ask_date": date(2016, 8, 9)}]
+    write_parquet(f"{folder}/requests.parquet", schemas.REPORT_REQUESTS, requests)
+    places += ["--requests", f"{folder}/requests.parquet"]
     assert main(["run", *reversed(workflow.STEPS), *places, *QUESTIONS], spark) == 0
     return folder
 
@@ -47,13 +50,18 @@ def test_every_step_stores_its_output(built):
     assert rows(workflow.summarize_steps(built)) == [
         ("both", 2, 5),
         ("calendar", 2557, 14),
+        ("card_lookup", 13, 0),
         ("cards", 8, 14),
         ("daily", 31, 4),
+        ("daily_calendar", 2557, 4),
+        ("day_lookup", 11, 14),
         ("least", 2, 2),
         ("least_with_zeros", 1, 0),
         ("load", 14, 14),
+        ("poi_years", 7, 14),
         ("pois", 7, 14),
     ]
+    assert rows(built.request_log.read()) == [(1, "lookup", 2, 2)]
 
 
 def test_a_card_document_spans_years_and_takes_the_last_type(built):
