@@ -27,6 +27,7 @@ from swipeworks.llm.arrays import as_lists, portions, rolling_hash, run_starts,
 from swipeworks.llm.bloom import BloomFilter
 from swipeworks.llm.codec import ID_BYTES, Codec
 from swipeworks.llm.columns import text_or_empty
+from swipeworks.operators.skew import salted_join
 from swipeworks.sources.scratch import materialize
 
 _HASHED_BYTES = 8
@@ -157,8 +158,8 @@ def _encode_shared_chunks(sharing: DataFrame, definition: Broadcast) -> DataFram
     cut_out = "struct(c.digest, substring(text, c.start + 1, c.stop - c.start) AS text)"
     contents = sharing.selectExpr(f"inline(transform(chunks, c -> {cut_out}))").distinct()
     encoded = contents.mapInArrow(encode_all, "digest binary, ids binary")
-    # Both sides come straight from a shuffle, so adaptive execution splits a chunk that is hot.
-    uses = sharing.selectExpr("row", "inline(chunks)").join(encoded.hint("merge"), "digest")
+    uses = sharing.selectExpr("row", "inline(chunks)")
+    uses = salted_join(uses, encoded.hint("merge"), ["digest"], "inner", row_id="row")
     pieces = F.sort_array(F.collect_list(F.struct("start", "stop", "ids")))
     return uses.groupBy("row").agg(pieces.alias("pieces")).hint("merge")
 
