@@ -58,7 +58,7 @@ def train_language_model(
     for rejection come from all. `max_languages` bounds the broadcast model, and more is an error.
     """
     labelled = labelled.where("lang IS NOT NULL").where(F.col("text").rlike(r"\p{L}"))
-    labelled = labelled.select("doc_id", "text", "lang")
+    labelled = labelled.select("doc_id", F.make_valid_utf8("text").alias("text"), "lang")
     sizes = dict(labelled.groupBy("lang").count().take(max_languages + 1))
     if len(sizes) > max_languages:
         raise ValueError(f"there are more than {max_languages} languages")
@@ -105,7 +105,7 @@ def identify_languages(
         return [names.take(nearest), similarity, names.take(accepted)]
 
     fields = "nearest_language string, similarity double, language string"
-    return with_computed(documents, text_or_empty(), fields, identify)
+    return with_computed(documents, F.make_valid_utf8(text_or_empty()), fields, identify)
 
 
 def _gram_counts(texts: pa.Array) -> np.ndarray:

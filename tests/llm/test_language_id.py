@@ -48,6 +48,13 @@ def test_odd_texts_are_judged_alone(spark, model):
         assert row.similarity == pytest.approx(again.similarity, abs=1e-5)
 
 
+def test_invalid_utf8_is_read_past(spark, model):
+    # Deliberately corrupted for the test.
+    broken = documents(spark, [(prose("new", 30, "de").encode() + b"\xff\xc3",)], "text binary")
+    [row] = identify_languages(broken.selectExpr("string(text) AS text"), model).collect()
+    assert row.language == "de"
+
+
 def test_an_empty_table_teaches_nothing(spark):
     empty = documents(spark, [], FIELDS)
     untaught = train_language_model(empty)
