@@ -46,7 +46,10 @@ class Blocks:
         return self._stored.mapInArrow(send, f"block long, shard long, {fields}")
 
     def combine(
-        self, other: DataFrame, compute: Callable[[int, pa.RecordBatch, pa.Table], dict], fields: str
+        self,
+        other: DataFrame,
+        compute: Callable[[int, pa.RecordBatch, pa.Table], dict],
+        fields: str,
     ) -> DataFrame:
         """The columns from `compute(block, its rows, its rows in other)`, for every block."""
 

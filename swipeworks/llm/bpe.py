@@ -229,9 +229,9 @@ def _join(codec: Codec, text: bytes, ids: bytearray, cut: int, stop: int, more:
         low, high = before.end() if before else 0, after.start() if after else stop
         left, right = _encode(codec, text[low:cut]), _encode(codec, text[cut:high])
         across = _encode(codec, text[low:high])
-        left_agrees = low == 0 or (ids.endswith(left) and across.startswith(left[:ID_BYTES]))
-        right_agrees = high == stop or (more.startswith(right) and across.endswith(right[-ID_BYTES:]))
-        if left_agrees and right_agrees:
+        left_agrees = ids.endswith(left) and across.startswith(left[:ID_BYTES])
+        right_agrees = more.startswith(right) and across.endswith(right[-ID_BYTES:])
+        if (left_agrees or low == 0) and (right_agrees or high == stop):
             ids[len(ids) - len(left) :] = across + more[len(right) :]
             return
         reach *= 2

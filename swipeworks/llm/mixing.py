@@ -111,7 +111,8 @@ def _with_plan(documents: DataFrame, plan: MixPlan, budget: float) -> tuple[Data
         F.col("origin").alias(key),
         F.struct("source_size", "target", "passes", "threshold").alias(entry),
     )
-    return Lookup(entries, [key]).join(documents.withColumn(key, _origin()), "left").drop(key), entry
+    keyed = documents.withColumn(key, _origin())
+    return Lookup(entries, [key]).join(keyed, "left").drop(key), entry
 
 
 def _targets(sources: DataFrame, budget: float, max_passes: int) -> DataFrame:
@@ -141,7 +142,8 @@ def _thresholds(lots: DataFrame, targets: DataFrame) -> DataFrame:
     for unknown_bits in range(_LOT_BITS, 0, -_BUCKET_BITS):
         boundary = materialize(_boundary_buckets(lots, searching, unknown_bits))
         nearer_side = "first_lot + IF(2 * wanted >= size, 1, 0) AS threshold"
-        settled.append(boundary.where("first_lot = last_lot").selectExpr(*_PLAN_COLUMNS, nearer_side))
+        single = boundary.where("first_lot = last_lot")
+        settled.append(single.selectExpr(*_PLAN_COLUMNS, nearer_side))
         searching = boundary.where("first_lot < last_lot").select(*searching.columns)
         if searching.isEmpty():
             break

@@ -130,7 +130,9 @@ def _forward(weights: Weights, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return hidden, hidden @ weights["output"] + weights["output_bias"]
 
 
-def _backward(weights: Weights, inputs: np.ndarray, hidden: np.ndarray, slope: np.ndarray) -> Weights:
+def _backward(
+    weights: Weights, inputs: np.ndarray, hidden: np.ndarray, slope: np.ndarray
+) -> Weights:
     inner = np.outer(slope, weights["output"]) * (1 - hidden**2)
     return {
         "hidden": inputs.T @ inner,

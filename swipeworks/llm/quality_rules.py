@@ -71,10 +71,10 @@ def drop_rejected(
     min_pool_rows: int = 50,
     false_alarm_rate: float = 1e-5,
 ) -> DataFrame:
-    """The rows that `judge_documents` keeps, with all their columns. Ids may be null or repeated."""
+    """The rows that `judge_documents` keeps, with all columns. Ids may be null or repeated."""
     key = unused_name("identity", documents)
     judged = _judged(documents, by, min_pool_rows, false_alarm_rate)
-    rejected = Lookup(judged.where("NOT kept").select(F.col("identity").alias(key)).distinct(), [key])
+    rejected = Lookup(judged.where("NOT kept").select("identity").distinct().toDF(key), [key])
     keyed = documents.withColumn(key, row_identity(*by))
     return rejected.join(keyed, "left_anti").drop(key)
 
@@ -105,7 +105,7 @@ def _judged(
 
 
 def robust_estimates(points: DataFrame, min_rows: int) -> Lookup:
-    """Per `pool` of at least `min_rows` points: its `centre`, and its scatter's Cholesky `factor`."""
+    """Per `pool` of `min_rows` or more points, its `centre` and its scatter's Cholesky `factor`."""
     whole = points.groupBy("pool").agg(F.count("*").alias("size"), *_moments(F.avg))
     # Starting from a sphere around the mean finds the majority even beside a large junk cluster.
     estimates = Lookup(_estimate(whole.where(F.col("size") >= min_rows), scale=0), ["pool"])

@@ -121,7 +121,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the nearest language and whether it is too far to trust. A quarter is held out."""
+    """Per document, the nearest language and whether it is too far. A quarter is held out."""
     documents = read_table(spark, data_dir, "documents")
     held_out = _in_fold(2, of=4)
     model = language_id.train_language_model(documents.where(~held_out))

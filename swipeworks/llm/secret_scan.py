@@ -73,7 +73,7 @@ def redact_secrets(
 
 
 def rule_labelled_findings(documents: DataFrame) -> DataFrame:
-    """Every candidate `(before, candidate, after, is_secret)`, labelled by the fixed rules alone."""
+    """Every candidate `(before, candidate, after, is_secret)`, labelled by the fixed rules."""
 
     def label(texts: pa.Array) -> list[list]:
         findings = [[] for _ in range(len(texts))]

@@ -109,12 +109,13 @@ def _grouped(documents: DataFrame, shingle_words: int, radius: int, max_bucket:
         raise ValueError("a shingle needs at least one word")
     rows = documents.select(row_identity().alias("identity"), "text")
     compute = partial(_fingerprints, shingle_words)
-    rows = materialize(with_computed(rows, text_or_empty(), "fingerprint long", compute).drop("text"))
+    rows = with_computed(rows, text_or_empty(), "fingerprint long", compute)
+    rows = materialize(rows.drop("text"))
     precedence = F.struct(F.isnull("identity.doc_id"), "identity")
     firsts = Stored(rows.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
 
     members = component_members(linked_fingerprints(firsts.rows, radius, max_bucket))
-    classes = firsts.rows.join(members.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    classes = firsts.rows.join(members.toDF("fingerprint", "component"), "fingerprint", "left")
     classes = Stored(classes.withColumn("component", F.coalesce("component", "fingerprint")))
     by_component = classes.rows.groupBy("component")
     merged = by_component.agg(F.min("first").alias("best"), F.count("*").alias("size"))

@@ -155,9 +155,11 @@ def _assign_groups(asked: pa.Table) -> pa.Table:
     firsts = run_starts(anchor[order])
     senders = np.diff(firsts, append=len(order))
 
-    group = np.minimum.reduceat(((block << 10) + page)[order], firsts) & _LAST_ID
-    own_group = -2 - (asked["shard"][0].as_py() << 32) - anchor[order[firsts]].astype(np.int64) % 2**32
-    group = np.where(np.add.reduceat(uses[order], firsts, dtype=int) >= _FREQUENT, own_group, group)
+    # Pages are numbered from zero upwards, and frequent anchors from below _UNSHARED downwards.
+    first_page = np.minimum.reduceat(((block << 10) + page)[order], firsts) & _LAST_ID
+    anchor_number = np.int64(asked["shard"][0].as_py() << 32) + anchor[order[firsts]].view("u4")
+    is_frequent = np.add.reduceat(uses[order], firsts, dtype=int) >= _FREQUENT
+    group = np.where(is_frequent, _UNSHARED - 1 - anchor_number, first_page)
     group[(senders == 1) & ~shared[order[firsts]]] = _UNSHARED
     answers = np.empty(len(order), np.int64)
     answers[order] = np.repeat(group, senders)
@@ -189,9 +191,8 @@ def _split_crowded(passages: DataFrame, length: int, max_group_bytes: int) -> Da
     sizes = passages.select("group", F.xxhash64("content"), F.length("content").alias("size"))
     totals = sizes.distinct().groupBy("group").agg(F.sum("size").alias("group_bytes"))
     crowded = Lookup(totals.where(F.col("group_bytes") > max_group_bytes), ["group"])
-    marked = crowded.join(passages, "left", row_id="start").selectExpr(
-        "*", f"explode(sequence(0, IF(group_bytes IS NULL, 0, length(content) - {length}))) AS shift"
-    )
+    shifts = f"explode(sequence(0, IF(group_bytes IS NULL, 0, length(content) - {length})))"
+    marked = crowded.join(passages, "left", row_id="start").withColumn("shift", F.expr(shifts))
     window = f"substring(content, shift + 1, {length})"
     return marked.selectExpr(
         "block",

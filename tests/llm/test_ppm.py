@@ -70,7 +70,8 @@ def test_the_report_has_exact_word_statistics(spark, small_dir):
     for row in rows:
         own = [counts[token] for token in tokens(texts[row.doc_id])]
         assert row.held_out == (row.doc_id in held_out)
-        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(map(bool, own)), total)
+        assert (row.n_tokens, row.n_known) == (len(own), sum(map(bool, own)))
+        assert row.train_tokens == total
         base = sum(math.log10((count + 1) / (total + len(counts) + 1)) for count in own)
         assert row.base_score == pytest.approx(base)
     assert sum(row.bits_per_byte for row in rows if row.held_out) / len(held_out) < 3

@@ -13,16 +13,16 @@ from swipeworks.llm.secret_model import Finding, train_secret_model
 from swipeworks.llm.secret_scan import find_secrets, redact_secrets
 from tests.llm.corpora import documents, odd_rows, prose, read_rows, with_clashes
 
-ASSIGN = r"""(?ia)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGN = r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+RULES = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
 FRAGMENTS = """password PassWD ſecret token toKen apikey api_key = : " ' AKIA ABCDEFGH12345678
     abcdefabcdef 0123456789ab x é 🙂""".split() + [" ", "\n"]
 
 
 def rule_spans(text):
-    rules = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     found = [
         (kind, *match.span(group))
-        for kind, pattern, group, least in rules
+        for kind, pattern, group, least in RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
     ]

@@ -78,9 +78,8 @@ def test_exactly_one_row_of_each_group_stays_with_all_its_columns(spark):
     values = {fingerprint(text) for _, text in rows}
     groups = partition(values, close_pairs(values, 2))
     assert kept.columns == table.columns
-    assert Counter((row.doc_id, groups[fingerprint(row.text)]) for row in kept.collect()) == Counter(
-        {(lowest, groups[value]) for _, value, lowest in brute_force(rows)}
-    )
+    found = Counter((row.doc_id, groups[fingerprint(row.text)]) for row in kept.collect())
+    assert found == Counter({(lowest, groups[value]) for _, value, lowest in brute_force(rows)})
 
 
 def test_an_empty_table_has_no_groups(spark):

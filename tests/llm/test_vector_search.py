@@ -24,8 +24,8 @@ def brute_force(rows, asked, k):
 
 def test_a_tree_over_clusters_skips_most_products_and_stays_exact():
     chance = np.random.default_rng(0)
-    centres = chance.normal(0, 1000, (40, 16))
-    vectors = (centres[chance.integers(40, size=6000)] + chance.normal(0, 30, (6000, 16))).astype(int)
+    centres = chance.choice(chance.normal(0, 1000, (40, 16)), 6000)
+    vectors = chance.normal(centres, 30).astype(int)
     ids = np.arange(len(vectors))
     search = mtree.Search(mtree.build(ids, vectors, 32), ids[::50], vectors[::50], 10)
     scores = vectors[::50] @ vectors.T
