@@ -28,7 +28,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat each row from zero to three times, so that the sources, null too, meet their weights."""
+    """Take each row up to three times, or not at all, so that all sources meet their weights."""
     return mixing.mix(docs, queries.mix_plan_for(docs))
 
 
