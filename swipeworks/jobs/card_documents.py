@@ -61,7 +61,7 @@ def first_use(card_docs: DataFrame) -> DataFrame:
 
 
 def merged_documents(pieces: DataFrame, updates: DataFrame) -> DataFrame:
-    """The documents of the cards with `updates`, with those worked in. Merging twice changes nothing.
+    """The touched documents with `updates` worked in. Merging twice changes nothing.
 
     The newest update of a card, day and time replaces all entries of that instant, or is added.
     A card's newest update also sets its type and activation.
@@ -91,7 +91,7 @@ def distinct_cards(rows: DataFrame) -> Lookup:
 
 
 def rows_of_cards(rows: DataFrame, cards: Lookup) -> DataFrame:
-    """The `rows` of the given cards, read once. Files sorted by card are only read in their span."""
+    """The `rows` of the given cards. Files sorted by card are read only within their span."""
     lowest, highest = cards.rows.selectExpr("min(card_id)", "max(card_id)").first()
     in_span = rows.where(F.col("card_id").between(lowest, highest))
     return materialize(cards.join(in_span, "left_semi"))

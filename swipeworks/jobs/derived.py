@@ -60,7 +60,8 @@ def refresh_days(warehouse: Warehouse) -> None:
         if (changes := _changes(documents, swipes)) is None:
             build_poi_years(warehouse)
         else:
-            years = [year for (year,) in changes.selectExpr("year(swipe_date)").distinct().collect()]
+            touched = changes.select(F.year("swipe_date")).distinct()
+            years = [year for (year,) in touched.collect()]
             rebuilt = poi_year_documents(_dated_in(swipes.read(), years))
             documents.replace(rebuilt, years, {BUILT_FROM: swipes.stamp()})
     if _is_behind(warehouse.poi_days, documents):

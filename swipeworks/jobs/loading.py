@@ -256,9 +256,10 @@ def _write_by_outcome(lines: DataFrame, key: Sequence[str], valid: str, rejected
     )
     rows = latest_by_key(parsed, [*key, "line_id"], ["seq"])
     layout = ["is_valid", "source_year"]
-    rows = rows.withColumn("is_valid", F.isnull("reason")).sortWithinPartitions(*layout, "swipe_date")
+    rows = rows.withColumn("is_valid", F.isnull("reason"))
+    writer = rows.sortWithinPartitions(*layout, "swipe_date").write.partitionBy(*layout)
     with files.temporary_folder(spark, valid) as both:
-        rows.write.partitionBy(*layout).parquet(both, mode="append")
+        writer.parquet(both, mode="append")
         for outcome, target in {"is_valid=true": valid, "is_valid=false": rejected}.items():
             for year in files.child_names(spark, f"{both}/{outcome}"):
                 files.move(spark, f"{both}/{outcome}/{year}", f"{target}/{year}")

@@ -42,7 +42,8 @@ def _changed_counts(updates: DataFrame, warehouse: Warehouse) -> DataFrame:
     swipe = f"struct({', '.join(warehouse.swipes.key)}) AS swipe"
     newest = latest_by_key(updates, [*warehouse.swipes.key, "batch_no"], ["update_id"])
     versions = materialize(newest.selectExpr(swipe, "source_year", "batch_no", *_DAY))
-    stored = warehouse.swipes.read_versions(_distinct(versions, "source_year")).selectExpr("*", swipe)
+    years = _distinct(versions, "source_year")
+    stored = warehouse.swipes.read_versions(years).selectExpr("*", swipe)
     touched = Lookup(versions.select("swipe").distinct(), ["swipe"]).join(stored, "left_semi")
     before = warehouse.swipes.newest(touched).select("swipe", *_DAY)
 

@@ -93,7 +93,8 @@ def _log_erased(warehouse: Warehouse, expired: Lookup) -> None:
 def _without_entries(pieces: DataFrame, cards: Lookup) -> DataFrame:
     numbered = materialize(pieces.withColumn("doc_id", F.monotonically_increasing_id()))
     owners = numbered.selectExpr("doc_id", "posexplode(swipes.card_id) AS (place, card_id)")
-    gaps = cards.join(owners, "left_semi").groupBy("doc_id").agg(F.collect_list("place").alias("gaps"))
+    erased = cards.join(owners, "left_semi")
+    gaps = erased.groupBy("doc_id").agg(F.collect_list("place").alias("gaps"))
     others = "transform(array_except(sequence(0, size(swipes) - 1), gaps), place -> swipes[place])"
     thinned = numbered.join(gaps, "doc_id", "left").selectExpr(
         "doc_id", "source_year", "poi_name", f"IF(gaps IS NULL, swipes, {others}) AS swipes"

@@ -25,7 +25,8 @@ def segment_cards(swipes: DataFrame, segments: int = 8, seed: int = 0) -> DataFr
 def poi_shares(swipes: DataFrame) -> DataFrame:
     """Per card its `swipe_count` and exact `shares`, a sparse vector over the POIs by name."""
     named = swipes.where("poi_name IS NOT NULL").select("card_id", "poi_name")
-    pois = Lookup(with_position(named.select("poi_name").distinct(), [], ["poi_name"]), ["poi_name"])
+    names = named.select("poi_name").distinct()
+    pois = Lookup(with_position(names, [], ["poi_name"]), ["poi_name"])
     cards = per_group(pois.join(named, "inner"), ["card_id"], _visit_counts)
     # SQL has no constructor for sparse vectors, but it can parse their stored form.
     stored_form = f"""to_json(struct(struct(

@@ -18,7 +18,7 @@ from swipeworks.sources.warehouse import Warehouse
 def refresh_after_reload(
     spark: SparkSession, data_dir: str, years: Sequence[int] = defaults.RELOADED_YEARS
 ) -> DataFrame:
-    """Build all documents and lookups, reload some file years, and describe the refreshed tables."""
+    """Build all documents and lookups, reload some file years, and describe them refreshed."""
     warehouse = warehouse_of_swipes(spark, data_dir)
     derived.build_pois(warehouse)
     workflow.run_on(warehouse, ["cards", "poi_years", "card_lookup"])

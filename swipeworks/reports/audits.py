@@ -184,14 +184,17 @@ def silent_readers(swipes: DataFrame, min_expected: float = 5.0) -> DataFrame:
     time in service. A working reader takes none of 5 expected swipes less than once in 100 times.
     """
     reader = "PARTITION BY poi_name, poi_device"
-    through = "sum(count) OVER (PARTITION BY poi_name ORDER BY swipe_date)"
-    that_day = "sum(count) OVER (PARTITION BY poi_name, swipe_date)"
+    known = swipes.where("poi_name IS NOT NULL AND poi_device IS NOT NULL")
+    reader_days = materialize(known.groupBy("poi_name", "poi_device", "swipe_date").count())
+    poi_days = (
+        reader_days.groupBy("poi_name", "swipe_date")
+        .agg(F.expr("sum(count) AS total"))
+        .selectExpr("*", "sum(total) OVER (PARTITION BY poi_name ORDER BY swipe_date) AS through")
+        .selectExpr("poi_name", "swipe_date", "through", "through - total AS before")
+    )
     return (
-        swipes.where("poi_name IS NOT NULL AND poi_device IS NOT NULL")
-        .groupBy("poi_name", "poi_device", "swipe_date")
-        .count()
-        .selectExpr("*", f"{through} AS through")
-        .selectExpr("*", f"through - {that_day} AS before")
+        Lookup(poi_days, ["poi_name", "swipe_date"])
+        .join(reader_days, "inner", row_id="poi_device")
         .selectExpr(
             "poi_name",
             "poi_device",

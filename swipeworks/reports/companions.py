@@ -185,7 +185,9 @@ def _distinct_pools(trails: DataFrame) -> DataFrame:
         .distinct()
     )
     checksums = [F.bit_xor(F.xxhash64(F.lit(seed), "card_id")) for seed in (1, 2)]
-    pools = pooled.groupBy("pool").agg(F.expr("count(*) AS size"), F.array(*checksums).alias("cards"))
+    pools = pooled.groupBy("pool").agg(
+        F.expr("count(*) AS size"), F.array(*checksums).alias("cards")
+    )
     kept = pools.groupBy("size", "cards").agg(F.expr("min(pool) AS pool")).drop("cards")
     return Lookup(kept, ["pool"]).join(pooled, "inner", row_id="card_id")
 

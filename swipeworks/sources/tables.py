@@ -350,8 +350,8 @@ class DocumentTable(Table):
             return super().read(partitions)
         latest = self._scan(pending, "write").groupBy(self.key).agg(F.max("write").alias("latest"))
         versions = Lookup(latest, [self.key]).join(self._scan(self.folders(), "write"), "left")
-        standing = versions.where(f"write = coalesce(latest, write) AND {self.required} IS NOT NULL")
-        return standing.select(*self.schema.names)
+        standing = versions.where("write = coalesce(latest, write)")
+        return standing.where(F.col(self.required).isNotNull()).select(*self.schema.names)
 
     def upsert(
         self, rows: DataFrame, covering: DataFrame | None = None, notes: dict | None = None

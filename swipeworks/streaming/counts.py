@@ -41,7 +41,8 @@ def count_days(
     counts, answers = warehouse.live_day_counts, warehouse.live_least_visited
 
     def answer(years: list[int] | None) -> None:
-        answers.replace(least_visited_per_day(counts.read(years)), years, {"counts": counts.stamp()})
+        lowest = least_visited_per_day(counts.read(years))
+        answers.replace(lowest, years, {"counts": counts.stamp()})
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         years = _store_totals(counts, batch)

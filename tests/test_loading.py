@@ -56,7 +56,7 @@ def test_each_line_is_read_once(lines, warehouse):
     counted, reads = counting_reads(lines)
     loading.load_years(counted, warehouse, YEARS)
     assert reads.value == lines.count()
-    assert rows(overwritten_lines(counted), "line_id", "winner_line_id", "poi_differs") == [(4, 5, True)]
+    assert rows(overwritten_lines(counted)) == [(4, 2015, 5, True)]
     assert reads.value == 2 * lines.count()
 
 
@@ -183,4 +183,5 @@ def test_a_sample_holds_a_tenth_of_each_years_cards_with_whole_histories(spark,
 def test_the_sample_is_stored_as_a_dataset_of_its_own(spark, small_dir):
     sample = sample_whole_cards(spark, small_dir)
     assert all("/sample/swipes/" in file for file in sample.inputFiles())
-    assert rows(sample) == rows(subsets.sample_cards(read_extract(spark, small_dir, "swipes"))) != []
+    swipes = read_extract(spark, small_dir, "swipes")
+    assert rows(sample) == rows(subsets.sample_cards(swipes)) != []

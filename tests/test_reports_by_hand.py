@@ -110,7 +110,8 @@ def test_pair_card_counts(swipes):
 
 def test_swipe_pairs(spark):
     history = [(FRIDAY, "9", "B"), (FRIDAY, "9", "A"), None, (MONDAY, None, "A"), (None, "9", "A")]
-    pairs = two_pois.swipe_pairs(frame(spark, schemas.CARD_DOCS, [("1", "24", None, history)]), *"AB")
+    cards = frame(spark, schemas.CARD_DOCS, [("1", "24", None, history)])
+    pairs = two_pois.swipe_pairs(cards, "A", "B")
     assert rows(pairs) == [("1", 3, 0, MONDAY, None, FRIDAY, "9")]
 
 
