@@ -5,7 +5,7 @@ by spherical k-means, so that its scripts or registers get centroids of their ow
 much further from the nearest centroid than that language's texts of its length are is rejected.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from swipeworks.llm.arrays import GOLDEN, as_lists, flat_values, portions, text_bytes
 from swipeworks.llm.columns import text_or_empty, with_computed
-from swipeworks.llm.learning import uniform_draw
+from swipeworks.llm.learning import sum_over, uniform_draw
 
 UNDETERMINED = "und"
 
@@ -63,7 +63,7 @@ def train_language_model(
     if len(sizes) > max_languages:
         raise ValueError(f"there are more than {max_languages} languages")
 
-    frequencies = _sum_over(labelled, _count_documents, _BUCKETS)
+    frequencies = _count_over(labelled, _count_documents, _BUCKETS)
     idf = (1 + np.log((1 + sum(sizes.values())) / (1 + frequencies))).astype(np.float32)
     clustered = (
         _sample_by_language(labelled, sizes, max_rows_per_language)
@@ -150,21 +150,11 @@ def _count_documents(texts: pa.Array) -> np.ndarray:
     return np.count_nonzero(_gram_counts(texts), axis=0)
 
 
-def _sum_over(documents: DataFrame, count, cells: int) -> np.ndarray:
-    """The sum of `count(some texts)`, an array of `cells` integers, over all documents."""
+def _count_over(documents: DataFrame, count: Callable, cells: int) -> np.ndarray:
+    def in_portions(texts: pa.Array) -> np.ndarray:
+        return sum(count(texts[part]) for part in portions(texts, _PORTION_BYTES, _PORTION_ROWS))
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(cells, np.int64)
-        for batch in batches:
-            for portion in portions(batch["text"], _PORTION_BYTES, _PORTION_ROWS):
-                totals += count(batch["text"][portion])
-        yield pa.record_batch({"cell": np.flatnonzero(totals), "total": totals[totals > 0]})
-
-    partial_sums = documents.select("text").mapInArrow(add_up, "cell long, total long")
-    summed = partial_sums.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
-    totals = np.zeros(cells, np.int64)
-    totals[summed["cell"].to_numpy()] = summed["total"].to_numpy()
-    return totals
+    return sum_over(documents.select("text"), in_portions, cells)
 
 
 def _sample_by_language(labelled: DataFrame, sizes: dict[str, int], max_rows: int) -> DataFrame:
@@ -202,7 +192,7 @@ def _count_similarities(model: LanguageModel, texts: pa.Array) -> np.ndarray:
 
 def _usual_similarity(labelled: DataFrame, model: LanguageModel) -> np.ndarray:
     shape = (len(model.languages), _LENGTH_CLASSES, _SIMILARITY_BINS)
-    counts = _sum_over(labelled, partial(_count_similarities, model), int(np.prod(shape)))
+    counts = _count_over(labelled, partial(_count_similarities, model), int(np.prod(shape)))
     running = counts.reshape(shape).cumsum(axis=2)
     medians = (2 * running >= running[:, :, -1:]).argmax(axis=2) / _SIMILARITY_BINS
     # Similarity rises with length, so a class without training texts takes after a shorter one.

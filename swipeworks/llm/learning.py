@@ -1,6 +1,6 @@
-"""Bounded, repeatable samples, and the optimiser for the small models fitted on them."""
+"""What fitting small models takes: bounded samples, sums over all rows, and an optimiser."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,20 @@ def collect_sample(
     return described.orderBy("draw").limit(max_rows).toArrow().sort_by("draw").drop_columns("draw")
 
 
+def sum_over(rows: DataFrame, measure: Callable[[pa.Array], np.ndarray], cells: int) -> np.ndarray:
+    """The sum of `measure(some values)`, an array of `cells` numbers, over a one-column table."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = sum((measure(batch[0]) for batch in batches), np.zeros(cells))
+        yield pa.record_batch({"cell": np.flatnonzero(totals), "total": totals[totals != 0]})
+
+    partial_sums = rows.mapInArrow(add_up, "cell long, total double")
+    summed = partial_sums.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
+    totals = np.zeros(cells)
+    totals[summed["cell"].to_numpy()] = summed["total"].to_numpy()
+    return totals
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The logistic function, in a form that cannot overflow."""
     return (1 + np.tanh(logits / 2)) / 2

@@ -6,10 +6,12 @@ minimises that unbiased risk, but keeps the estimate for the bad part from going
 al., "Positive-unlabeled learning with non-negative risk estimator", 2017).
 
 The model is a small network over statistics of a text's form, so it carries over between languages.
+It is roughed out on samples, and then follows the slope of the risk over all unlabelled documents.
 """
 
 import math
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from operator import eq
@@ -18,9 +20,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from swipeworks.llm.arrays import as_lists, flat_values
+from swipeworks.llm.arrays import as_lists
 from swipeworks.llm.columns import text_or_empty, with_computed
-from swipeworks.llm.learning import Weights, collect_sample, minimize, sigmoid
+from swipeworks.llm.learning import Weights, collect_sample, minimize, sigmoid, sum_over
+from swipeworks.sources.scratch import Stored
 
 # The classes of characters whose shares of a text are features.
 _CHARACTER_CLASSES = [
@@ -37,6 +40,9 @@ _BATCH = 512
 _STEPS = 600
 _RATE = 0.02
 _DECAY = 0.05
+_ERROR_RATE = 0.1
+# How far below zero the errors of the prior and of a batch may take the risk on the bad part.
+_RISK_TOLERANCE = 0.05
 
 
 @dataclass(frozen=True)
@@ -50,24 +56,37 @@ class QualityModel:
 
 
 def train_quality_model(
-    trusted: DataFrame, unlabelled: DataFrame, max_rows: int = 20_000, prior: float | None = None
+    trusted: DataFrame,
+    unlabelled: DataFrame,
+    max_rows: int = 20_000,
+    prior: float | None = None,
+    corpus_steps: int = 8,
 ) -> QualityModel:
-    """Fit on at most `max_rows` documents of each kind. The `prior` is estimated unless given.
+    """Fit on at most `max_rows` trusted documents and on all unlabelled ones.
+
+    The first fit uses `max_rows` of those too. The scaling, the `prior` unless it is given, and
+    each of the `corpus_steps` that follow take a pass over the stored features of all.
 
     A null text is empty. With fewer than two documents of either kind nothing can be learned, and
     the model gives every text 0.5.
     """
-    good, mixed = _sample_features(trusted, max_rows), _sample_features(unlabelled, max_rows)
     chance = np.random.default_rng(0)
+    stored = Stored(_described(unlabelled.select("doc_id", "text")))
+    good = collect_sample(trusted.select("doc_id", "text"), max_rows, _described)
+    mixed = collect_sample(stored.rows, max_rows)
     if min(len(good), len(mixed)) < 2:
         return QualityModel(_untrained(chance), np.zeros(_FEATURES), np.ones(_FEATURES), 0.5)
-    centre, spread = mixed.mean(axis=0), mixed.std(axis=0) + 0.05
-    good, mixed = (good - centre) / spread, (mixed - centre) / spread
+    corpus = _Corpus(stored.rows.select("features"))
+    good, mixed = (corpus.scale(sample["features"].combine_chunks()) for sample in (good, mixed))
 
-    prior = _estimate_prior(good, mixed, chance) if prior is None else prior
-    gradient = partial(_risk_gradient, good, mixed, prior, chance)
-    weights = minimize(_tell_apart(good, mixed, chance), gradient, _STEPS, _RATE / 2, _DECAY)
-    return QualityModel(weights, centre, spread, prior)
+    if prior is None:
+        prior = _estimate_prior(good, mixed, corpus, chance)
+    on_sample = partial(_sampled_risk_gradient, good, mixed, prior, chance)
+    weights = minimize(_tell_apart(good, mixed, chance), on_sample, _STEPS, _RATE / 2, _DECAY)
+    on_corpus = partial(_whole_risk_gradient, good, corpus, prior)
+    weights = minimize(weights, on_corpus, corpus_steps, _RATE / 10, _DECAY)
+    stored.free()
+    return QualityModel(weights, corpus.centre, corpus.spread, prior)
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
@@ -105,15 +124,32 @@ def _features(texts: pa.Array) -> np.ndarray:
     return np.array([describe(text) for text in texts.cast(pa.large_binary()).to_pylist()])
 
 
-def _sample_features(documents: DataFrame, max_rows: int) -> np.ndarray:
+def _described(documents: DataFrame) -> DataFrame:
     def listed(texts: pa.Array) -> list[pa.Array]:
         return [as_lists(_FEATURES * np.arange(len(texts) + 1), _features(texts).ravel())]
 
-    def describe(rows: DataFrame) -> DataFrame:
-        return with_computed(rows, text_or_empty(), "features array<double>", listed).drop("text")
+    return with_computed(documents, text_or_empty(), "features array<double>", listed).drop("text")
+
+
+def _scaled(centre: np.ndarray, spread: np.ndarray, features: pa.ListArray) -> np.ndarray:
+    return (features.flatten().to_numpy().reshape(-1, _FEATURES) - centre) / spread
+
+
+class _Corpus:
+    """The features of all unlabelled documents, brought to a common centre and spread."""
+
+    def __init__(self, features: DataFrame):
+        def moments(some: pa.ListArray) -> np.ndarray:
+            return np.concatenate([(_scaled(0, 1, some) ** power).sum(axis=0) for power in (1, 2)])
 
-    sample = collect_sample(documents.select("doc_id", "text"), max_rows, describe)
-    return flat_values(sample["features"]).to_numpy().reshape(-1, _FEATURES)
+        self._features, self.size = features, features.count()
+        self.centre, square = np.split(sum_over(features, moments, 2 * _FEATURES) / self.size, 2)
+        self.spread = np.sqrt(np.maximum(square - self.centre**2, 0)) + 0.05
+        self.scale = partial(_scaled, self.centre, self.spread)
+
+    def total(self, measure: Callable[[np.ndarray], np.ndarray], cells: int) -> np.ndarray:
+        scale = self.scale
+        return sum_over(self._features, lambda some: measure(scale(some)), cells)
 
 
 def _untrained(chance: np.random.Generator) -> Weights:
@@ -142,15 +178,11 @@ def _backward(
     }
 
 
-def _draw_batch(good: np.ndarray, mixed: np.ndarray, chance: np.random.Generator) -> np.ndarray:
-    return np.concatenate([chance.choice(good, _BATCH), chance.choice(mixed, _BATCH)])
-
-
 def _tell_apart(good: np.ndarray, mixed: np.ndarray, chance: np.random.Generator) -> Weights:
     """A plain classifier of trusted against unlabelled. It ranks well, but knows no threshold."""
 
     def gradient(weights: Weights) -> Weights:
-        inputs = _draw_batch(good, mixed, chance)
+        inputs = np.concatenate([chance.choice(good, _BATCH), chance.choice(mixed, _BATCH)])
         hidden, logits = _forward(weights, inputs)
         errors = sigmoid(logits) - np.repeat([1, 0], _BATCH)
         slopes = _backward(weights, inputs, hidden, errors / _BATCH)
@@ -160,34 +192,60 @@ def _tell_apart(good: np.ndarray, mixed: np.ndarray, chance: np.random.Generator
     return minimize(_untrained(chance), gradient, _STEPS, _RATE, _DECAY)
 
 
-def _estimate_prior(good: np.ndarray, mixed: np.ndarray, chance: np.random.Generator) -> float:
+def _estimate_prior(
+    good: np.ndarray, mixed: np.ndarray, corpus: _Corpus, chance: np.random.Generator
+) -> float:
     """Above a score that no bad text reaches, unlabelled text is `prior` times as dense as trusted.
 
-    The score with the best upper confidence bound on that ratio is used, on texts held out from the
-    classifier (Garg et al., "Mixture proportion estimation and PU learning", 2021).
+    The quantile with the best upper confidence bound on that ratio is used (Garg et al., "Mixture
+    proportion estimation and PU learning", 2021). Two classifiers are each measured on all texts
+    held out from them, and each picks the quantile for the other, so that luck cannot bias it.
     """
-    estimates = []
+    ratios, best = [], []
     for half in (0, 1):
-        weights = _tell_apart(good[half::2], mixed[half::2], chance)
-        positives = np.sort(_forward(weights, good[1 - half :: 2])[1])
-        others = np.sort(_forward(weights, mixed[1 - half :: 2])[1])
-        good_above = 1 - np.searchsorted(positives, positives) / len(positives)
-        mixed_above = 1 - np.searchsorted(others, positives) / len(others)
-        doubt = len(positives) ** -0.5 + len(others) ** -0.5
-        best = np.argmin((mixed_above + doubt) / good_above)
-        estimates.append(mixed_above[best] / good_above[best])
-    return float(np.clip(np.mean(estimates), 0.01, 0.99))
-
-
-def _risk_gradient(
-    good: np.ndarray, mixed: np.ndarray, prior: float, chance: np.random.Generator, weights: Weights
-) -> Weights:
-    """The slope of the non-negative risk under the sigmoid loss, on one batch."""
-    inputs = _draw_batch(good, mixed, chance)
+        seen, held_out = mixed[half::2], good[1 - half :: 2]
+        weights = _tell_apart(good[half::2], seen, chance)
+        quantiles = np.percentile(_forward(weights, held_out)[1], range(100)) - 1e-9
+        count_above, others = partial(_count_above, weights, quantiles), corpus.size - len(seen)
+        good_above = count_above(held_out) / len(held_out)
+        mixed_above = (corpus.total(count_above, len(quantiles)) - count_above(seen)) / others
+        doubt = sum(math.sqrt(math.log(4 / _ERROR_RATE) / (2 * n)) for n in (len(held_out), others))
+        ratios.append(mixed_above / good_above)
+        best.append(np.argmin((mixed_above + doubt) / good_above))
+    return float(np.clip((ratios[0][best[1]] + ratios[1][best[0]]) / 2, 0.01, 0.99))
+
+
+def _count_above(weights: Weights, thresholds: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    return len(inputs) - np.searchsorted(np.sort(_forward(weights, inputs)[1]), thresholds)
+
+
+def _total_score(weights: Weights, inputs: np.ndarray) -> np.ndarray:
+    """The sum of the scores, followed by its slope in every weight."""
     hidden, logits = _forward(weights, inputs)
     scores = sigmoid(logits)
-    on_good = np.repeat([-prior, 0], _BATCH) / _BATCH
-    on_bad = np.repeat([-prior, 1], _BATCH) / _BATCH
-    # A negative risk on the bad part can only be overfitting, so that step is taken back instead.
-    slope = on_good + on_bad if on_bad @ scores >= 0 else -on_bad
-    return _backward(weights, inputs, hidden, slope * scores * (1 - scores))
+    slopes = _backward(weights, inputs, hidden, scores * (1 - scores))
+    return np.concatenate([[scores.sum()], *(slopes[name].ravel() for name in weights)])
+
+
+def _risk_gradient(weights: Weights, prior: float, good: np.ndarray, mixed: np.ndarray) -> Weights:
+    """The slope of the non-negative risk under the sigmoid loss, from means of `_total_score`."""
+    on_bad = mixed - prior * good
+    # A clearly negative risk can only be overfitting, so that step is taken back instead.
+    slopes = on_bad - prior * good if on_bad[0] >= -_RISK_TOLERANCE else -on_bad
+    parts = np.split(slopes[1:], np.cumsum([values.size for values in weights.values()]))
+    return {name: part.reshape(weights[name].shape) for name, part in zip(weights, parts)}
+
+
+def _sampled_risk_gradient(
+    good: np.ndarray, mixed: np.ndarray, prior: float, chance: np.random.Generator, weights: Weights
+) -> Weights:
+    means = (_total_score(weights, chance.choice(rows, _BATCH)) / _BATCH for rows in (good, mixed))
+    return _risk_gradient(weights, prior, *means)
+
+
+def _whole_risk_gradient(
+    good: np.ndarray, corpus: _Corpus, prior: float, weights: Weights
+) -> Weights:
+    on_good = _total_score(weights, good) / len(good)
+    on_all = corpus.total(partial(_total_score, weights), len(on_good)) / corpus.size
+    return _risk_gradient(weights, prior, on_good, on_all)
