@@ -91,14 +91,15 @@ def linked_fingerprints(fingerprints: DataFrame, radius: int, max_bucket: int) -
         masks = {mask for subsets in finer.values() for mask in subsets}
         free = max(mask.bit_count() for mask in masks)
         if 2**free <= max_bucket or free == free_before:
-            settled.append(entries)
             break
         sizes = entries.groupBy("free", "bucket").count()
         large = Lookup(sizes.where(F.col("count") > max_bucket).drop("count"), ["free", "bucket"])
+        if large.rows.isEmpty():
+            break
         settled.append(large.join(entries, "left_anti", row_id="fingerprint"))
         crowded = large.join(entries, "left_semi", row_id="fingerprint")
 
-    buckets = reduce(DataFrame.unionByName, settled).groupBy("free", "bucket")
+    buckets = reduce(DataFrame.unionByName, settled, entries).groupBy("free", "bucket")
     members = buckets.agg(F.collect_set("fingerprint").alias("members")).select("members")
     return members.where("size(members) > 1").mapInArrow(partial(_link, radius), "a long, b long")
 
