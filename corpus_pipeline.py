@@ -2,12 +2,17 @@
 
 Each stage takes `(spark, docs, sf_dir)`, works on all that the one before it kept, and fits what it
 needs on that input. All but the last return the columns of the documents.
+
+    spark-submit corpus_pipeline.py <folder with documents.parquet> <new output folder>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipeworks.llm import mixing, quality_rules, queries, secret_scan, simhash
+from swipeworks.session import build_session
 from swipeworks.sources.scratch import scratch_block, scratch_path
 
 
@@ -59,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn documents into the token ids of a mix.")
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the result, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
