@@ -1,12 +1,15 @@
 import struct
 from collections import Counter
 
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from swipeworks.operators.skew import MAX_GROUP_ROWS_SETTING
 from swipeworks.sources.scratch import materialize
 from tests.llm.corpora import bag, documents, junk, odd_rows, prose, with_clashes
 from tests.llm.test_bpe import tokenizer_path
+from tests.support import CRAMPED, settings
 
 FIELDS = "doc_id long, text string, lang string, source string, n_chars long"
 # Made up for the test.
@@ -46,6 +49,25 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark):
     assert bag(results[-1].select("doc_id", "token_ids")) == expected
 
 
+@pytest.mark.parametrize(
+    "name, rows_out",
+    [
+        ("quality_rules", 6),
+        ("simhash_near_dedup", 10),
+        ("secret_scans", 15),
+        ("source_mixing", 15),
+        ("bpe_encoding", 15),
+    ],
+)
+def test_each_stage_takes_odd_rows_with_nothing_broadcast(spark, name, rows_out):
+    docs = documents(spark, [(*row, None, None, None) for row in odd_rows()], FIELDS)
+    docs = with_clashes(docs, "_identity", "_salt", "pool", "secrets", "size", "row", "n_tokens")
+    with settings(spark, CRAMPED | {MAX_GROUP_ROWS_SETTING: "2"}):
+        result = dict(corpus_pipeline.STAGES)[name](spark, docs, "unused")
+        assert len(result.collect()) == rows_out
+    assert (result.dtypes == docs.dtypes) == (name != "bpe_encoding")
+
+
 def test_a_run_over_an_empty_table_gives_no_rows(spark, tmp_path):
     corpus(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
