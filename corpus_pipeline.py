@@ -1,7 +1,8 @@
 """From raw documents to the token ids of a training mix, in five stages.
 
 Each stage takes `(spark, docs, sf_dir)`, works on all that the one before it kept, and fits what it
-needs on that input. All but the last return the columns of the documents.
+needs on that input. All but the last return the columns that they were given, extra ones too.
+Texts of any length are read whole, and every stage turns an empty table into an empty one.
 
     spark-submit corpus_pipeline.py <folder with documents.parquet> <new output folder>
 """
@@ -17,12 +18,18 @@ from swipeworks.sources.scratch import scratch_block, scratch_path
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, which includes null, empty and very short texts."""
+    """Drop what the quality rules reject, which includes null, empty and very short texts.
+
+    A null language or source is a value of its own, and repeated rows stay or go together.
+    """
     return quality_rules.drop_rejected(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the lowest id, of each group of copies and near copies."""
+    """Keep one row of each group of copies and near copies: that with the lowest id, null last.
+
+    Null and wordless texts form one group. Among equal ids a hash of the text decides.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
@@ -33,12 +40,18 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each row up to three times, or not at all, so that all sources meet their weights."""
+    """Take each row up to three times, or not at all, so that all sources meet their weights.
+
+    A null source is a source and a null text has no words. Repeated rows are taken equally often.
+    """
     return mixing.mix(docs, queries.mix_plan_for(docs))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row, repeats included, its packed token ids and digests of them and of their decoding."""
+    """Per row, repeats included, its packed token ids and digests of them and of their decoding.
+
+    Null and empty texts have no tokens. Of the other columns only `doc_id` is passed on.
+    """
     return queries.token_digests(docs)
 
 
