@@ -44,13 +44,13 @@ def build_poi_years(warehouse: Warehouse) -> None:
     warehouse.poi_years.replace(documents, notes={BUILT_FROM: swipes.stamp()})
 
 
-def refresh(warehouse: Warehouse) -> None:
+def refresh(warehouse: Warehouse, rewrite_cards: bool = False) -> None:
     """Bring all documents and lookups that were built here up to date with the stored swipes."""
     if _is_behind(warehouse.pois, warehouse.swipes):
         built_from = warehouse.pois.notes()[BUILT_FROM]
         build_pois(warehouse, warehouse.swipes.partitions_changed_since(built_from))
     refresh_days(warehouse)
-    refresh_cards(warehouse)
+    refresh_cards(warehouse, rewrite_cards)
 
 
 def refresh_days(warehouse: Warehouse) -> None:
@@ -68,11 +68,14 @@ def refresh_days(warehouse: Warehouse) -> None:
         lookups.index_days(warehouse, [])
 
 
-def refresh_cards(warehouse: Warehouse) -> None:
-    """Update the card documents and the card lookup for the cards whose swipes changed."""
+def refresh_cards(warehouse: Warehouse, rewrite: bool = False) -> None:
+    """Update the card documents and the card lookup for the cards whose swipes changed.
+
+    With `rewrite` they are replaced whole, so that their files keep no trace of a removed card.
+    """
     swipes, cards, lookup = warehouse.swipes, warehouse.cards, warehouse.poi_cards
     if _is_behind(cards, swipes):
-        if (changes := _changes(cards, swipes)) is None:
+        if rewrite or (changes := _changes(cards, swipes)) is None:
             build_cards(warehouse)
         else:
             touched = distinct_cards(changes)
@@ -80,7 +83,7 @@ def refresh_cards(warehouse: Warehouse) -> None:
             cards.upsert(rebuilt, touched.rows, {BUILT_FROM: swipes.stamp()})
     if _is_behind(lookup, cards):
         pois = lookup.notes()["pois"]
-        if (changes := _changes(lookup, cards)) is None:
+        if rewrite or (changes := _changes(lookup, cards)) is None:
             lookups.index_cards(warehouse, pois)
         else:
             touched = distinct_cards(changes)

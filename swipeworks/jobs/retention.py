@@ -23,10 +23,12 @@ _GROUP = ["stored_table", "swipe_date", "poi_name"]
 def erase_expired_cards(warehouse: Warehouse, cutoff: date) -> list[str]:
     """Erase all records of the cards whose latest dated record, in any table, is before `cutoff`.
 
-    The erased records are counted by table, day and POI in `erased_counts`, and whatever else was
-    derived from the swipes is refreshed. Erasing again changes nothing. Superseded files that this
-    `warehouse` object wrote are deleted. Those of earlier runs are returned: they still hold the
-    cards, and the erasure is complete once the caller has deleted them.
+    The erased records are counted by table, day and POI in `erased_counts`, and the other documents
+    and the lookups are refreshed. Stored answers, quarantined lines and the tables of streaming
+    jobs are not touched. Erasing again changes nothing.
+
+    Superseded files that this `warehouse` object wrote are deleted. Those of earlier runs are
+    returned: they still hold the cards, so the erasure is complete once the caller deletes them.
     """
     with scratch_block(warehouse.spark):
         last_use = _records(warehouse).groupBy("card_id").agg(F.max("swipe_date").alias("last"))
@@ -34,11 +36,7 @@ def erase_expired_cards(warehouse: Warehouse, cutoff: date) -> list[str]:
         expired = Lookup(overdue.select("card_id"), ["card_id"])
         if not expired.rows.isEmpty():
             _erase(warehouse, expired)
-        derived.refresh(warehouse)
-        # A refresh only marks cards as removed, and such a mark still names the card.
-        warehouse.cards.compact()
-        derived.refresh_cards(warehouse)
-        warehouse.poi_cards.compact()
+        derived.refresh(warehouse, rewrite_cards=True)
     for table in warehouse.tables():
         table.free_own_unused()
     return [folder for table in warehouse.tables() for folder in table.unused_folders()]
