@@ -107,14 +107,14 @@ class Table:
     ) -> None:
         """Put a draft in the place of the whole table, or of the given partitions."""
         current, written = self._current(), self._contents(draft)
+        notes = notes or {}
+        if partitions is not None:
+            emptied = {partition: [] for partition in partitions}
+            if strays := sorted(written.keys() - emptied.keys()):
+                raise ValueError(f"rows belong to partitions that are not being replaced: {strays}")
+            written, notes = current.writes | emptied | written, current.notes | notes
         draft.is_submitted = True
-        if partitions is None:
-            self._publish(current, written, notes or {})
-            return
-        emptied = {partition: [] for partition in partitions}
-        if strays := sorted(written.keys() - emptied.keys()):
-            raise ValueError(f"rows belong to partitions that are not being replaced: {strays}")
-        self._publish(current, current.writes | emptied | written, current.notes | (notes or {}))
+        self._publish(current, written, notes)
 
     def append(self, rows: DataFrame, notes: dict | None = None) -> list[int]:
         """Add rows, and return the partitions that received some.
@@ -132,7 +132,7 @@ class Table:
 
     def drop(self) -> None:
         """Withdraw all rows and notes. Dropping a table that doesn't exist does nothing."""
-        if self.exists():
+        if self.exists() or files.exists(self.spark, self.checkpoint_folder()):
             self._publish(self._current(), {}, {}, is_live=False)
 
     def exists(self) -> bool:
@@ -153,10 +153,10 @@ class Table:
         """The progress markers that jobs have published together with their rows."""
         return dict(self._current().notes)
 
-    def checkpoint_folder(self, job: str) -> str:
-        """Where a stream that feeds this table keeps its state. A drop makes it start afresh."""
+    def checkpoint_folder(self) -> str:
+        """Where the streams that feed this table keep their state. A drop starts them afresh."""
         drops = self._current().drops
-        return f"{self.path}/checkpoints/{job}" + (f"-after-drop-{drops}" if drops else "")
+        return f"{self.path}/checkpoints" + (f"-after-drop-{drops}" if drops else "")
 
     def stamp(self) -> Stamp:
         """The table's present state, for a derived table to keep in its notes."""
@@ -181,11 +181,15 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced rows and of unfinished writes, including a write now under way."""
-        present = {
-            self._folder(write, partition)
-            for write in self._folder_values(f"{self.path}/data", "write")
-            for partition in self._partitions_of(write)
-        }
+        data = f"{self.path}/data"
+        present = {f"{data}/{name}" for name in files.child_names(self.spark, data)}
+        if self.partition_by:
+            present = {
+                f"{write}/{name}"
+                for write in present
+                for name in files.child_names(self.spark, write)
+                if name != "_SUCCESS"
+            }
         return sorted(present - set(self.folders()))
 
     def unfinished_folders(self) -> list[str]:

@@ -75,7 +75,7 @@ def start_job(
         with scratch_block(table.spark):
             handle(batch, batch_id)
 
-    checkpoint = table.checkpoint_folder(name)
+    checkpoint = f"{table.checkpoint_folder()}/{name}"
     if arguments:
         _pin_arguments(table.spark, f"{checkpoint}.arguments.json", dict(arguments))
     writer = changes.writeStream.outputMode("update").foreachBatch(run_batch).trigger(**trigger)

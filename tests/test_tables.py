@@ -51,7 +51,15 @@ def test_a_failed_write_changes_neither_rows_nor_notes(table, make):
 def test_rows_outside_the_replaced_partitions_are_refused(table, make):
     with pytest.raises(ValueError, match=r"\[2\]"):
         table.replace(make((1, "a", 1), (2, "b", 1)), [1])
-    assert not table.exists()
+    assert not table.exists() and table.unused_folders() == []
+
+
+def test_the_half_written_files_of_a_killed_job_count_as_unused(table):
+    with pytest.raises(SystemExit), table.draft() as draft:
+        Path(draft.path, "_temporary").mkdir()
+        raise SystemExit
+    assert table.unused_folders() == [f"{draft.path}/_temporary"]
+    assert table.unfinished_folders() == [draft.path]
 
 
 def test_rows_that_lack_a_column_are_refused(table, make):
