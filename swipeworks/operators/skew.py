@@ -23,6 +23,7 @@ _DEFAULT_MAX_GROUP_ROWS = 50_000
 _SAMPLE_HITS = 32
 _MAX_LISTED_KEYS = 1_000
 _MIN_FAN_OUT = 32
+_MIN_SALTS = 8
 _BYTES_PER_FIELD = 8
 # The Parquet reader decodes thousands of rows at once, so their arrays have to be modest.
 _MAX_PIECE_LENGTH = 2_000
@@ -53,11 +54,7 @@ def hot_filter(rows: DataFrame, key: Sequence[str], max_rows: int | None = None)
     hashes = _hottest_hashes(counts)
     if len(hashes) < _MAX_LISTED_KEYS:
         return _hash_among(key, hashes) if hashes else None
-    table = Lookup(counts.select("key_hash"), ["key_hash"])
-    if not table.is_small:
-        return F.lit(True)
-    # Ruling out nulls lets Spark plan the negated condition as a plain anti join.
-    return F.xxhash64(*key).isin(F.broadcast(table.rows).selectExpr("coalesce(key_hash, 0)"))
+    return _hash_among_many(key, counts)
 
 
 def per_group(
@@ -83,11 +80,16 @@ def salted_join(
     Every hot key's rows are scattered by `row_id`, and its rows in `other` are copied to meet them.
     Without a `row_id` they are scattered by input partition, which also parts exact copies.
     """
-    is_hot = hot_filter(rows, key)
-    if is_hot is None:
+    spark = rows.sparkSession
+    counts = _hot_key_counts(rows, key, max_group_rows(spark))
+    if not (hottest := _hottest_hashes(counts)):
         return rows.join(other, list(key), how)
-    salt = unused_name("salt", rows, other)
-    salts = F.when(is_hot, fan_out(rows.sparkSession)).otherwise(1)
+    salts = F.when(_hash_among(key, hottest), fan_out(spark))
+    if len(hottest) == _MAX_LISTED_KEYS:
+        # Any further key has under a thousandth of the rows, so far fewer copies even it out.
+        fewer = max(fan_out(spark) // _MAX_LISTED_KEYS, _MIN_SALTS)
+        salts = salts.when(_hash_among_many(key, counts), fewer)
+    salt, salts = unused_name("salt", rows, other), salts.otherwise(1)
     scattered = rows.withColumn(salt, F.pmod(F.hash(row_id or F.spark_partition_id()), salts))
     copied = other.withColumn(salt, salts)
     copied = copied.withColumn(salt, F.explode(F.sequence(F.lit(0), F.col(salt) - 1)))
@@ -151,6 +153,14 @@ def _hash_among(key: Sequence[str], hashes: list[int]) -> Column:
     return F.expr(f"xxhash64({', '.join(key)}) IN ({', '.join(f'{h}L' for h in hashes)})")
 
 
+def _hash_among_many(key: Sequence[str], counts: DataFrame) -> Column:
+    table = Lookup(counts.select("key_hash"), ["key_hash"])
+    if not table.is_small:
+        return F.lit(True)
+    # Ruling out nulls lets Spark plan the negated condition as a plain anti join.
+    return F.xxhash64(*key).isin(F.broadcast(table.rows).selectExpr("coalesce(key_hash, 0)"))
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
