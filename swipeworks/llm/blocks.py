@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipeworks.llm.arrays import as_lists, flat_values, portions, run_starts
+from swipeworks.llm.columns import use_small_batches
 from swipeworks.sources.scratch import materialize
 
 _BLOCKS_PER_SHARD = 3
@@ -24,10 +25,18 @@ class Blocks:
 
     def __init__(self, rows: DataFrame, block_bytes: int):
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            waiting, size = [], 0
             for batch in batches:
-                for portion in portions(batch["text"], block_bytes):
-                    yield pa.record_batch({"payload": [_compress(batch[portion])]})
-
+                for portion in portions(batch["text"], block_bytes // 8):
+                    waiting.append(batch[portion])
+                    size += waiting[-1].nbytes
+                    if size >= block_bytes:
+                        yield _compress(waiting)
+                        waiting, size = [], 0
+            if waiting:
+                yield _compress(waiting)
+
+        use_small_batches(rows.sparkSession)
         packed = rows.mapInArrow(pack, "payload binary")
         self._stored = materialize(packed.withColumn("block", F.monotonically_increasing_id()))
         self.shard_count = self._stored.count() // _BLOCKS_PER_SHARD + 1
@@ -81,12 +90,12 @@ def _by_shard(block: int, shard: np.ndarray, **columns: np.ndarray | pa.Array) -
     return pa.record_batch(address | lists)
 
 
-def _compress(rows: pa.RecordBatch) -> bytes:
-    sink = pa.BufferOutputStream()
+def _compress(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    rows, sink = pa.concat_batches(parts), pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
     with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
         writer.write_batch(rows)
-    return sink.getvalue().to_pybytes()
+    return pa.record_batch({"payload": [sink.getvalue().to_pybytes()]})
 
 
 def _decompress(payload: pa.BinaryScalar) -> pa.RecordBatch:

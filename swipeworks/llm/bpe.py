@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from swipeworks.llm.arrays import as_lists, portions, rolling_hash, run_starts, text_bytes
 from swipeworks.llm.bloom import BloomFilter
 from swipeworks.llm.codec import ID_BYTES, Codec
-from swipeworks.llm.columns import text_or_empty
+from swipeworks.llm.columns import text_or_empty, use_small_batches
 from swipeworks.operators.skew import salted_join
 from swipeworks.sources.scratch import materialize
 
@@ -54,6 +54,7 @@ def encode(
     and other columns are ignored. Neither the average `chunk_bytes` nor the bound on the broadcast
     filter changes the result.
     """
+    use_small_batches(documents.sparkSession)
     definition = _broadcast_tokenizer(documents, tokenizer_path)
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary"))
     hashes = texts.select("text").mapInArrow(partial(_list_hashes, chunk_bytes), "hash long")
@@ -75,6 +76,7 @@ def encode(
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add or replace `decoded`: the text of `token_ids`, special tokens included. Null is empty."""
+    use_small_batches(encoded.sparkSession)
     definition = _broadcast_tokenizer(encoded, tokenizer_path)
 
     @F.arrow_udf("string")

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -14,6 +14,8 @@ from swipeworks.operators.skew import unused_name
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2**21
 _PORTION_BYTES = 2**18
 _PORTION_ROWS = 256
 
@@ -29,6 +31,15 @@ def row_identity(*others: str) -> Column:
     return F.struct(F.col("doc_id"), content.alias("content"))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Lower the session's size of Arrow batches, unless it sets one itself.
+
+    The JVM and Python each hold a few copies of a batch, which by default may have 64 MB of text.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def with_computed(
     rows: DataFrame, source: Column, fields: str, compute: Callable[[pa.Array], Sequence]
 ) -> DataFrame:
@@ -37,6 +48,7 @@ def with_computed(
     `compute` gets small portions of the non-null strings in `source` and returns one array or list
     per field. No other column leaves the JVM.
     """
+    use_small_batches(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(schema))
 
@@ -51,5 +63,6 @@ def with_computed(
                 yield as_struct(texts[portion])
 
     result = unused_name("result", rows)
-    rows = rows.withColumn(result, F.arrow_udf(in_portions, schema)(source))
+    # Spark would run a deterministic function a second time for any filter on its result.
+    rows = rows.withColumn(result, F.arrow_udf(in_portions, schema).asNondeterministic()(source))
     return rows.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
