@@ -90,13 +90,17 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def _broadcast_tokenizer(rows: DataFrame, path: str) -> Broadcast:
-    return rows.sparkSession.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+    definition = {"json": Path(path).read_text(encoding="utf-8")}
+    return rows.sparkSession.sparkContext.broadcast(definition)
 
 
 def _task_codec(definition: Broadcast) -> Codec:
-    # Spark gives a task one core, so the tokenizer must not start threads for all the others.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Codec(definition.value)
+    """A worker keeps its copy of a broadcast between tasks, and with it the words it has met."""
+    if "codec" not in definition.value:
+        # Spark gives a task one core, so the tokenizer must not start threads for all the others.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        definition.value["codec"] = Codec(definition.value["json"])
+    return definition.value["codec"]
 
 
 class _Chunks(NamedTuple):

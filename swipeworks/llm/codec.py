@@ -2,9 +2,10 @@
 
 import re
 from array import array
+from bisect import bisect_left
 from functools import cached_property
+from itertools import accumulate, islice, pairwise
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
@@ -30,6 +31,7 @@ class Codec:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._tokenizer.post_processor = None
         self._known: dict[str, bytes] = {}
         self._remembered_bytes = 0
         if self.encode(_PROBE) != self._encode_afresh(_PROBE):
@@ -39,7 +41,9 @@ class Codec:
         """The packed ids of a text."""
         first, *words = _SPACE_AFTER_WORD.split(text)
         if self._remembered_bytes > _MAX_REMEMBERED_BYTES:
-            self._known, self._remembered_bytes = {}, 0
+            # The words met first are mostly the frequent ones.
+            self._known = dict(islice(self._known.items(), len(self._known) // 2))
+            self._remembered_bytes = _size(self._known)
         ids = list(map(self._known.get, words))
         if None in ids:
             gaps = [at for at, found in enumerate(ids) if found is None]
@@ -64,11 +68,22 @@ class Codec:
         return None if self._tokenizer.decoder or None in tokens else pa.array(tokens)
 
     def _learn(self, words: list[str]) -> None:
-        spaced = [" " + word for word in words]
-        encodings = self._tokenizer.encode_batch_fast(spaced, add_special_tokens=False)
-        packed = [array("I", encoding.ids).tobytes() for encoding in encodings]
-        self._known.update(zip(words, packed, strict=True))
-        self._remembered_bytes += sum(map(len, words + packed)) + _BYTES_PER_ENTRY * len(words)
+        learned = dict(zip(words, self._encode_spaced(words), strict=True))
+        self._known |= learned
+        self._remembered_bytes += _size(learned)
+
+    def _encode_spaced(self, words: list[str]) -> list[bytes]:
+        """Each word after a space. Encoding them as one text takes far less time."""
+        encoding = self._tokenizer.encode(" " + " ".join(words), add_special_tokens=False)
+        packed, spans = array("I", encoding.ids).tobytes(), encoding.offsets
+        starts = accumulate([len(word) + 1 for word in words], initial=0)
+        cuts = [ID_BYTES * bisect_left(spans, (start,)) for start in starts]
+        return [packed[a:b] for a, b in pairwise(cuts)]
 
     def _encode_afresh(self, text: str) -> bytes:
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array("I", encoding.ids).tobytes()
+
+
+def _size(entries: dict[str, bytes]) -> int:
+    return sum(map(len, [*entries, *entries.values()])) + _BYTES_PER_ENTRY * len(entries)

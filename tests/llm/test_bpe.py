@@ -12,7 +12,7 @@ from swipeworks.llm.codec import Codec
 from tests.llm.corpora import bag, documents, odd_rows, prose, read_rows, with_clashes
 
 AWKWARD = [
-    *"a b Z 7 42 's 't ' ! ... é é ́ Σ İ ß 漢 🙂 <|endoftext|> <|startoftext|> <|".split(),
+    *"a b Z 7 42 's 't ' ! ~ ... é é ́ Σ İ ß 漢 🙂 <|endoftext|> <|startoftext|> <|".split(),
     *[" ", " ", " ", "  ", "\n", "\t", "\r\n", " ", " ", "\x1c", "\x85", "\x00"],
 ]
 
