@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -23,29 +22,29 @@ class BloomFilter:
 
     words: Broadcast
 
-    @classmethod
-    def of(cls, hashes: DataFrame, max_bytes: int) -> Self:
-        """The filter for a one-column table of hashes. It broadcasts at most `max_bytes`."""
-        stored = Stored(hashes)
-        size = max(min(stored.rows.count() // _KEYS_PER_WORD, max_bytes // 8), 1)
-
-        def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield pa.record_batch(list(_locate(batch[0].to_numpy(), size)), ["word", "bits"])
-
-        located = stored.rows.mapInArrow(locate, "word long, bits long")
-        merged = located.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
-        stored.free()
-        words = np.zeros(size, np.int64)
-        words[merged["word"].to_numpy()] = merged["bits"].to_numpy()
-        return cls(hashes.sparkSession.sparkContext.broadcast(words))
-
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
         """For each hash, whether it may be a member."""
         word, bits = _locate(hashes, len(self.words.value))
         return self.words.value[word] & bits == bits
 
 
+def build_filter(hashes: DataFrame, max_bytes: int) -> BloomFilter:
+    """The filter for a one-column table of hashes. It broadcasts at most `max_bytes`."""
+    stored = Stored(hashes)
+    size = max(min(stored.rows.count() // _KEYS_PER_WORD, max_bytes // 8), 1)
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch(list(_locate(batch[0].to_numpy(), size)), ["word", "bits"])
+
+    located = stored.rows.mapInArrow(locate, "word long, bits long")
+    merged = located.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    stored.free()
+    words = np.zeros(size, np.int64)
+    words[merged["word"].to_numpy()] = merged["bits"].to_numpy()
+    return BloomFilter(hashes.sparkSession.sparkContext.broadcast(words))
+
+
 def _locate(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     scrambled = hashes.astype(np.uint64) * np.uint64(GOLDEN)
     bits = np.zeros(len(hashes), np.uint64)

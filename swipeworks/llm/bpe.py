@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipeworks.llm.arrays import as_lists, portions, rolling_hash, run_starts, text_bytes
-from swipeworks.llm.bloom import BloomFilter
+from swipeworks.llm.bloom import BloomFilter, build_filter
 from swipeworks.llm.codec import ID_BYTES, Codec
 from swipeworks.llm.columns import text_or_empty, use_small_batches
 from swipeworks.operators.skew import salted_join
@@ -59,7 +59,7 @@ def encode(
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary"))
     hashes = texts.select("text").mapInArrow(partial(_list_hashes, chunk_bytes), "hash long")
     repeated = hashes.groupBy("hash").count().where("count > 1").select("hash")
-    shared = BloomFilter.of(repeated, max_filter_bytes)
+    shared = build_filter(repeated, max_filter_bytes)
 
     sharing = texts.mapInArrow(
         partial(_keep_sharing, chunk_bytes, shared),
