@@ -18,9 +18,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipeworks.llm.columns import row_identity
 from swipeworks.llm.text_statistics import text_statistics
-from swipeworks.operators.skew import Lookup, unused_name
+from swipeworks.operators.skew import Lookup
 from swipeworks.sources.scratch import materialize
 
 MIN_WORDS = 20
@@ -61,8 +60,7 @@ def judge_documents(
     A null text has no words, null in `by` is a value like any other, and repeated rows count each
     time. Texts tied at the edge of the three quarters share its weight. Other columns are ignored.
     """
-    judged = _judged(documents, by, min_pool_rows, false_alarm_rate)
-    return judged.select("identity.doc_id", *judged.drop("identity").columns)
+    return _judged(documents, F.col("doc_id"), by, min_pool_rows, false_alarm_rate)
 
 
 def drop_rejected(
@@ -72,36 +70,39 @@ def drop_rejected(
     false_alarm_rate: float = 1e-5,
 ) -> DataFrame:
     """The rows that `judge_documents` keeps, with all columns. Ids may be null or repeated."""
-    key = unused_name("identity", documents)
-    judged = _judged(documents, by, min_pool_rows, false_alarm_rate)
-    rejected = Lookup(judged.where("NOT kept").select("identity").distinct().toDF(key), [key])
-    keyed = documents.withColumn(key, row_identity(*by))
-    return rejected.join(keyed, "left_anti").drop(key)
+    # Storing each row beside its statistics spares the shuffle of joining the verdicts back.
+    judged = _judged(documents, F.struct("*").alias("row"), by, min_pool_rows, false_alarm_rate)
+    return judged.where("kept").select("row.*")
 
 
 def _judged(
-    documents: DataFrame, by: Sequence[str], min_pool_rows: int, false_alarm_rate: float
+    documents: DataFrame,
+    carried: Column,
+    by: Sequence[str],
+    min_pool_rows: int,
+    false_alarm_rate: float,
 ) -> DataFrame:
     levels = range(len(by), -1, -1)
     pools = [F.xxhash64(F.to_json(F.struct(F.lit(level), *by[:level]))) for level in levels]
-    texts = documents.select(
-        row_identity(*by).alias("identity"), F.array(*pools).alias("pools"), "text"
-    )
+    texts = documents.select(carried, F.array(*pools).alias("pools"), "text")
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"
     rows = materialize(text_statistics(texts)).withColumn("base_failed", F.expr(failed))
     rows = rows.withColumn("point", F.expr(f"IF(base_failed, NULL, array({', '.join(_FEATURES)}))"))
 
     points = rows.where("NOT base_failed").select(F.explode("pools").alias("pool"), "point")
     estimates = robust_estimates(points, min_pool_rows)
-    judged = rows.withColumn("distance", F.lit(None).cast("double"))
-    for choice in range(len(pools)):
-        matched = estimates.join(judged.withColumn("pool", F.col("pools")[choice]), "left")
-        distance = F.coalesce("distance", F.sqrt(_squared_distance()))
-        judged = matched.withColumn("distance", distance).select(*judged.columns)
+    choices = rows.select("pools").distinct().selectExpr("*", "posexplode(pools) AS (place, pool)")
+    narrowest = F.min_by(F.struct("centre", "factor"), "place").alias("estimate")
+    chosen = estimates.join(choices, "inner", row_id="pools").groupBy("pools").agg(narrowest)
+    matched = Lookup(chosen.select("pools", "estimate.*"), ["pools"]).join(rows, "left")
 
     limit = math.sqrt(_chi_squared_quantile(1 - false_alarm_rate, len(_FEATURES)))
     is_close = F.coalesce(F.col("distance") <= limit, F.lit(True))
-    return judged.withColumn("kept", ~F.col("base_failed") & is_close).drop("pools", "point")
+    return (
+        matched.withColumn("distance", F.sqrt(_squared_distance()))
+        .withColumn("kept", ~F.col("base_failed") & is_close)
+        .drop("pools", "point", "centre", "factor")
+    )
 
 
 def robust_estimates(points: DataFrame, min_rows: int) -> Lookup:

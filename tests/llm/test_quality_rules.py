@@ -56,9 +56,9 @@ def test_each_source_is_judged_by_its_own_standard(spark):
     sound_odd = [row for row in odd if row[0] in (906, 909, None, -(2**40)) and row[1]]
 
     rows = clean + telegrams + more_clean + spoiled + odd
-    table = with_clashes(documents(spark, rows, FIELDS), "kept", "pool", "point", "_identity")
+    table = with_clashes(documents(spark, rows, FIELDS), "kept", "pool", "point", "row")
     kept = quality_rules.drop_rejected(table)
-    assert kept.columns == table.columns
+    assert kept.columns == table.columns and ") Exchange" not in physical_plan(kept)
     expected = Counter(clean + telegrams + more_clean + sound_odd)
     assert bag(kept.select("doc_id", "text", "lang", "source")) == expected
 
