@@ -25,12 +25,6 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit("")).alias("text")
 
 
-def row_identity(*others: str) -> Column:
-    """A join key for a document that stays sound when ids are null or repeated."""
-    content = F.xxhash64(*(part for name in ("text", *others) for part in (name, F.isnull(name))))
-    return F.struct(F.col("doc_id"), content.alias("content"))
-
-
 def use_small_batches(spark: SparkSession) -> None:
     """Lower the session's size of Arrow batches, unless it sets one itself.
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipeworks.llm.arrays import ranges
-from swipeworks.llm.columns import row_identity, text_or_empty, with_computed
+from swipeworks.llm.columns import text_or_empty, with_computed
 from swipeworks.operators.graphs import component_members
 from swipeworks.operators.skew import Lookup, unused_name
 from swipeworks.sources.scratch import Stored, materialize
@@ -44,7 +44,8 @@ def near_duplicate_groups(
     text. Other columns are ignored. `max_bucket` bounds the fingerprints that are compared with
     each other in one place, and does not change the result.
     """
-    grouped = _grouped(documents, shingle_words, max_distance, max_bucket)
+    rows, leaders = _find_leaders(documents, shingle_words, max_distance, max_bucket)
+    grouped = leaders.join(rows, "inner")
     return grouped.selectExpr("identity.doc_id", "fingerprint", "leader.doc_id AS component_id")
 
 
@@ -56,10 +57,10 @@ def drop_near_duplicates(
     It is the one with the lowest id, null last. Among equal ids a hash of the text decides.
     """
     key = unused_name("identity", documents)
-    grouped = _grouped(documents, shingle_words, max_distance, max_bucket)
-    leaders = grouped.where("identity = leader").select(F.col("leader").alias(key))
-    distinct = documents.withColumn(key, row_identity()).dropDuplicates([key])
-    return distinct.join(leaders.distinct(), key, "left_semi").drop(key)
+    _, leaders = _find_leaders(documents, shingle_words, max_distance, max_bucket)
+    chosen = leaders.rows.select(F.col("leader").alias(key)).distinct()
+    distinct = documents.withColumn(key, _identity()).dropDuplicates([key])
+    return distinct.join(chosen, key, "left_semi").drop(key)
 
 
 def covering_masks(free_bits: int, radius: int) -> list[int]:
@@ -104,11 +105,22 @@ def linked_fingerprints(fingerprints: DataFrame, radius: int, max_bucket: int) -
     return members.where("size(members) > 1").mapInArrow(partial(_link, radius), "a long, b long")
 
 
-def _grouped(documents: DataFrame, shingle_words: int, radius: int, max_bucket: int) -> DataFrame:
-    """Per row its `identity` and `fingerprint`, and the identity of its group's `leader`."""
+def _identity() -> Column:
+    """A join key for a document that stays sound when ids are null or repeated.
+
+    It has exactly the type that it is stored with, or the join would shuffle the texts again.
+    """
+    parts = F.struct("doc_id", F.xxhash64("text", F.isnull("text")))
+    return parts.cast("struct<doc_id: long, content: long>")
+
+
+def _find_leaders(
+    documents: DataFrame, shingle_words: int, radius: int, max_bucket: int
+) -> tuple[DataFrame, Lookup]:
+    """Each row's `identity` and `fingerprint`, and per fingerprint its group's `leader`."""
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
-    rows = documents.select(row_identity().alias("identity"), "text")
+    rows = documents.select(_identity().alias("identity"), "text")
     compute = partial(_fingerprints, shingle_words)
     rows = with_computed(rows, text_or_empty(), "fingerprint long", compute)
     rows = materialize(rows.drop("text"))
@@ -127,7 +139,7 @@ def _grouped(documents: DataFrame, shingle_words: int, radius: int, max_bucket:
     )
     for table in (firsts, classes, leaders):
         table.free()
-    return named.join(rows, "inner", row_id="identity")
+    return rows, named
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> list[np.ndarray]:

@@ -7,6 +7,7 @@ import xxhash
 
 from swipeworks.llm import queries, simhash
 from tests.llm.corpora import bag, documents, odd_rows, prose, read_rows, with_clashes
+from tests.support import physical_plan
 
 
 def fingerprint(text):
@@ -82,6 +83,11 @@ def test_exactly_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert found == Counter({(lowest, groups[value]) for _, value, lowest in brute_force(rows)})
 
 
+def test_dropping_shuffles_the_texts_once(spark, small_dir, cramped):
+    kept = simhash.drop_near_duplicates(queries.read_table(spark, small_dir, "documents"))
+    assert physical_plan(kept).count(") Exchange") == len(["texts", "leaders"])
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).collect() == []
 
