@@ -23,7 +23,6 @@ _DEFAULT_MAX_GROUP_ROWS = 50_000
 _SAMPLE_HITS = 32
 _MAX_LISTED_KEYS = 1_000
 _MIN_FAN_OUT = 32
-_MIN_SALTS = 8
 _BYTES_PER_FIELD = 8
 # The Parquet reader decodes thousands of rows at once, so their arrays have to be modest.
 _MAX_PIECE_LENGTH = 2_000
@@ -87,7 +86,7 @@ def salted_join(
     salts = F.when(_hash_among(key, hottest), fan_out(spark))
     if len(hottest) == _MAX_LISTED_KEYS:
         # Any further key has under a thousandth of the rows, so far fewer copies even it out.
-        fewer = max(fan_out(spark) // _MAX_LISTED_KEYS, _MIN_SALTS)
+        fewer = max(fan_out(spark) // _MAX_LISTED_KEYS, _MIN_FAN_OUT)
         salts = salts.when(_hash_among_many(key, counts), fewer)
     salt, salts = unused_name("salt", rows, other), salts.otherwise(1)
     scattered = rows.withColumn(salt, F.pmod(F.hash(row_id or F.spark_partition_id()), salts))
