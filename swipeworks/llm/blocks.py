@@ -2,28 +2,87 @@
 
 One shuffled row per key would cost many times the text. So documents are stored in compressed
 *blocks* of a few megabytes, and each block sends its distinct keys to the *shards* that own them,
-as one row of arrays per shard. A shard answers with arrays in the same order. A key that occurs in
-every document thus reaches its shard once per block, and the keys never travel back.
+as one row of arrays per shard. A shard answers with arrays in the same order, so the keys never
+travel back.
+
+The exchange is a tree of bounded fan-out. Where a block cannot address all shards, it addresses one
+*relay* for each range of them, which merges equal keys and asks on like a block. At any corpus size
+the rows thus stay well filled, and no task hears of a common key from all blocks.
 """
 
+import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipeworks.llm.arrays import as_lists, flat_values, portions, run_starts
+from swipeworks.llm.arrays import GOLDEN, as_lists, flat_values, portions, run_starts
 from swipeworks.llm.columns import use_small_batches
-from swipeworks.sources.scratch import materialize
+from swipeworks.sources.scratch import Stored, materialize
+
+MAX_FAN_OUT = 2**13
 
 _BLOCKS_PER_SHARD = 3
 
 
+class EqualKeys:
+    """The distinct keys that reach a relay, by owning shard, in an order that reruns repeat."""
+
+    def __init__(self, asked: pa.Table):
+        self.asked = asked.sort_by("block")
+        self.name = asked.column_names[2]
+        keys, owner = flat_values(self.asked[self.name]), self.column("owner")
+        identity = owner << 32 | keys.dictionary_encode().indices.to_numpy()
+        _, self._firsts, self._key_at = np.unique(identity, return_index=True, return_inverse=True)
+        self.keys, self.owners = keys.take(self._firsts), owner[self._firsts]
+
+    def column(self, name: str) -> np.ndarray:
+        """A field's value for each key of each row in `asked`."""
+        return flat_values(self.asked[name]).to_numpy(zero_copy_only=False).astype(np.int64)
+
+    def reduce(self, operation: np.ufunc, values: np.ndarray) -> np.ndarray:
+        """One value per distinct key, from one for each time that it was asked."""
+        order = np.argsort(self._key_at)
+        return operation.reduceat(values[order], run_starts(self._key_at[order]))
+
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        """One value for each time that a key was asked, from one per distinct key."""
+        return values[self._key_at]
+
+
+@dataclass(frozen=True)
+class Inquiry:
+    """The rows `(block, shard, *fields)` that reach the shards, and those that reached relays."""
+
+    questions: DataFrame
+    relayed: list[Stored]
+
+    def deliver(self, replies: DataFrame) -> DataFrame:
+        """Carry the shards' rows `(block, shard, answers)` back to the blocks. Call it once."""
+        name = replies.columns[2]
+
+        def pass_back(asked: pa.Table, answered: pa.Table) -> pa.Table:
+            equal = EqualKeys(asked)
+            answers = equal.spread(answers_in_order(answered, name))
+            return reply(equal.asked, equal.name, **{name: answers})
+
+        for asked in reversed(self.relayed):
+            meetings = asked.rows.groupBy("shard").cogroup(replies.groupBy("block"))
+            replies = materialize(meetings.applyInArrow(pass_back, replies.schema))
+            asked.free()
+        return replies
+
+
 class Blocks:
     """Rows with a non-null `text`, stored so that every pass sees the same blocks."""
 
-    def __init__(self, rows: DataFrame, block_bytes: int):
+    def __init__(self, rows: DataFrame, block_bytes: int, max_fan_out: int):
+        if max_fan_out < 2:
+            raise ValueError("max_fan_out must be at least 2")
+
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             waiting, size = [], 0
             for batch in batches:
@@ -40,19 +99,34 @@ class Blocks:
         packed = rows.mapInArrow(pack, "payload binary")
         self._stored = materialize(packed.withColumn("block", F.monotonically_increasing_id()))
         self.shard_count = self._stored.count() // _BLOCKS_PER_SHARD + 1
+        self._widths = _range_widths(self.shard_count, max_fan_out)
 
-    def ask(self, question: Callable[[pa.RecordBatch], dict], fields: str) -> DataFrame:
-        """Rows `(block, shard, *fields)` from `question(rows of a block)`.
-
-        It returns equally long arrays by name: the ascending `shard`, and one for each field.
+    def ask(
+        self,
+        question: Callable[[pa.RecordBatch], dict],
+        fields: str,
+        merge: Callable[[EqualKeys], dict],
+        merged_fields: str,
+    ) -> Inquiry:
+        """Send `question(rows of a block)` to the shards.
+
+        It returns equally long arrays by name: the ascending `shard`, and one for each of the
+        `fields`, of which the first is the key. A relay passes on `merged_fields`: the key, and
+        what `merge` makes of the other fields.
         """
+        first_width, *later_widths = self._widths
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for block, payload in zip(batch["block"], batch["payload"], strict=True):
-                    yield _by_shard(block.as_py(), **question(_decompress(payload)))
+                    yield _by_range(block.as_py(), first_width, **question(_decompress(payload)))
 
-        return self._stored.mapInArrow(send, f"block long, shard long, {fields}")
+        questions, relayed = self._stored.mapInArrow(send, _schema(fields, first_width)), []
+        for width in later_widths:
+            relayed.append(Stored(questions))
+            by_relay = relayed[-1].rows.groupBy("shard")
+            questions = by_relay.applyInArrow(_relay(merge, width), _schema(merged_fields, width))
+        return Inquiry(questions, relayed)
 
     def combine(
         self,
@@ -82,12 +156,40 @@ def answers_in_order(replies: pa.Table, name: str) -> np.ndarray:
     return flat_values(replies.sort_by("shard")[name]).to_numpy()
 
 
-def _by_shard(block: int, shard: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
-    starts = run_starts(shard)
+def _range_widths(shard_count: int, max_fan_out: int) -> list[int]:
+    """For each hop, how many shards one row is meant for. All hops fan out alike."""
+    hops = 1
+    while max_fan_out**hops < shard_count:
+        hops += 1
+    fan_out = min(math.ceil(shard_count ** (1 / hops)), max_fan_out)
+    return [fan_out**left for left in reversed(range(hops))]
+
+
+def _schema(fields: str, width: int) -> str:
+    return f"block long, shard long, {fields}" + ", owner array<long>" * (width > 1)
+
+
+def _relay(merge: Callable[[EqualKeys], dict], width: int) -> Callable[[pa.Table], pa.Table]:
+    def pass_on(asked: pa.Table) -> pa.Table:
+        equal = EqualKeys(asked)
+        columns = {equal.name: equal.keys} | merge(equal)
+        return pa.table(_by_range(asked["shard"][0].as_py(), width, equal.owners, **columns))
+
+    return pass_on
+
+
+def _by_range(
+    sender: int, width: int, shard: np.ndarray, **columns: np.ndarray | pa.Array
+) -> pa.RecordBatch:
+    """One row per range of `width` shards. It has as many relays, of which the sender picks one."""
+    shard = shard.astype(np.int64)
+    starts = run_starts(shard // width)
     offsets = np.append(starts, len(shard))
+    if width > 1:
+        columns["owner"] = shard
     lists = {name: as_lists(offsets, values) for name, values in columns.items()}
-    address = {"block": np.full(len(starts), block), "shard": shard[starts].astype(np.int64)}
-    return pa.record_batch(address | lists)
+    receiver = shard[starts] // width * width + (sender * GOLDEN % 2**64 * width >> 64)
+    return pa.record_batch({"block": np.full(len(starts), sender), "shard": receiver} | lists)
 
 
 def _compress(parts: list[pa.RecordBatch]) -> pa.RecordBatch:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipeworks.llm.arrays import GOLDEN, flat_values, offsets_of, portions, text_bytes
-from swipeworks.llm.blocks import Blocks, answers_in_order, reply
+from swipeworks.llm.blocks import MAX_FAN_OUT, Blocks, EqualKeys, answers_in_order, reply
 from swipeworks.llm.columns import text_or_empty
 from swipeworks.sources.scratch import Stored, materialize
 
@@ -32,7 +32,11 @@ _PORTION_BYTES = 2**17
 
 
 def score_documents(
-    documents: DataFrame, is_training: Column, order: int = 4, block_bytes: int = 2**23
+    documents: DataFrame,
+    is_training: Column,
+    order: int = 4,
+    block_bytes: int = 2**23,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """Learn from the rows where `is_training` holds, and score every row.
 
@@ -46,20 +50,17 @@ def score_documents(
 
     A null text is empty and a null condition false. Repeated rows count each time. Without training
     rows all bytes are equally likely. Ids are only passed on, and other columns are ignored.
-    `block_bytes` bounds the memory of a task, beyond that for its longest text.
+    `block_bytes` and `max_fan_out` bound the memory of a task, beyond that for its longest text,
+    and do not change the result.
     """
     if not 0 <= order <= _MAX_ORDER:
         raise ValueError(f"order must be from 0 to {_MAX_ORDER}")
     trained_on = F.coalesce(is_training, F.lit(False)).alias("trained_on")
     rows = documents.select(F.col("doc_id").cast("long"), trained_on, text_or_empty())
-    blocks = Blocks(rows, block_bytes)
+    blocks = Blocks(rows, block_bytes, max_fan_out)
 
-    word_counts = _look_up_words(blocks)
-    totals = word_counts.selectExpr("coalesce(sum(tokens), 0)", "coalesce(sum(vocabulary), 0)")
-    tokens, vocabulary = totals.first()
-    replies = _look_up_grams(blocks, order).unionByName(
-        word_counts.select("block", "shard", "word_count"), allowMissingColumns=True
-    )
+    word_counts, tokens, vocabulary = _look_up_words(blocks)
+    replies = _look_up_grams(blocks, order).unionByName(word_counts, allowMissingColumns=True)
     scores = blocks.combine(
         replies,
         partial(_add_up, order, tokens + vocabulary + 1),
@@ -100,7 +101,9 @@ def gram_chances(counts: DataFrame, order: int) -> DataFrame:
 
 def _look_up_grams(blocks: Blocks, order: int) -> DataFrame:
     question = partial(_list_grams, order, blocks.shard_count)
-    asked = Stored(blocks.ask(question, "gram array<long>, count array<int>"))
+    fields = "gram array<long>, count array<{}>"
+    inquiry = blocks.ask(question, fields.format("int"), _merge_counts, fields.format("long"))
+    asked = Stored(inquiry.questions)
     by_shard = asked.rows.groupBy("shard")
     counts = Stored(by_shard.applyInArrow(_sum_grams, "shard long, gram long, count long"))
     model = gram_chances(counts.rows, order).select("shard", "gram", "chance")
@@ -110,14 +113,22 @@ def _look_up_grams(blocks: Blocks, order: int) -> DataFrame:
     replies = materialize(replies)
     asked.free()
     counts.free()
-    return replies
+    return inquiry.deliver(replies)
 
 
-def _look_up_words(blocks: Blocks) -> DataFrame:
+def _look_up_words(blocks: Blocks) -> tuple[DataFrame, int, int]:
+    """The replies with each word's count, and the numbers of all and of distinct training words."""
     question = partial(_list_words, blocks.shard_count)
-    by_shard = blocks.ask(question, "word array<binary>, count array<int>").groupBy("shard")
-    fields = "block long, shard long, word_count array<long>, tokens long, vocabulary long"
-    return materialize(by_shard.applyInArrow(_answer_words, fields))
+    fields = "word array<binary>, count array<{}>"
+    inquiry = blocks.ask(question, fields.format("int"), _merge_counts, fields.format("long"))
+    answers = "block long, shard long, word_count array<long>, tokens long, vocabulary long"
+    replies = materialize(inquiry.questions.groupBy("shard").applyInArrow(_answer_words, answers))
+    totals = replies.selectExpr("coalesce(sum(tokens), 0)", "coalesce(sum(vocabulary), 0)")
+    return inquiry.deliver(replies.select("block", "shard", "word_count")), *totals.first()
+
+
+def _merge_counts(equal: EqualKeys) -> dict:
+    return {"count": equal.reduce(np.add, equal.column("count"))}
 
 
 class _Occurrences:

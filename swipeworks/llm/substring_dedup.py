@@ -33,7 +33,7 @@ from swipeworks.llm.arrays import (
     run_starts,
     text_bytes,
 )
-from swipeworks.llm.blocks import Blocks, answers_in_order, reply
+from swipeworks.llm.blocks import MAX_FAN_OUT, Blocks, EqualKeys, answers_in_order, reply
 from swipeworks.llm.bwt import common_prefix_lengths, suffix_array
 from swipeworks.llm.columns import text_or_empty
 from swipeworks.operators.skew import Lookup
@@ -41,6 +41,7 @@ from swipeworks.sources.scratch import Stored, materialize
 
 _LAST_ID = 2**63 - 1
 _PAGE_BYTES = 4096
+_PAGE_BITS = 10
 _FREQUENT = 128
 _UNSHARED = -1
 _POSITION_BITS = 16
@@ -53,6 +54,7 @@ def remove_repeated_passages(
     min_length: int = 50,
     block_bytes: int = 2**22,
     max_group_bytes: int = 2**21,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """Cut out each byte under a string of `min_length` bytes that a lower `doc_id` also holds.
 
@@ -61,22 +63,25 @@ def remove_repeated_passages(
     Strings are judged on the input and never cross documents.
 
     A null text is empty, and a null id comes after all others. Rows with equal ids do not count
-    against each other, nor does a text against itself. Other columns are ignored. The two sizes
+    against each other, nor does a text against itself. Other columns are ignored. The three limits
     bound the memory of a task, beyond that for its longest text, and do not change the result.
     """
     if not 1 <= min_length < 2 ** (_POSITION_BITS - 1):
         raise ValueError(f"min_length must be from 1 to {2 ** (_POSITION_BITS - 1) - 1}")
-    blocks = Blocks(documents.select(F.col("doc_id").cast("long"), text_or_empty()), block_bytes)
+    texts = documents.select(F.col("doc_id").cast("long"), text_or_empty())
+    blocks = Blocks(texts, block_bytes, max_fan_out)
     anchors = blocks.ask(
         partial(_list_anchors, min_length, blocks.shard_count),
         "anchor array<int>, page array<int>, uses array<short>, shared array<boolean>",
+        _merge_anchors,
+        "anchor array<int>, page array<long>, uses array<long>, shared array<boolean>",
     )
-    groups = anchors.groupBy("shard").applyInArrow(
+    groups = anchors.questions.groupBy("shard").applyInArrow(
         _assign_groups, "block long, shard long, group array<long>"
     )
     passages = Stored(
         blocks.combine(
-            groups,
+            anchors.deliver(groups),
             partial(_cut_passages, min_length),
             "block long, start long, doc_id long, group long, content binary",
         )
@@ -145,18 +150,32 @@ def _list_anchors(length: int, shard_count: int, rows: pa.RecordBatch) -> dict:
     }
 
 
+def _corpus_pages(asked: pa.Table) -> np.ndarray:
+    """Each anchor's `page`, which counts from its sender's number, as a page of the corpus."""
+    block = np.repeat(asked["block"].to_numpy(), asked["page"].combine_chunks().value_lengths())
+    return (block << _PAGE_BITS) + flat_values(asked["page"]).to_numpy()
+
+
+def _merge_anchors(equal: EqualKeys) -> dict:
+    relay = equal.asked["shard"][0].as_py()
+    return {
+        "page": equal.reduce(np.minimum, _corpus_pages(equal.asked)) - (relay << _PAGE_BITS),
+        "uses": equal.reduce(np.add, equal.column("uses")),
+        "shared": equal.reduce(np.add, 1 + equal.column("shared")) > 1,
+    }
+
+
 def _assign_groups(asked: pa.Table) -> pa.Table:
-    anchor, page, uses, shared = (
+    anchor, uses, shared = (
         flat_values(asked[name]).to_numpy(zero_copy_only=False)
-        for name in ("anchor", "page", "uses", "shared")
+        for name in ("anchor", "uses", "shared")
     )
-    block = np.repeat(asked["block"].to_numpy(), asked["anchor"].combine_chunks().value_lengths())
     order = np.argsort(anchor)
     firsts = run_starts(anchor[order])
     senders = np.diff(firsts, append=len(order))
 
     # Pages are numbered from zero upwards, and frequent anchors from below _UNSHARED downwards.
-    first_page = np.minimum.reduceat(((block << 10) + page)[order], firsts) & _LAST_ID
+    first_page = np.minimum.reduceat(_corpus_pages(asked)[order], firsts) & _LAST_ID
     anchor_number = np.int64(asked["shard"][0].as_py() << 32) + anchor[order[firsts]].view("u4")
     is_frequent = np.add.reduceat(uses[order], firsts, dtype=int) >= _FREQUENT
     group = np.where(is_frequent, _UNSHARED - 1 - anchor_number, first_page)

@@ -50,6 +50,15 @@ def test_scores_match_the_textbook_coder_on_odd_rows(spark, order):
     assert found == [(doc_id, pytest.approx(value, rel=1e-9)) for doc_id, value in expected]
 
 
+def test_relays_do_not_change_the_scores(spark):
+    table = documents(spark, [(n, prose(n, 40)) for n in range(40)] + [(40, None), (41, "")])
+    is_training = F.col("doc_id") % 3 != 0
+    direct = ppm.score_documents(table, is_training, 1)
+    relayed = ppm.score_documents(table, is_training, 1, block_bytes=100, max_fan_out=3)
+    expected = [pytest.approx(row.asDict(), rel=1e-9) for row in sorted(direct.collect())]
+    assert [row.asDict() for row in sorted(relayed.collect())] == expected
+
+
 def test_without_training_rows_all_bytes_are_equally_likely(spark):
     [row] = ppm.score_documents(documents(spark, [(1, "Ab  c")]), F.lit(None), 1).collect()
     assert row.bits_per_byte == pytest.approx(8)

@@ -54,7 +54,10 @@ def test_a_passage_goes_only_from_fifty_bytes(spark):
     assert not (removed[0][0] or removed[1][0] or removed[3][0])
 
 
-@pytest.mark.parametrize("sizes", [{}, {"block_bytes": 3000, "max_group_bytes": 1500}])
+@pytest.mark.parametrize(
+    "sizes",
+    [{}, {"block_bytes": 3000, "max_group_bytes": 1500}, {"block_bytes": 8, "max_fan_out": 6}],
+)
 def test_hot_passages_copies_and_odd_rows_match_brute_force(spark, sizes):
     passage, original = prose("passage", 60, "de"), prose("original", 200)
     rows = [(n, f"{prose(n, 9)} {passage} {prose(-n, 9)}") for n in range(10, 300)]
