@@ -12,6 +12,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from swipeworks.sources.scratch import Stored
 
@@ -120,8 +121,10 @@ class Lookup(Stored):
     def is_small(self) -> bool:
         """Whether the lookup may be broadcast."""
         limit = _broadcast_limit(self.rows.sparkSession)
-        row_bytes = _BYTES_PER_FIELD * (len(self.rows.columns) + 1)
-        return self.size_in_bytes() <= limit and self.rows.count() * row_bytes <= limit
+        if self.size_in_bytes() > limit:
+            return False
+        unpacked = self.rows.select(_unpacked_bytes(F.struct("*"), self.rows.schema).alias("size"))
+        return unpacked.selectExpr("coalesce(sum(size), 0)").first()[0] <= limit
 
     def join(self, rows: DataFrame, how: str, row_id: str | None = None) -> DataFrame:
         """Join the lookup onto `rows`, whose column `row_id` tells the rows of one key apart."""
@@ -160,6 +163,26 @@ def _hash_among_many(key: Sequence[str], counts: DataFrame) -> Column:
     return F.xxhash64(*key).isin(F.broadcast(table.rows).selectExpr("coalesce(key_hash, 0)"))
 
 
+def _unpacked_bytes(value: Column, kind: DataType) -> Column:
+    """About the memory that a value takes in a row: a slot, and whatever it holds of any length."""
+    nothing = F.lit(0).cast("long")
+    match kind:
+        case StringType() | BinaryType():
+            parts = [F.octet_length(value)]
+        case StructType():
+            parts = [_unpacked_bytes(value[field.name], field.dataType) for field in kind]
+        case ArrayType(elementType=element):
+            parts = [F.aggregate(value, nothing, lambda n, x: n + _unpacked_bytes(x, element))]
+        case MapType():
+            parts = [
+                _unpacked_bytes(F.map_keys(value), ArrayType(kind.keyType)),
+                _unpacked_bytes(F.map_values(value), ArrayType(kind.valueType)),
+            ]
+        case _:
+            return F.lit(_BYTES_PER_FIELD)
+    return F.coalesce(sum(parts, nothing), nothing) + _BYTES_PER_FIELD
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()

@@ -63,6 +63,18 @@ def test_a_lookup_that_is_only_small_when_compressed_is_not_broadcast(spark):
     assert lookup.size_in_bytes() < 2**20 and not lookup.is_small
 
 
+@pytest.mark.parametrize("shape", ["{}", "binary({})", "array(struct({}), NULL)", "map(1, {})"])
+def test_long_values_count_towards_the_size_of_a_lookup(spark, shape):
+    def lookup(length):
+        value = shape.format(f"IF(id = 0, NULL, repeat('x', {length}))")
+        return skew.Lookup(spark.range(1_000).selectExpr("id", f"{value} AS `a.b`"), ["id"])
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1MB"}):
+        short, long = lookup(20), lookup(2_000)
+        assert long.size_in_bytes() < 2**20
+        assert short.is_small and not long.is_small
+
+
 def test_previous_rows_are_right_across_slices(skewed, records, either_route):
     result = ordered.with_previous(skewed, ["key"], ["step", "id"], ["id"])
     expected = [
