@@ -85,13 +85,22 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, counts and a digest of what the fixed rules find, and all spans as text."""
+    """Per document, counts and a digest of what the fixed rules find, and all spans as text.
+
+    A span is a whole match, so that of an assignment runs from the name to the end of the value.
+    """
     documents = read_table(spark, data_dir, "documents")
     scanned = secret_scan.find_secrets(documents, secret_model_for(documents))
 
+    def placed(span: Column) -> Column:
+        return F.struct(
+            span["match_start"].alias("start"),
+            F.array_position(F.lit(secret_scan.RULE_KINDS), span["kind"]).alias("rule"),
+            F.concat_ws(":", span["kind"], span["match_start"], span["stop"]).alias("spelled"),
+        )
+
     def listed(spans: Column) -> Column:
-        spelled = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"]))
-        return F.array_join(spelled, ",")
+        return F.array_join(F.sort_array(F.transform(spans, placed))["spelled"], ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
@@ -99,7 +108,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     by_rule = F.filter("secrets", lambda span: span["kind"] != secret_scan.MODEL_KIND)
     return scanned.select(
         "doc_id",
-        *(count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        *(count(kind).alias(f"n_{kind}") for kind in secret_scan.RULE_KINDS),
         F.sha2(listed(by_rule), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )

@@ -30,6 +30,7 @@ _RULES = [
     ("access", re.compile(r"AKIA[A-Z0-9]+"), 20),
     ("hex", re.compile(r"[0-9a-f]{24,}"), 24),
 ]
+RULE_KINDS = [kind for kind, *_ in _RULES]
 # Further candidates: long tokens and assigned values, if they do not read like plain words.
 _TOKEN = re.compile(r"[A-Za-z0-9+/_.-]{11,}[A-Za-z0-9+/_-]={0,2}")
 _ASSIGNED = re.compile(r"""[:=] ?["']?([A-Za-z0-9+_.!#$%&*?^~-]{6,})""")
@@ -42,20 +43,24 @@ class _Span(NamedTuple):
     kind: str
     start: int
     stop: int
-    probability: float | None = None
+    probability: float | None
+    match_start: int
 
 
 def find_secrets(documents: DataFrame, model: SecretModel) -> DataFrame:
-    """Add or replace `secrets`: structs `(kind, start, stop, probability)`, by start, then kind.
+    """Add or replace `secrets`: structs `(kind, start, stop, probability, match_start)`.
 
-    Offsets count code points, and `stop` is exclusive. The kinds are `assign` (the value given to a
-    password, secret, token or API key), `access` (a cloud access key id), `hex` (24 or more hex
-    digits) and `model`. The first three are always reported and may overlap each other. The last is
-    any candidate outside them whose probability reaches the model's threshold.
+    They are ordered by start, then kind. Offsets count code points, and `stop` is exclusive. The
+    kinds are `assign` (the value given to a password, secret, token or API key), `access` (a cloud
+    access key id), `hex` (24 or more hex digits) and `model`. The first three are always reported
+    and may overlap each other. The last is any candidate outside them whose probability reaches the
+    model's threshold. `start` is where the secret itself begins and `match_start` where the whole
+    match does, which for `assign` includes the name before the value.
 
     A null or empty text has no secrets. Only `text` is read, and all rows and columns stay.
     """
-    field = "secrets array<struct<kind: string, start: long, stop: long, probability: double>>"
+    span = "kind: string, start: long, stop: long, probability: double, match_start: long"
+    field = f"secrets array<struct<{span}>>"
     return with_computed(documents, text_or_empty(), field, lambda texts: [_scan(model, texts)])
 
 
@@ -96,7 +101,7 @@ def _texts_worth_reading(texts: pa.Array) -> Iterator[tuple[int, str]]:
 def _candidates(text: str) -> list[_Span]:
     """The matches of the rules and the other candidates, none of which overlaps another span."""
     spans = [
-        _Span(kind, *match.span(pattern.groups))
+        _Span(kind, *match.span(pattern.groups), None, match.start())
         for kind, pattern, least in _RULES
         for match in pattern.finditer(text)
         if len(match[pattern.groups]) >= least
@@ -108,7 +113,7 @@ def _candidates(text: str) -> list[_Span]:
     for start, stop in sorted(others, key=lambda span: span[0] - span[1]):
         if _UNLIKE_A_WORD.search(text, start, stop) and taken.find(1, start, stop) < 0:
             taken[start:stop] = b"\1" * (stop - start)
-            spans.append(_Span(MODEL_KIND, start, stop))
+            spans.append(_Span(MODEL_KIND, start, stop, None, start))
     return sorted(spans, key=lambda span: span.start)
 
 

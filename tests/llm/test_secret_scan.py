@@ -19,9 +19,9 @@ FRAGMENTS = """password PassWD ſecret token toKen apikey api_key = : " ' AKIA A
     abcdefabcdef 0123456789ab x é 🙂""".split() + [" ", "\n"]
 
 
-def rule_spans(text):
+def rule_spans(text, whole=False):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, pattern, group, least in RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -102,9 +102,23 @@ def test_the_report_lists_the_rule_spans_and_little_else(spark, medium_dir):
     texts = dict(read_rows(medium_dir, "documents", "doc_id", "text"))
     rows, with_more = queries.secret_spans(spark, medium_dir).collect(), 0
     for row in rows:
-        spans = rule_spans(texts[row.doc_id])
+        spans = rule_spans(texts[row.doc_id], whole=True)
         listed = ",".join(f"{kind}:{start}:{stop}" for kind, start, stop in spans)
         assert row[1:4] == tuple(listed.count(kind) for kind in ("assign", "access", "hex"))
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         with_more += row.spans != listed
     assert len(rows) == len(texts) and with_more <= 1
+
+
+def test_the_report_spans_an_assignment_from_its_name(spark, model, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "secret_model_for", lambda _: model)
+    expected = {
+        f"🙂 Token = '{'0a' * 12}'": "assign:2:35,hex:11:35",
+        f"{'0' * 23}api_key:AKIA{'X' * 16}": "hex:0:24,assign:23:51,access:31:51",
+        "secret=short": "",
+    }
+    documents(spark, list(enumerate(expected))).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(queries.secret_spans(spark, str(tmp_path)).collect())
+    assert [(row.spans, row.base_sha256) for row in rows] == [
+        (listed, hashlib.sha256(listed.encode()).hexdigest()) for listed in expected.values()
+    ]
