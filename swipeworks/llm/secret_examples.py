@@ -8,17 +8,15 @@ Reviewed findings, where they exist, can be added to the result or used in its p
 import random
 import re
 import string
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipeworks.llm.learning import collect_sample
 from swipeworks.llm.secret_model import AFTER, BEFORE
 from swipeworks.llm.secret_scan import rule_labelled_findings
-from swipeworks.sources.scratch import Stored
-
-_LONGEST_EXAMPLE = 200
+from swipeworks.sources.scratch import materialize
 
 # In a template, {x12} stands for 12 characters of alphabet x, {x8-12} for 8 to 12, {w} for a word
 # and {W} for one with a capital.
@@ -88,28 +86,35 @@ _TELLING_SETTINGS = [
 _WORDS = "account buffer client data event file green house index light order report user".split()
 
 
-def bootstrap_findings(
-    documents: DataFrame, made_up: int = 10_000, max_corpus_findings: int = 3_000
-) -> DataFrame:
+def bootstrap_findings(documents: DataFrame, made_up: int = 10_000) -> DataFrame:
     """Rows `(before, candidate, after, is_secret)` for `train_secret_model`; reruns agree.
 
-    They are `made_up` examples and at most `max_corpus_findings` of the corpus's own, of up to 200
-    characters. An empty corpus gives the made-up ones alone.
+    They are all distinct findings of the corpus, one made-up example in the surroundings of each,
+    and `made_up` more in made-up text. So the rules' labels never outnumber the others, however
+    large the corpus. An empty corpus gives the `made_up` ones alone.
     """
-    own = rule_labelled_findings(documents).where(F.length("candidate") <= _LONGEST_EXAMPLE)
-    stored = Stored(own.distinct())
-    real = collect_sample(stored.rows, max_corpus_findings)
-    stored.free()
-
-    def cut_snippet(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("text", F.expr("substring(text, length(text) DIV 2, 80)"))
-
-    sample = collect_sample(documents.select("doc_id", "text"), made_up // 5, cut_snippet)
-    snippets = [" ".join(_WORDS), *filter(None, sample["text"].to_pylist())]
-    chance = random.Random(0)
-    invented = [_invent(chance, chance.choice(snippets)) for _ in range(made_up)]
-    table = pa.concat_tables([real, pa.Table.from_pylist(invented, real.schema)])
-    return documents.sparkSession.createDataFrame(table)
+    own = materialize(rule_labelled_findings(documents).distinct())
+    borrowed = own.select(
+        F.xxhash64(*own.columns).alias("seed"), F.concat("before", "after").alias("snippet")
+    )
+    further = documents.sparkSession.range(made_up).selectExpr("id AS seed", "'' AS snippet")
+    return own.unionByName(borrowed.unionByName(further).mapInArrow(_invent_all, own.schema))
+
+
+def _invent_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        invented = []
+        for row in batch.to_pylist():
+            chance = random.Random(row["seed"])
+            invented.append(_invent(chance, row["snippet"] or _filler(chance)))
+        if invented:
+            yield pa.RecordBatch.from_pylist(invented)
+
+
+def _filler(chance: random.Random) -> str:
+    words = [*chance.choices(_WORDS, k=4), *(_foreign_word(chance) for _ in range(4))]
+    chance.shuffle(words)
+    return " ".join(word[: chance.randint(2, 9)] for word in words)
 
 
 def _foreign_word(chance: random.Random) -> str:
