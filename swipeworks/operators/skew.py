@@ -8,7 +8,8 @@ take; both routes process every row and give the same result.
 import re
 from collections.abc import Callable, Sequence
 from functools import cached_property
-from typing import Self
+from math import ceil
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from swipeworks.sources.scratch import Stored
 
 MAX_GROUP_ROWS_SETTING = "spark.swipeworks.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 50_000
+TASK_ROWS_SETTING = "spark.swipeworks.taskRows"
+_DEFAULT_TASK_ROWS = 250_000
 
 # A key at the limit shows this often in the sample. One of twice that size is missed about four
 # times in a million, and a larger one practically never.
@@ -44,17 +47,46 @@ def fan_out(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), _MIN_FAN_OUT)
 
 
+def spread(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
+    """Shuffle about `row_count` rows by `key`, columns or SQL expressions, into tasks of set size.
+
+    Spark sizes a task by its compressed bytes, and makes no more than its shuffle partitions. Short
+    rows take tens of times those bytes once they are sorted and grouped, so rows are counted here.
+    """
+    spark, columns = rows.sparkSession, [F.expr(part) for part in key]
+    tasks = ceil(row_count / int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS))))
+    if tasks <= 1:
+        return rows.repartition(*columns)
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *columns)
+
+
+class KeyProfile(NamedTuple):
+    """About how many rows a table has, and its `hot_filter`."""
+
+    row_count: int
+    is_hot: Column | None
+
+
+def profile_key(rows: DataFrame, key: Sequence[str], max_rows: int | None = None) -> KeyProfile:
+    """What one sample tells of the size of `rows` and of their hot keys."""
+    max_rows = max_rows or max_group_rows(rows.sparkSession)
+    # The total has no hash, and is missing if all rows together are fewer than a hot key's.
+    counts = _hot_key_counts(rows, key, max_rows, with_total=True)
+    largest = counts.orderBy(F.desc("count"), "key_hash").take(_MAX_LISTED_KEYS + 1)
+    row_count = largest[0]["count"] * max_rows // min(_SAMPLE_HITS, max_rows) if largest else 0
+    hashes = [row.key_hash for row in largest[1:]]
+    if len(hashes) < _MAX_LISTED_KEYS:
+        return KeyProfile(row_count, _hash_among(key, hashes) if hashes else None)
+    return KeyProfile(row_count, _hash_among_many(key, _hot_key_counts(rows, key, max_rows)))
+
+
 def hot_filter(rows: DataFrame, key: Sequence[str], max_rows: int | None = None) -> Column | None:
     """A condition on `key` that holds for all rows of hot keys, or None if no key is hot.
 
     A few hot keys are listed in the condition, and more become a broadcast table. If they are too
     many even for that, the condition holds for every row.
     """
-    counts = _hot_key_counts(rows, key, max_rows or max_group_rows(rows.sparkSession))
-    hashes = _hottest_hashes(counts)
-    if len(hashes) < _MAX_LISTED_KEYS:
-        return _hash_among(key, hashes) if hashes else None
-    return _hash_among_many(key, counts)
+    return profile_key(rows, key, max_rows).is_hot
 
 
 def per_group(
@@ -63,13 +95,14 @@ def per_group(
     """The result of `compute(rows)`, where every grouping in `compute` includes `key`.
 
     Ordinary keys have few rows each, so partial aggregation gains nothing on them. They are
-    shuffled once by `key`, and all of `compute` then runs without another shuffle. Hot keys are
-    left spread out, and are reduced by partial aggregation ahead of each shuffle.
+    `spread` once by `key`, and all of `compute` then runs without another shuffle. Hot keys are
+    left where they are, and are reduced by partial aggregation ahead of each shuffle.
     """
-    is_hot = hot_filter(rows, key)
+    row_count, is_hot = profile_key(rows, key)
     if is_hot is None:
-        return compute(rows.repartition(*key))
-    return compute(rows.where(~is_hot).repartition(*key)).unionByName(compute(rows.where(is_hot)))
+        return compute(spread(rows, key, row_count))
+    ordinary = spread(rows.where(~is_hot), key, row_count)
+    return compute(ordinary).unionByName(compute(rows.where(is_hot)))
 
 
 def salted_join(
@@ -140,11 +173,14 @@ class Lookup(Stored):
         return type(self)(wanted.join(self.rows, "left_semi", row_id=self.key[0]), self.key)
 
 
-def _hot_key_counts(rows: DataFrame, key: Sequence[str], max_rows: int) -> DataFrame:
+def _hot_key_counts(
+    rows: DataFrame, key: Sequence[str], max_rows: int, with_total: bool = False
+) -> DataFrame:
     hits = min(_SAMPLE_HITS, max_rows)
-    sample = rows.select(*key).sample(hits / max_rows, seed=0)
-    counts = sample.groupBy(F.expr(f"xxhash64({', '.join(key)}) AS key_hash")).count()
-    return counts.where(f"count >= {hits}")
+    sample = rows.selectExpr(*key).sample(hits / max_rows, seed=0)
+    hashes = sample.selectExpr("xxhash64(*) AS key_hash")
+    groups = hashes.rollup("key_hash") if with_total else hashes.groupBy("key_hash")
+    return groups.count().where(f"count >= {hits}")
 
 
 def _hottest_hashes(counts: DataFrame) -> list[int]:
