@@ -2,6 +2,7 @@
 
 import pytest
 
+from swipeworks.reports import traffic
 from swipeworks.reports.two_pois import repeat_visitors
 from tests.support import rows, settings
 from tests.task_sizes import TEN_ROWS_A_TASK, sized_shuffles, visitors
@@ -22,3 +23,10 @@ def test_more_swipes_give_repeat_visitors_more_tasks(spark, cards):
     repeats = repeat_visitors(visitors(spark, cards))
     assert sized_shuffles(repeats) == [tasks_for(spark, 4 * cards)]
     assert rows(repeats.drop("card_id")) == [("Arena", 3, 4)] * cards
+
+
+def test_the_rollup_groups_its_cards_in_tasks_of_bounded_size(spark):
+    rollup = traffic.access_rollup(visitors(spark, 100))
+    assert sized_shuffles(rollup) == [tasks_for(spark, 400)]
+    overall = rows(rollup.where("year IS NULL"), "level", "access_count", "card_count")
+    assert overall == [("poi", 100, 100), ("poi", 300, 100), ("total", 400, 100)]
