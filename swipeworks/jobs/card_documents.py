@@ -12,7 +12,7 @@ from swipeworks.functions.cards import at_last_swipe
 from swipeworks.functions.keys import BARE_TIME
 from swipeworks.operators.ordered import with_position
 from swipeworks.operators.ranking import latest_by_key
-from swipeworks.operators.skew import Lookup, hot_filter, piece_length
+from swipeworks.operators.skew import Lookup, piece_length, profile_key, spread
 from swipeworks.sources.scratch import materialize
 from swipeworks.sources.warehouse import Warehouse
 
@@ -102,11 +102,11 @@ def _nest(entries: DataFrame, header: Column, row_id: str) -> DataFrame:
     history = F.expr(f"sort_array(collect_list(struct({', '.join(_ENTRY)}))) AS swipes")
     columns = ["card_id", "header.*", "swipes", "first_position", "entry_count"]
 
-    is_hot = hot_filter(entries, ["card_id"])
+    row_count, is_hot = profile_key(entries, ["card_id"])
     ordinary = entries if is_hot is None else entries.where(~is_hot)
     # Lists don't shrink by partial aggregation, so shuffling first saves a sort.
     whole = (
-        ordinary.repartition("card_id")
+        spread(ordinary, ["card_id"], row_count)
         .groupBy("card_id")
         .agg(*summary, history, F.expr("0L AS first_position"))
         .selectExpr(*columns)

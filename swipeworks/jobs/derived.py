@@ -16,10 +16,15 @@ from pyspark.sql import functions as F
 from swipeworks.jobs import lookups
 from swipeworks.jobs.card_documents import card_documents, distinct_cards, rows_of_cards
 from swipeworks.jobs.lookups import BUILT_FROM
-from swipeworks.jobs.poi_documents import poi_documents, poi_entries, poi_year_documents
+from swipeworks.jobs.poi_documents import poi_documents, poi_year_documents
+from swipeworks.operators.skew import per_group
+from swipeworks.sources.scratch import materialize
 from swipeworks.sources.tables import Table
 from swipeworks.sources.warehouse import Warehouse
 
+# Up to this many entries, searching a document for each of them is cheaper than shuffling them.
+_SHORT_DOCUMENT = 64
+
 
 def build_cards(warehouse: Warehouse) -> None:
     """Replace the card documents."""
@@ -87,38 +92,70 @@ def refresh_cards(warehouse: Warehouse, rewrite: bool = False) -> None:
             lookups.index_cards(warehouse, pois)
         else:
             touched = distinct_cards(changes)
-            rebuilt = lookups.sightings(rows_of_cards(cards.read(), touched), pois)
+            if (documents := cards.upserted_since(lookup.notes()[BUILT_FROM])) is None:
+                documents = rows_of_cards(cards.read(), touched)
+            rebuilt = lookups.sightings(documents, pois)
             lookup.upsert(rebuilt, touched.rows, {BUILT_FROM: cards.stamp()})
 
 
 def describe(warehouse: Warehouse) -> DataFrame:
     """Per derived table, POI and year, the swipes, days and cards in it, as far as it has them."""
+    group = ["poi_name", "year"]
+    day_lookup = warehouse.poi_days.read().groupBy(*group)
+    card_lookup = warehouse.poi_cards.read().groupBy("poi_name", F.expr("int(NULL) AS year"))
     sizes = {
-        "swipe_count": F.count("*"),
-        "day_count": F.count_distinct("swipe_date"),
-        "card_count": F.count_distinct("card_id"),
-    }
-    entries = warehouse.cards.read().selectExpr("card_id", "inline(swipes)")
-    tables = {
-        "pois": (poi_entries(warehouse.pois.read()), "source_year", sizes),
-        "poi_years": (poi_entries(warehouse.poi_years.read()), "year", sizes),
-        "cards": (entries.where("poi_name IS NOT NULL"), "year(swipe_date)", sizes),
-        "day_lookup": (
-            warehouse.poi_days.read(),
-            "year",
-            {"swipe_count": F.sum("access_count"), "day_count": F.count("*")},
+        "pois": _poi_document_sizes(warehouse.pois.read().withColumnRenamed("source_year", "year")),
+        "poi_years": _poi_document_sizes(warehouse.poi_years.read()),
+        "cards": _card_document_sizes(warehouse.cards.read()),
+        "day_lookup": day_lookup.agg(
+            F.expr("sum(access_count) AS swipe_count"), F.expr("count(*) AS day_count")
         ),
-        "card_lookup": (warehouse.poi_cards.read(), "int(NULL)", {"card_count": F.count("*")}),
+        "card_lookup": card_lookup.agg(F.expr("count(*) AS card_count")),
     }
-    summaries = [
-        rows.groupBy(F.lit(name).alias("stored_table"), "poi_name", F.expr(year).alias("year")).agg(
-            *(measure.alias(label) for label, measure in measures.items())
-        )
-        for name, (rows, year, measures) in tables.items()
-    ]
+    summaries = [rows.selectExpr(f"'{name}' AS stored_table", "*") for name, rows in sizes.items()]
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), summaries)
 
 
+def _poi_document_sizes(pieces: DataFrame) -> DataFrame:
+    # Two distinct counts in one aggregate would triple the entries, so each reads its own field.
+    group = ["poi_name", "year"]
+    days = pieces.selectExpr(*group, "explode(swipes.swipe_date) AS day").groupBy(*group)
+    cards = pieces.selectExpr(*group, "explode(swipes.card_id) AS card_id")
+    distinct = per_group(cards, ["card_id", *group], lambda rows: rows.distinct())
+    card_counts = distinct.groupBy(*group).agg(F.expr("count(card_id) AS card_count"))
+    return (
+        days.agg(F.count("*").alias("swipe_count"), F.count_distinct("day").alias("day_count"))
+        .unionByName(card_counts, allowMissingColumns=True)
+        .groupBy(*group)
+        .agg(*(F.max(size).alias(size) for size in ("swipe_count", "day_count", "card_count")))
+    )
+
+
+def _card_document_sizes(pieces: DataFrame) -> DataFrame:
+    """A short document is counted at its first entry of a POI and year, without a shuffle."""
+    group = ["poi_name", "year"]
+    is_short = f"entry_count = size(swipes) AND entry_count <= {_SHORT_DOCUMENT}"
+    visits = "transform(swipes, entry -> struct(entry.poi_name, year(entry.swipe_date) AS year))"
+    opens_visit = "array_position(visits, struct(poi_name, year)) = place + 1"
+    days = materialize(
+        pieces.selectExpr(
+            f"IF({is_short}, NULL, card_id) AS long_card",
+            f"IF({is_short} AND card_id IS NOT NULL, {visits}, NULL) AS visits",
+            "swipes",
+        )
+        .selectExpr("long_card", "visits", "posexplode(swipes) AS (place, entry)")
+        .selectExpr("*", "entry.*", "year(entry.swipe_date) AS year")
+        .where("poi_name IS NOT NULL")
+        .groupBy(*group, "swipe_date", "long_card")
+        .agg(F.expr("count(*) AS swipes"), F.expr(f"count_if({opens_visit}) AS short_cards"))
+    )
+    return days.groupBy(*group).agg(
+        F.expr("sum(swipes) AS swipe_count"),
+        F.expr("count(DISTINCT swipe_date) AS day_count"),
+        F.expr("sum(short_cards) + count(DISTINCT long_card) AS card_count"),
+    )
+
+
 def _is_behind(table: Table, source: Table) -> bool:
     return table.notes().get(BUILT_FROM) not in (None, source.stamp())
 

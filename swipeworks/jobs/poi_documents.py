@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from swipeworks import schemas
 from swipeworks.jobs.loading import of_years
-from swipeworks.operators.skew import Lookup, piece_length
+from swipeworks.operators.skew import Lookup, piece_length, spread
 from swipeworks.sources.warehouse import Warehouse
 
 _LENGTH = "coalesce(array_size(swipes), 0)"
@@ -88,11 +88,12 @@ def _nest(swipes: DataFrame, year: str) -> DataFrame:
     )
     lengths = Lookup(named.groupBy(*document).agg(F.expr("count(*) AS entry_count")), document)
     piece = f"pmod(draw, ceil(entry_count / {piece_length(swipes.sparkSession)})) AS piece"
+    placed = lengths.join(named, "inner", row_id="draw").selectExpr("*", piece)
+    row_count = lengths.rows.selectExpr("coalesce(sum(entry_count), 0)").first()[0]
+    # Spark sorts fastest when the first column tells the groups apart.
     return (
-        lengths.join(named, "inner", row_id="draw")
-        .selectExpr("*", piece)
-        .repartition(*document, "piece")
-        .groupBy(*document, "piece", "entry_count")
+        spread(placed, [*document, "piece"], row_count)
+        .groupBy(F.xxhash64(*document, "piece"), *document, "piece", "entry_count")
         .agg(F.expr(f"sort_array(collect_list(struct({entry}))) AS swipes"))
         .selectExpr(year, "poi_name", "entry_count", "swipes")
     )

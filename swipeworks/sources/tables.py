@@ -357,6 +357,14 @@ class DocumentTable(Table):
         standing = versions.where("write = coalesce(latest, write)")
         return standing.where(F.col(self.required).isNotNull()).select(*self.schema.names)
 
+    def upserted_since(self, stamp: Stamp) -> DataFrame | None:
+        """The documents of the last upsert if that is the only change, and None otherwise."""
+        *earlier, last = self.stamp().get(str(_WHOLE_TABLE), [""])
+        if earlier != stamp.get(str(_WHOLE_TABLE), []) or not last.startswith(_APPENDED):
+            return None
+        written = self._scan([self._folder(last, _WHOLE_TABLE)])
+        return written.where(F.col(self.required).isNotNull())
+
     def upsert(
         self, rows: DataFrame, covering: DataFrame | None = None, notes: dict | None = None
     ) -> None:
