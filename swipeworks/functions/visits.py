@@ -20,7 +20,7 @@ def visit_of_swipes(poi: str | None = None) -> Column:
     return _visit(lambda field: F.when(counted, F.col(field)), F.min, F.max)
 
 
-def visit_of_entries(poi: str) -> Column:
+def visit_of_entries(poi: str | Column) -> Column:
     """The visit to `poi` made by the entries in a card document's `swipes` array."""
     entries = F.filter("swipes", lambda entry: entry["poi_name"] == poi)
     return _visit(entries.getField, F.array_min, F.array_max)

@@ -15,10 +15,17 @@ from swipeworks.functions.dates import month_span
 from swipeworks.jobs import derived, lookups
 from swipeworks.jobs.card_documents import card_entries, distinct_cards, rows_of_cards
 from swipeworks.jobs.poi_documents import poi_entry_days
-from swipeworks.operators.skew import Lookup
+from swipeworks.operators.skew import Lookup, per_group
 from swipeworks.reports import accesses
-from swipeworks.reports.requests import ANSWERABLE, answer_both, answer_daily, answer_least
+from swipeworks.reports.requests import (
+    ANSWERABLE,
+    answer_both,
+    answer_daily,
+    answer_least,
+    documents_answering_both,
+)
 from swipeworks.reports.two_pois import pieces_visiting_both
+from swipeworks.sources.scratch import materialize
 from swipeworks.sources.warehouse import Warehouse
 
 _ASKED_YEAR = f"""CASE WHEN {ANSWERABLE["daily"]} THEN ask_year
@@ -90,19 +97,29 @@ def _requested_documents(requests: DataFrame, warehouse: Warehouse) -> DataFrame
     pieces = warehouse.cards.require().read()
     if lookups.has_card_index(warehouse):
         pieces = rows_of_cards(pieces, _listed_for_any(requests, warehouse.poi_cards.read()))
-    qualifying = answer_both(requests, card_entries(pieces)).select("request_id", "card_id")
-    return Lookup(qualifying, ["card_id"]).join(pieces, "inner", row_id="first_position")
+    is_split = F.expr("entry_count > coalesce(array_size(swipes), 0)")
+    whole = documents_answering_both(requests, pieces.where(~is_split).dropna(subset="card_id"))
+    split = materialize(pieces.where(is_split))
+    if split.isEmpty():
+        return whole
+    qualifying = answer_both(requests, card_entries(split)).select("request_id", "card_id")
+    fetched = Lookup(qualifying, ["card_id"]).join(split, "inner", row_id="first_position")
+    return whole.unionByName(fetched)
 
 
 def _listed_for_any(requests: DataFrame, sightings: DataFrame) -> Lookup:
-    """The cards that the card lookup lists under both POIs of some request."""
-    pairs = requests.where(ANSWERABLE["both"]).select("poi_name", "other_poi_name").distinct()
-    sides = pairs.selectExpr(
-        "xxhash64(poi_name, other_poi_name) AS pair",
-        "explode(array(poi_name, other_poi_name)) AS poi_name",
-    )
-    matches = Lookup(sides, ["poi_name"]).join(sightings, "inner", row_id="card_id")
-    return distinct_cards(matches.groupBy("card_id", "pair").count().where("count >= 2"))
+    """The cards that the card lookup lists under both POIs of some request.
+
+    A card's POIs are gathered first, so what is shuffled doesn't grow with the number of requests.
+    """
+    asked = requests.where(ANSWERABLE["both"]).select("poi_name", "other_poi_name")
+    pairs = Lookup(asked.distinct(), ["poi_name"])
+    names = pairs.rows.selectExpr("explode(array(poi_name, other_poi_name)) AS poi_name")
+    relevant = Lookup(names.distinct(), ["poi_name"]).join(sightings, "left_semi", row_id="card_id")
+    gathered = F.expr("collect_list(poi_name) AS names")
+    cards = per_group(relevant, ["card_id"], lambda rows: rows.groupBy("card_id").agg(gathered))
+    matches = pairs.join(cards.selectExpr("*", "explode(names) AS poi_name"), "inner", "card_id")
+    return distinct_cards(matches.where("array_contains(names, other_poi_name)"))
 
 
 def _answer_sizes(warehouse: Warehouse) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipeworks.functions.dates import days_between
-from swipeworks.functions.visits import visits_differ
+from swipeworks.functions.visits import visit_of_entries, visits_differ
 from swipeworks.operators.ranking import lowest_with_ties
 from swipeworks.operators.skew import Lookup
 from swipeworks.reports.accesses import add_zero_counts
@@ -77,3 +77,28 @@ def answer_both(requests: DataFrame, swipes: DataFrame) -> DataFrame:
         .where(visits_differ("a", "b"))
         .select("request_id", *history)
     )
+
+
+def documents_answering_both(requests: DataFrame, card_docs: DataFrame) -> DataFrame:
+    """For each 'both' request, the qualifying cards among one-row documents, with its id.
+
+    Each document is judged where it lies, so none is taken apart and regrouped.
+    """
+    asked = requests.where(ANSWERABLE["both"]).select("request_id", "poi_name", "other_poi_name")
+    named = card_docs.selectExpr("*", "swipes.poi_name AS names")
+    visited = named.selectExpr("*", "explode(array_distinct(names)) AS poi_name")
+    sides = {"a": "poi_name", "b": "other_poi_name"}
+    a, b = (f"get(swipes, int(array_position(names, {poi})) - 1)" for poi in sides.values())
+    # The first entries at the two POIs nearly always settle it, which spares summing up the visits.
+    firsts_differ = f"{a}.swipe_time <> {b}.swipe_time OR {a}.swipe_date <> {b}.swipe_date"
+    is_settled = F.col("is_settled")
+    visits = {side: visit_of_entries(F.col(poi)) for side, poi in sides.items()}
+    return (
+        Lookup(asked, ["poi_name"])
+        .join(visited, "inner", row_id="card_id")
+        .where("array_contains(names, other_poi_name)")
+        .selectExpr("*", f"({firsts_differ}) IS TRUE AS is_settled")
+        .withColumns({side: F.when(~is_settled, visit) for side, visit in visits.items()})
+        .where(is_settled | visits_differ("a", "b"))
+        .select("request_id", *card_docs.columns)
+    )
