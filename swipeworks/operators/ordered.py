@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from swipeworks.operators.skew import fan_out, hot_filter
+from swipeworks.operators.skew import fan_out, profile_key, spread
 from swipeworks.sources.scratch import materialize
 
 
@@ -25,9 +25,9 @@ def with_previous(
     """
     rows = rows.selectExpr(*dict.fromkeys([*key, *order, *columns]))
     before = _row_before(key, order, columns)
-    is_hot = hot_filter(rows, key)
+    row_count, is_hot = profile_key(rows, key)
     if is_hot is None:
-        return rows.withColumn("previous", before)
+        return spread(rows, key, row_count).withColumn("previous", before)
 
     sliced = _slice(rows.where(is_hot), key, order)
     handovers = (
@@ -39,7 +39,8 @@ def with_previous(
     hot = _join_per_slice(sliced, handovers, key).select(
         *rows.columns, F.coalesce(before_in_slice, "_handover").alias("previous")
     )
-    return rows.where(~is_hot).withColumn("previous", before).unionByName(hot)
+    ordinary = spread(rows.where(~is_hot), key, row_count)
+    return ordinary.withColumn("previous", before).unionByName(hot)
 
 
 def with_position(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

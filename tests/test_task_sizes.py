@@ -1,11 +1,15 @@
 """More rows make more tasks, so that the memory of one task does not grow with the input."""
 
+from datetime import date
+
 import pytest
 
+from swipeworks.models.next_poi import backtest_next_poi
+from swipeworks.operators.ordered import with_previous
 from swipeworks.reports import traffic
 from swipeworks.reports.two_pois import repeat_visitors
 from tests.support import rows, settings
-from tests.task_sizes import TEN_ROWS_A_TASK, sized_shuffles, visitors
+from tests.task_sizes import TEN_ROWS_A_TASK, shuffle_count, sized_shuffles, visitors
 
 
 @pytest.fixture(autouse=True)
@@ -30,3 +34,11 @@ def test_the_rollup_groups_its_cards_in_tasks_of_bounded_size(spark):
     assert sized_shuffles(rollup) == [tasks_for(spark, 400)]
     overall = rows(rollup.where("year IS NULL"), "level", "access_count", "card_count")
     assert overall == [("poi", 100, 100), ("poi", 300, 100), ("total", 400, 100)]
+
+
+def test_steps_between_pois_are_found_in_tasks_of_bounded_size(spark):
+    swipes = visitors(spark, 100)
+    steps = with_previous(swipes, ["card_id"], ["seq"], ["poi_name"])
+    assert sized_shuffles(steps) == [tasks_for(spark, 400)] and shuffle_count(steps) == 1
+    guesses = backtest_next_poi(swipes, date(2019, 1, 1))
+    assert rows(guesses.drop("card_id")) == [("Arena", "Arena", "Tower", None)] * 50
