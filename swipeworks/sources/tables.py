@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from swipeworks.operators.ranking import latest_by_key
-from swipeworks.operators.skew import Lookup
+from swipeworks.operators.skew import Lookup, per_group
 from swipeworks.sources import files
 from swipeworks.sources.json_lines import JSON_OPTIONS
 
@@ -330,7 +330,7 @@ class KeyedTable(Table):
         """Rewrite partitions with pending upserts, so that their files hold one row per key."""
         chosen = self.partitions() if partitions is None else partitions
         if pending := self._appended_writes().keys() & set(chosen):
-            self.replace(self.newest(self.read_versions(pending)), pending)
+            self.replace(per_group(self.read_versions(pending), self.key, self.newest), pending)
 
     def _tidy(self, partitions: list[int]) -> None:
         if due := [part for part in partitions if self._is_due(part)]:

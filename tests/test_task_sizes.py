@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from swipeworks.jobs import loading
 from swipeworks.models.next_poi import backtest_next_poi
 from swipeworks.operators.ordered import with_previous
 from swipeworks.reports import traffic
@@ -42,3 +43,13 @@ def test_steps_between_pois_are_found_in_tasks_of_bounded_size(spark):
     assert sized_shuffles(steps) == [tasks_for(spark, 400)] and shuffle_count(steps) == 1
     guesses = backtest_next_poi(swipes, date(2019, 1, 1))
     assert rows(guesses.drop("card_id")) == [("Arena", "Arena", "Tower", None)] * 50
+
+
+def test_compaction_shuffles_once_into_tasks_of_bounded_size(spark, warehouse, monkeypatch):
+    loading.upsert_swipes(visitors(spark, 100), warehouse)
+    written = []
+    monkeypatch.setattr(warehouse.swipes, "replace", lambda newest, _: written.append(newest))
+    warehouse.swipes.compact()
+    (newest,) = written
+    assert sized_shuffles(newest) == [tasks_for(spark, 400)] and shuffle_count(newest) == 1
+    assert sorted(row.seq for row in newest.collect()) == [n for n in range(400) if n % 4]
