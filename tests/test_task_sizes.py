@@ -8,6 +8,7 @@ from swipeworks.jobs import loading
 from swipeworks.models.next_poi import backtest_next_poi
 from swipeworks.operators.ordered import with_previous
 from swipeworks.reports import traffic
+from swipeworks.reports.audits import simultaneous_swipes
 from swipeworks.reports.two_pois import repeat_visitors
 from tests.support import rows, settings
 from tests.task_sizes import TEN_ROWS_A_TASK, shuffle_count, sized_shuffles, visitors
@@ -53,3 +54,9 @@ def test_compaction_shuffles_once_into_tasks_of_bounded_size(spark, warehouse, m
     (newest,) = written
     assert sized_shuffles(newest) == [tasks_for(spark, 400)] and shuffle_count(newest) == 1
     assert sorted(row.seq for row in newest.collect()) == [n for n in range(400) if n % 4]
+
+
+def test_instants_are_compared_in_tasks_of_bounded_size(spark):
+    clashes = simultaneous_swipes(visitors(spark, 100))
+    assert sized_shuffles(clashes) == [tasks_for(spark, 400)]
+    assert rows(clashes, "swipe_time", "poi_count", "swipe_count") == [("00:00:00", 2, 2)] * 100
