@@ -15,7 +15,7 @@ from swipeworks.functions.cards import card_type_of
 from swipeworks.functions.dates import YEARS, parse_export_date
 from swipeworks.functions.keys import swipe_key
 from swipeworks.operators.ranking import first_rows, latest_by_key
-from swipeworks.operators.skew import Lookup
+from swipeworks.operators.skew import per_group
 from swipeworks.sources import files
 from swipeworks.sources.csv_exports import split_fields
 from swipeworks.sources.scratch import materialize
@@ -207,16 +207,25 @@ def merge_updates(updates: DataFrame, warehouse: Warehouse) -> DataFrame:
     upsert_swipes(updates, warehouse)
     table.compact()
 
-    updated = Lookup(updates.withColumns(key_columns).select(*identity).distinct(), identity)
-    known = updated.join(before.withColumns(key_columns), "left_semi", row_id="seq")
-    actions = (
-        updated.rows.selectExpr(*identity, "false AS was_stored")
-        .unionByName(known.selectExpr(*identity, "true AS was_stored"))
-        .groupBy(*identity)
-        .agg(F.expr("IF(bool_or(was_stored), 'replaced', 'inserted') AS action"))
-    )
-    after = table.read().withColumns(key_columns).join(materialize(actions), identity, "left")
-    return after.selectExpr(*schemas.SWIPE_RECORD.names, "coalesce(action, 'kept') AS action")
+    def action_per_key(keys: DataFrame) -> DataFrame:
+        return (
+            keys.groupBy(*identity)
+            .agg(F.expr("bool_or(is_update) AS is_updated"), F.expr("every(is_update) AS is_new"))
+            .where("is_updated")
+            .selectExpr(*identity, "IF(is_new, 'inserted', 'replaced') AS action")
+        )
+
+    stored_keys = before.withColumns(key_columns).selectExpr(*identity, "false AS is_update")
+    new_keys = updates.withColumns(key_columns).selectExpr(*identity, "true AS is_update")
+    actions = materialize(per_group(stored_keys.unionByName(new_keys), identity, action_per_key))
+
+    # A line of a file loses to any numbered update, so one that still stands needs no join.
+    is_line = F.expr("batch_no IS NULL AND update_id IS NULL")
+    is_untouched = is_line & F.lit(as_stored(updates).where(is_line).isEmpty())
+    after = table.read()
+    others = after.where(~is_untouched).withColumns(key_columns).join(actions, identity, "left")
+    merged = after.where(is_untouched).unionByName(others, allowMissingColumns=True)
+    return merged.selectExpr(*schemas.SWIPE_RECORD.names, "coalesce(action, 'kept') AS action")
 
 
 def as_stored(records: DataFrame) -> DataFrame:

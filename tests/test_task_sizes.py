@@ -10,7 +10,7 @@ from swipeworks.operators.ordered import with_previous
 from swipeworks.reports import traffic
 from swipeworks.reports.audits import simultaneous_swipes
 from swipeworks.reports.two_pois import repeat_visitors
-from tests.support import rows, settings
+from tests.support import physical_plan, rows, settings
 from tests.task_sizes import TEN_ROWS_A_TASK, shuffle_count, sized_shuffles, visitors
 
 
@@ -60,3 +60,12 @@ def test_instants_are_compared_in_tasks_of_bounded_size(spark):
     clashes = simultaneous_swipes(visitors(spark, 100))
     assert sized_shuffles(clashes) == [tasks_for(spark, 400)]
     assert rows(clashes, "swipe_time", "poi_count", "swipe_count") == [("00:00:00", 2, 2)] * 100
+
+
+@pytest.mark.parametrize("version", ["seq AS update_id", "seq + 1000 AS seq", "-1L AS seq"])
+def test_a_merge_joins_only_the_swipes_that_an_update_may_have_touched(spark, warehouse, version):
+    loading.upsert_swipes(visitors(spark, 3), warehouse)
+    updates = visitors(spark, 4).where("seq IN (0, 15)")
+    merged = loading.merge_updates(updates.selectExpr(version, *updates.columns[1:]), warehouse)
+    assert rows(merged.groupBy("action").count()) == [("inserted", 1), ("kept", 8), ("replaced", 1)]
+    assert ("IsNotNull(update_id)" in physical_plan(merged)) == ("update_id" in version)
