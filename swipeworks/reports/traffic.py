@@ -86,8 +86,8 @@ def visits_without_double_taps(swipes: DataFrame, within_seconds: int = 60) -> D
 def peak_loads(swipes: DataFrame, span_seconds: int = 3600) -> DataFrame:
     """Per POI and year, the earliest busiest stretch of `span_seconds` that starts at a swipe.
 
-    Swipes are first counted per second. Each day then borrows the first seconds of the next, so
-    days can be searched independently and no task holds more than two days of one POI's seconds.
+    Each day borrows the first swipes of the next, so a POI's days can be searched independently.
+    Swipes are counted per second first, so the busiest day comes to at most two days of seconds.
     """
     if not 0 < span_seconds <= SECONDS_PER_DAY:
         raise ValueError("span_seconds must be between 1 and a day")
@@ -97,12 +97,16 @@ def peak_loads(swipes: DataFrame, span_seconds: int = 3600) -> DataFrame:
     running = "sum(count) OVER (PARTITION BY day, poi_name ORDER BY instant RANGE BETWEEN {})"
     to_end = running.format(f"UNBOUNDED PRECEDING AND {span_seconds - 1} FOLLOWING")
     to_start = running.format("UNBOUNDED PRECEDING AND CURRENT ROW")
+
+    def load_per_second(rows: DataFrame) -> DataFrame:
+        seconds = rows.groupBy("day", "poi_name", "swipe_date", "instant").count()
+        return seconds.selectExpr("*", f"{to_end} - {to_start} + count AS load")
+
+    by_day = timed_swipes(swipes).selectExpr(
+        "poi_name", "swipe_date", "instant", f"explode({days}) AS day"
+    )
     return (
-        timed_swipes(swipes)
-        .groupBy("instant", "poi_name", "swipe_date")
-        .count()
-        .selectExpr("*", f"explode({days}) AS day")
-        .selectExpr("*", f"{to_end} - {to_start} + count AS load")
+        per_group(by_day, ["day", "poi_name"], load_per_second)
         .where("day = swipe_date")
         .groupBy("poi_name", F.expr("year(swipe_date) AS year"))
         .agg(

@@ -69,3 +69,10 @@ def test_a_merge_joins_only_the_swipes_that_an_update_may_have_touched(spark, wa
     merged = loading.merge_updates(updates.selectExpr(version, *updates.columns[1:]), warehouse)
     assert rows(merged.groupBy("action").count()) == [("inserted", 1), ("kept", 8), ("replaced", 1)]
     assert ("IsNotNull(update_id)" in physical_plan(merged)) == ("update_id" in version)
+
+
+def test_peak_loads_shuffle_the_swipes_once_into_tasks_of_bounded_size(spark):
+    peaks = traffic.peak_loads(visitors(spark, 50))
+    # Three swipes in four also count towards the day before.
+    assert sized_shuffles(peaks) == [tasks_for(spark, 350)] and shuffle_count(peaks) == 2
+    assert rows(peaks, "poi_name", "access_count") == [("Arena", 2)] * 2 + [("Tower", 1)] * 2
